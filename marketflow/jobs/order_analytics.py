@@ -14,6 +14,7 @@ from marketflow.operators.orders import distinct_orders_by_day, parse_archive_li
 from marketflow.operators.records import bare_json_records
 from marketflow.schemas import OFFERS_TOPIC, TOTALS_TOPIC
 from marketflow.sources.files import read_archive_files
+from marketflow.sources.folders import Folder
 from marketflow.sources.layouts import by_date, by_key
 from marketflow.sources.stored import Load, StoredTable, save_table
 from marketflow.sources.topics import Topic
@@ -70,12 +71,15 @@ class OfferRefresh:
     def load(self, orders: DataFrame) -> None:
         """Load the months of ``orders``, oldest first. Orders whose time is unreadable go to ``untimed``."""
         dated = orders.withColumn("month", utc_month(parse_time(F.col("timestamp"))))
-        staged = StoredTable(self.spark, scratch_folder(self.spark, "monthly-counts"), by_date("month"))
-        staged.append(offers.user_product_counts(dated.where(F.col("month").isNotNull()), per=["month"]))
-        months = sorted(staged.parts())
+        monthly = offers.user_product_counts(dated.where(F.col("month").isNotNull()), per=["month"])
+        # One pass over the orders files their counts by month, so each load reads only its own.
+        folder = Folder(self.spark, scratch_folder(self.spark, "monthly-counts"))
+        monthly.write.partitionBy("month").parquet(folder.path)
+        staged = self.spark.read.schema(monthly.schema).parquet(folder.path)
+        months = sorted(name.removeprefix("month=") for name in folder.children() if name.startswith("month="))
         self.untimed.append(dated.where(F.col("month").isNull()).drop("month"), Load(f"months {' '.join(months)}"))
-        for month in months or [date.min.isoformat()]:
-            self._load_month(staged.read({month}), date.fromisoformat(month))
+        for month in [*map(date.fromisoformat, months)] or [date.min]:
+            self._load_month(staged.where(F.col("month") == month), month)
 
     def _load_month(self, bought: DataFrame, month: date) -> None:
         load = Load("month", month.toordinal())

@@ -27,7 +27,7 @@ PAGE_SIZE = 10
 SCORE_DECIMALS = 6
 _MARGIN = 2 * 10.0**-SCORE_DECIMALS
 
-_POSTINGS_PER_SHARD = 2_000
+POSTINGS_PER_SHARD = 2_000
 _BITMAP_WIDTH = 64
 
 _TERM = ["field", "term"]
@@ -156,7 +156,7 @@ def _term_weights(
             scale.alias("scale"),
             (scale * F.max("saturation")).alias("best_weight"),
             (scale * F.max("page_saturation")).alias("page_weight"),
-            F.ceil(F.sum("documents") / _POSTINGS_PER_SHARD).alias("shards"),
+            F.ceil(F.sum("documents") / POSTINGS_PER_SHARD).alias("shards"),
         )
     )
     weight = F.col("scale") * saturation

@@ -8,6 +8,7 @@ time or key, so a micro-batch reads and rewrites only the parts that its own row
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,15 +22,19 @@ from marketflow.workspace import materialize
 
 
 class StreamJob(ABC):
-    """A job that applies micro-batches to the tables in its ``output`` folder."""
+    """A job that applies micro-batches to the tables in its ``output`` folder.
 
-    def __init__(self, spark: SparkSession, output: str) -> None:
+    A job that reads a topic log names the ``topics`` it wants.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, topics: Sequence[str] | None = None) -> None:
         self.spark = spark
         self.output = output
+        self.topics = topics
 
     def relevant(self, stream: DataFrame) -> DataFrame:
         """Narrow the stream before it is cut into batches, so that filters reach the source."""
-        return stream
+        return stream if self.topics is None else stream.where(F.col("topic").isin(list(self.topics)))
 
     @abstractmethod
     def apply(self, batch: DataFrame, load: Load) -> None:
@@ -66,13 +71,10 @@ class LogConsumer(StreamJob):
     ledger_columns: tuple[str, ...] = ("status",)
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        super().__init__(spark, output)
+        super().__init__(spark, output, [schema.topic for schema in self.schemas])
         self.ledger = StoredTable(spark, f"{output}/ledger", by_day("record_ts"))
         self.quarantine = StoredTable(spark, f"{output}/quarantine")
 
-    def relevant(self, stream: DataFrame) -> DataFrame:
-        return stream.where(F.col("topic").isin([schema.topic for schema in self.schemas]))
-
     def decode(self, records: DataFrame) -> DataFrame:
         """Give every record the columns of ``triage``, and any that the job adds."""
         return triage(records, *self.schemas)

@@ -8,7 +8,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketflow.operators.catalog import newest_versions, product_versions
 from marketflow.operators.moderation import allowed
@@ -26,13 +25,10 @@ class CurrentCatalog(StreamJob):
     """Keeps a table of products. A late, older record never overwrites a newer one."""
 
     def __init__(self, spark: SparkSession, output: str, buckets: int | None = None) -> None:
-        super().__init__(spark, output)
+        super().__init__(spark, output, [ITEMS.topic])
         self.products = StoredTable(spark, f"{output}/products", by_key("product_id", buckets))
         self.quarantine = StoredTable(spark, f"{output}/quarantine", by_day("record_ts"))
 
-    def relevant(self, stream: DataFrame) -> DataFrame:
-        return stream.where(F.col("topic") == ITEMS.topic)
-
     def apply(self, batch: DataFrame, load: Load | None = None) -> None:
         records = materialize(triage(batch, ITEMS))
         self.quarantine.append(self.quarantine.unseen(malformed(records), POSITION), load)

@@ -24,14 +24,11 @@ class DocumentIndex(StreamJob):
     """Indexes a framed topic. ``record_time`` is the record's own time, ``source`` its whole body."""
 
     def __init__(self, spark: SparkSession, output: str, schema: TopicSchema) -> None:
-        super().__init__(spark, output)
+        super().__init__(spark, output, [schema.topic])
         self.schema = schema
         self.documents = StoredTable(spark, f"{output}/documents", by_day("record_time"))
         self.quarantine = StoredTable(spark, f"{output}/quarantine", by_day("record_ts"))
 
-    def relevant(self, stream: DataFrame) -> DataFrame:
-        return stream.where(F.col("topic") == self.schema.topic)
-
     def apply(self, batch: DataFrame, load: Load) -> None:
         records = materialize(triage(batch, self.schema))
         self.quarantine.append(self.quarantine.unseen(malformed(records), POSITION), load)
@@ -67,11 +64,8 @@ class OfferIndex(StreamJob):
     """Indexes the bare-JSON offers topic without a schema; any JSON object is a document."""
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        super().__init__(spark, output)
+        super().__init__(spark, output, [OFFERS_TOPIC])
         self.documents = StoredTable(spark, f"{output}/documents", by_day("record_ts"))
 
-    def relevant(self, stream: DataFrame) -> DataFrame:
-        return stream.where(F.col("topic") == OFFERS_TOPIC)
-
     def apply(self, batch: DataFrame, load: Load) -> None:
         self.documents.append(offer_documents(self.documents.unseen(batch, POSITION)), load)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketflow.operators.records import POSITION
 from marketflow.schemas import MARKETPLACE_TOPICS
@@ -21,13 +20,9 @@ class Mirror(StreamJob):
     """Copies each record of the allowed topics once, keeping its bytes, time, partition and offset."""
 
     def __init__(self, spark: SparkSession, output: str, topics: Sequence[str] = MARKETPLACE_TOPICS) -> None:
-        super().__init__(spark, output)
-        self.topics = list(topics)
+        super().__init__(spark, output, topics)
         self.records = StoredTable(spark, f"{output}/records", by_topic_and_day())
 
-    def relevant(self, stream: DataFrame) -> DataFrame:
-        return stream.where(F.col("topic").isin(self.topics))
-
     def apply(self, batch: DataFrame, load: Load) -> None:
         self.records.append(self.records.unseen(self.relevant(batch), POSITION), load)
 
