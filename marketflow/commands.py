@@ -26,11 +26,12 @@ from marketflow.sources.topics import stream_kafka
 from marketflow.streaming.base import StreamJob
 from marketflow.streaming.catalog import CurrentCatalog, CurrentSearchIndex
 from marketflow.streaming.documents import DocumentIndex, OfferIndex, SearchableItems
-from marketflow.streaming.mirror import Mirror
+from marketflow.streaming.mirror import KafkaRelay, Mirror
 from marketflow.streaming.moderation import Moderation, StopList
 from marketflow.streaming.monitoring import CounterRates, ScrapeAlerts
 from marketflow.streaming.orders import CustomerTotals, OrderArchive
 from marketflow.streaming.searches import OrderAttribution, SearchSessions, TrendingQueries
+from marketflow.streaming.throughput import TopicThroughput
 
 COMMANDS: dict[str, Callable[..., None]] = {}
 
@@ -52,7 +53,7 @@ def _stream(spark: SparkSession, location: str, topics: Sequence[str] = MARKETPL
 
 
 def _follow(job: StreamJob, location: str, every: str | None) -> None:
-    job.run(_stream(job.spark, location, job.topics), every).awaitTermination()
+    job.run(_stream(job.spark, location, job.topics or MARKETPLACE_TOPICS), every).awaitTermination()
 
 
 def _stop_list(spark: SparkSession, location: str) -> Callable[[], DataFrame]:
@@ -98,12 +99,32 @@ def mirror_topics(
     _follow(Mirror(spark, output, topics.split(",")), log, every)
 
 
+@_command
+def relay_to_kafka(spark: SparkSession, log: str, servers: str, output: str, every: str | None = None) -> None:
+    """Send the records of a stored topic on to Kafka, keeping the progress in the output folder."""
+    _follow(KafkaRelay(spark, output, servers), log, every)
+
+
 @_command
 def decode_log(spark: SparkSession, log: str, output: str) -> None:
     """Write the framed topics as typed tables, and their malformed records to a quarantine."""
     upkeep.decode_log(read_table(spark, log), output)
 
 
+@_command
+def topic_throughput(spark: SparkSession, log: str, output: str, every: str | None = None) -> None:
+    """Keep each topic's records and bytes per hour."""
+    _follow(TopicThroughput(spark, output), log, every)
+
+
+@_command
+def compact_table(spark: SparkSession, table: str) -> None:
+    """Merge the small files of a stored table, and list the folders that it no longer needs."""
+    stored = StoredTable(spark, table)
+    stored.compact()
+    print(*stored.superseded_folders(), sep="\n")
+
+
 @_command
 def index_topic(spark: SparkSession, log: str, topic: str, output: str, every: str | None = None) -> None:
     """Load the orders, client-search, filtered-items or recommendations topic into a document table."""
@@ -253,7 +274,12 @@ def record_rates(spark: SparkSession, samples: str, output: str, every: str | No
 
 @_command
 def dashboard(
-    spark: SparkSession, samples: str, output: str, cluster: str | None = None, end: str | None = None, minutes: int = 30
+    spark: SparkSession,
+    samples: str,
+    output: str,
+    cluster: str | None = None,
+    end: str | None = None,
+    minutes: int = 30,
 ) -> None:
     """Write all dashboard panels of one cluster or of all, up to an end time or the latest sample."""
     parsed = series.parse_samples(read_table(spark, samples))

@@ -48,6 +48,15 @@ def strict_object(text: Column) -> Column:
     return F.when(text.rlike(OPENS_OBJECT), let(pair, unsealed))
 
 
+def skeleton(text: Column) -> Column:
+    """Valid JSON with every string value emptied and every number zeroed, so that equal shapes are equal text."""
+    characters = r'(?:[^"\\]++|\\.)*+'
+    name_string_or_number = rf'("{characters}"(?=\s*+:))|("){characters}(")|-?\d[-+.\deE]*+'
+    # Valid JSON holds no NUL, so one can mark the end of each match; it stands alone where a number was.
+    marked = F.regexp_replace(text, name_string_or_number, "$1$2$3\0")
+    return F.replace(F.replace(marked, F.lit('"\0'), F.lit('"')), F.lit("\0"), F.lit("0"))
+
+
 def member(value: Column, name: str) -> Column:
     """An object's field as a variant; null if it is absent or the value is no object."""
     return F.try_variant_get(value, f"$['{name}']", "variant")

@@ -30,8 +30,17 @@ def labels_of(**values: Column) -> Column:
 
 
 def labels_from_json(text: Column) -> Column:
-    """Make a label set from a JSON object of names and values."""
-    return label_set(F.map_entries(F.from_json(text, "map<string,string>")))
+    """Make a label set from a JSON object of names and values.
+
+    Most series have one label or none. Those skip the JSON parser, which would cost four times as much.
+    """
+    is_single = text.rlike(r'\A\{"[^"\\]++": ?"[^"\\]++"\}\z')
+    name, value = (F.substring_index(F.substring_index(text, '"', quotes), '"', -1) for quotes in (2, 4))
+    return (
+        F.when(text == "{}", F.array())
+        .when(is_single, F.array(F.struct(name.alias("name"), value.alias("value"))))
+        .otherwise(label_set(F.map_entries(F.from_json(text, "map<string,string>"))))
+    )
 
 
 def label_value(labels: Column, name: Column | str) -> Column:

@@ -39,6 +39,11 @@ def micros(length: timedelta) -> int:
     return length // MICROSECOND
 
 
+def instant(micros_since_1970: int | None) -> Column:
+    """A constant timestamp. Passing microseconds around keeps Python's local zone out of it."""
+    return F.timestamp_micros(F.lit(micros_since_1970).cast("long"))
+
+
 def shift(time: Column, by: timedelta) -> Column:
     """Move an instant by an exact duration, unaffected by daylight saving."""
     return F.timestamp_micros(F.unix_micros(time) + micros(by))
@@ -51,14 +56,14 @@ def seconds_between(earlier: Column, later: Column) -> Column:
 
 def floor_time(time: Column, step: timedelta) -> Column:
     """The last multiple of ``step`` since 1970 at or before the instant."""
-    instant = F.unix_micros(time)
-    return F.timestamp_micros(instant - F.pmod(instant, F.lit(micros(step))))
+    elapsed = F.unix_micros(time)
+    return F.timestamp_micros(elapsed - F.pmod(elapsed, F.lit(micros(step))))
 
 
 def ceil_time(time: Column, step: timedelta) -> Column:
     """The first multiple of ``step`` since 1970 at or after the instant."""
-    instant = F.unix_micros(time)
-    return F.timestamp_micros(instant + F.pmod(-instant, F.lit(micros(step))))
+    elapsed = F.unix_micros(time)
+    return F.timestamp_micros(elapsed + F.pmod(-elapsed, F.lit(micros(step))))
 
 
 def ticks(start: Column, stop: Column, step: timedelta) -> Column:

@@ -104,7 +104,7 @@ def _place(path: Column, expected: Column, value: Column) -> Column:
 
 def _places_in_object(value: Column, schema: StructType, prefix: Column) -> Column:
     declared = _declared_types(schema)
-    own = F.transform(members(value), lambda entry: _place(F.concat(prefix, entry.key), declared[entry.key], entry.value))
+    own = F.transform(members(value), lambda it: _place(F.concat(prefix, it.key), declared[it.key], it.value))
     deeper = [
         _places_beneath(member(value, field.name), field.dataType, F.concat(prefix, F.lit(field.name)))
         for field in schema

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketflow.functions.labels import fill_labels
 from marketflow.operators.alerts import INACTIVE, NO_DATA, broker_down_rule, low_broker_count_rule
-from marketflow.operators.notifications import Timing, assign_groups, notifications
+from marketflow.operators.notifications import Timing, assign_groups, latest_event, notifications
 from marketflow.operators.scrapes import up_samples
 from marketflow.operators.series import time_span
 from marketflow.sources.stored import save_table
@@ -49,5 +49,5 @@ def low_broker_count_alerts(samples: DataFrame, output: str, minimum: int = 3) -
 
 def notify(alerts: DataFrame, output: str, timing: Timing = Timing()) -> DataFrame:
     """The notifications for raised alerts, up to the latest time at which any of them starts or ends."""
-    _, until = time_span(alerts.select(F.greatest("starts_at", "ends_at").alias("ts")))
-    return save_table(notifications(assign_groups(alerts.select("alertname", "starts_at", "ends_at"), timing), until, timing), output)
+    grouped = assign_groups(alerts.select("alertname", "starts_at", "ends_at"), timing)
+    return save_table(notifications(grouped, latest_event(alerts), timing), output)

@@ -5,18 +5,20 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marketflow.jobs.publishing import log_searches
-from marketflow.operators.offers import lookup_offers
+from marketflow.operators.offers import lookup_offers, offer_requests
 from marketflow.operators.records import RECORD_ORDER, drop_redeliveries, offer_documents
-from marketflow.operators.search import hit_display, search
+from marketflow.operators.search import hit_display, search, search_requests
 from marketflow.operators.search_index import PRODUCT_FIELDS, build_postings
 from marketflow.workspace import materialize
 
 
 def search_catalog(entries: DataFrame, requests: DataFrame, boosts: Mapping[str, float] = PRODUCT_FIELDS) -> DataFrame:
     """Index catalogue entries and return each search request's best ones."""
-    return search(materialize(build_postings(entries, "entry_no", boosts)), entries, requests, "entry_no", boosts)
+    postings = materialize(build_postings(entries, "entry_no", boosts))
+    return search(postings, entries, search_requests(requests), "entry_no", boosts)
 
 
 def answer_searches(entries: DataFrame, requests: DataFrame, output: str) -> DataFrame:
@@ -30,3 +32,20 @@ def answer_offer_requests(log: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer each ``recommend`` request from the offers in a topic log, in the order they were stored."""
     answers = lookup_offers(drop_redeliveries(offer_documents(log)), requests, RECORD_ORDER)
     return answers.select("request_id", "position", "doc_id", "user_id", "product_id")
+
+
+def match_offer_requests(log: DataFrame, requests: DataFrame) -> DataFrame:
+    """Answer each ``recommend`` request by a ranked text match on the offers' user ids.
+
+    Unlike the exact lookup this forgives padding and punctuation, and also finds the offers of other
+    users who share a word of the id.
+    """
+    offers = materialize(
+        drop_redeliveries(offer_documents(log)).select(
+            F.struct(*RECORD_ORDER).alias("stored_at"), "doc_id", "user_id", "product_id"
+        )
+    )
+    asked = offer_requests(requests).select("request_id", F.col("user_id").alias("query"))
+    postings = materialize(build_postings(offers, "stored_at", ["user_id"]))
+    hits = search(postings, offers, asked, "stored_at", {"user_id": 1.0})
+    return hits.select("request_id", "rank", "doc_id", "user_id", "product_id", "score")

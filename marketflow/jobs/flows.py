@@ -37,9 +37,9 @@ def orders_to_offers(log: DataFrame, requests: DataFrame, output: str) -> DataFr
     archive = OrderArchive(spark, f"{output}/archive")
     archive.run(mirror.stream())
 
-    # The archive gains folders only when it gains orders, so unchanged results are not published twice.
-    publication = Load("archive", len(archive.orders.folders()))
-    _, offers_topic = publish_results(archive.orders.read(), output, publication)
+    # A publication is numbered by the size of the archive, so unchanged results are not sent twice.
+    orders = archive.orders.read()
+    _, offers_topic = publish_results(orders, output, Load("archive", orders.count()))
     index = OfferIndex(spark, f"{output}/offer-index")
     index.run(offers_topic.stream())
 
@@ -69,7 +69,7 @@ def items_to_search(log: DataFrame, stop_list: Callable[[], DataFrame], requests
     DocumentIndex(spark, f"{output}/search-index", SEARCHES).run(logger.topic().stream())
 
     hits = index.search(read_table(spark, requests_path))
-    return hits.select("request_id", "rank", "source_partition", "source_offset", "product_id", "score")
+    return hits.select("request_id", "rank", "origin.*", "product_id", "score")
 
 
 def readings_to_notifications(

@@ -39,7 +39,8 @@ def publish_results(orders: DataFrame, output: str, load: Load | None = None) ->
     totals = counts.groupBy(F.col("user_id").alias("customer_id")).agg(F.sum("product_cnt").alias("items_purchased"))
     total_records = bare_json_records(totals, "customer_id", "items_purchased")
     totals_topic.append(total_records.withColumn("place", -F.col("items_purchased")), ["place", "customer_id"], load)
-    offers_topic.append(bare_json_records(offers.best_products(counts), "user_id", "product_id"), ["user_id", "rank"], load)
+    offer_records = bare_json_records(offers.best_products(counts), "user_id", "product_id")
+    offers_topic.append(offer_records, ["user_id", "rank"], load)
     return totals_topic, offers_topic
 
 

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from marketflow.operators.joins import join_lookup
-from marketflow.operators.moderation import blocked
 from marketflow.operators.records import drop_redeliveries, malformed, triage, typed_bodies
 from marketflow.schemas import ITEMS, ORDERS, SEARCHES, TopicSchema
 from marketflow.sources.stored import StoredTable, save_table
@@ -26,10 +24,4 @@ def purge_blocked(documents: StoredTable, stop_list: DataFrame) -> DataFrame:
 
     Only the parts that hold such rows are rewritten, and they are swapped in all at once.
     """
-    doomed = blocked(documents.read(), stop_list)
-    parts = documents.parts_of(doomed)
-    if parts:
-        affected = documents.read(parts)
-        kept = join_lookup(affected, stop_list.select("product_id"), "product_id", "left_anti")
-        documents.replace(kept.select(*affected.columns), parts=parts)
-    return doomed
+    return documents.delete(stop_list.select("product_id"))

@@ -48,10 +48,12 @@ class CancellationModel:
         folds = settled.groupBy("customer_id", "fold").agg(
             F.sum(F.col("label") - shop_rate).alias("excess"), F.count("*").alias("orders")
         )
-        customers = folds.groupBy("customer_id").agg((F.sum("excess") / (F.sum("orders") + _PRIOR_ORDERS)).alias("record"))
+        record = F.sum("excess") / (F.sum("orders") + _PRIOR_ORDERS)
+        customers = folds.groupBy("customer_id").agg(record.alias("record"))
 
         # A training order sees its customer's record in the other folds only, never its own outcome.
-        excess, count = (F.sum(name).over(Window.partitionBy("customer_id")) - F.col(name) for name in ("excess", "orders"))
+        all_folds = Window.partitionBy("customer_id")
+        excess, count = (F.sum(name).over(all_folds) - F.col(name) for name in ("excess", "orders"))
         records = folds.select("customer_id", "fold", (excess / (count + _PRIOR_ORDERS)).alias("record"))
         # One blank order of each outcome keeps the fit defined when the data lack one of them.
         blanks = orders.sparkSession.range(2, numPartitions=1).select(

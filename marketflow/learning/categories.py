@@ -24,7 +24,7 @@ def evaluation_split() -> Column:
 
 
 def _words() -> Column:
-    return F.explode(F.array_distinct(tokens(F.concat_ws(" ", *PRODUCT_FIELDS)))).alias("word")
+    return F.explode(F.array_distinct(tokens(F.upper(F.concat_ws(" ", *PRODUCT_FIELDS))))).alias("word")
 
 
 @dataclass(frozen=True)
@@ -77,5 +77,5 @@ class CategoryModel(TableModel):
             )
         )
         commonest = self.categories.orderBy(F.desc("prior"), "category").first()
-        fallback = {"predicted": commonest.category, "confidence": commonest.prior} if commonest else {"confidence": 0.0}
+        fallback = {"predicted": commonest.category, "confidence": commonest.prior} if commonest else {"confidence": 0}
         return entries.join(proposals, key, "left").fillna(fallback)

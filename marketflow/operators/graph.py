@@ -60,28 +60,22 @@ def membership_pagerank(memberships: DataFrame, iterations: int = 20, damping: f
     it paid in itself is taken back out through a private group with a negative weight.
     """
     shared = memberships.where(F.col("group_size") > 1)
-    nodes = materialize(
-        shared.groupBy("node").agg(F.sum(F.col("group_size") - 1).alias("strength"), F.count("*").alias("groups"))
-    )
-    node_count = nodes.count()
-    real = shared.select("node", "group", F.lit(1).alias("weight"), F.lit(0).alias("strength"))
-    private = nodes.select("node", F.col("node").alias("owner"), (-F.col("groups")).alias("weight"), "strength")
-    links = materialize(
-        real.unionByName(private, allowMissingColumns=True).select(
-            "node", F.struct("group", "owner").alias("pool"), "weight", "strength"
-        )
-    )
-    even_share = 1 / max(node_count, 1)
-    scores = nodes.select("node", "strength", F.lit(even_share).alias("score"))
+    ties = shared.groupBy("node").agg(F.sum(F.col("group_size") - 1).alias("strength"), F.count("*").alias("groups"))
+    # The iterations shuffle numbers instead of names. The checkpoints fix the numbering.
+    nodes = materialize(ties.withColumn("node_no", F.monotonically_increasing_id()))
+    groups = materialize(shared.select("group").distinct().withColumn("pool", F.monotonically_increasing_id()))
+    paid = (1 / F.col("strength")).alias("paid")
+    real = shared.join(nodes, "node").join(groups, "group").select("node_no", "pool", paid, F.lit(1).alias("drawn"))
+    private = nodes.select("node_no", (-1 - F.col("node_no")).alias("pool"), paid, (-F.col("groups")).alias("drawn"))
+    links = materialize(real.unionByName(private).hint("rebalance", "pool"))
+
+    even_share = 1 / max(nodes.count(), 1)
+    total = F.sum(F.col("score") * F.col("paid")).alias("total")
+    score = ((1 - damping) * even_share + damping * F.sum(F.col("total") * F.col("drawn"))).alias("score")
+    scores = nodes.select("node_no", F.lit(even_share).alias("score"))
     for iteration in range(1, iterations + 1):
-        shares = scores.select("node", (F.col("score") / F.col("strength")).alias("share"))
-        pools = join_lookup(links, shares, "node").groupBy("pool").agg(F.sum("share").alias("total"))
-        received = F.sum(F.col("total") * F.col("weight"))
-        scores = (
-            join_lookup(links, pools, "pool")
-            .groupBy("node")
-            .agg(F.max("strength").alias("strength"), ((1 - damping) * even_share + damping * received).alias("score"))
-        )
+        pools = join_lookup(links, scores, "node_no").groupBy("pool").agg(total)
+        scores = join_lookup(links, pools, "pool").groupBy("node_no").agg(score)
         if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
-    return scores
+    return nodes.join(scores, "node_no").select("node", "strength", "score")

@@ -8,9 +8,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketflow.functions.json_values import elements, json_type, members, once, strict_object
+from marketflow.functions.framing import utf8_text
+from marketflow.functions.json_values import elements, json_type, members, once, skeleton, strict_object
 from marketflow.operators.ordering import earlier_max, look_back
-from marketflow.operators.records import POSITION, open_frames, schemaless_documents
+from marketflow.operators.records import POSITION, open_frames
 from marketflow.workspace import materialize
 
 # The marketplace's own records nest this deep, so one pass usually finishes them all.
@@ -47,22 +48,27 @@ def offset_audit(log: DataFrame) -> DataFrame:
 
 
 def json_documents(log: DataFrame, framed: Sequence[str], bare: Sequence[str]) -> DataFrame:
-    """Every delivery on the given topics that holds a strict JSON object, valid or not, as ``document``."""
-    columns = [*POSITION, "record_ts", "document"]
-    opened = open_frames(log.where(F.col("topic").isin(list(framed))))
-    bodies = opened.withColumn("document", once(strict_object(F.col("body")))).where(F.col("document").isNotNull())
-    parts = [bodies, *(schemaless_documents(log, topic) for topic in bare)]
-    return reduce(DataFrame.unionByName, (part.select(*columns) for part in parts))
+    """Every delivery on the given topics that holds a strict JSON object, valid or not, as ``source``."""
+    opened = open_frames(log.where(F.col("topic").isin(*framed, *bare)))
+    source = F.when(F.col("topic").isin(list(bare)), utf8_text(F.col("record_value"))).otherwise(F.col("body"))
+    texts = opened.select(*POSITION, "record_ts", once(source).alias("source"))
+    return texts.where(strict_object(F.col("source")).isNotNull())
 
 
 def observed_fields(documents: DataFrame) -> DataFrame:
     """Per topic, each path and JSON type that occurs at any depth, in how many records, and when.
 
-    Documents are opened level by level inside their own row. Only those nested more deeply than
-    one pass reaches go through another.
+    Records share a few shapes, so they are counted by shape and only the shapes are taken apart,
+    level by level. Those nested more deeply than one pass reaches go through another.
     """
-    root = F.struct(F.lit(None).cast("string").alias("path"), F.col("document").alias("value"))
-    pending = documents.select(*POSITION, "record_ts", F.array().alias("found"), F.array(root).alias("unopened"))
+    shapes = (
+        documents.withColumn("source", skeleton(F.col("source")))
+        .distinct()
+        .groupBy("topic", "source")
+        .agg(F.count("*").alias("records"), F.min("record_ts").alias("first"), F.max("record_ts").alias("last"))
+    )
+    root = F.struct(F.lit(None).cast("string").alias("path"), F.parse_json("source").alias("value"))
+    pending = shapes.withColumns({"found": F.array(), "unopened": F.array(root)}).drop("source")
     finished = []
     while not finished or not pending.isEmpty():
         for _ in range(_LEVELS_PER_PASS):
@@ -70,15 +76,9 @@ def observed_fields(documents: DataFrame) -> DataFrame:
         reached = materialize(pending)
         finished.append(reached.where(F.size("unopened") == 0).drop("unopened"))
         pending = reached.where(F.size("unopened") > 0)
-    # Most records share a few shapes, so shapes are counted before their fields become rows.
-    shapes = (
-        reduce(DataFrame.unionByName, finished)
-        .distinct()
-        .groupBy("topic", "found")
-        .agg(F.count("*").alias("records"), F.min("record_ts").alias("first"), F.max("record_ts").alias("last"))
-    )
     return (
-        shapes.select("*", F.inline("found"))
+        reduce(DataFrame.unionByName, finished)
+        .select("*", F.inline("found"))
         .groupBy("topic", "path", "json_type")
         .agg(F.sum("records").alias("records"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
     )

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.functions.json_values import elements, json_type, member, strict_object
-from marketflow.functions.times import ceil_time
+from marketflow.functions.times import ceil_time, utc_date
 from marketflow.operators.joins import join_lookup
 from marketflow.operators.orders import line_fields, timed_orders
-from marketflow.operators.records import TOMBSTONE, VALID, triage, with_typed_body
+from marketflow.operators.records import TOMBSTONE, VALID, drop_redeliveries, triage, with_typed_body
 from marketflow.schemas import COMPLETED, ITEMS
 
 FORWARDED = "forwarded"
@@ -86,6 +86,15 @@ def judge_item_records(log: DataFrame, stop_list: DataFrame, refresh: timedelta
     return judged.withColumn("verdict", verdict.otherwise(FORWARDED))
 
 
+def daily_verdicts(judged: DataFrame) -> DataFrame:
+    """Records and distinct products per UTC day, verdict and status. Every record is in exactly one row."""
+    return (
+        drop_redeliveries(judged)
+        .groupBy(utc_date(F.col("record_ts")).alias("day"), "verdict", "status")
+        .agg(F.count("*").alias("records"), F.count_distinct("product_id").alias("products"))
+    )
+
+
 def orders_after_block(orders: DataFrame, stop_list: DataFrame) -> DataFrame:
     """For each blocked product, the orders that still held it at or after the time of the block."""
     blocks = stop_list.select("product_id", "blocked_at")

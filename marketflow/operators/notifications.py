@@ -15,10 +15,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketflow.functions.labels import fill_labels
+from marketflow.functions.labels import fill_labels, label_set, labels_text
 from marketflow.functions.times import MINUTE, micros
 from marketflow.operators.joins import join_lookup
 from marketflow.operators.ordering import as_of_join, earlier_max, earlier_sum, earlier_value, look_back
+from marketflow.operators.series import time_span
 from marketflow.workspace import materialize
 
 _NEVER = 2**62
@@ -56,6 +57,11 @@ def render_messages(alerts: DataFrame, resolved: Column | None = None) -> DataFr
     )
 
 
+def latest_event(alerts: DataFrame) -> Column:
+    """The latest time at which any alert starts or ends; nothing is known beyond it."""
+    return time_span(alerts.select(F.greatest("starts_at", "ends_at").alias("ts")))[1]
+
+
 def assign_groups(alerts: DataFrame, timing: Timing = Timing(), gaps_per_pass: int = GAPS_PER_PASS) -> DataFrame:
     """Add to each alert when its group ``opened``, and the flushes at which it ``enters`` and ``leaves``.
 
@@ -169,7 +175,12 @@ def notification_messages(alerts: DataFrame, until: Column, timing: Timing = Tim
     flushes = F.sequence("enters", last, F.lit(micros(timing.interval)).cast("long"))
     held = grouped.where(F.col("enters") <= last).withColumn("flush", F.explode(flushes))
     rendered = render_messages(held, resolved=F.col("flush") == F.col("leaves")).select(
-        "alertname", F.timestamp_micros("flush").alias("sent_at"), "labels", "starts_at", "status", "message"
+        "alertname",
+        F.timestamp_micros("flush").alias("sent_at"),
+        labels_text(label_set(F.col("labels"))).alias("labels"),
+        "starts_at",
+        "status",
+        "message",
     )
     sent = notifications(grouped, until, timing)
     joined = join_lookup(rendered, sent, ["alertname", "sent_at"])

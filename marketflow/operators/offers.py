@@ -102,6 +102,11 @@ def offer_lists(offers: DataFrame) -> DataFrame:
     return offers.groupBy("user_id").agg(ordered["product_id"].alias("product_ids"))
 
 
+def offer_requests(requests: DataFrame) -> DataFrame:
+    """The requests that ask for recommendations."""
+    return requests.where(F.col("command") == "recommend")
+
+
 def lookup_offers(
     offers: DataFrame, requests: DataFrame, order: Sequence[Column | str], size: int = OFFERS_PER_REQUEST
 ) -> DataFrame:
@@ -110,7 +115,7 @@ def lookup_offers(
     Offers are cut to ``size`` per user before they meet the requests.
     """
     keyed = offers.withColumn("user_key", F.lower("user_id")).where(F.col("user_id").isNotNull())
-    asked = requests.where(F.col("command") == "recommend").select("request_id", F.lower("user_id").alias("user_key"))
+    asked = offer_requests(requests).select("request_id", F.lower("user_id").alias("user_key"))
     return join_lookup(asked, top_per_group(keyed, ["user_key"], order, size, "position"), "user_key").drop("user_key")
 
 

@@ -13,15 +13,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketflow.operators.joins import join_null_safe
+from marketflow.operators.joins import broadcast_if_few, join_null_safe
 from marketflow.workspace import materialize
 
-# Groups up to this many rows are not worth cutting. Set the Spark setting to change the size.
+# A group is hot if it has more than one task's share of the rows, and more than this many.
+# The Spark setting overrides the number.
+HOT_GROUP_ROWS = 50_000
 HOT_GROUP_SETTING = "spark.marketflow.hotGroupRows"
-HOT_GROUP_ROWS = 20_000
-
-# Only this many groups are cut. Any other holds less than a ten-thousandth of the rows.
-_LARGEST_GROUPS = 10_000
 
 _RANGE = "_range"
 
@@ -48,7 +46,7 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column |
     sizes = ranges.groupBy(*group, _RANGE).agg(F.count("*").alias("rows"), F.max(name).alias("last_id"))
     so_far = Window.partitionBy(*group).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, 0)
     shifts = sizes.select(*group, _RANGE, (F.sum("rows").over(so_far) - F.col("last_id")).alias("_shift"))
-    shifted = join_null_safe(ranges, shifts, [*group, _RANGE], "left")
+    shifted = join_null_safe(ranges, broadcast_if_few(shifts), [*group, _RANGE], "left")
     return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop(_RANGE, "_shift")
 
 
@@ -90,11 +88,15 @@ def look_back(
     group's rows apart.
     """
     rows = materialize(rows)
-    limit = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(HOT_GROUP_ROWS)))
-    large = rows.groupBy(*group).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit)
-    if large.isEmpty():
+    setting = rows.sparkSession.conf.get
+    sizes = rows.groupBy(*group).agg(F.count("*").alias("_rows"))
+    total, largest = (size or 0 for size in sizes.agg(F.sum("_rows"), F.max("_rows")).first())
+    fair_share = total // int(setting("spark.sql.shuffle.partitions"))
+    limit = max(fair_share, int(setting(HOT_GROUP_SETTING, str(HOT_GROUP_ROWS))))
+    if largest <= limit:
         return _look_back_whole(rows, group, order, passes)
-    hot_groups = F.broadcast(materialize(large.orderBy(F.desc("_rows")).limit(_LARGEST_GROUPS).select(*group)))
+    # Each holds more than a fair share, so there are fewer hot groups than shuffle partitions.
+    hot_groups = F.broadcast(materialize(sizes.where(F.col("_rows") > limit).select(*group)))
     hot = _look_back_in_ranges(join_null_safe(rows, hot_groups, group, "left_semi"), group, order, passes)
     return _look_back_whole(join_null_safe(rows, hot_groups, group, "left_anti"), group, order, passes).unionByName(hot)
 

@@ -32,6 +32,14 @@ def document_id() -> Column:
     return F.concat_ws("+", *POSITION)
 
 
+def origin(log: DataFrame) -> Column:
+    """Where a record stood before it was forwarded to this log; its own place if that is not known."""
+    own_place = {"source_partition": F.col("partition_no"), "source_offset": F.col("offset_no")}
+    return F.struct(
+        *((F.coalesce(name, own) if name in log.columns else own).alias(name) for name, own in own_place.items())
+    )
+
+
 def open_frames(log: DataFrame) -> DataFrame:
     """Take framed values apart without ever failing on a bad one.
 
@@ -93,7 +101,8 @@ def typed_bodies(triaged: DataFrame, schema: TopicSchema, *carried: Column | str
 def malformed(triaged: DataFrame) -> DataFrame:
     """The records to quarantine, with their bytes and the ``reason``. Tombstones are not malformed."""
     bad = triaged.where(~F.col("status").isin(VALID, TOMBSTONE))
-    return bad.select(*POSITION, "record_ts", "record_key", "record_value", F.col("status").alias("reason"), "violations")
+    reason = F.col("status").alias("reason")
+    return bad.select(*POSITION, "record_ts", "record_key", "record_value", reason, "violations")
 
 
 def valid_records(log: DataFrame, schema: TopicSchema) -> DataFrame:

@@ -46,13 +46,13 @@ def search(
     boosts: Mapping[str, float] = PRODUCT_FIELDS,
     size: int = PAGE_SIZE,
 ) -> DataFrame:
-    """Each search request's best documents: ``request_id``, ``rank``, ``score`` and the document's columns.
+    """The best documents for each request's ``query``: ``request_id``, ``rank``, ``score`` and their columns.
 
     A document scores the greatest of its boosted field scores. Ties go to the lower ``key``.
     """
-    asked = _with_query_keys(requests)
-    best = best_matches(postings, _query_terms(asked), key, boosts, size).join(documents, key)
-    return asked.join(best, "query_key").drop("query_key")
+    asked, queries, terms = _distinct_queries(requests)
+    best = best_matches(postings, terms, key, boosts, size).join(queries, "query_id").join(documents, key)
+    return asked.join(best, "words").drop("words", "query_id")
 
 
 def summarize_searches(
@@ -62,13 +62,12 @@ def summarize_searches(
     boosts: Mapping[str, float] = PRODUCT_FIELDS,
     size: int = PAGE_SIZE,
 ) -> DataFrame:
-    """For every search request: how many documents match, how many are shown, and the best score."""
-    asked = _with_query_keys(requests)
-    terms = _query_terms(asked)
+    """For every request's ``query``: how many documents match, how many are shown, and the best score."""
+    asked, queries, terms = _distinct_queries(requests)
     totals = count_matches(postings.where(F.col("field").isin(list(boosts))), terms, key)
-    answers = totals.join(best_matches(postings, terms, key, boosts, size=1), "query_key")
+    answers = totals.join(best_matches(postings, terms, key, boosts, size=1), "query_id").join(queries, "query_id")
     total_hits = F.coalesce("total_hits", F.lit(0))
-    return join_lookup(asked, answers, "query_key", "left").select(
+    return asked.join(answers, "words", "left").select(
         "request_id",
         total_hits.alias("total_hits"),
         F.least(total_hits, F.lit(size)).cast("int").alias("returned"),
@@ -81,19 +80,17 @@ def hit_display() -> Column:
     return F.concat(F.coalesce("category", F.lit("")), F.lit(" -> "), F.coalesce("name", F.lit("")))
 
 
-def _with_query_keys(requests: DataFrame) -> DataFrame:
-    query_key = F.array_join(F.sort_array(tokens(F.col("query"))), " ")
-    return search_requests(requests).select("request_id", query_key.alias("query_key"))
-
-
-def _query_terms(asked: DataFrame) -> DataFrame:
-    queries = asked.select("query_key").distinct()
-    words = queries.select("query_key", F.explode(F.split("query_key", " ")).alias("term")).where(F.col("term") != "")
-    return materialize(words.groupBy("query_key", "term").agg(F.count("*").alias("repeats")))
+def _distinct_queries(requests: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each request's sorted ``words``, a ``query_id`` for each distinct such text, and each query's terms."""
+    words = F.array_join(F.sort_array(tokens(F.col("query"))), " ")
+    asked = requests.select("request_id", words.alias("words"))
+    queries = materialize(asked.groupBy("words").agg(F.min("request_id").alias("query_id")))
+    occurrences = queries.where(F.col("words") != "").select("query_id", F.explode(F.split("words", " ")).alias("term"))
+    return asked, queries, occurrences.groupBy("query_id", "term").agg(F.count("*").alias("repeats"))
 
 
 def best_matches(postings: DataFrame, terms: DataFrame, key: str, boosts: Mapping[str, float], size: int) -> DataFrame:
-    """The ``size`` best documents for each query in ``terms`` (query_key, term, repeats).
+    """The ``size`` best documents for each query in ``terms`` (query_id, term, repeats).
 
     In each field, the postings of a query's rare terms are scanned for candidates. Its common
     terms are only probed for those candidates. A document that holds no scanned term either cannot
@@ -103,28 +100,29 @@ def best_matches(postings: DataFrame, terms: DataFrame, key: str, boosts: Mappin
     roles = materialize(_assign_roles(join_lookup(terms, bounds, "term")))
     weight = F.col("weight") * F.col("repeats")
 
-    # Weights that round alike tie, so each weight near the cut keeps its own first documents.
+    # Nearly equal weights tie, so each weight near the cut keeps its own first documents.
     leaders = top_per_group(weights.where("near_top"), [*_TERM, "weight"], [key], size)
-    led = join_lookup(roles.where("commonest"), leaders, _TERM).select("query_key", key, weight.alias("score"))
+    led = join_lookup(roles.where("commonest"), leaders, _TERM).select("query_id", key, weight.alias("score"))
 
     scans = roles.where(~F.col("probed")).withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
     candidates = (
         scans.join(weights, [*_TERM, "shard"])
         .where(weight >= F.col("least_weight"))
-        .groupBy("query_key", "field", key)
+        .groupBy("query_id", "field", key)
         .agg(F.sum(weight).alias("scanned"), F.max("least_scanned").alias("least_scanned"))
         .where(F.col("scanned") >= F.col("least_scanned"))
     )
-    probes = roles.where("probed").select("query_key", *_TERM, "repeats")
+    probes = roles.where("probed").select("query_id", *_TERM, "repeats")
+    probed = candidates.join(probes, ["query_id", "field"]).join(weights, [*_TERM, key])
     completed = (
-        candidates.join(probes, ["query_key", "field"])
-        .join(weights, [*_TERM, key], "left")
-        .groupBy("query_key", "field", key)
-        .agg((F.max("scanned") + F.coalesce(F.sum(weight), F.lit(0.0))).alias("score"))
+        candidates.select("query_id", "field", key, F.col("scanned").alias("score"))
+        .unionByName(probed.select("query_id", "field", key, weight.alias("score")))
+        .groupBy("query_id", "field", key)
+        .agg(F.sum("score").alias("score"))
         .drop("field")
     )
-    scores = completed.unionByName(led).groupBy("query_key", key).agg(F.max("score").alias("score"))
-    return top_per_group(scores, ["query_key"], [F.round("score", SCORE_DECIMALS).desc(), key], size)
+    scores = completed.unionByName(led).groupBy("query_id", key).agg(F.max("score").alias("score"))
+    return top_per_group(scores, ["query_id"], [F.round("score", SCORE_DECIMALS).desc(), key], size)
 
 
 def _term_weights(
@@ -176,10 +174,10 @@ def _assign_roles(terms: DataFrame) -> DataFrame:
     A page of documents is known to reach the ``bar`` through one term alone. The windows hold the
     terms of a single query.
     """
-    field = Window.partitionBy("query_key", "field")
+    field = Window.partitionBy("query_id", "field")
     commonest_first = field.orderBy(F.desc("df"), "term")
     ceiling = F.col("best_weight") * F.col("repeats")
-    bar = F.max(F.col("page_weight") * F.col("repeats")).over(Window.partitionBy("query_key")) - _MARGIN
+    bar = F.max(F.col("page_weight") * F.col("repeats")).over(Window.partitionBy("query_id")) - _MARGIN
     bounded = terms.withColumns(
         {
             "bar": bar,
@@ -190,7 +188,7 @@ def _assign_roles(terms: DataFrame) -> DataFrame:
     )
     probed = F.col("commonest") | (F.col("common_ceiling") < F.col("bar"))
     return bounded.where(F.col("field_ceiling") >= F.col("bar")).select(
-        "query_key",
+        "query_id",
         *_TERM,
         "repeats",
         "shards",
@@ -214,13 +212,13 @@ def count_matches(postings: DataFrame, terms: DataFrame, key: str) -> DataFrame:
 
     spread = bitmaps.groupBy("term").agg(F.count("*").alias("blocks"))
     widest = spread.agg(F.max("blocks")).scalar()
-    query = Window.partitionBy("query_key")
+    query = Window.partitionBy("query_id")
     is_common = (F.row_number().over(query.orderBy(F.desc("blocks"), "term")) == 1) | (F.col("blocks") * 2 > widest)
     roles = materialize(
         join_lookup(terms, spread, "term")
         .withColumn("common", is_common)
         .withColumn("shared", F.sort_array(F.collect_list(F.when(F.col("common"), F.col("term"))).over(query)))
-        .select("query_key", "term", "common", F.array_join("shared", " ").alias("shared"))
+        .select("query_id", "term", "common", F.array_join("shared", " ").alias("shared"))
     )
 
     def union_by(members: DataFrame, group: list[str], name: str) -> DataFrame:
@@ -230,9 +228,9 @@ def count_matches(postings: DataFrame, terms: DataFrame, key: str) -> DataFrame:
     shared_hits = unions.groupBy("shared").agg(F.sum(F.bit_count("covered")).alias("hits"))
     uncovered = F.col("rare").bitwiseAND(F.bitwise_not(F.coalesce("covered", F.lit(0))))
     own_hits = (
-        union_by(roles.where(~F.col("common")), ["query_key", "shared"], "rare")
+        union_by(roles.where(~F.col("common")), ["query_id", "shared"], "rare")
         .join(unions, ["shared", "block"], "left")
-        .select("query_key", F.bit_count(uncovered).alias("hits"))
+        .select("query_id", F.bit_count(uncovered).alias("hits"))
     )
-    hits = join_lookup(roles.select("query_key", "shared").distinct(), shared_hits, "shared").drop("shared")
-    return hits.unionByName(own_hits).groupBy("query_key").agg(F.sum("hits").alias("total_hits"))
+    hits = join_lookup(roles.select("query_id", "shared").distinct(), shared_hits, "shared").drop("shared")
+    return hits.unionByName(own_hits).groupBy("query_id").agg(F.sum("hits").alias("total_hits"))

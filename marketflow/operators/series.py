@@ -9,13 +9,14 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketflow.functions.labels import label_value, labels_from_json, labels_text, without_labels
 from marketflow.functions.text import finite
-from marketflow.functions.times import MINUTE, floor_time, micros, shift, ticks
+from marketflow.functions.times import MINUTE, floor_time, instant, micros, shift, ticks
 from marketflow.operators.ordering import earlier_value, look_back
 
 SERIES = ("metric", "job", "instance", "labels")
@@ -42,9 +43,8 @@ def with_label_text(rows: DataFrame) -> DataFrame:
 
 def time_span(rows: DataFrame, column: str = "ts") -> tuple[Column, Column]:
     """The earliest and latest time as constants, which file scans can filter by; null without rows."""
-    bounds = rows.agg(F.unix_micros(F.min(column)), F.unix_micros(F.max(column))).first()
-    first, last = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds)
-    return first, last
+    first, last = rows.agg(F.unix_micros(F.min(column)), F.unix_micros(F.max(column))).first()
+    return instant(first), instant(last)
 
 
 def trailing(rows: DataFrame, end: Column, span: timedelta) -> DataFrame:
@@ -64,12 +64,12 @@ def label_matches(name: str, pattern: str) -> Column:
 
 def is_counter() -> Column:
     """Whether a metric's name marks it as a counter."""
-    return reduce(lambda a, b: a | b, (F.col("metric").endswith(suffix) for suffix in COUNTER_SUFFIXES))
+    return reduce(or_, (F.col("metric").endswith(suffix) for suffix in COUNTER_SUFFIXES))
 
 
 def select_series(samples: DataFrame, metrics: str | Sequence[str], *conditions: Column) -> DataFrame:
     """The samples of the given metrics that meet all conditions."""
-    return reduce(lambda rows, condition: rows.where(condition), conditions, samples.where(F.col("metric").isin(metrics)))
+    return samples.where(reduce(and_, conditions, F.col("metric").isin(metrics)))
 
 
 def usable(samples: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def usable(samples: DataFrame) -> DataFrame:
 def selection_report(samples: DataFrame, selectors: Mapping[str, Column]) -> DataFrame:
     """For each named condition, the series it picks usable samples from, in one pass over the samples."""
     names = F.array_compact(F.array(*(F.when(condition, name) for name, condition in selectors.items())))
-    wanted = usable(samples).where(reduce(lambda a, b: a | b, selectors.values()))
+    wanted = usable(samples).where(reduce(or_, selectors.values()))
     return (
         wanted.select(F.explode(names).alias("selector"), *SERIES, "ts")
         .distinct()
@@ -101,7 +101,8 @@ def _in_blocks(samples: DataFrame, reach: timedelta) -> DataFrame:
 def _ticks_in_block(reach: timedelta, step: timedelta, *limits: Column) -> Column:
     """The evaluation times in a sample's block that it reaches, stopping short of any ``limits``."""
     start, ts = F.timestamp_micros("block"), F.col("ts")
-    return ticks(F.greatest(ts, start), F.least(shift(ts, reach), shift(start, reach * _RANGES_PER_BLOCK), *limits), step)
+    stop = shift(start, reach * _RANGES_PER_BLOCK)
+    return ticks(F.greatest(ts, start), F.least(shift(ts, reach), stop, *limits), step)
 
 
 def current_values(
@@ -148,7 +149,8 @@ def counter_rates(samples: DataFrame, window: timedelta, step: timedelta) -> Dat
         )
         .where(F.col("spacings") > 0)
     )
-    return ranges.select(*SERIES, F.timestamp_micros("tick").alias("ts"), _extended_rate(window).alias("value"), "resets")
+    rate = _extended_rate(window).alias("value")
+    return ranges.select(*SERIES, F.timestamp_micros("tick").alias("ts"), rate, "resets")
 
 
 def _extended_rate(window: timedelta) -> Column:
@@ -169,7 +171,8 @@ def counter_growth(samples: DataFrame) -> DataFrame:
     distinct = usable(samples).select(*SERIES, "ts", "value").distinct()
     steps = look_back(distinct, SERIES, ["ts"], {"previous": earlier_value(F.col("value"))})
     value, previous = F.col("value"), F.coalesce("previous", "value")
-    return steps.groupBy(*SERIES).agg(F.sum(F.when(value < previous, value).otherwise(value - previous)).alias("growth"))
+    increase = F.when(value < previous, value).otherwise(value - previous)
+    return steps.groupBy(*SERIES).agg(F.sum(increase).alias("growth"))
 
 
 def sum_without(points: DataFrame, *names: str) -> DataFrame:

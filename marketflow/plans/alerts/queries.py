@@ -48,6 +48,12 @@ def group_alert_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerting.notify(data.table("raised_alerts"), data.output("notifications"))
 
 
+def render_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each notification says: the firing or resolved message of every alert it holds."""
+    alerts = Dataset(spark, data_dir).table("raised_alerts")
+    return notifications.notification_messages(alerts, notifications.latest_event(alerts))
+
+
 def readings_to_notifications_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The notifications, one row per alert they hold, after running the whole monitoring flow."""
     data = Dataset(spark, data_dir)

@@ -1,10 +1,4 @@
-SELECT alert_id, CASE WHEN ends_at IS NULL THEN 'firing' ELSE 'resolved' END AS status,
-    coalesce(array_to_string([
-        CASE WHEN starts_with(piece, '{{')
-            THEN coalesce([label.value FOR label IN labels IF label.name = regexp_extract(piece, '\.(\w+)', 1)][1], '')
-            ELSE piece
-        END
-        FOR piece IN regexp_extract_all(summary_template, '(?s)\{\{ *\$labels\.\w+ *\}\}|.')
-    ], ''), '') AS summary,
+-- uses: summarized_alerts
+SELECT alert_id, CASE WHEN ends_at IS NULL THEN 'firing' ELSE 'resolved' END AS status, summary,
     '[' || upper(status) || '] ' || alertname || chr(10) || summary AS message
-FROM raised_alerts
+FROM summarized_alerts

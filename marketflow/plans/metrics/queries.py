@@ -46,7 +46,8 @@ def select_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def counter_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-minute rate of every counter at every minute."""
     counters = Dataset(spark, data_dir).samples().where(series.is_counter())
-    return with_label_text(series.counter_rates(counters, panels.RATE_WINDOW, MINUTE)).withColumnRenamed("value", "rate")
+    rates = series.counter_rates(counters, panels.RATE_WINDOW, MINUTE)
+    return with_label_text(rates).withColumnRenamed("value", "rate")
 
 
 def stream_counter_rates(spark: SparkSession, data_dir: str) -> DataFrame:

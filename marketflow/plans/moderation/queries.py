@@ -33,7 +33,7 @@ def moderate_items_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.filtered.read().select(
         "source_partition",
         "source_offset",
-        F.get_json_object(frame_body(value), "$.product_id").alias("product_id"),
+        F.from_json(frame_body(value), "product_id string")["product_id"].alias("product_id"),
         utf8_text(F.col("record_key")).alias("record_key"),
         frame_header_hex(value).alias("header_hex"),
         frame_body(value).alias("body"),
@@ -56,6 +56,12 @@ def blocked_item_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return held_back.select("partition_no", "offset_no", "record_ts", "product_id", "name", "store_id")
 
 
+def moderation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each day's product records: forwarded, blocked, or set aside and why."""
+    data = Dataset(spark, data_dir)
+    return moderation.daily_verdicts(moderation.judge_item_records(data.table("topic_records"), data.stop_list()))
+
+
 def purge_blocked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the catalogue as documents, delete the blocked ones, and count the effect per store."""
     data = Dataset(spark, data_dir)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketflow.jobs import flows
-from marketflow.jobs.client_requests import answer_offer_requests
+from marketflow.jobs.client_requests import answer_offer_requests, match_offer_requests
 from marketflow.jobs.order_analytics import OfferRefresh
 from marketflow.operators import offers
 from marketflow.plans.dataset import HOLDOUT_START, Dataset
@@ -18,6 +18,11 @@ def recommend_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return offers.top_products(Dataset(spark, data_dir).orders())
 
 
+def recommend_by_true_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three products that each customer bought most, every line counting once."""
+    return offers.top_products(Dataset(spark, data_dir).orders(), weighted=False)
+
+
 def recommendation_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's three top products as one list."""
     return offers.offer_lists(recommend_top_products(spark, data_dir))
@@ -74,6 +79,12 @@ def lookup_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return answer_offer_requests(data.table("topic_records"), data.table("api_requests"))
 
 
+def search_offers_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each recommendation request, the ten stored offers whose user id matches best as text."""
+    data = Dataset(spark, data_dir)
+    return match_offer_requests(data.table("topic_records"), data.table("api_requests"))
+
+
 def orders_to_offers_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to recommendation requests after running the whole order flow."""
     data = Dataset(spark, data_dir)

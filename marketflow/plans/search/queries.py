@@ -35,7 +35,8 @@ def term_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log every search request and answer it with its ten best products."""
     data = Dataset(spark, data_dir)
-    return client_requests.answer_searches(data.moderated_catalog(), data.table("api_requests"), data.output("searches"))
+    requests = data.table("api_requests")
+    return client_requests.answer_searches(data.moderated_catalog(), requests, data.output("searches"))
 
 
 def search_name_field(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +49,8 @@ def search_name_field(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each search request's number of matches, number shown and best score."""
     data = Dataset(spark, data_dir)
-    return search.summarize_searches(materialize(_catalog_postings(data)), data.table("api_requests"), "entry_no")
+    requests = search.search_requests(data.table("api_requests"))
+    return search.summarize_searches(materialize(_catalog_postings(data)), requests, "entry_no")
 
 
 def items_to_search_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +72,14 @@ def incremental_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def search_current_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each search request's ten best products by their newest version, so that none fills two ranks."""
+    data = Dataset(spark, data_dir)
+    index = CurrentSearchIndex(spark, data.output("current-index"), data.stop_list)
+    index.run(data.stream("topic_records"))
+    return index.search(data.table("api_requests")).select("request_id", "rank", "product_id", "score")
+
+
 def log_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish an event for every search request, and read the events back."""
     data = Dataset(spark, data_dir)

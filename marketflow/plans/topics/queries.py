@@ -14,6 +14,7 @@ from marketflow.schemas import FILTERED_ITEMS, ITEMS, OFFERS_TOPIC, ORDERS, SEAR
 from marketflow.streaming.documents import DocumentIndex, OfferIndex
 from marketflow.streaming.mirror import Mirror
 from marketflow.streaming.moderation import Moderation
+from marketflow.streaming.throughput import TopicThroughput
 
 INCOMING = (ITEMS, ORDERS, SEARCHES)
 
@@ -109,3 +110,11 @@ def index_recommendations_stream(spark: SparkSession, data_dir: str) -> DataFram
     index.run(data.stream("topic_records"))
     field_names = F.array_join("field_names", ",").alias("field_names")
     return index.documents.read().select("doc_id", "source", field_names, "user_id", "product_id")
+
+
+def stream_topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each topic's records and bytes per hour. The log is one batch, so no record is too late to count."""
+    data = Dataset(spark, data_dir)
+    job = TopicThroughput(spark, data.output("throughput"))
+    job.run(data.stream("topic_records"))
+    return job.windows.read()

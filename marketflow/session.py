@@ -12,6 +12,16 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default INT96 encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Records and samples compress very well, so even a fraction of a megabyte is worth a task.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+}
+
+# Size estimates ignore compression and exploded rows. Trust them only for tiny tables, and otherwise
+# broadcast what a shuffle has measured to be small.
+BROADCAST_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "1m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
 }
 
 STARTUP_SETTINGS = {
@@ -35,11 +45,14 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**STARTUP_SETTINGS, **RUNTIME_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map=STARTUP_SETTINGS | dict(settings or {})).getOrCreate()
+    fill_unset_settings(spark)
+    return spark
 
 
 def fill_unset_settings(spark: SparkSession) -> None:
-    """Give a session that was started elsewhere the runtime settings its owner left unset."""
-    for name, value in RUNTIME_SETTINGS.items():
+    """Apply the recommended runtime settings that neither the cluster nor the caller has chosen."""
+    owner_limits_broadcasts = any(spark.conf.get(name, None) for name in BROADCAST_SETTINGS)
+    for name, value in (RUNTIME_SETTINGS if owner_limits_broadcasts else RUNTIME_SETTINGS | BROADCAST_SETTINGS).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

@@ -13,6 +13,16 @@ from marketflow.sources.folders import Folder
 
 STOP_FILE_SCHEMA = "file_no bigint, written_at timestamp, content string"
 
+# A variant writes an object's fields in name order; validation is fastest if it expects that order.
+_ITEM_AS_REWRITTEN = StructType(
+    [
+        StructField(field.name, StructType(sorted(field.dataType, key=lambda inner: inner.name)))
+        if isinstance(field.dataType, StructType)
+        else field
+        for field in ITEM
+    ]
+)
+
 
 def read_catalog_files(spark: SparkSession, path: str) -> DataFrame:
     """Read files that each hold a JSON array of products, one row per element, with the item schema.
@@ -27,15 +37,16 @@ def read_catalog_files(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_path").alias("file_name"),
         F.monotonically_increasing_id().alias("entry_no"),
         F.col("unparsed").isNotNull().alias("unreadable"),
-        F.coalesce("unparsed", F.to_json(F.struct(*ITEM.names))).alias("source"),
+        once(F.coalesce("unparsed", F.to_json(F.struct(*ITEM.names)))).alias("source"),
     )
-    findings = F.filter(violations(F.col("source"), ITEM), lambda finding: finding.found != "null")
+    findings = F.filter(violations(F.col("source"), _ITEM_AS_REWRITTEN), lambda finding: finding.found != "null")
     defect = (
         F.when(F.col("unreadable") | F.col("findings").isNull(), "bad_json")
         .when(F.size("findings") > 0, "schema_violation")
         .alias("defect")
     )
-    checked = entries.withColumn("findings", once(findings)).withColumn("item", once(typed_object(F.col("source"), ITEM)))
+    item = typed_object(F.col("source"), ITEM)
+    checked = entries.withColumn("findings", once(findings)).withColumn("item", once(item))
     return checked.select("file_name", "entry_no", "item.*", defect, "source", "findings")
 
 

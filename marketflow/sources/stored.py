@@ -18,10 +18,11 @@ from dataclasses import asdict, dataclass, field
 from typing import Any, NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marketflow.operators.joins import join_lookup
 from marketflow.sources.folders import Folder
 from marketflow.sources.layouts import Layout
 
@@ -115,10 +116,17 @@ class StoredTable:
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The current rows, of the given parts only if any are named. Later loads do not show."""
+        return self._read(self.folders(parts))
+
+    def read_latest(self) -> DataFrame:
+        """The rows that the latest load wrote."""
+        latest = f"{self.path}/{_version_folder(self._manifest.version)}"
+        return self._read([folder for folder in self.folders() if folder.startswith(latest)])
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
         if not self.exists():
             raise FileNotFoundError(f"No table has been written at {self.path}.")
         schema = StructType.fromJson(self._manifest.schema).toNullable()
-        folders = self.folders(parts)
         if not folders:
             return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
         return self.spark.read.schema(schema).parquet(*folders)
@@ -144,9 +152,15 @@ class StoredTable:
         """Add rows."""
         self._commit(rows, load, dropped=(), notes=notes)
 
-    def replace(self, rows: DataFrame, load: Load | None = None, parts: Collection[str] | None = None) -> None:
+    def replace(
+        self,
+        rows: DataFrame,
+        load: Load | None = None,
+        parts: Collection[str] | None = None,
+        notes: dict[str, Any] | None = None,
+    ) -> None:
         """Put rows in place of the given parts, or of the whole table."""
-        self._commit(rows, load, dropped=self.parts() if parts is None else parts)
+        self._commit(rows, load, dropped=self.parts() if parts is None else parts, notes=notes)
 
     def merge(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], load: Load | None = None) -> None:
         """Rewrite the parts that ``rows`` touch as ``reduce`` of their stored and the new rows."""
@@ -156,6 +170,21 @@ class StoredTable:
         """Put rows in place of all stored rows that share a ``key`` with one of them."""
         self._rewrite(rows, load, lambda stored: rows.unionByName(stored.join(rows, list(key), "left_anti")))
 
+    def delete(self, keys: DataFrame) -> DataFrame:
+        """Take out the rows that agree with a row of ``keys`` in all its columns, and return them."""
+        doomed = join_lookup(self.read(), keys, keys.columns, "left_semi")
+        if not doomed.isEmpty():
+            parts = self.parts_of(doomed)
+            kept = join_lookup(self.read(parts), keys, keys.columns, "left_anti")
+            self.replace(kept.select(self.read(parts=()).columns), parts=parts)
+        return doomed
+
+    def compact(self, most_folders: int = 8) -> None:
+        """Rewrite the parts that appends have spread over more than ``most_folders`` folders."""
+        scattered = {part for part, folders in self._manifest.parts.items() if len(folders) > most_folders}
+        if scattered:
+            self.replace(self.read(scattered), parts=scattered)
+
     def _rewrite(self, rows: DataFrame, load: Load | None, rewritten: Callable[[DataFrame], DataFrame]) -> None:
         if self.has(load):
             return
@@ -190,10 +219,13 @@ class StoredTable:
         if layout is None:
             rows.write.parquet(path)
             return
-        # Rebalancing gives a small part one file and spreads a large part over many tasks.
-        arranged = rows.withColumn(_PART, layout.part()).hint("rebalance", _PART)
+        arranged = self._distribute(rows.withColumn(_PART, layout.part()))
         arranged.sortWithinPartitions(_PART, layout.sort_by or layout.column).write.partitionBy(_PART).parquet(path)
 
+    def _distribute(self, rows: DataFrame) -> DataFrame:
+        """Give a small part one task and so one file, and spread a large part over many."""
+        return rows.hint("rebalance", _PART)
+
     def _parts_in(self, folder: str) -> dict[str, str]:
         """The parts that one load wrote, each with the path to append to the load's folder."""
         if self.layout is None:

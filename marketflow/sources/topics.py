@@ -71,7 +71,7 @@ class Topic:
             F.current_timestamp().alias("record_ts"),
             "record_key",
             "record_value",
-            *(name if name in records.columns else F.lit(None).cast(kind).alias(name) for name, kind in _ORIGIN.items()),
+            *(it if it in records.columns else F.lit(None).cast(kind).alias(it) for it, kind in _ORIGIN.items()),
         )
         ends = [start + sent.get(partition, 0) for partition, start in enumerate(starts)]
         self._table.append(log, load, notes={"start_offsets": starts, "end_offsets": ends})

@@ -1,6 +1,6 @@
 """What all streaming jobs share: restarts without loss or repeats, and recognising redeliveries.
 
-Records may arrive any time late and must still count, which rules out watermarks. The jobs
+For most jobs a record must count however late it arrives, which rules out watermarks. They
 therefore keep their state in stored tables instead of Spark's state store. These are divided by
 time or key, so a micro-batch reads and rewrites only the parts that its own rows touch.
 """
@@ -32,8 +32,8 @@ class StreamJob(ABC):
         self.output = output
         self.topics = topics
 
-    def relevant(self, stream: DataFrame) -> DataFrame:
-        """Narrow the stream before it is cut into batches, so that filters reach the source."""
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """What to do to the stream before it is cut into batches. Filters here reach the source."""
         return stream if self.topics is None else stream.where(F.col("topic").isin(list(self.topics)))
 
     @abstractmethod
@@ -51,7 +51,7 @@ class StreamJob(ABC):
             # Batch numbers start again with a new checkpoint, and so does the query's id.
             self.apply(batch, Load(self.spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
 
-        writer = self.relevant(stream).writeStream.foreachBatch(on_batch)
+        writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(on_batch)
         writer = writer.option("checkpointLocation", f"{self.output}/checkpoint")
         if every:
             return writer.trigger(processingTime=every).start()

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketflow.operators.records import POSITION, document_id, malformed, offer_documents, triage, typed_bodies
-from marketflow.operators.search import PAGE_SIZE, search
+from marketflow.operators.moderation import blocked
+from marketflow.operators.records import POSITION, document_id, malformed, offer_documents, origin, triage, typed_bodies
+from marketflow.operators.search import PAGE_SIZE, search, search_requests
 from marketflow.operators.search_index import build_postings
 from marketflow.schemas import FILTERED_ITEMS, OFFERS_TOPIC, TopicSchema
 from marketflow.sources.layouts import by_day, by_key
@@ -32,8 +33,8 @@ class DocumentIndex(StreamJob):
     def apply(self, batch: DataFrame, load: Load) -> None:
         records = materialize(triage(batch, self.schema))
         self.quarantine.append(self.quarantine.unseen(malformed(records), POSITION), load)
-        origin = [name for name in ("source_partition", "source_offset") if name in batch.columns]
-        typed = typed_bodies(records, self.schema, document_id().alias("doc_id"), F.col("body").alias("source"), *origin)
+        source = F.col("body").alias("source")
+        typed = typed_bodies(records, self.schema, document_id().alias("doc_id"), source, origin(batch).alias("origin"))
         documents = typed.drop(*POSITION).withColumnRenamed("record_ts", "record_time")
         self.add(self.documents.unseen(documents, ["doc_id"]), load)
 
@@ -51,13 +52,18 @@ class SearchableItems(DocumentIndex):
 
     def add(self, documents: DataFrame, load: Load) -> None:
         # A document's place in the items topic names it in the postings and settles ties in score.
-        documents = materialize(documents.withColumn("origin", F.struct("source_partition", "source_offset")))
+        documents = materialize(documents)
         self.postings.append(build_postings(documents, "origin"), load)
         super().add(documents, load)
 
     def search(self, requests: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
         """The best stored documents for each search request."""
-        return search(self.postings.read(), self.documents.read(), requests, "origin", size=size)
+        return search(self.postings.read(), self.documents.read(), search_requests(requests), "origin", size=size)
+
+    def purge(self, stop_list: DataFrame) -> None:
+        """Remove the products that were blocked after they were indexed, postings first."""
+        self.postings.delete(blocked(self.documents.read(), stop_list).select("origin"))
+        self.documents.delete(stop_list.select("product_id"))
 
 
 class OfferIndex(StreamJob):

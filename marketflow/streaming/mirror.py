@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +12,7 @@ from marketflow.sources.folders import Folder
 from marketflow.sources.layouts import by_topic_and_day
 from marketflow.sources.stored import Load, StoredTable
 from marketflow.sources.tables import stream_table
-from marketflow.sources.topics import LOG_SCHEMA
+from marketflow.sources.topics import LOG_SCHEMA, send_to_brokers
 from marketflow.streaming.base import StreamJob
 
 
@@ -24,7 +24,7 @@ class Mirror(StreamJob):
         self.records = StoredTable(spark, f"{output}/records", by_topic_and_day())
 
     def apply(self, batch: DataFrame, load: Load) -> None:
-        self.records.append(self.records.unseen(self.relevant(batch), POSITION), load)
+        self.records.append(self.records.unseen(self.prepare(batch), POSITION), load)
 
     def read(self, topic: str) -> DataFrame:
         """One mirrored topic, read from its own folders."""
@@ -34,3 +34,15 @@ class Mirror(StreamJob):
         """Follow the mirror from its earliest records."""
         Folder(self.spark, self.records.path).create()
         return stream_table(self.spark, self.records.path, files_per_batch, LOG_SCHEMA)
+
+
+class KafkaRelay(StreamJob):
+    """Sends records on to the Kafka topics they name. A batch that is retried is sent again."""
+
+    def __init__(self, spark: SparkSession, output: str, servers: str, options: Mapping[str, str] | None = None):
+        super().__init__(spark, output)
+        self._servers = servers
+        self._options = options
+
+    def apply(self, batch: DataFrame, load: Load) -> None:
+        send_to_brokers(batch, self._servers, self._options)

@@ -9,9 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketflow.functions.times import MINUTE, shift, ticks
+from marketflow.functions.times import MINUTE, instant, shift, ticks
 from marketflow.operators.alerts import AlertRule, alert_states, open_alert_evaluations
-from marketflow.operators.joins import join_lookup
 from marketflow.operators.notifications import Timing, notification_messages
 from marketflow.operators.scrapes import scrape_failed
 from marketflow.operators.series import SERIES, counter_rates, is_counter, time_span, usable
@@ -32,23 +31,29 @@ class CounterRates(StreamJob):
         self.samples = Timeline(spark, f"{output}/samples", by_hour("ts"))
         self.rates = Timeline(spark, f"{output}/rates", by_hour("ts"))
 
-    def relevant(self, stream: DataFrame) -> DataFrame:
+    def prepare(self, stream: DataFrame) -> DataFrame:
         return usable(stream).where(is_counter())
 
     def apply(self, batch: DataFrame, load: Load) -> None:
-        arrived = materialize(self.relevant(batch))
-        ts, point = F.col("ts"), [*SERIES, "tick"]
+        self.samples.append(self.prepare(batch), load)
+        # A rate is named by a hash of series and time. A collision only recomputes one rate too many.
+        ts = F.col("ts")
         reached = F.explode(ticks(ts, shift(ts, self._window), self._step))
-        if self.samples.exists():
-            touched = materialize(arrived.select(*SERIES, reached.alias("tick")).distinct())
-            nearby = self.samples.around(arrived, "ts", self._window, self._window).withColumn("tick", reached)
-            in_range = join_lookup(nearby, touched, point, "left_semi").drop("tick")
-            rates = counter_rates(arrived.unionByName(in_range), self._window, self._step)
-            rates = rates.withColumn("tick", F.unix_micros(ts)).join(touched, point, "left_semi").drop("tick")
-        else:
-            rates = counter_rates(arrived, self._window, self._step)
-        self.rates.upsert(materialize(rates), [*SERIES, "ts"], load)
-        self.samples.append(arrived, load)
+
+        def with_point(rows: DataFrame, tick: Column) -> DataFrame:
+            return rows.withColumn("tick", tick).withColumn("point", F.xxhash64(*SERIES, "tick"))
+
+        def matching(rows: DataFrame, tick: Column, how: str) -> DataFrame:
+            return with_point(rows, tick).join(touched, "point", how).drop("tick", "point")
+
+        touched = materialize(with_point(self.samples.read_latest(), reached).select("point", "tick").distinct())
+        times = touched.select(F.timestamp_micros("tick").alias("ts"))
+        in_range = matching(self.samples.around(times, "ts", self._window, timedelta(0)), reached, "left_semi")
+        rates = matching(counter_rates(in_range, self._window, self._step), F.unix_micros(ts), "left_semi")
+        hours = self.rates.parts_of(times) if self.rates.exists() else set()
+        if hours:
+            rates = rates.unionByName(matching(self.rates.read(hours), F.unix_micros(ts), "left_anti"))
+        self.rates.replace(rates, load, hours)
 
 
 class AlertHistory:
@@ -114,16 +119,14 @@ class Alerting(StreamJob):
         self.notifications = StoredTable(spark, f"{output}/notifications")
 
     def apply(self, batch: DataFrame, load: Load) -> None:
-        if not self.samples.has(load):
-            self._store(materialize(batch), load)
-        start, end = (F.timestamp_micros(F.lit(self.samples.notes[name]).cast("long")) for name in ("start", "end"))
+        self.samples.append(batch, load)
+        span = self.samples.read_latest().agg(F.unix_micros(F.min("ts")), F.unix_micros(F.max("ts"))).first()
+        times = [time for time in (*span, self.notifications.notes.get("until")) if time is not None]
+        first, last = min(times, default=None), max(times, default=None)
+        start, end = instant(first), instant(last)
+        raised = []
         for rule, history in self.histories.items():
             history.revise(rule.evaluate(self.samples.since(shift(start, -rule.reach)), start, end), start, load)
-        raised = (rule.raised_alerts(history.turning_points.read()) for rule, history in self.histories.items())
-        self.notifications.replace(notification_messages(reduce(DataFrame.unionByName, raised), end, self._timing), load)
-
-    def _store(self, samples: DataFrame, load: Load) -> None:
-        """Append samples together with the span to evaluate, so that a retry evaluates the same one."""
-        first, last = samples.agg(F.unix_micros(F.min("ts")), F.unix_micros(F.max("ts"))).first()
-        times = [time for time in (first, last, self.samples.notes.get("end")) if time is not None]
-        self.samples.append(samples, load, notes={"start": min(times, default=None), "end": max(times, default=None)})
+            raised.append(rule.raised_alerts(history.turning_points.read()))
+        messages = notification_messages(reduce(DataFrame.unionByName, raised), end, self._timing)
+        self.notifications.replace(messages, load, notes={"until": last})

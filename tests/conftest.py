@@ -8,7 +8,7 @@ import pytest
 
 from marketflow.operators.ordering import HOT_GROUP_SETTING
 from marketflow.session import build_session
-from tests.builders import settings
+from tests.builders import TARGET_SCHEMA, settings, table
 from tests.comparison import duckdb_over
 
 
@@ -41,6 +41,12 @@ def output(tmp_path) -> str:
     return str(tmp_path / "output")
 
 
+@pytest.fixture
+def targets(spark):
+    broker, worker = ("b1", "main", "s", "main", "broker"), ("c1", "sink", "s", "connect", "connect")
+    return table(spark, TARGET_SCHEMA, [broker, worker])
+
+
 @pytest.fixture(params=["whole groups", "split groups"])
 def any_group_size(request, spark):
     """Runs a test twice, the second time with even tiny groups treated as hot and cut into ranges."""

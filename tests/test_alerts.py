@@ -14,7 +14,7 @@ from marketflow.operators.panels import LEADER_COUNT
 from marketflow.operators.scrapes import broker_outages
 from marketflow.sources.stored import Load
 from marketflow.streaming.monitoring import ScrapeAlerts
-from tests.builders import ALERT_SCHEMA, SCRAPE_SCHEMA, TARGET_SCHEMA, at, rows, sample_rows, samples_of, table
+from tests.builders import ALERT_SCHEMA, SCRAPE_SCHEMA, at, rows, sample_rows, samples_of, table
 
 
 def flapping(seed):
@@ -48,7 +48,8 @@ def step_through_scrapes(scrapes):
 
 def test_alert_states(spark, any_group_size):
     scrapes = flapping(5)
-    evaluations = table(spark, "instance string, ts timestamp, breached boolean", [(i, at(s), f) for i, s, f in scrapes])
+    timed = [(instance, at(second), failed) for instance, second, failed in scrapes]
+    evaluations = table(spark, "instance string, ts timestamp, breached boolean", timed)
     changes = alert_states(evaluations, ["instance"], MINUTE, MINUTE).where("state != previous_state")
     assert rows(changes, "instance", "ts", "previous_state", "state", "active_since") == step_through_scrapes(scrapes)
 
@@ -63,11 +64,6 @@ def test_streamed_transitions_do_not_depend_on_arrival(spark, output, lateness):
     assert rows(ScrapeAlerts(spark, output).history.transitions()) == step_through_scrapes(flapping(6))
 
 
-@pytest.fixture
-def targets(spark):
-    return table(spark, TARGET_SCHEMA, [("b1", "main", "s", "main", "broker"), ("c1", "sink", "s", "connect", "connect")])
-
-
 def test_a_broker_fires_after_a_minute_and_silence_ends_the_alert(spark, targets, output):
     results = {14: 500, 46: 200, 100: None, 1000: 503}
     scrapes = table(spark, SCRAPE_SCHEMA, [(it, at(s), status) for it in ("b1", "c1") for s, status in results.items()])
@@ -84,7 +80,8 @@ def test_a_low_count_keeps_firing_for_a_minute_and_no_data_clears_it(spark, outp
     counts = [3, 2, 3, 2, 2, 3, 2, 3, 3, 1, 0]
     stored = sample_rows("other", {42 * 60: 1})
     for broker in range(3):
-        stored += sample_rows(LEADER_COUNT, {60 * n: 1 if broker < it else None for n, it in enumerate(counts)}, str(broker))
+        values = {60 * minute: 1 if broker < count else None for minute, count in enumerate(counts)}
+        stored += sample_rows(LEADER_COUNT, values, str(broker))
     alerts = alerting.low_broker_count_alerts(samples_of(spark, stored), output)
     assert [row[1:] for row in rows(alerts, "ts", "live_brokers", "state", "active_since")] == [
         *[(3, "inactive", None), (2, "pending", 60), (3, "inactive", None), (2, "pending", 180)],
@@ -96,7 +93,8 @@ def test_a_low_count_keeps_firing_for_a_minute_and_no_data_clears_it(spark, outp
 
 
 def alerts_of(spark, spans):
-    raised = [(name, [("n", str(n))], at(start), at(end), "No. {{ $labels.n }}") for n, (name, start, end) in enumerate(spans)]
+    template = "No. {{ $labels.n }}"
+    raised = [(name, [("n", str(n))], at(start), at(end), template) for n, (name, start, end) in enumerate(spans)]
     return table(spark, ALERT_SCHEMA, raised)
 
 

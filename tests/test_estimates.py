@@ -56,7 +56,8 @@ def test_quantiles_are_close_in_rank(spark, large_dir):
     for (_, _, count, longest, *quantiles), (_, _, durations) in zip(estimated, exact.fetchall(), strict=True):
         assert (count, longest) == (len(durations), durations[-1])
         for share, value in zip((0.5, 0.95, 0.99), quantiles):
-            assert value in [it for place, it in enumerate(durations, 1) if abs(place - share * count) <= 0.002 * count + 1]
+            places = [place for place, duration in enumerate(durations, 1) if duration == value]
+            assert any(abs(place - share * count) <= 0.002 * count + 1 for place in places)
 
 
 def test_each_forwarded_item_becomes_one_document(spark, data_dir, duck):
@@ -75,13 +76,14 @@ def test_each_forwarded_item_becomes_one_document(spark, data_dir, duck):
 
 def test_the_monitoring_flow_announces_the_alerts_that_the_batch_rule_fires(spark, data_dir):
     sent = alerts.readings_to_notifications_end_to_end(spark, data_dir)
-    announced = sent.where("alertname = 'KafkaBrokerDown'").selectExpr("labels[0].value AS instance", "starts_at")
+    announced = sent.where("alertname = 'KafkaBrokerDown'").selectExpr("str_to_map(labels).instance", "starts_at")
     fired = alerts.broker_down_alert(spark, data_dir).where("ts = active_since + INTERVAL 1 MINUTE")
     ((end,),) = rows(Dataset(spark, data_dir).table("scrape_log").selectExpr("max(ts) AS ts"))
 
     def with_a_flush_to_spare(found):
         return {alert for alert in found if alert[1] <= end - 360}
 
-    assert with_a_flush_to_spare(rows(announced)) == with_a_flush_to_spare(rows(fired, "instance", "ts")) != set()
+    expected = with_a_flush_to_spare(rows(fired, "instance", "ts"))
+    assert expected and with_a_flush_to_spare(rows(announced.toDF("instance", "ts"))) == expected
     sizes = sent.groupBy("alertname", "sent_at", "firing", "resolved").count()
     assert sizes.where("count != firing + resolved").isEmpty()

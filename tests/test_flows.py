@@ -56,13 +56,14 @@ def test_items_become_search_results(spark, tmp_path, output):
 
 def test_readings_and_scrapes_become_notifications(spark, tmp_path, output):
     readings, scrapes, samples = (
-        Feed(spark, tmp_path / str(n), schema) for n, schema in enumerate([READING_SCHEMA, SCRAPE_SCHEMA, SAMPLE_SCHEMA])
+        Feed(spark, tmp_path / str(n), it) for n, it in enumerate([READING_SCHEMA, SCRAPE_SCHEMA, SAMPLE_SCHEMA])
     )
     targets = table(spark, TARGET_SCHEMA, [(it, "main", "s", "main", "broker") for it in ("b1", "b2", "b3")])
     rules = table(spark, RULE_SCHEMA, [(1, "broker", "^leaders: ", LEADER_COUNT, "GAUGE", [], None, 1.0)])
 
     def messages():
-        sent = flows.readings_to_notifications(readings.stream(), scrapes.stream(), samples.stream(), rules, targets, output)
+        streams = readings.stream(), scrapes.stream(), samples.stream()
+        sent = flows.readings_to_notifications(*streams, rules, targets, output)
         return rows(sent, "sent_at", "reason", "message")
 
     down, low = "KafkaBrokerDown\nKafka broker down (instance b3)", "LowBrokerCount\nFewer than 3 live brokers in main"

@@ -80,7 +80,15 @@ def test_decimals(spark):
 
 
 def test_label_sets_ignore_order_and_empty_labels(spark):
-    cases = {'{"b": "2", "a": "1"}': "a=1,b=2", '{"a1": "x", "a": "y"}': "a=y,a1=x", '{"a": "", "b": null, "": "x"}': ""}
+    cases = {
+        '{"b": "2", "a": "1"}': "a=1,b=2",
+        '{"a1": "x", "a": "y"}': "a=y,a1=x",
+        '{"a": "", "b": null, "": "x"}': "",
+        '{"a":"б: в"}': "a=б: в",
+        r'{"a": "\"б"}': 'a="б',
+        '{"a": ""}': "",
+        "{}": "",
+    }
     assert evaluate(spark, lambda value: labels.labels_text(labels.labels_from_json(value)), cases) == cases
 
 

@@ -53,7 +53,8 @@ def test_categories_are_predicted_far_better_than_by_guessing(spark, data_dir):
 def test_category_predictions_ignore_case_and_fall_back_to_the_commonest(spark):
     labelled = [{"name": "lamp", "category": "Light"}, {"tags": ["стол"], "category": "Desk"}, {"category": "Desk"}]
     entries = catalog_of(spark, [{"name": "LAMP"}, {"name": "lamp"}, {"name": "unheard"}, {}])
-    predicted = rows(CategoryModel.fit(catalog_of(spark, labelled)).predict(entries, "entry_no"), "predicted", "confidence")
+    model = CategoryModel.fit(catalog_of(spark, labelled))
+    predicted = rows(model.predict(entries, "entry_no"), "predicted", "confidence")
     assert predicted == [("Desk", 2 / 3), ("Desk", 2 / 3), predicted[3], ("Light", predicted[3][1])]
     untrained = CategoryModel.fit(catalog_of(spark, [])).predict(entries, "entry_no")
     assert set(rows(untrained, "predicted", "confidence")) == {(None, 0)}
@@ -61,7 +62,8 @@ def test_category_predictions_ignore_case_and_fall_back_to_the_commonest(spark):
 
 def test_cancelled_orders_score_a_higher_risk(spark, data_dir):
     scored = queries.learn_cancellation_risk(spark, data_dir).collect()
-    cancelled, completed = (np.array([row.risk for row in scored if row.state == it]) for it in ("Cancelled", "Completed"))
+    cancelled = np.array([row.risk for row in scored if row.state == "Cancelled"])
+    completed = np.array([row.risk for row in scored if row.state == "Completed"])
     assert (np.sign(cancelled[:, None] - completed).mean() + 1) / 2 >= 0.62
     assert all(0 <= row.risk <= 1 for row in scored)
 
@@ -90,5 +92,6 @@ def test_segments_explain_the_profiles_and_distances_are_exact(spark, data_dir):
 def test_equal_profiles_share_a_segment(spark):
     bought = {"a": "xy", "b": "xxyy", "c": "x", "d": [None]}
     sold = orders_of(spark, [order(1, who, [{"category": it} for it in mix]) for who, mix in bought.items()])
-    (_, a, distance), (_, b, _), (_, c, _) = rows(CustomerSegments.fit(sold).members, "customer_id", "segment", "distance")
+    members = CustomerSegments.fit(sold).members
+    (_, a, distance), (_, b, _), (_, c, _) = rows(members, "customer_id", "segment", "distance")
     assert a == b != c and distance == 0

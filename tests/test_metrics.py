@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from marketflow.functions.times import MINUTE
 from marketflow.operators import panels, readings, series
-from tests.builders import READING_SCHEMA, RULE_SCHEMA, TARGET_SCHEMA, at, rows, sample_rows, samples_of, table
+from tests.builders import READING_SCHEMA, RULE_SCHEMA, at, rows, sample_rows, samples_of, table
 
 
 def test_rates_allow_for_resets_edges_and_stale_samples(spark):
@@ -29,7 +29,8 @@ def test_rates_allow_for_resets_edges_and_stale_samples(spark):
 
 def test_a_long_series_has_no_seams_between_time_blocks(spark):
     samples = samples_of(spark, sample_rows("m", {second: 1000 + 2 * second for second in range(0, 8000, 10)}))
-    rates = series.counter_rates(samples, 5 * MINUTE, timedelta(seconds=45)).where(F.col("ts").between(at(300), at(7990)))
+    covered = F.col("ts").between(at(300), at(7990))
+    rates = series.counter_rates(samples, 5 * MINUTE, timedelta(seconds=45)).where(covered)
     assert rows(rates, "ts", "value") == [(second, pytest.approx(2)) for second in range(315, 7990, 45)]
     assert rows(series.current_values(samples, timedelta(seconds=15)), "ts", "value") == [
         (second, 1000 + 2 * min(second // 10 * 10, 7990)) for second in range(0, 7990 + 300, 15)
@@ -54,7 +55,8 @@ def test_series_are_summed_by_their_remaining_labels(spark):
 def test_matchers_cover_the_whole_label_and_absent_means_empty(spark):
     topics = ["orders", "orders-retry", "Items", None]
     samples = samples_of(spark, [row for n, it in enumerate(topics) for row in sample_rows("m", {0: n}, topic=it)])
-    assert rows(series.select_series(samples, "m", series.label_matches("topic", "orders|items|")), "value") == [(0,), (3,)]
+    matched = series.select_series(samples, "m", series.label_matches("topic", "orders|items|"))
+    assert rows(matched, "value") == [(0,), (3,)]
     assert series.select_series(samples, "m", series.label("topic") != "", series.label("job") == "main").count() == 3
 
 
@@ -81,15 +83,11 @@ def test_the_dashboard_reads_before_its_span_and_keeps_to_its_cluster(spark):
     ]
 
 
-@pytest.fixture
-def targets(spark):
-    return table(spark, TARGET_SCHEMA, [("b1", "main", "s", "main", "broker"), ("c1", "sink", "s", "connect", "connect")])
-
-
 def test_the_first_matching_rule_of_the_targets_set_wins(spark, targets):
+    captured_labels = [("$1", "<$2>"), ("x", "$3")]
     rules = [
         (3, "broker", r"<(.*)>", "fallback", "GAUGE", [], None, 0.001),
-        (2, "broker", r"app<(\w+)=([^,>]*)(?:, (x))?>(\w+)", "App--$4$9", "GAUGE", [("$1", "<$2>"), ("x", "$3")], None, 1.0),
+        (2, "broker", r"app<(\w+)=([^,>]*)(?:, (x))?>(\w+)", "App--$4$9", "GAUGE", captured_labels, None, 1.0),
         (1, "connect", r"(?i)STATUS: ([a-z]+)", "status", "UNTYPED", [("status", "$1")], 1.0, 2.0),
     ]
     raw = [

@@ -17,7 +17,13 @@ from tests.builders import Feed, at, catalog_of, framed, log_of, order, orders_o
 
 def test_the_catalogue_is_published_entry_by_entry(spark, tmp_path, output):
     entries = [
-        {"product_id": " 1", "name": "Стол", "tags": ["a", None], "price": {"amount": 5, "currency": None}, "sku": None},
+        {
+            "product_id": " 1",
+            "name": "Стол",
+            "tags": ["a", None],
+            "price": {"amount": 5, "currency": None},
+            "sku": None,
+        },
         {"product_id": 2},
         {"product_id": "3", "stock": {"available": "many"}},
         {"name": "no id"},
@@ -125,7 +131,8 @@ def test_purging_twice_removes_nothing_more(spark, output):
 
 def test_relisted_products(spark):
     listings = [("b1", " SKU ", "s1"), ("b2", "sku", None), ("n1", "Sku", "s1"), ("n2", "sku", None), ("b1", " ", "s1")]
-    entries = catalog_of(spark, [dict(zip(("product_id", "sku", "store_id"), it)) for it in [*listings * 2, ("n3", "")]])
+    fields = "product_id", "sku", "store_id"
+    entries = catalog_of(spark, [dict(zip(fields, it)) for it in [*listings * 2, ("n3", "")]])
     assert rows(moderation.relisted_products(entries, stop_list_of(spark, {"b1": 0, "b2": 0}))) == [
         ("n1", "sku", "b1", 2, True),
         ("n2", "sku", "b1", 2, False),
@@ -133,6 +140,7 @@ def test_relisted_products(spark):
 
 
 def test_orders_count_from_the_moment_of_the_block(spark):
-    sold = [order(n, "c", ["p", "p"], state, at(n).isoformat()) for n, state in ((4, "Completed"), (5, None), (6, "Completed"))]
+    states = {4: "Completed", 5: None, 6: "Completed"}
+    sold = [order(n, "c", ["p", "p"], state, at(n).isoformat()) for n, state in states.items()]
     breaches = moderation.orders_after_block(orders_of(spark, sold * 2), stop_list_of(spark, {"p": 5, "q": 0}))
     assert rows(breaches) == [("p", 5, 2, 1, 1, 6), ("q", 0, 0, 0, 0, None)]

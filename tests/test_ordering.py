@@ -33,7 +33,8 @@ def test_look_back(spark, any_group_size):
     for _, group in by_key(records):
         seen, lasts = [], []
         for row in group:
-            expected.append((*row, sum(seen) or None, max(seen, default=None), *(seen[-1:] or [None]), sum(lasts) or None))
+            last = seen[-1] if seen else None
+            expected.append((*row, sum(seen) or None, max(seen, default=None), last, sum(lasts) or None))
             lasts += seen[-1:]
             seen += [row[2]] if row[2] else []
     assert rows(result) == expected

@@ -43,7 +43,9 @@ def test_totals_square_the_order_size(sample):
     assert rows(offers.customer_totals(offers.in_states(sample, "Pending"))) == [("u1", 1, 1)]
 
 
-@pytest.mark.parametrize("weighted, ranked, listed", [(True, [9, 10, 30], [30, 10, 9]), (False, [50, 9, 10], [50, 10, 9])])
+@pytest.mark.parametrize(
+    "weighted, ranked, listed", [(True, [9, 10, 30], [30, 10, 9]), (False, [50, 9, 10], [50, 10, 9])]
+)
 def test_top_products(sample, weighted, ranked, listed):
     top = offers.top_products(sample, weighted=weighted)
     assert [product for _, _, product, _ in rows(top)] == [*ranked, 7]
@@ -145,7 +147,8 @@ def test_orders_are_assembled_in_line_order_and_checked(spark, output):
 
 
 def test_state_moves_keep_reused_order_ids_apart(spark, any_group_size):
-    sent = [("a", "Pending", 0), ("a", "Completed", 9), ("a", "Pending", 1.5), ("a", "Completed", 9), ("b", "Pending", 5)]
+    sent = [("a", "Pending", 0), ("a", "Completed", 9), ("a", "Pending", 1.5), ("a", "Completed", 9)]
+    sent.append(("b", "Pending", 5))
     log = log_of(spark, [record("orders", n, order(1, who, [], state), t) for n, (who, state, t) in enumerate(sent)])
     assert rows(orders.state_transitions(valid_records(log, ORDERS))) == [
         ("(new)", "Pending", 2, None, None),

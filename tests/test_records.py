@@ -62,7 +62,8 @@ def test_a_body_must_be_exactly_one_strict_object(spark):
 def test_violations_name_the_place_and_stop_at_a_wrong_type(spark):
     item = {"price": [{"amount": "x"}], "stock": {"available": 2.0, "reserved": 2.5}, "tags": ["a", None], "Name": 1}
     sent = {"order_id": None, "items": [{"name": 1}, "x"], "timestamp": "never"}
-    found = records.schema_violations(log_of(spark, [record("items", 0, item), record("orders", 0, sent)] * 2), ITEMS, ORDERS)
+    log = log_of(spark, [record("items", 0, item), record("orders", 0, sent)] * 2)
+    found = records.schema_violations(log, ITEMS, ORDERS)
     assert rows(found, "path", "expected", "found") == [
         ("customer_id", "string", "missing"),
         ("items[0].name", "string", "number"),

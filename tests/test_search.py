@@ -68,7 +68,7 @@ def test_skipping_documents_changes_no_result(spark, monkeypatch, seed, vocabula
     entries = catalog_of(
         spark,
         [
-            {"entry_no": key, "name": " ".join(it["name"]), "description": ", ".join(it["description"]), "tags": it["tags"]}
+            it | {"entry_no": key, "name": " ".join(it["name"]), "description": ", ".join(it["description"])}
             for key, it in documents.items()
         ],
     )

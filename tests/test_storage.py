@@ -55,12 +55,22 @@ def test_an_upsert_rewrites_only_the_parts_it_touches(spark, output):
 
 
 def test_a_lookup_opens_one_part_whatever_layout_the_reader_names(spark, output):
-    StoredTable(spark, output, by_key("key", 4)).append(counts(spark, **dict.fromkeys(["007", "7", "a/b=c", *"xyz"], 1)))
+    keys = ["007", "7", "a/b=c", *"xyz"]
+    StoredTable(spark, output, by_key("key", 4)).append(counts(spark, **dict.fromkeys(keys, 1)))
     found = StoredTable(spark, output, by_key("key", 99)).lookup("007")
     assert rows(found) == [("007", 1)]
     assert len({Path(file).parent for file in found.inputFiles()}) == 1
 
 
+def test_compaction_keeps_the_rows_and_the_memory_of_loads(spark, output):
+    log = StoredTable(spark, output, by_key("key", 4))
+    for number in range(3):
+        log.append(counts(spark, a=number), Load("feed", number))
+    log.compact(most_folders=2)
+    log.append(counts(spark, a=2), Load("feed", 2))
+    assert (rows(log.read(), "n"), len(log.folders())) == ([(0,), (1,), (2,)], 1)
+
+
 def test_an_empty_load_gives_a_readable_table(spark, output):
     empty = StoredTable(spark, output, by_key("key"))
     with pytest.raises(FileNotFoundError):
@@ -87,7 +97,8 @@ def test_topic_offsets_continue_without_gaps_and_keep_each_keys_order(spark, out
         Topic(spark, output, "t").append(table(spark, "n int, record_key binary, record_value binary", sent), ["n"])
     topic = Topic(spark, output, "t", partitions=9)
     stored = rows(topic.read(), "partition_no", "offset_no", "record_key", "record_value")
-    assert [it[:2] for it in stored] == [(p, offset) for p, end in enumerate(topic.end_offsets()) for offset in range(end)]
+    positions = [(partition, offset) for partition, end in enumerate(topic.end_offsets()) for offset in range(end)]
+    assert [it[:2] for it in stored] == positions
     assert (len(topic.end_offsets()), len(stored)) == (3, 80)
     for key in {it[2] for it in stored} - {None}:
         partitions, _, _, values = zip(*(it for it in stored if it[2] == key))

@@ -8,11 +8,12 @@ from marketflow.operators.series import counter_rates
 from marketflow.schemas import ORDERS
 from marketflow.sources.stored import Load
 from marketflow.streaming.catalog import CurrentCatalog, CurrentSearchIndex
-from marketflow.streaming.documents import DocumentIndex, OfferIndex
+from marketflow.streaming.documents import DocumentIndex, OfferIndex, SearchableItems
 from marketflow.streaming.mirror import Mirror
 from marketflow.streaming.monitoring import CounterRates
 from marketflow.streaming.orders import CustomerTotals, OrderArchive
 from marketflow.streaming.searches import OrderAttribution, SearchSessions, TrendingQueries
+from marketflow.streaming.throughput import TopicThroughput
 from tests.builders import (
     Feed,
     log_of,
@@ -65,7 +66,8 @@ def test_the_archive_keeps_any_customer_id(spark, output):
 
 def test_replaying_a_topic_adds_no_documents(spark, tmp_path):
     values = [order(1, "c", []), order(1, "c", []), None, b"junk"]
-    sent = [record("orders", n, it, n * DAY) for n, it in enumerate(values)] + [record("recommendations", 0, b'{"x": 1}')]
+    sent = [record("orders", n, it, n * DAY) for n, it in enumerate(values)]
+    sent.append(record("recommendations", 0, b'{"x": 1}'))
     index, offers = DocumentIndex(spark, str(tmp_path / "orders"), ORDERS), OfferIndex(spark, str(tmp_path / "offers"))
     for job in (index, offers):
         job.apply(log_of(spark, sent * 2), Load("first run"))
@@ -97,7 +99,7 @@ def test_the_current_index_forgets_replaced_versions(spark, output):
         spark,
         lambda: CurrentSearchIndex(spark, output, lambda: stop_list_of(spark, {"x": 0})),
         [version(0, "a", "red lamp", 1), version(1, "b", "chair", 5), version(2, "c", "desk", 1)],
-        [version(3, "a", "blue lamp", 2), version(4, "b", "sofa", 4), version(5, "c", "", 2), version(6, "x", "gun", 2)],
+        [version(3, "a", "blue lamp", 2), version(4, "b", "sofa", 4), version(5, "c", "", 2), version(6, "x", "x", 2)],
     )
     assert rows(index.postings.read(), "product_id", "term") == [("a", "blue"), ("a", "lamp"), ("b", "chair")]
     assert rows(index.search(searches_of(spark, ["red", "lamp"])), "request_id", "name") == [(1, "blue lamp")]
@@ -168,3 +170,32 @@ def test_refreshed_offers_count_each_month_once(spark, output):
     ]
     assert rows(refresh.offers.read()) == [("u", 1, None, 6), ("u", 2, 3, 6), ("u", 3, 1, 3)]
     assert rows(refresh.untimed.read(), "order_id") == [("2",)]
+
+
+def test_throughput_counts_records_within_the_watermark_once(spark, tmp_path, output):
+    feed, first = Feed(spark, tmp_path / "log"), record("t", 0, b"abc", 5)
+    deliveries = [
+        [first, record("t", 1, None, HOUR)],
+        [first, record("t", 2, b"de", 6), record("t", 3, b"", 3 * DAY)],
+        [record("t", 4, b"too late", 7)],
+    ]
+    for delivery in deliveries:
+        job = TopicThroughput(spark, output)
+        job.run(feed.deliver(delivery))
+    assert rows(job.windows.read()) == [("t", 0, 2, 5), ("t", HOUR, 1, 0), ("t", 3 * DAY, 1, 0)]
+
+
+def test_purged_products_leave_no_holes_in_search_results(spark, tmp_path):
+    def lamps(topic):
+        return log_of(spark, [record(topic, n, {"product_id": it, "name": "lamp"}) for n, it in enumerate("ab")])
+
+    blocks = {}
+    every_version = SearchableItems(spark, str(tmp_path / "all"))
+    newest = CurrentSearchIndex(spark, str(tmp_path / "newest"), lambda: stop_list_of(spark, blocks))
+    every_version.apply(lamps("filtered-items"), Load("feed"))
+    newest.apply(lamps("items"), Load("feed"))
+    blocks["a"] = 0
+    every_version.purge(stop_list_of(spark, blocks))
+    newest.purge()
+    for index in (every_version, newest):
+        assert rows(index.search(searches_of(spark, ["lamp"])), "rank", "product_id") == [(1, "b")]
