@@ -21,7 +21,7 @@ from marketflow.schemas import FILTERED_ITEMS, ITEMS, MARKETPLACE_TOPICS, OFFERS
 from marketflow.sources.files import read_archive_files, read_stop_list_files
 from marketflow.sources.layouts import by_day, by_hour
 from marketflow.sources.stored import StoredTable, save_table
-from marketflow.sources.tables import read_table, stream_table
+from marketflow.sources.tables import FILES_PER_BATCH, read_table, stream_table
 from marketflow.sources.topics import stream_kafka
 from marketflow.streaming.base import StreamJob
 from marketflow.streaming.catalog import CurrentCatalog, CurrentSearchIndex
@@ -35,8 +35,6 @@ from marketflow.streaming.throughput import TopicThroughput
 
 COMMANDS: dict[str, Callable[..., None]] = {}
 
-# The most input that one micro-batch takes, so that a long backlog is worked off in steps.
-FILES_PER_BATCH = 1_000
 KAFKA_RECORDS_PER_BATCH = 100_000_000
 
 

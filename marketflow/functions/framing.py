@@ -24,9 +24,14 @@ def frame_schema_id(value: Column) -> Column:
     return F.conv(F.hex(F.substring(value, 2, 4)), 16, 10).cast("long")
 
 
+def frame_header(value: Column) -> Column:
+    """The header's bytes."""
+    return F.substring(value, 1, HEADER_BYTES)
+
+
 def frame_header_hex(value: Column) -> Column:
     """The header in hexadecimal, for display."""
-    return F.hex(F.substring(value, 1, HEADER_BYTES))
+    return F.hex(frame_header(value))
 
 
 def frame_body(value: Column) -> Column:

@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from marketflow.functions.expressions import let
+
 # Runs of letters and digits in any script; a decimal tail stays attached, so "2.5" is one token.
 TOKEN_PATTERN = r"[\p{L}\p{N}]+(?:\.\p{N}+)*+"
 
@@ -16,6 +18,20 @@ def tokens(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN_PATTERN), 0)
 
 
+def term_counts(terms: Column) -> Column:
+    """The distinct elements of an array as ``array<struct<term, tf>>``, counted within the row by sorting."""
+
+    def run_lengths(ordered: Column) -> Column:
+        ends = F.array_compact(F.transform(ordered, lambda term, i: F.when(~term.eqNullSafe(F.get(ordered, i + 1)), i)))
+
+        def run(end: Column, previous_end: Column) -> Column:
+            return F.struct(ordered[end].alias("term"), (end - F.coalesce(previous_end, F.lit(-1))).alias("tf"))
+
+        return let(ends, lambda ends: F.transform(ends, lambda end, i: run(end, F.get(ends, i - 1))))
+
+    return let(F.sort_array(terms), run_lengths)
+
+
 def normalized_query(text: Column) -> Column:
     """A query's tokens joined by single spaces, so that case and punctuation do not tell it apart."""
     return F.array_join(tokens(text), " ")

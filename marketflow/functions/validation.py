@@ -9,16 +9,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from marketflow.functions.json_values import (
-    elements,
-    is_integer,
-    json_type,
-    let,
-    member,
-    members,
-    strict_object,
-    text_map,
-)
+from marketflow.functions.expressions import let, text_map
+from marketflow.functions.json_values import elements, is_integer, json_type, member, members, strict_object
 
 # The JSON type that each Spark type of a record schema declares.
 _DECLARED_TYPES = {

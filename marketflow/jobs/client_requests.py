@@ -10,15 +10,14 @@ from pyspark.sql import functions as F
 from marketflow.jobs.publishing import log_searches
 from marketflow.operators.offers import lookup_offers, offer_requests
 from marketflow.operators.records import RECORD_ORDER, drop_redeliveries, offer_documents
-from marketflow.operators.search import hit_display, search, search_requests
-from marketflow.operators.search_index import PRODUCT_FIELDS, build_postings
+from marketflow.operators.search import SearchIndex, hit_display, search_requests
+from marketflow.operators.search_index import PRODUCT_FIELDS
 from marketflow.workspace import materialize
 
 
 def search_catalog(entries: DataFrame, requests: DataFrame, boosts: Mapping[str, float] = PRODUCT_FIELDS) -> DataFrame:
     """Index catalogue entries and return each search request's best ones."""
-    postings = materialize(build_postings(entries, "entry_no", boosts))
-    return search(postings, entries, search_requests(requests), "entry_no", boosts)
+    return SearchIndex.of(entries, "entry_no", boosts).search(search_requests(requests), entries)
 
 
 def answer_searches(entries: DataFrame, requests: DataFrame, output: str) -> DataFrame:
@@ -46,6 +45,5 @@ def match_offer_requests(log: DataFrame, requests: DataFrame) -> DataFrame:
         )
     )
     asked = offer_requests(requests).select("request_id", F.col("user_id").alias("query"))
-    postings = materialize(build_postings(offers, "stored_at", ["user_id"]))
-    hits = search(postings, offers, asked, "stored_at", {"user_id": 1.0})
+    hits = SearchIndex.of(offers, "stored_at", {"user_id": 1.0}).search(asked, offers)
     return hits.select("request_id", "rank", "doc_id", "user_id", "product_id", "score")

@@ -79,11 +79,12 @@ class OfferRefresh:
         staged = self.spark.read.schema(monthly.schema).parquet(folder.path)
         months = sorted(name.removeprefix("month=") for name in folder.children() if name.startswith("month="))
         self.untimed.append(dated.where(F.col("month").isNull()).drop("month"), Load(f"months {' '.join(months)}"))
-        for month in [*map(date.fromisoformat, months)] or [date.min]:
+        # Without any month, an empty load still creates the tables.
+        for month in months or [date.min.isoformat()]:
             self._load_month(staged.where(F.col("month") == month), month)
 
-    def _load_month(self, bought: DataFrame, month: date) -> None:
-        load = Load("month", month.toordinal())
+    def _load_month(self, bought: DataFrame, month: str) -> None:
+        load = Load("month", date.fromisoformat(month).toordinal())
         if self.counts.has(load):
             return
         pair = ["user_id", "product_id"]
@@ -95,7 +96,8 @@ class OfferRefresh:
             counts = materialize(summed.agg(F.sum("product_cnt").alias("product_cnt")))
             before = self.offers.read(buckets)
         after = materialize(offers.best_products(counts))
-        self.changes.append(_offer_changes(before, after, counts).select(F.lit(month).alias("month"), "*"), load)
+        changes = _offer_changes(before, after, counts)
+        self.changes.append(changes.select(F.lit(month).cast("date").alias("month"), "*"), load)
         self.offers.replace(after, load, buckets)
         self.counts.replace(counts, load, buckets)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketflow.learning.table_model import TableModel
 from marketflow.operators.joins import join_lookup
-from marketflow.operators.ordering import number_rows, top_per_group
+from marketflow.operators.ordering import rank_in_group, top_per_group
 from marketflow.operators.orders import line_fields
 from marketflow.workspace import materialize
 
@@ -37,19 +37,18 @@ class ShelfRecommender(TableModel):
         bought = materialize(
             lines.groupBy(F.col("customer_id").alias("user_id"), "product_id").agg(F.max("category").alias("category"))
         )
-        products = bought.groupBy("product_id").agg(
-            F.count("*").alias("buyers"), F.mode("category", deterministic=True).alias("category")
-        )
+        usual_category = F.mode("category", deterministic=True).alias("category")
+        products = materialize(bought.groupBy("product_id").agg(F.count("*").alias("buyers"), usual_category))
         own_shelves = F.array_compact(F.array(F.lit(_WHOLE_SHOP), F.concat(F.lit("category:"), "category")))
         placed = products.select("product_id", "buyers", F.explode(own_shelves).alias("shelf"))
-        ranked = number_rows(placed, ["shelf"], [F.desc("buyers"), "product_id"], "place")
-        shelf_sizes = ranked.groupBy("shelf").agg(F.sum("buyers").alias("shelf_buyers"))
+        ranked = rank_in_group(placed, ["shelf"], [-F.col("buyers"), "product_id"], "place")
+        shelf_sizes = placed.groupBy("shelf").agg(F.sum("buyers").alias("shelf_buyers"))
         shelves = join_lookup(ranked, shelf_sizes, "shelf").select(
             "shelf", "place", "product_id", (F.col("buyers") / F.col("shelf_buyers")).alias("share")
         )
 
         purchases = bought.select("user_id", "product_id")
-        owned = purchases.join(ranked, "product_id").groupBy("user_id", "shelf").agg(F.count("*").alias("owned"))
+        owned = purchases.join(placed, "product_id").groupBy("user_id", "shelf").agg(F.count("*").alias("owned"))
         totals = purchases.groupBy("user_id").agg(F.count("*").alias("products"))
         # One imagined purchase elsewhere keeps a single purchase from deciding a customer's taste.
         chance = F.when(F.col("shelf") == _WHOLE_SHOP, 1.0).otherwise(F.col("owned") / (F.col("products") + 1))

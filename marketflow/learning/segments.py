@@ -57,7 +57,7 @@ class CustomerSegments(TableModel):
 
 
 def _cluster(counts: DataFrame, segments: int, seed: int) -> DataFrame:
-    categories = number_rows(counts.select("category").distinct(), [], ["category"], "category_no")
+    categories = number_rows(counts.select("category").distinct(), ["category"], "category_no")
     axes = min(categories.count(), _MAX_AXES)
     if not axes:
         return counts.select("customer_id", F.col("lines").alias("units"), F.lit(0).alias("segment"))

@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketflow.workspace import materialize
-
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a lookup that was aggregated by the join key, and leave the strategy to Spark.
@@ -25,9 +23,3 @@ def join_null_safe(rows: DataFrame, other: DataFrame, on: Sequence[str], how: st
     renamed = {name: f"_other_{name}" for name in on}
     condition = [F.col(ours).eqNullSafe(F.col(theirs)) for ours, theirs in renamed.items()]
     return rows.join(other.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
-
-
-def broadcast_if_few(rows: DataFrame, most: int = 1_000_000) -> DataFrame:
-    """Compute a table of narrow rows, and mark it for broadcast if a count shows that it is small."""
-    rows = materialize(rows)
-    return F.broadcast(rows) if rows.count() <= most else rows

@@ -8,8 +8,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketflow.functions.expressions import once
 from marketflow.functions.framing import utf8_text
-from marketflow.functions.json_values import elements, json_type, members, once, skeleton, strict_object
+from marketflow.functions.json_values import elements, json_type, members, skeleton, strict_object
 from marketflow.operators.ordering import earlier_max, look_back
 from marketflow.operators.records import POSITION, open_frames
 from marketflow.workspace import materialize

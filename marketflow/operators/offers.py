@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from marketflow.functions.text import parse_int
 from marketflow.operators.joins import join_lookup
 from marketflow.operators.moderation import allowed
-from marketflow.operators.ordering import earlier_sum, look_back, number_rows, top_per_group
+from marketflow.operators.ordering import number_rows, rank_in_group, top_per_group
 from marketflow.operators.orders import line_fields, timed_orders
 from marketflow.schemas import COMPLETED
 from marketflow.workspace import materialize
@@ -42,7 +42,7 @@ def customer_totals(orders: DataFrame) -> DataFrame:
 
 def rank_customers(totals: DataFrame) -> DataFrame:
     """Give every customer a ``position`` by items purchased, ties by id."""
-    return number_rows(totals, [], [F.desc("items_purchased"), "customer_id"], "position")
+    return number_rows(totals, [F.desc("items_purchased"), "customer_id"], "position")
 
 
 def top_customers(totals: DataFrame, k: int = 5) -> DataFrame:
@@ -90,10 +90,8 @@ def top_completed_products(orders: DataFrame, stop_list: DataFrame, k: int = OFF
 
 def rank_user_products(counts: DataFrame) -> DataFrame:
     """Number all of each user's products: ``rank`` by weighted and ``plain_rank`` by true count."""
-    for rank, count in (("rank", "product_cnt"), ("plain_rank", "line_cnt")):
-        ahead = look_back(counts, ["user_id"], [-F.col(count), "product_id"], {rank: earlier_sum(F.lit(1))})
-        counts = ahead.withColumn(rank, (F.coalesce(rank, F.lit(0)) + 1).cast("int"))
-    return counts
+    ranked = rank_in_group(counts, ["user_id"], [-F.col("product_cnt"), "product_id"], "rank")
+    return rank_in_group(ranked, ["user_id"], [-F.col("line_cnt"), "product_id"], "plain_rank")
 
 
 def offer_lists(offers: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketflow.operators.joins import broadcast_if_few, join_null_safe
+from marketflow.functions.expressions import long_array
+from marketflow.operators.joins import join_null_safe
 from marketflow.workspace import materialize
 
 # A group is hot if it has more than one task's share of the rows, and more than this many.
@@ -35,19 +36,26 @@ def top_per_group(
     return numbered.where(F.col(rank) <= k)
 
 
-def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number the rows of a whole table, or of its few large groups, from 1 with one parallel sort."""
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows from 1 with one parallel sort. ``order`` may hold descending columns."""
     ranges = materialize(
-        rows.repartitionByRange(*group, *order)
-        .sortWithinPartitions(*group, *order)
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
         .withColumns({_RANGE: F.spark_partition_id(), name: F.monotonically_increasing_id()})
     )
-    # Ids are consecutive inside a range, so one shift per range and group turns them into numbers.
-    sizes = ranges.groupBy(*group, _RANGE).agg(F.count("*").alias("rows"), F.max(name).alias("last_id"))
-    so_far = Window.partitionBy(*group).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, 0)
-    shifts = sizes.select(*group, _RANGE, (F.sum("rows").over(so_far) - F.col("last_id")).alias("_shift"))
-    shifted = join_null_safe(ranges, broadcast_if_few(shifts), [*group, _RANGE], "left")
-    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop(_RANGE, "_shift")
+    # Ids are consecutive inside a range, so one shift per shuffle partition turns them into numbers.
+    sizes = sorted(ranges.groupBy(_RANGE).agg(F.count("*"), F.max(name)).collect())
+    shifts, so_far = [0] * (sizes[-1][0] + 1 if sizes else 1), 0
+    for number, count, last_id in sizes:
+        so_far += count
+        shifts[number] = so_far - last_id
+    return ranges.withColumn(name, F.col(name) + long_array(shifts)[F.col(_RANGE)]).drop(_RANGE)
+
+
+def rank_in_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows of each group from 1."""
+    ahead = look_back(rows, group, order, {name: earlier_sum(F.lit(1))})
+    return ahead.withColumn(name, (F.coalesce(name, F.lit(0)) + 1).cast("int"))
 
 
 class Earlier(NamedTuple):

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from marketflow.functions.json_values import OPENS_OBJECT, once
+from marketflow.functions.expressions import once
+from marketflow.functions.json_values import OPENS_OBJECT
 from marketflow.functions.text import parse_int
 from marketflow.functions.times import parse_time, seconds_between, utc_date
 from marketflow.operators.ordering import earlier_value, look_back

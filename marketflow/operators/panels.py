@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketflow.functions.json_values import text_map
+from marketflow.functions.expressions import text_map
 from marketflow.functions.times import MINUTE
 from marketflow.operators.series import (
     LOOKBACK,

@@ -7,7 +7,7 @@ import re
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from marketflow.functions.json_values import once
+from marketflow.functions.expressions import once
 from marketflow.functions.labels import label_set
 from marketflow.functions.text import fill_template, parse_decimal
 

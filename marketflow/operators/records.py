@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.functions import framing
-from marketflow.functions.json_values import integer_member, once, strict_object, string_member, typed_object
+from marketflow.functions.expressions import once
+from marketflow.functions.json_values import integer_member, strict_object, string_member, typed_object
 from marketflow.functions.validation import violations
 from marketflow.schemas import OFFERS_TOPIC, REGISTERED_SCHEMA_IDS, TopicSchema
 
@@ -77,12 +78,16 @@ def triage(log: DataFrame, *schemas: TopicSchema) -> DataFrame:
 
     Adds ``schema_id``, ``body``, ``violations`` and ``status``, which is ``valid`` or names the
     first defect. Works row by row, on batches and streams alike.
+
+    Where there is a ``body``, ``record_value`` is cut down to the header, so no record is carried twice.
     """
+    value = F.col("record_value")
     opened = open_frames(log.where(F.col("topic").isin([schema.topic for schema in schemas])))
     checks = [F.when(F.col("topic") == schema.topic, _body_violations(schema)) for schema in schemas]
     return (
         opened.withColumn("violations", once(F.coalesce(*checks)))
         .withColumn("status", F.coalesce("defect", _body_defect(), F.lit(VALID)))
+        .withColumn("record_value", F.when(F.col("body").isNull(), value).otherwise(framing.frame_header(value)))
         .drop("defect")
     )
 
@@ -101,8 +106,8 @@ def typed_bodies(triaged: DataFrame, schema: TopicSchema, *carried: Column | str
 def malformed(triaged: DataFrame) -> DataFrame:
     """The records to quarantine, with their bytes and the ``reason``. Tombstones are not malformed."""
     bad = triaged.where(~F.col("status").isin(VALID, TOMBSTONE))
-    reason = F.col("status").alias("reason")
-    return bad.select(*POSITION, "record_ts", "record_key", "record_value", reason, "violations")
+    value = F.concat("record_value", framing.utf8_bytes(F.coalesce("body", F.lit("")))).alias("record_value")
+    return bad.select(*POSITION, "record_ts", "record_key", value, F.col("status").alias("reason"), "violations")
 
 
 def valid_records(log: DataFrame, schema: TopicSchema) -> DataFrame:

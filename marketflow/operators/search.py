@@ -13,10 +13,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketflow.functions.text import tokens
+from marketflow.functions.text import term_counts, tokens
 from marketflow.operators.joins import join_lookup
 from marketflow.operators.ordering import top_per_group
-from marketflow.operators.search_index import PRODUCT_FIELDS, field_statistics, idf
+from marketflow.operators.search_index import PRODUCT_FIELDS, build_postings, field_sizes, field_statistics, idf
 from marketflow.workspace import materialize
 
 K1 = 1.2
@@ -38,65 +38,73 @@ def search_requests(requests: DataFrame) -> DataFrame:
     return requests.where(F.col("command") == "search")
 
 
-def search(
-    postings: DataFrame,
-    documents: DataFrame,
-    requests: DataFrame,
-    key: str,
-    boosts: Mapping[str, float] = PRODUCT_FIELDS,
-    size: int = PAGE_SIZE,
-) -> DataFrame:
-    """The best documents for each request's ``query``: ``request_id``, ``rank``, ``score`` and their columns.
-
-    A document scores the greatest of its boosted field scores. Ties go to the lower ``key``.
-    """
-    asked, queries, terms = _distinct_queries(requests)
-    best = best_matches(postings, terms, key, boosts, size).join(queries, "query_id").join(documents, key)
-    return asked.join(best, "words").drop("words", "query_id")
-
-
-def summarize_searches(
-    postings: DataFrame,
-    requests: DataFrame,
-    key: str,
-    boosts: Mapping[str, float] = PRODUCT_FIELDS,
-    size: int = PAGE_SIZE,
-) -> DataFrame:
-    """For every request's ``query``: how many documents match, how many are shown, and the best score."""
-    asked, queries, terms = _distinct_queries(requests)
-    totals = count_matches(postings.where(F.col("field").isin(list(boosts))), terms, key)
-    answers = totals.join(best_matches(postings, terms, key, boosts, size=1), "query_id").join(queries, "query_id")
-    total_hits = F.coalesce("total_hits", F.lit(0))
-    return asked.join(answers, "words", "left").select(
-        "request_id",
-        total_hits.alias("total_hits"),
-        F.least(total_hits, F.lit(size)).cast("int").alias("returned"),
-        F.col("score").alias("max_score"),
-    )
-
-
 def hit_display() -> Column:
     """A product hit as shown to the customer: its category, an arrow and its name."""
     return F.concat(F.coalesce("category", F.lit("")), F.lit(" -> "), F.coalesce("name", F.lit("")))
 
 
+class SearchIndex:
+    """Answers tables of requests (request_id, query) from postings whose documents are named by ``key``.
+
+    A document scores the greatest of its field scores, each times the field's boost. Pass the
+    collection's ``field_sizes`` as ``sizes`` if the postings cover only some of its terms.
+    """
+
+    def __init__(
+        self,
+        postings: DataFrame,
+        key: str,
+        boosts: Mapping[str, float] = PRODUCT_FIELDS,
+        sizes: DataFrame | None = None,
+    ) -> None:
+        self.postings = postings.where(F.col("field").isin(list(boosts)))
+        self.key = key
+        self.boosts = boosts
+        self.sizes = field_sizes(self.postings, key) if sizes is None else sizes
+
+    @classmethod
+    def of(cls, documents: DataFrame, key: str, boosts: Mapping[str, float] = PRODUCT_FIELDS) -> SearchIndex:
+        """Index the boosted fields of documents."""
+        return cls(materialize(build_postings(documents, key, boosts)), key, boosts)
+
+    def search(self, requests: DataFrame, documents: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
+        """Each request's best ``documents`` with ``request_id``, ``rank`` and ``score``. Ties go to the lower key."""
+        asked, queries, terms = _distinct_queries(requests)
+        best = _best_matches(self, terms, size).join(queries, "query_id").join(documents, self.key)
+        return asked.join(best, "words").drop("words", "query_id")
+
+    def summarize(self, requests: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
+        """For every request: how many documents match, how many are shown, and the best score."""
+        asked, queries, terms = _distinct_queries(requests)
+        totals = _count_matches(self.postings, terms, self.key)
+        answers = totals.join(_best_matches(self, terms, size=1), "query_id").join(queries, "query_id")
+        total_hits = F.coalesce("total_hits", F.lit(0))
+        return asked.join(answers, "words", "left").select(
+            "request_id",
+            total_hits.alias("total_hits"),
+            F.least(total_hits, F.lit(size)).cast("int").alias("returned"),
+            F.col("score").alias("max_score"),
+        )
+
+
 def _distinct_queries(requests: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Each request's sorted ``words``, a ``query_id`` for each distinct such text, and each query's terms."""
     words = F.array_join(F.sort_array(tokens(F.col("query"))), " ")
     asked = requests.select("request_id", words.alias("words"))
     queries = materialize(asked.groupBy("words").agg(F.min("request_id").alias("query_id")))
-    occurrences = queries.where(F.col("words") != "").select("query_id", F.explode(F.split("words", " ")).alias("term"))
-    return asked, queries, occurrences.groupBy("query_id", "term").agg(F.count("*").alias("repeats"))
+    terms = F.inline(term_counts(F.split("words", " "))).alias("term", "repeats")
+    return asked, queries, queries.where(F.col("words") != "").select("query_id", terms)
 
 
-def best_matches(postings: DataFrame, terms: DataFrame, key: str, boosts: Mapping[str, float], size: int) -> DataFrame:
+def _best_matches(index: SearchIndex, terms: DataFrame, size: int) -> DataFrame:
     """The ``size`` best documents for each query in ``terms`` (query_id, term, repeats).
 
     In each field, the postings of a query's rare terms are scanned for candidates. Its common
     terms are only probed for those candidates. A document that holds no scanned term either cannot
     reach the top, or holds just the commonest term and is then among that term's own leaders.
     """
-    weights, bounds = _term_weights(postings, terms, key, boosts, size)
+    key = index.key
+    weights, bounds = _term_weights(index, terms, size)
     roles = materialize(_assign_roles(join_lookup(terms, bounds, "term")))
     weight = F.col("weight") * F.col("repeats")
 
@@ -125,12 +133,10 @@ def best_matches(postings: DataFrame, terms: DataFrame, key: str, boosts: Mappin
     return top_per_group(scores, ["query_id"], [F.round("score", SCORE_DECIMALS).desc(), key], size)
 
 
-def _term_weights(
-    postings: DataFrame, terms: DataFrame, key: str, boosts: Mapping[str, float], size: int
-) -> tuple[DataFrame, DataFrame]:
+def _term_weights(index: SearchIndex, terms: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
     """The boosted BM25 ``weight`` of each posting of an asked term, and each such term's bounds."""
-    postings = postings.where(F.col("field").isin(list(boosts)))
-    statistics = {row.field: row for row in field_statistics(postings, key).collect()}
+    postings, key = index.postings, index.key
+    statistics = {row.field: row for row in field_statistics(index.sizes).collect()}
 
     def of_field(values: Mapping[str, float]) -> Column:
         known = (F.when(F.col("field") == field, float(value)) for field, value in values.items())
@@ -145,7 +151,7 @@ def _term_weights(
     asked = join_lookup(postings, terms.select("term").distinct(), "term", "left_semi")
     levels = asked.groupBy(*_TERM, saturation.alias("saturation")).agg(F.count("*").alias("documents"))
     at_least_as_good = F.sum("documents").over(Window.partitionBy(*_TERM).orderBy(F.desc("saturation")))
-    scale = idf(F.sum("documents"), doc_count) * of_field(boosts)
+    scale = idf(F.sum("documents"), doc_count) * of_field(index.boosts)
     bounds = materialize(
         levels.withColumn("page_saturation", F.when(at_least_as_good >= size, F.col("saturation")).otherwise(0.0))
         .groupBy(*_TERM)
@@ -199,7 +205,7 @@ def _assign_roles(terms: DataFrame) -> DataFrame:
     )
 
 
-def count_matches(postings: DataFrame, terms: DataFrame, key: str) -> DataFrame:
+def _count_matches(postings: DataFrame, terms: DataFrame, key: str) -> DataFrame:
     """The exact ``total_hits`` of each query that has any. ``key`` must be an integer.
 
     A term's documents are bitmaps over blocks of 64 keys. The union of a query's common terms is

@@ -16,7 +16,7 @@ from marketflow.operators.ordering import as_of_join, earlier_sum, earlier_value
 from marketflow.operators.orders import timed_orders
 from marketflow.operators.records import RECORD_ORDER
 from marketflow.operators.search import search_requests
-from marketflow.operators.search_index import field_tokens
+from marketflow.operators.search_index import distinct_words
 
 SEARCH_TYPE = "search"
 SESSION_GAP = timedelta(minutes=30)
@@ -40,7 +40,8 @@ def _with_query_text(searches: DataFrame) -> DataFrame:
 def zero_hit_queries(requests: DataFrame, catalog: DataFrame, stop_list: DataFrame) -> DataFrame:
     """The queries that find nothing; ``only_blocked`` if they would have found a blocked product."""
     vocabulary = (
-        field_tokens(flag_blocked(catalog, stop_list), "blocked")
+        flag_blocked(catalog, stop_list)
+        .select(F.explode(distinct_words()).alias("term"), "blocked")
         .groupBy("term")
         .agg(F.bool_or(~F.col("blocked")).alias("findable"))
     )

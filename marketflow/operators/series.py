@@ -14,6 +14,7 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketflow.functions.expressions import once
 from marketflow.functions.labels import label_value, labels_from_json, labels_text, without_labels
 from marketflow.functions.text import finite
 from marketflow.functions.times import MINUTE, floor_time, instant, micros, shift, ticks
@@ -69,7 +70,8 @@ def is_counter() -> Column:
 
 def select_series(samples: DataFrame, metrics: str | Sequence[str], *conditions: Column) -> DataFrame:
     """The samples of the given metrics that meet all conditions."""
-    return samples.where(reduce(and_, conditions, F.col("metric").isin(metrics)))
+    named = samples.where(F.col("metric").isin(metrics))
+    return named.withColumn("labels", once(F.col("labels"))).where(reduce(and_, conditions)) if conditions else named
 
 
 def usable(samples: DataFrame) -> DataFrame:
@@ -77,10 +79,11 @@ def usable(samples: DataFrame) -> DataFrame:
     return samples.where(F.col("value").isNotNull())
 
 
-def selection_report(samples: DataFrame, selectors: Mapping[str, Column]) -> DataFrame:
-    """For each named condition, the series it picks usable samples from, in one pass over the samples."""
-    names = F.array_compact(F.array(*(F.when(condition, name) for name, condition in selectors.items())))
-    wanted = usable(samples).where(reduce(or_, selectors.values()))
+def selection_report(samples: DataFrame, selectors: Mapping[str, tuple[str, Column]]) -> DataFrame:
+    """For each named pair of metric and condition, the series it picks usable samples from, in one pass."""
+    picks = {name: (F.col("metric") == metric) & condition for name, (metric, condition) in selectors.items()}
+    names = F.array_compact(F.array(*(F.when(picked, name) for name, picked in picks.items())))
+    wanted = select_series(usable(samples), [metric for metric, _ in selectors.values()], reduce(or_, picks.values()))
     return (
         wanted.select(F.explode(names).alias("selector"), *SERIES, "ts")
         .distinct()

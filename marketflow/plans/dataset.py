@@ -31,7 +31,7 @@ class Dataset:
         return read_table(self.spark, self.path(table))
 
     def stream(self, table: str, batches: int = 1) -> DataFrame:
-        """A whole table as a stream of about ``batches`` micro-batches."""
+        """A whole table as a stream of ``batches`` or more micro-batches."""
         return backfill_stream(self.spark, self.path(table), batches)
 
     def output(self, purpose: str) -> str:

@@ -32,13 +32,13 @@ def label_scrape_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """What five selectors of the operations team pick out, by metric, labels and value."""
-    metric, value, topic = F.col("metric"), F.col("value"), label("topic")
+    value, topic = F.col("value"), label("topic")
     selectors = {
-        "main_topics": (metric == panels.MESSAGES_IN) & label_matches("job", "kafka-main.*") & (topic != ""),
-        "shop_topics": (metric == panels.BYTES_IN) & label_matches("topic", "orders|items"),
-        "broker_totals": (metric == panels.BYTES_IN) & (topic == ""),
-        "idle": (metric == panels.BYTES_OUT) & (value == 0),
-        "few_leaders": (metric == panels.LEADER_COUNT) & (value < 3),
+        "main_topics": (panels.MESSAGES_IN, label_matches("job", "kafka-main.*") & (topic != "")),
+        "shop_topics": (panels.BYTES_IN, label_matches("topic", "orders|items")),
+        "broker_totals": (panels.BYTES_IN, topic == ""),
+        "idle": (panels.BYTES_OUT, value == 0),
+        "few_leaders": (panels.LEADER_COUNT, value < 3),
     }
     return with_label_text(series.selection_report(Dataset(spark, data_dir).samples(), selectors)).drop("metric")
 

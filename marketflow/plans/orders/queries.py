@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketflow.functions.json_values import text_map
+from marketflow.functions.expressions import text_map
 from marketflow.functions.times import PLAIN_SECONDS, format_time
 from marketflow.jobs import order_analytics, publishing
 from marketflow.operators import orders, sales

@@ -50,7 +50,7 @@ def search_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each search request's number of matches, number shown and best score."""
     data = Dataset(spark, data_dir)
     requests = search.search_requests(data.table("api_requests"))
-    return search.summarize_searches(materialize(_catalog_postings(data)), requests, "entry_no")
+    return search.SearchIndex.of(data.moderated_catalog(), "entry_no").summarize(requests)
 
 
 def items_to_search_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
-from marketflow.functions.json_values import once, typed_object
+from marketflow.functions.expressions import once
+from marketflow.functions.json_values import typed_object
 from marketflow.functions.validation import violations
 from marketflow.schemas import ITEM, ORDER
 from marketflow.sources.folders import Folder
+from marketflow.workspace import no_rows
 
 STOP_FILE_SCHEMA = "file_no bigint, written_at timestamp, content string"
 
@@ -70,7 +72,7 @@ def read_stop_list_files(spark: SparkSession, path: str) -> DataFrame:
     ``file_no`` is a hash of the file's path. A location that does not exist holds no files.
     """
     if not Folder(spark, path).exists():
-        return spark.createDataFrame([], STOP_FILE_SCHEMA)
+        return no_rows(spark, STOP_FILE_SCHEMA)
     files = spark.read.options(ignoreMissingFiles=True, ignoreCorruptFiles=True).text(path, wholetext=True)
     return files.select(
         F.xxhash64("_metadata.file_path").alias("file_no"),

@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 from marketflow.operators.joins import join_lookup
 from marketflow.sources.folders import Folder
 from marketflow.sources.layouts import Layout
+from marketflow.workspace import no_rows
 
 _PART = "part"
 _MANIFEST = "_manifest.json"
@@ -126,10 +127,8 @@ class StoredTable:
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if not self.exists():
             raise FileNotFoundError(f"No table has been written at {self.path}.")
-        schema = StructType.fromJson(self._manifest.schema).toNullable()
-        if not folders:
-            return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
-        return self.spark.read.schema(schema).parquet(*folders)
+        schema = StructType.fromJson(self._manifest.schema)
+        return self.spark.read.schema(schema).parquet(*folders) if folders else no_rows(self.spark, schema)
 
     def lookup(self, value: Any) -> DataFrame:
         """The rows whose layout column equals ``value``, read from that value's part alone."""

@@ -12,6 +12,9 @@ from marketflow.sources.folders import Folder
 from marketflow.sources.stored import StoredTable
 from marketflow.workspace import scratch_folder
 
+# The most files that one micro-batch takes, so that a long backlog is worked off in steps.
+FILES_PER_BATCH = 10_000
+
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet file, a folder of them, or a table that one of the jobs has stored."""
@@ -36,7 +39,7 @@ def stream_table(
 
 
 def backfill_stream(spark: SparkSession, path: str, batches: int) -> DataFrame:
-    """Stream a finished table in about ``batches`` micro-batches, so that progress is kept on the way.
+    """Stream a finished table in ``batches`` or more micro-batches, so that progress is kept on the way.
 
     A batch holds whole files. A table with too few is first copied, rows unchanged, to smaller ones.
     """
@@ -46,4 +49,4 @@ def backfill_stream(spark: SparkSession, path: str, batches: int) -> DataFrame:
         path = scratch_folder(spark, "backfill")
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path)
         files = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
-    return stream_table(spark, path, max(1, files // batches), rows.schema)
+    return stream_table(spark, path, max(1, min(files // batches, FILES_PER_BATCH)), rows.schema)

@@ -6,10 +6,12 @@ Whatever their home, records have the columns of ``LOG_SCHEMA``, and every job a
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketflow.functions.expressions import long_array
 from marketflow.operators.ordering import number_rows
 from marketflow.sources.folders import Folder
 from marketflow.sources.stored import Load, StoredTable
@@ -62,23 +64,25 @@ class Topic:
         starts = self.end_offsets()
         spread = F.when(F.col("record_key").isNull(), F.xxhash64(*order)).otherwise(F.xxhash64("record_key"))
         routed = records.withColumn("partition_no", F.pmod(spread, F.lit(len(starts))).cast("int"))
-        numbered = number_rows(routed, ["partition_no"], order, "sent_no")
-        sent = dict(numbered.groupBy("partition_no").count().collect())
+        numbered = number_rows(routed, ["partition_no", *order], "sent_no")
+        counted = dict(numbered.groupBy("partition_no").count().collect())
+        sent = [counted.get(partition, 0) for partition in range(len(starts))]
+        ends = [start + count for start, count in zip(starts, sent)]
+        shifts = [end - 1 - last_no for end, last_no in zip(ends, accumulate(sent))]
         log = numbered.select(
             F.lit(self.name).alias("topic"),
             "partition_no",
-            (_offset_of_partition(starts) + F.col("sent_no") - 1).alias("offset_no"),
+            (F.col("sent_no") + _of_partition(shifts)).alias("offset_no"),
             F.current_timestamp().alias("record_ts"),
             "record_key",
             "record_value",
             *(it if it in records.columns else F.lit(None).cast(kind).alias(it) for it, kind in _ORIGIN.items()),
         )
-        ends = [start + sent.get(partition, 0) for partition, start in enumerate(starts)]
         self._table.append(log, load, notes={"start_offsets": starts, "end_offsets": ends})
 
     def in_latest_append(self) -> Column:
         """Whether a row's ``partition_no`` and ``offset_no`` were given out by the latest append."""
-        return F.col("offset_no") >= _offset_of_partition(self._table.notes.get("start_offsets", self._empty_offsets))
+        return F.col("offset_no") >= _of_partition(self._table.notes.get("start_offsets", self._empty_offsets))
 
     def read(self) -> DataFrame:
         """All records published so far."""
@@ -91,8 +95,8 @@ class Topic:
         return stream_table(self._table.spark, self._table.path, files_per_batch, schema)
 
 
-def _offset_of_partition(offsets: Sequence[int]) -> Column:
-    return F.lit(list(offsets)).cast("array<bigint>")[F.col("partition_no")]
+def _of_partition(values: Sequence[int]) -> Column:
+    return long_array(values)[F.col("partition_no")]
 
 
 def from_kafka_columns(records: DataFrame) -> DataFrame:

@@ -16,9 +16,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketflow.operators.records import POSITION, malformed, triage
 from marketflow.schemas import TopicSchema
+from marketflow.sources.folders import Folder
 from marketflow.sources.layouts import by_day
 from marketflow.sources.stored import Load, StoredTable
-from marketflow.workspace import materialize
+from marketflow.workspace import materialize, no_rows
 
 
 class StreamJob(ABC):
@@ -51,12 +52,15 @@ class StreamJob(ABC):
             # Batch numbers start again with a new checkpoint, and so does the query's id.
             self.apply(batch, Load(self.spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
 
-        writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(on_batch)
-        writer = writer.option("checkpointLocation", f"{self.output}/checkpoint")
+        prepared, progress = self.prepare(stream), Folder(self.spark, f"{self.output}/checkpoint")
+        writer = prepared.writeStream.outputMode("update").foreachBatch(on_batch)
         if every:
-            return writer.trigger(processingTime=every).start()
-        query = writer.trigger(availableNow=True).start()
+            return writer.trigger(processingTime=every).start(checkpointLocation=progress.path)
+        query = writer.trigger(availableNow=True).start(checkpointLocation=progress.path)
         query.awaitTermination()
+        if not progress.children("commits"):
+            # Nothing has ever arrived. Create the tables all the same, so that later stages can read them.
+            self.apply(no_rows(self.spark, prepared.schema), Load("no input"))
         return query
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketflow.operators.catalog import newest_versions, product_versions
 from marketflow.operators.moderation import allowed
 from marketflow.operators.records import POSITION, malformed, triage, typed_bodies
-from marketflow.operators.search import PAGE_SIZE, search, search_requests
+from marketflow.operators.search import PAGE_SIZE, SearchIndex, search_requests
 from marketflow.operators.search_index import build_postings
 from marketflow.schemas import ITEMS
 from marketflow.sources.layouts import by_day, by_key
@@ -70,7 +70,8 @@ class CurrentSearchIndex(CurrentCatalog):
 
     def search(self, requests: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
         """The best current products for each search request; no product appears twice."""
-        return search(self.postings.read(), self.products.read(), search_requests(requests), "product_id", size=size)
+        index = SearchIndex(self.postings.read(), "product_id")
+        return index.search(search_requests(requests), self.products.read(), size)
 
     def purge(self) -> None:
         """Remove the products that were blocked after they were indexed."""

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from marketflow.operators.moderation import blocked
 from marketflow.operators.records import POSITION, document_id, malformed, offer_documents, origin, triage, typed_bodies
-from marketflow.operators.search import PAGE_SIZE, search, search_requests
-from marketflow.operators.search_index import build_postings
+from marketflow.operators.search import PAGE_SIZE, SearchIndex, search_requests
+from marketflow.operators.search_index import build_postings, distinct_words, field_sizes
 from marketflow.schemas import FILTERED_ITEMS, OFFERS_TOPIC, TopicSchema
 from marketflow.sources.layouts import by_day, by_key
 from marketflow.sources.stored import Load, StoredTable
@@ -44,25 +44,34 @@ class DocumentIndex(StreamJob):
 
 
 class SearchableItems(DocumentIndex):
-    """Indexes the filtered topic, and keeps postings of its documents to answer searches from."""
+    """Indexes the filtered topic, and keeps postings of its documents to answer searches from.
+
+    Postings are stored by term and the field sizes apart, so a search opens only its terms' buckets.
+    A document's ``origin`` in the items topic names it in the postings and settles ties in score.
+    """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output, FILTERED_ITEMS)
         self.postings = StoredTable(spark, f"{output}/postings", by_key("term"))
+        self.sizes = StoredTable(spark, f"{output}/field-sizes")
 
     def add(self, documents: DataFrame, load: Load) -> None:
-        # A document's place in the items topic names it in the postings and settles ties in score.
         documents = materialize(documents)
         self.postings.append(build_postings(documents, "origin"), load)
+        self.sizes.append(field_sizes(self.postings.read_latest(), "origin"), load)
         super().add(documents, load)
 
     def search(self, requests: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
         """The best stored documents for each search request."""
-        return search(self.postings.read(), self.documents.read(), search_requests(requests), "origin", size=size)
+        asked = search_requests(requests)
+        buckets = self.postings.parts_of(asked.select(F.explode(distinct_words(["query"])).alias("term")))
+        index = SearchIndex(self.postings.read(buckets), "origin", sizes=self.sizes.read())
+        return index.search(asked, self.documents.read(), size)
 
     def purge(self, stop_list: DataFrame) -> None:
-        """Remove the products that were blocked after they were indexed, postings first."""
+        """Remove the products that were blocked after they were indexed. Run it again after a stop."""
         self.postings.delete(blocked(self.documents.read(), stop_list).select("origin"))
+        self.sizes.replace(field_sizes(self.postings.read(), "origin"))
         self.documents.delete(stop_list.select("product_id"))
 
 

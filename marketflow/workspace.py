@@ -6,6 +6,8 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,3 +36,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage with a reliable checkpoint."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty DataFrame that the optimiser knows to be empty."""
+    row = F.lit(None).cast(schema if isinstance(schema, str) else schema.toNullable())
+    return spark.range(0).select(row.alias("row")).select("row.*").limit(0)

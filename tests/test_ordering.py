@@ -43,10 +43,10 @@ def test_look_back(spark, any_group_size):
 def test_number_rows(spark, any_group_size):
     records = skewed_rows()
     frame = table(spark, "key string, n int, value int", records)
-    assert rows(ordering.number_rows(frame, ["key"], ["n"], "place")) == [
+    assert rows(ordering.rank_in_group(frame, ["key"], ["n"], "place")) == [
         (*row, place) for _, group in by_key(records) for place, row in enumerate(group, 1)
     ]
-    descending = ordering.number_rows(frame, [], [F.desc("n")], "place")
+    descending = ordering.number_rows(frame, [F.desc("n")], "place")
     assert rows(descending, "n", "place") == [(n, 150 - n) for n in range(150)]
 
 

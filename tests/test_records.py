@@ -162,9 +162,13 @@ def test_offers_are_read_without_converting_types(spark):
 
 def test_decoding_a_log_keeps_the_bytes_of_bad_records(spark, output):
     sent = [record("items", 0, {"name": "n"}), record("items", 1, b"junk"), record("items", 2, None)]
+    sent.append(record("items", 3, {"name": ["стол"]}))
     decode_log(log_of(spark, [*sent, *sent, record("Items", 0, b"other")]), output)
     assert rows(read_table(spark, f"{output}/items"), "offset_no", "name") == [(0, "n")]
-    assert rows(read_table(spark, f"{output}/quarantine"), "record_value", "reason") == [(b"junk", "too_short")]
+    assert rows(read_table(spark, f"{output}/quarantine"), "record_value", "reason") == [
+        (framed({"name": ["стол"]}), "schema_violation"),
+        (b"junk", "too_short"),
+    ]
     assert read_table(spark, f"{output}/orders").isEmpty()
 
 

@@ -79,7 +79,7 @@ def test_skipping_documents_changes_no_result(spark, monkeypatch, seed, vocabula
         for request, hits in enumerate(expected)
         for rank, (key, score) in enumerate(hits[:10], 1)
     ]
-    assert rows(search.summarize_searches(build_postings(entries, "entry_no"), requests, "entry_no")) == [
+    assert rows(search.SearchIndex.of(entries, "entry_no").summarize(requests)) == [
         (request, len(hits), min(len(hits), 10), pytest.approx(hits[0][1]) if hits else None)
         for request, hits in enumerate(expected)
     ]
