@@ -202,8 +202,8 @@ def compact_archive(spark: SparkSession, archive: str, output: str) -> None:
 
 @_command
 def refresh_offers(spark: SparkSession, orders: str, output: str) -> None:
-    """Bring the stored offers up to date with further months of orders."""
-    order_analytics.OfferRefresh(spark, output).load(read_table(spark, orders))
+    """Bring the stored offers up to date with a location of new orders. Each location counts once."""
+    order_analytics.OfferRefresh(spark, output).load(read_table(spark, orders), delivery=orders)
 
 
 @_command

@@ -57,10 +57,7 @@ def compact_archive(lines: DataFrame, output: str) -> StoredTable:
 
 
 class OfferRefresh:
-    """Keeps ``offers`` current month by month from new orders alone, and logs the ``changes``.
-
-    A month is loaded once, as a whole. Giving it again, or an earlier one, changes nothing.
-    """
+    """Keeps ``offers`` current month by month from new orders alone, and logs the ``changes``."""
 
     def __init__(self, spark: SparkSession, output: str, buckets: int | None = None) -> None:
         self.spark = spark
@@ -69,8 +66,11 @@ class OfferRefresh:
         self.changes = StoredTable(spark, f"{output}/changes")
         self.untimed = StoredTable(spark, f"{output}/untimed")
 
-    def load(self, orders: DataFrame) -> None:
-        """Load the months of ``orders``, oldest first. Orders whose time is unreadable go to ``untimed``."""
+    def load(self, orders: DataFrame, delivery: str) -> None:
+        """Load new orders month by month, oldest first. Those whose time is unreadable go to ``untimed``.
+
+        ``delivery`` names this set of orders: loading it again only finishes what a stop left undone.
+        """
         dated = orders.withColumn("month", utc_month(parse_time(F.col("timestamp"))))
         monthly = offers.user_product_counts(dated.where(F.col("month").isNotNull()), per=["month"])
         # One pass over the orders files their counts by month, so each load reads only its own.
@@ -78,13 +78,13 @@ class OfferRefresh:
         monthly.write.partitionBy("month").parquet(folder.path)
         staged = self.spark.read.schema(monthly.schema).parquet(folder.path)
         months = sorted(name.removeprefix("month=") for name in folder.children() if name.startswith("month="))
-        self.untimed.append(dated.where(F.col("month").isNull()).drop("month"), Load(f"months {' '.join(months)}"))
+        self.untimed.append(dated.where(F.col("month").isNull()).drop("month"), Load(delivery))
         # Without any month, an empty load still creates the tables.
         for month in months or [date.min.isoformat()]:
-            self._load_month(staged.where(F.col("month") == month), month)
+            self._load_month(staged.where(F.col("month") == month), month, delivery)
 
-    def _load_month(self, bought: DataFrame, month: str) -> None:
-        load = Load("month", date.fromisoformat(month).toordinal())
+    def _load_month(self, bought: DataFrame, month: str, delivery: str) -> None:
+        load = Load(delivery, date.fromisoformat(month).toordinal())
         if self.counts.has(load):
             return
         pair = ["user_id", "product_id"]

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -29,7 +28,7 @@ class CancellationModel:
     ``customers`` tells by how much each customer's cancellation rate exceeds the shop's.
     """
 
-    regression: PipelineModel
+    regression: LogisticRegressionModel
     customers: DataFrame
 
     @classmethod
@@ -63,13 +62,8 @@ class CancellationModel:
             F.col("id").cast("double").alias("label"),
         )
         training = join_lookup(settled, records, ["customer_id", "fold"]).select(blanks.columns).union(blanks)
-        stages = [
-            HashingTF(inputCol="categories", outputCol="category_counts", numFeatures=_CATEGORY_SLOTS),
-            Normalizer(inputCol="category_counts", outputCol="category_mix", p=1.0),
-            VectorAssembler(inputCols=["size", "record", "category_mix"], outputCol="features"),
-            LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4),
-        ]
-        return cls(Pipeline(stages=stages).fit(materialize(training)), customers)
+        regression = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(materialize(_as_vectors(training)))
+        return cls(regression, customers)
 
     def save(self, path: str) -> None:
         """Write the model to a new location."""
@@ -79,14 +73,21 @@ class CancellationModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> CancellationModel:
         """Read a saved model."""
-        return cls(PipelineModel.load(f"{path}/regression"), spark.read.parquet(f"{path}/customers"))
+        return cls(LogisticRegressionModel.load(f"{path}/regression"), spark.read.parquet(f"{path}/customers"))
 
     def score(self, orders: DataFrame) -> DataFrame:
         """Add each order's ``risk``. Its state plays no part."""
         known = join_lookup(_with_line_features(orders), self.customers, "customer_id", "left").fillna({"record": 0.0})
-        return self.regression.transform(known).select(*orders.columns, vector_to_array("probability")[1].alias("risk"))
+        scored = self.regression.transform(_as_vectors(known))
+        return scored.select(*orders.columns, vector_to_array("probability")[1].alias("risk"))
 
 
 def _with_line_features(orders: DataFrame) -> DataFrame:
     categories = F.coalesce(F.col("items.category"), F.array())
     return orders.withColumns({"categories": F.array_compact(categories), "size": F.log1p(F.size(categories))})
+
+
+def _as_vectors(orders: DataFrame) -> DataFrame:
+    counted = HashingTF(inputCol="categories", outputCol="counts", numFeatures=_CATEGORY_SLOTS).transform(orders)
+    mixed = Normalizer(inputCol="counts", outputCol="category_mix", p=1.0).transform(counted)
+    return VectorAssembler(inputCols=["size", "record", "category_mix"], outputCol="features").transform(mixed)

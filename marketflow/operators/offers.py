@@ -40,6 +40,11 @@ def customer_totals(orders: DataFrame) -> DataFrame:
     )
 
 
+def with_narrow_totals(totals: DataFrame) -> DataFrame:
+    """Add ``items_purchased_int`` for consumers with 32-bit counters; null if the total does not fit."""
+    return totals.withColumn("items_purchased_int", F.col("items_purchased").try_cast("int"))
+
+
 def rank_customers(totals: DataFrame) -> DataFrame:
     """Give every customer a ``position`` by items purchased, ties by id."""
     return number_rows(totals, [F.desc("items_purchased"), "customer_id"], "position")

@@ -198,6 +198,7 @@ def as_of_join(
         allowMissingColumns=True,
     )
     order = [-F.unix_micros(time), ~F.col("_is_left")] if forward else [F.col(time), F.col("_is_left")]
-    # The hash lets a crowd of left rows with one time be cut into ranges too.
-    matched = look_back(timeline, group, [*order, F.xxhash64(*left.columns)], {value: earlier_value(F.col("_offered"))})
+    # The row id lets a crowd of left rows with one time be cut into ranges too.
+    numbered = timeline.withColumn("_row", F.monotonically_increasing_id())
+    matched = look_back(numbered, group, [*order, "_row"], {value: earlier_value(F.col("_offered"))})
     return matched.where("_is_left").select(*left.columns, value)

@@ -2,10 +2,14 @@
 
 Samples have the columns of ``SERIES``, a ``ts``, and a ``value`` that is null when the sample is
 stale. A series has one value per time, but a sample may come more than once.
+
+Evaluating a series starts with an aggregate that leaves one row per step, however many copies or
+samples there were. Window functions then see a fixed number of rows: one block of steps.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 from functools import reduce
@@ -17,7 +21,7 @@ from pyspark.sql import functions as F
 from marketflow.functions.expressions import once
 from marketflow.functions.labels import label_value, labels_from_json, labels_text, without_labels
 from marketflow.functions.text import finite
-from marketflow.functions.times import MINUTE, floor_time, instant, micros, shift, ticks
+from marketflow.functions.times import MINUTE, ceil_time, floor_time, instant, micros, shift, ticks
 from marketflow.operators.ordering import earlier_value, look_back
 
 SERIES = ("metric", "job", "instance", "labels")
@@ -115,8 +119,11 @@ def current_values(
 
     A stale sample ends the series at once: there is no row until the next usable one.
     """
+    latest = samples.groupBy(*series, ceil_time(F.col("ts"), step).alias("pane")).agg(
+        F.max("ts").alias("ts"), F.max_by("value", "ts").alias("value")
+    )
     next_sample = F.lead("ts").over(Window.partitionBy(*series, "block").orderBy("ts"))
-    spans = usable(_in_blocks(samples, lookback).withColumn("replaced_at", next_sample))
+    spans = usable(_in_blocks(latest, lookback).withColumn("replaced_at", next_sample))
     evaluated = spans.withColumn("tick", F.explode(_ticks_in_block(lookback, step, F.col("replaced_at"))))
     return evaluated.select(*series, F.timestamp_micros("tick").alias("ts"), "value")
 
@@ -129,26 +136,23 @@ def counter_rates(samples: DataFrame, window: timedelta, step: timedelta) -> Dat
     spacing where the series seems to start or end inside it, and never back to below zero.
     """
     in_order = Window.partitionBy(*SERIES, "block").orderBy("ts")
-    at, value = F.col("at"), F.col("value")
-    steps = (
-        _in_blocks(usable(samples), window)
-        .withColumn("at", F.unix_micros("ts"))
-        .withColumns({"previous_at": F.lag(at).over(in_order), "previous": F.lag(value).over(in_order)})
-        .where(~at.eqNullSafe(F.col("previous_at")))
+    pane = timedelta(microseconds=math.gcd(micros(window), micros(step)))
+    linked = _in_blocks(_pane_summaries(samples, pane), window).withColumns(
+        {"previous_at": F.lag("last_at").over(in_order), "previous": F.lag("last").over(in_order)}
     )
-    reset = (value < F.col("previous")) & (F.col("previous_at") > F.col("tick") - micros(window))
+    dropped = (F.col("first") < F.col("previous")) & (F.col("previous_at") > F.col("tick") - micros(window))
     # Grouping by block too lets the aggregate reuse the window's shuffle.
     ranges = (
-        steps.withColumn("tick", F.explode(_ticks_in_block(window, step)))
+        linked.withColumn("tick", F.explode(_ticks_in_block(window, step)))
         .groupBy(*SERIES, "block", "tick")
         .agg(
-            (F.count("*") - 1).alias("spacings"),
-            F.min(at).alias("first_at"),
-            F.max(at).alias("last_at"),
-            F.min_by(value, at).alias("first"),
-            F.max_by(value, at).alias("last"),
-            F.sum(F.when(reset, F.col("previous")).otherwise(0.0)).alias("lost"),
-            F.count_if(reset).cast("int").alias("resets"),
+            (F.sum("samples") - 1).alias("spacings"),
+            F.min("first_at").alias("first_at"),
+            F.max("last_at").alias("last_at"),
+            F.min_by("first", "first_at").alias("first"),
+            F.max_by("last", "last_at").alias("last"),
+            F.sum(F.col("lost") + F.when(dropped, F.col("previous")).otherwise(0.0)).alias("lost"),
+            (F.sum("resets") + F.count_if(dropped)).cast("int").alias("resets"),
         )
         .where(F.col("spacings") > 0)
     )
@@ -156,6 +160,30 @@ def counter_rates(samples: DataFrame, window: timedelta, step: timedelta) -> Dat
     return ranges.select(*SERIES, F.timestamp_micros("tick").alias("ts"), rate, "resets")
 
 
+def _pane_summaries(samples: DataFrame, pane: timedelta) -> DataFrame:
+    """Sum up each counter's samples in ``(ts - pane, ts]``; ``lost`` adds the values before its drops."""
+    point = F.struct(F.unix_micros("ts").alias("at"), "value")
+    panes = (
+        usable(samples)
+        .groupBy(*SERIES, ceil_time(F.col("ts"), pane).alias("pane"))
+        .agg(F.sort_array(F.collect_set(point)).alias("points"))
+    )
+    points = F.col("points")
+    before_drops = F.filter(points, lambda it, position: F.get(points, position + 1)["value"] < it["value"])
+    first, last = F.element_at(points, 1), F.element_at(points, -1)
+    return panes.select(
+        *SERIES,
+        F.col("pane").alias("ts"),
+        F.size(points).alias("samples"),
+        first["at"].alias("first_at"),
+        first["value"].alias("first"),
+        last["at"].alias("last_at"),
+        last["value"].alias("last"),
+        F.aggregate(before_drops, F.lit(0.0), lambda total, it: total + it["value"]).alias("lost"),
+        F.size(before_drops).alias("resets"),
+    )
+
+
 def _extended_rate(window: timedelta) -> Column:
     first, spacings, span = F.col("first"), F.col("spacings"), F.col("last_at") - F.col("first_at")
     increase = F.col("last") - first + F.col("lost")
@@ -207,7 +235,6 @@ def downsample(samples: DataFrame, bucket: timedelta = 5 * MINUTE) -> DataFrame:
     return (
         usable(samples)
         .select(*SERIES, "ts", "value", floor_time(F.col("ts"), bucket).alias("bucket_start"))
-        .repartition(*SERIES, "bucket_start")
         .distinct()
         .groupBy(*SERIES, "bucket_start")
         .agg(

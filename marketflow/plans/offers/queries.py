@@ -43,8 +43,8 @@ def rank_user_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """All customers by items purchased; the total also comes as a 32-bit number, null if too large."""
     ranked = offers.rank_customers(offers.customer_totals(Dataset(spark, data_dir).orders()))
-    narrowed = F.col("items_purchased").try_cast("int").alias("items_purchased_int")
-    return ranked.select("customer_id", "position", "items_purchased", narrowed, "lines_bought")
+    narrowed = offers.with_narrow_totals(ranked)
+    return narrowed.select("customer_id", "position", "items_purchased", "items_purchased_int", "lines_bought")
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def incremental_recommendation_refresh(spark: SparkSession, data_dir: str) -> Da
     """The products that enter and leave each customer's offers as orders are loaded month by month."""
     data = Dataset(spark, data_dir)
     refresh = OfferRefresh(spark, data.output("offers"))
-    refresh.load(data.orders())
+    refresh.load(data.orders(), delivery=data.path("customer_orders"))
     return refresh.changes.read()
 
 

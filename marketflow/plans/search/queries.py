@@ -24,7 +24,7 @@ def _catalog_postings(data: Dataset) -> DataFrame:
 def build_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inverted index of the moderated catalogue, stored by term."""
     data = Dataset(spark, data_dir)
-    return save_table(_catalog_postings(data), data.output("postings"), by_key("term"))
+    return save_table(_catalog_postings(data), data.output("postings"), by_key("term")).drop("text_id")
 
 
 def term_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

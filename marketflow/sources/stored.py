@@ -28,6 +28,7 @@ from marketflow.sources.layouts import Layout
 from marketflow.workspace import no_rows
 
 _PART = "part"
+_WHOLE_TABLE = "all"
 _MANIFEST = "_manifest.json"
 
 
@@ -55,6 +56,8 @@ def _version_folder(version: int) -> str:
 class StoredTable:
     """A table at ``path``, divided into parts by the ``layout`` it was first written with."""
 
+    shuffles_new_rows = True
+
     def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None) -> None:
         self.spark = spark
         self._folder = Folder(spark, path)
@@ -101,7 +104,7 @@ class StoredTable:
         """The names of the parts that ``rows`` belong in."""
         layout = self.layout
         if layout is None:
-            return {""}
+            return {_WHOLE_TABLE}
         return {name for (name,) in rows.select(layout.part()).distinct().collect()}
 
     def folders(self, parts: Collection[str] | None = None) -> list[str]:
@@ -112,7 +115,7 @@ class StoredTable:
     def superseded_folders(self) -> list[str]:
         """The data folders that later loads have replaced."""
         versions = [_version_folder(version) for version in range(1, self._manifest.version)]
-        written = {f"{self.path}/{version}{name}" for version in versions for name in self._parts_in(version).values()}
+        written = {f"{self.path}/{version}/{name}" for version in versions for name in self._parts_in(version).values()}
         return sorted(written - set(self.folders()))
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
@@ -182,7 +185,7 @@ class StoredTable:
         """Rewrite the parts that appends have spread over more than ``most_folders`` folders."""
         scattered = {part for part, folders in self._manifest.parts.items() if len(folders) > most_folders}
         if scattered:
-            self.replace(self.read(scattered), parts=scattered)
+            self.replace(self.read(scattered).hint("rebalance"), parts=scattered)
 
     def _rewrite(self, rows: DataFrame, load: Load | None, rewritten: Callable[[DataFrame], DataFrame]) -> None:
         if self.has(load):
@@ -197,10 +200,10 @@ class StoredTable:
             return
         before = self._manifest
         pending, version = f"_pending-{uuid.uuid4().hex}", _version_folder(before.version + 1)
-        self._write(rows, f"{self.path}/{pending}")
+        self._write(rows, f"{self.path}/{pending}", shuffle=self.shuffles_new_rows or bool(dropped))
         parts = {part: list(folders) for part, folders in before.parts.items() if part not in dropped}
         for part, name in self._parts_in(pending).items():
-            parts.setdefault(part, []).append(version + name)
+            parts.setdefault(part, []).append(f"{version}/{name}")
         after = _Manifest(
             version=before.version + 1,
             schema=rows.schema.jsonValue(),
@@ -213,25 +216,21 @@ class StoredTable:
         self._folder.rename(pending, version)
         self._newest = after
 
-    def _write(self, rows: DataFrame, path: str) -> None:
+    def _write(self, rows: DataFrame, path: str, shuffle: bool) -> None:
         layout = self.layout
         if layout is None:
-            rows.write.parquet(path)
+            rows.write.parquet(f"{path}/{_PART}={_WHOLE_TABLE}")
             return
-        arranged = self._distribute(rows.withColumn(_PART, layout.part()))
+        rows = rows.withColumn(_PART, layout.part())
+        # Rebalancing gives a small part one file and spreads a large part over many tasks.
+        arranged = rows.hint("rebalance", _PART) if shuffle else rows
         arranged.sortWithinPartitions(_PART, layout.sort_by or layout.column).write.partitionBy(_PART).parquet(path)
 
-    def _distribute(self, rows: DataFrame) -> DataFrame:
-        """Give a small part one task and so one file, and spread a large part over many."""
-        return rows.hint("rebalance", _PART)
-
     def _parts_in(self, folder: str) -> dict[str, str]:
-        """The parts that one load wrote, each with the path to append to the load's folder."""
-        if self.layout is None:
-            return {"": ""}
+        """The parts that one load wrote, each with the name of its folder."""
         prefix = f"{_PART}="
         names = [name for name in self._folder.children(folder) if name.startswith(prefix)]
-        return {unquote(name.removeprefix(prefix)): f"/{name}" for name in names}
+        return {unquote(name.removeprefix(prefix)): name for name in names}
 
 
 def save_table(rows: DataFrame, path: str, layout: Layout | None = None) -> DataFrame:

@@ -14,9 +14,8 @@ from marketflow.sources.stored import Load, StoredTable
 class Timeline(StoredTable):
     """A stored table whose layout is ``by_day`` or ``by_hour``."""
 
-    def _distribute(self, rows: DataFrame) -> DataFrame:
-        """A micro-batch covers only a few parts, so its rows are written where they are, without a shuffle."""
-        return rows
+    # A micro-batch covers only a few parts, so its rows can be written where they are.
+    shuffles_new_rows = False
 
     def _time(self) -> Column:
         return F.col(self.layout.column)

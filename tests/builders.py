@@ -51,6 +51,13 @@ def table(spark: SparkSession, schema: StructType | str, records: Iterable[tuple
     return spark.createDataFrame(_arrow(records, schema), schema)
 
 
+def write_parquet(path: Path, schema: StructType | str, records: Iterable[tuple | dict]) -> None:
+    """Write one Parquet file, which appears complete or not at all."""
+    schema, hidden = StructType.fromDDL(schema) if isinstance(schema, str) else schema, path.with_name(f".{path.name}")
+    pq.write_table(_arrow(records, schema), hidden)
+    hidden.rename(path)
+
+
 def _plain(value):
     if isinstance(value, datetime):
         return (value.astimezone(UTC) - START).total_seconds()
@@ -134,9 +141,7 @@ class Feed:
 
     def deliver(self, records: Iterable[tuple]) -> DataFrame:
         """Add a file, and return the stream of all files so far."""
-        name = uuid.uuid4().hex
-        pq.write_table(_arrow(records, self._schema), f"{self.path}/.{name}")
-        Path(f"{self.path}/.{name}").rename(f"{self.path}/{name}.parquet")
+        write_parquet(Path(self.path, f"{uuid.uuid4().hex}.parquet"), self._schema, records)
         return self.stream()
 
     def stream(self) -> DataFrame:

@@ -11,12 +11,18 @@ from marketflow.session import build_session
 from tests.builders import TARGET_SCHEMA, settings, table
 from tests.comparison import duckdb_over
 
+TEST_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.default.parallelism": "3",
+    "spark.ui.showConsoleProgress": "false",
+    # The tests write many tiny files; this spares them a checksum file beside each.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "marketflow tests", "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
-    )
+    session = build_session("marketflow tests", "local[*]", TEST_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

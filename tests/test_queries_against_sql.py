@@ -4,13 +4,21 @@ import pytest
 
 from marketflow.plans.registry import ready_made_queries
 from marketflow.plans.statements import statement_for
-from tests.comparison import assert_same_rows, rows_of_statement
+from tests.comparison import assert_same_rows, duckdb_over, rows_of_statement
+from tests.odd_tables import OddTables
 
 STATED = {name: query for name, query in ready_made_queries().items() if statement_for(query)}
 
 
+@pytest.fixture(scope="module", params=["sample tables", "odd tables"])
+def tables(request, spark, data_dir, tmp_path_factory):
+    folder = data_dir if request.param == "sample tables" else OddTables(seed=1).write(tmp_path_factory.mktemp("odd"))
+    return folder, duckdb_over(folder)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, data_dir, duck, name):
-    expected = rows_of_statement(duck, statement_for(STATED[name]))
+def test_query_matches_its_statement(spark, tables, name):
+    folder, database = tables
+    expected = rows_of_statement(database, statement_for(STATED[name]))
     assert expected.num_rows > 0
-    assert_same_rows(STATED[name](spark, data_dir).toArrow(), expected)
+    assert_same_rows(STATED[name](spark, folder).toArrow(), expected)

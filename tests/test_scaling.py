@@ -22,8 +22,9 @@ def test_top_products_read_two_fields_and_limit_before_the_shuffle(spark, data_d
     assert "row_number(), 3, Partial" in plan
 
 
-def test_rates_take_one_shuffle(spark, data_dir):
-    assert final_plan(counter_rates(spark, data_dir)).count("Exchange ") == 1
+def test_rates_combine_samples_before_the_first_of_two_shuffles(spark, data_dir):
+    _, _, before_any_shuffle = final_plan(counter_rates(spark, data_dir)).split("Exchange ")
+    assert "partial_collect_set" in before_any_shuffle
 
 
 def test_metric_and_time_filters_reach_the_files(spark, data_dir):

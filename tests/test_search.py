@@ -87,7 +87,7 @@ def test_skipping_documents_changes_no_result(spark, monkeypatch, seed, vocabula
 
 def test_tags_form_one_field_and_no_token_spans_two(spark):
     postings = build_postings(catalog_of(spark, [{"tags": ["a 2", ".5", None, "A"], "name": "--"}]), "entry_no")
-    assert rows(postings) == [("tags", "2", 1, 1, 4), ("tags", "5", 1, 1, 4), ("tags", "a", 1, 2, 4)]
+    assert rows(postings.drop("text_id")) == [("tags", "2", 1, 1, 4), ("tags", "5", 1, 1, 4), ("tags", "a", 1, 2, 4)]
 
 
 def test_queries_that_fail_only_because_of_moderation_are_flagged(spark):

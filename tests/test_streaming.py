@@ -160,8 +160,8 @@ def test_streamed_rates_equal_batch_rates(spark, output, window):
 def test_refreshed_offers_count_each_month_once(spark, output):
     january = [order(1, "u", [1, 2, 3]), order(2, "u", [9], time="soon")]
     february = [order(3, "u", ["x", "x", 3], time="2025-03-01T01:00:00+03:00")]
-    for sold in (january, january, february):
-        despite_stops(lambda sold=sold: OfferRefresh(spark, output).load(orders_of(spark, sold)))
+    for name, sold in (("first", january), ("second", february), ("first", january)):
+        despite_stops(lambda name=name, sold=sold: OfferRefresh(spark, output).load(orders_of(spark, sold), name))
     refresh = OfferRefresh(spark, output)
     assert [(month.month, *rest) for month, _, *rest in rows(refresh.changes.read())] == [
         *((1, product, "added", 3) for product in (1, 2, 3)),
