@@ -165,8 +165,8 @@ def _term_weights(index: SearchIndex, terms: DataFrame, size: int) -> tuple[Data
     )
     weight = F.col("scale") * saturation
     # A replayed catalogue holds each text many times. Copies tie, so only a page of them can place.
-    first_copies = top_per_group(asked, [*_TERM, "text_id"], [key], size)
-    weights = first_copies.join(bounds, _TERM).select(
+    first_copies = top_per_group(postings.join(bounds, _TERM), [*_TERM, "text_id"], [key], size)
+    weights = first_copies.select(
         *_TERM,
         key,
         weight.alias("weight"),

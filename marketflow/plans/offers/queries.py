@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketflow.jobs import flows
 from marketflow.jobs.client_requests import answer_offer_requests, match_offer_requests

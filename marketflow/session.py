@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -39,13 +40,13 @@ STARTUP_SETTINGS = {
 def build_session(
     app_name: str = "marketflow",
     master: str | None = None,
-    settings: Mapping[str, str] | None = None,
+    overrides: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Start a session with the recommended settings; ``settings`` override them."""
+    """Start a session with the recommended settings and any ``overrides``."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    spark = builder.config(map=STARTUP_SETTINGS | dict(settings or {})).getOrCreate()
+    spark = builder.config(map=STARTUP_SETTINGS | dict(overrides or {})).getOrCreate()
     fill_unset_settings(spark)
     return spark
 
@@ -56,3 +57,19 @@ def fill_unset_settings(spark: SparkSession) -> None:
     for name, value in (RUNTIME_SETTINGS if owner_limits_broadcasts else RUNTIME_SETTINGS | BROADCAST_SETTINGS).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a while."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -7,8 +7,8 @@ import os
 import pytest
 
 from marketflow.operators.ordering import HOT_GROUP_SETTING
-from marketflow.session import build_session
-from tests.builders import TARGET_SCHEMA, settings, table
+from marketflow.session import build_session, settings
+from tests.builders import TARGET_SCHEMA, table
 from tests.comparison import duckdb_over
 
 TEST_SETTINGS = {

@@ -76,7 +76,8 @@ def test_each_forwarded_item_becomes_one_document(spark, data_dir, duck):
 
 def test_the_monitoring_flow_announces_the_alerts_that_the_batch_rule_fires(spark, data_dir):
     sent = alerts.readings_to_notifications_end_to_end(spark, data_dir)
-    announced = sent.where("alertname = 'KafkaBrokerDown'").selectExpr("str_to_map(labels).instance", "starts_at")
+    instance = "str_to_map(labels, ',', '=').instance AS instance"
+    announced = sent.where("alertname = 'KafkaBrokerDown'").selectExpr(instance, "starts_at")
     fired = alerts.broker_down_alert(spark, data_dir).where("ts = active_since + INTERVAL 1 MINUTE")
     ((end,),) = rows(Dataset(spark, data_dir).table("scrape_log").selectExpr("max(ts) AS ts"))
 
@@ -84,6 +85,6 @@ def test_the_monitoring_flow_announces_the_alerts_that_the_batch_rule_fires(spar
         return {alert for alert in found if alert[1] <= end - 360}
 
     expected = with_a_flush_to_spare(rows(fired, "instance", "ts"))
-    assert expected and with_a_flush_to_spare(rows(announced.toDF("instance", "ts"))) == expected
+    assert expected and with_a_flush_to_spare(rows(announced)) == expected
     sizes = sent.groupBy("alertname", "sent_at", "firing", "resolved").count()
     assert sizes.where("count != firing + resolved").isEmpty()

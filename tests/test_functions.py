@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketflow.functions import framing, labels, text, times
-from tests.builders import at, rows, settings, table
+from marketflow.session import settings
+from tests.builders import at, rows, table
 
 
 def evaluate(spark, function, cases: dict, input_type: str = "string") -> dict:

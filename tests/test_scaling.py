@@ -7,7 +7,8 @@ from marketflow.operators.joins import join_lookup
 from marketflow.plans.metrics.queries import counter_rates, cpu_usage, last_series_values
 from marketflow.plans.moderation.queries import blocked_item_records
 from marketflow.plans.offers.queries import recommend_top_products
-from tests.builders import final_plan, settings
+from marketflow.session import settings
+from tests.builders import final_plan
 
 
 @pytest.fixture(autouse=True)
