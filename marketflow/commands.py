@@ -327,8 +327,15 @@ def product_flow(spark: SparkSession, log: str, stop_list: str, requests: str, o
 
 @_command
 def monitoring_flow(
-    spark: SparkSession, raw: str, scrape_log: str, samples: str, rules: str, targets: str, output: str
+    spark: SparkSession,
+    raw: str,
+    scrape_log: str,
+    samples: str,
+    rules: str,
+    targets: str,
+    output: str,
+    every: str | None = None,
 ) -> None:
     """Run the flow from readings and scrapes to the messages in output/notifications."""
     streams = (_stream(spark, location) for location in (raw, scrape_log, samples))
-    flows.readings_to_notifications(*streams, read_table(spark, rules), read_table(spark, targets), output)
+    flows.readings_to_notifications(*streams, read_table(spark, rules), read_table(spark, targets), output, every)

@@ -79,8 +79,12 @@ def readings_to_notifications(
     rules: DataFrame,
     targets: DataFrame,
     output: str,
+    every: str | None = None,
 ) -> DataFrame:
-    """Turn streams of readings, scrapes and stored samples into alerts and rendered notifications."""
+    """Turn streams of readings, scrapes and stored samples into alerts and rendered notifications.
+
+    This flow is a single stream. With ``every`` it keeps running, and returns only once it is stopped.
+    """
     columns = [*SERIES, "ts", "value"]
     samples = (
         parse_samples(stored_samples)
@@ -88,5 +92,5 @@ def readings_to_notifications(
         .unionByName(up_samples(scrapes, targets).select(columns))
     )
     alerting = Alerting(samples.sparkSession, output, [broker_down_rule(targets), low_broker_count_rule()])
-    alerting.run(samples)
+    alerting.run(samples, every).awaitTermination()
     return alerting.notifications.read()

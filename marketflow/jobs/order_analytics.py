@@ -85,21 +85,20 @@ class OfferRefresh:
 
     def _load_month(self, bought: DataFrame, month: str, delivery: str) -> None:
         load = Load(delivery, date.fromisoformat(month).toordinal())
-        if self.counts.has(load):
+        if self.offers.has(load):
             return
-        pair = ["user_id", "product_id"]
-        counts = bought.select(*pair, "product_cnt")
-        buckets, before = set(), counts.limit(0)
-        if self.counts.exists():
-            buckets = self.counts.parts_of(counts)
-            summed = counts.unionByName(self.counts.read(buckets)).groupBy(*pair)
-            counts = materialize(summed.agg(F.sum("product_cnt").alias("product_cnt")))
-            before = self.offers.read(buckets)
-        after = materialize(offers.best_products(counts))
+        self.counts.merge(bought.select("user_id", "product_id", "product_cnt"), _add_up, load)
+        buckets = self.counts.latest_parts()
+        counts = self.counts.read(buckets)
+        after = offers.best_products(counts)
+        before = self.offers.read(buckets) if self.offers.exists() else after.limit(0)
         changes = _offer_changes(before, after, counts)
         self.changes.append(changes.select(F.lit(month).cast("date").alias("month"), "*"), load)
         self.offers.replace(after, load, buckets)
-        self.counts.replace(counts, load, buckets)
+
+
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("user_id", "product_id").agg(F.sum("product_cnt").alias("product_cnt"))
 
 
 def _offer_changes(before: DataFrame, after: DataFrame, counts: DataFrame) -> DataFrame:

@@ -1,37 +1,24 @@
 """Ranked search for a whole table of requests, with exact BM25 scores and exact hit counts.
 
-Joining every query to every document that shares a word with it would grow with queries times
-documents. Three things avoid that without changing any result: equal queries are answered once,
-ranking skips documents that provably cannot reach the top (the MaxScore idea of Turtle and Flood,
-1995), and counting works on bitmaps that queries with the same common words share.
+Joining every request to every document that shares a word with it would grow with requests times
+documents. Equal queries are therefore answered once, by ``search_ranking`` and ``search_counts``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.functions.text import term_counts, tokens
-from marketflow.operators.joins import join_lookup
-from marketflow.operators.ordering import top_per_group
-from marketflow.operators.search_index import PRODUCT_FIELDS, build_postings, field_sizes, field_statistics, idf
+from marketflow.operators.search_counts import count_matches
+from marketflow.operators.search_index import PRODUCT_FIELDS, build_postings, field_sizes
+from marketflow.operators.search_ranking import best_matches, weigh_terms
 from marketflow.workspace import materialize
 
-K1 = 1.2
-B = 0.75
 PAGE_SIZE = 10
 
-# Scores are compared at six decimals, so anything within this margin of a bound may still tie with it.
-SCORE_DECIMALS = 6
-_MARGIN = 2 * 10.0**-SCORE_DECIMALS
-
-POSTINGS_PER_SHARD = 2_000
-_BITMAP_WIDTH = 64
-
-_TERM = ["field", "term"]
-
 
 def search_requests(requests: DataFrame) -> DataFrame:
     """The requests that are searches."""
@@ -70,14 +57,14 @@ class SearchIndex:
     def search(self, requests: DataFrame, documents: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
         """Each request's best ``documents`` with ``request_id``, ``rank`` and ``score``. Ties go to the lower key."""
         asked, queries, terms = _distinct_queries(requests)
-        best = _best_matches(self, terms, size).join(queries, "query_id").join(documents, self.key)
+        best = self._best(terms, size).join(queries, "query_id").join(documents, self.key)
         return asked.join(best, "words").drop("words", "query_id")
 
     def summarize(self, requests: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
         """For every request: how many documents match, how many are shown, and the best score."""
         asked, queries, terms = _distinct_queries(requests)
-        totals = _count_matches(self.postings, terms, self.key)
-        answers = totals.join(_best_matches(self, terms, size=1), "query_id").join(queries, "query_id")
+        totals = count_matches(self.postings, terms, self.key)
+        answers = totals.join(self._best(terms, size=1), "query_id").join(queries, "query_id")
         total_hits = F.coalesce("total_hits", F.lit(0))
         return asked.join(answers, "words", "left").select(
             "request_id",
@@ -86,6 +73,10 @@ class SearchIndex:
             F.col("score").alias("max_score"),
         )
 
+    def _best(self, terms: DataFrame, size: int) -> DataFrame:
+        weighed = weigh_terms(self.postings, self.key, terms, self.sizes, self.boosts, size)
+        return best_matches(weighed, terms, self.key, size)
+
 
 def _distinct_queries(requests: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Each request's sorted ``words``, a ``query_id`` for each distinct such text, and each query's terms."""
@@ -94,151 +85,3 @@ def _distinct_queries(requests: DataFrame) -> tuple[DataFrame, DataFrame, DataFr
     queries = materialize(asked.groupBy("words").agg(F.min("request_id").alias("query_id")))
     terms = F.inline(term_counts(F.split("words", " "))).alias("term", "repeats")
     return asked, queries, queries.where(F.col("words") != "").select("query_id", terms)
-
-
-def _best_matches(index: SearchIndex, terms: DataFrame, size: int) -> DataFrame:
-    """The ``size`` best documents for each query in ``terms`` (query_id, term, repeats).
-
-    In each field, the postings of a query's rare terms are scanned for candidates. Its common
-    terms are only probed for those candidates. A document that holds no scanned term either cannot
-    reach the top, or holds just the commonest term and is then among that term's own leaders.
-    """
-    key = index.key
-    weights, bounds = _term_weights(index, terms, size)
-    roles = materialize(_assign_roles(join_lookup(terms, bounds, "term")))
-    weight = F.col("weight") * F.col("repeats")
-
-    # Nearly equal weights tie, so each weight near the cut keeps its own first documents.
-    leaders = top_per_group(weights.where("near_top"), [*_TERM, "weight"], [key], size)
-    led = join_lookup(roles.where("commonest"), leaders, _TERM).select("query_id", key, weight.alias("score"))
-
-    scans = roles.where(~F.col("probed")).withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-    candidates = (
-        scans.join(weights, [*_TERM, "shard"])
-        .where(weight >= F.col("least_weight"))
-        .groupBy("query_id", "field", key)
-        .agg(F.sum(weight).alias("scanned"), F.max("least_scanned").alias("least_scanned"))
-        .where(F.col("scanned") >= F.col("least_scanned"))
-    )
-    probes = roles.where("probed").select("query_id", *_TERM, "repeats")
-    probed = candidates.join(probes, ["query_id", "field"]).join(weights, [*_TERM, key])
-    completed = (
-        candidates.select("query_id", "field", key, F.col("scanned").alias("score"))
-        .unionByName(probed.select("query_id", "field", key, weight.alias("score")))
-        .groupBy("query_id", "field", key)
-        .agg(F.sum("score").alias("score"))
-        .drop("field")
-    )
-    scores = completed.unionByName(led).groupBy("query_id", key).agg(F.max("score").alias("score"))
-    return top_per_group(scores, ["query_id"], [F.round("score", SCORE_DECIMALS).desc(), key], size)
-
-
-def _term_weights(index: SearchIndex, terms: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
-    """The boosted BM25 ``weight`` of each posting of an asked term, and each such term's bounds."""
-    postings, key = index.postings, index.key
-    statistics = {row.field: row for row in field_statistics(index.sizes).collect()}
-
-    def of_field(values: Mapping[str, float]) -> Column:
-        known = (F.when(F.col("field") == field, float(value)) for field, value in values.items())
-        return F.coalesce(*known, F.lit(1.0))
-
-    avgdl = of_field({field: row.avgdl for field, row in statistics.items()})
-    doc_count = of_field({field: row.doc_count for field, row in statistics.items()})
-    tf = F.col("tf")
-    saturation = tf * (K1 + 1) / (tf + K1 * (1 - B + B * F.col("dl") / avgdl))
-
-    # A term has one level per combination of count and field length, however many documents hold it.
-    asked = join_lookup(postings, terms.select("term").distinct(), "term", "left_semi")
-    levels = asked.groupBy(*_TERM, saturation.alias("saturation")).agg(F.count("*").alias("documents"))
-    at_least_as_good = F.sum("documents").over(Window.partitionBy(*_TERM).orderBy(F.desc("saturation")))
-    scale = idf(F.sum("documents"), doc_count) * of_field(index.boosts)
-    bounds = materialize(
-        levels.withColumn("page_saturation", F.when(at_least_as_good >= size, F.col("saturation")).otherwise(0.0))
-        .groupBy(*_TERM)
-        .agg(
-            F.sum("documents").alias("df"),
-            scale.alias("scale"),
-            (scale * F.max("saturation")).alias("best_weight"),
-            (scale * F.max("page_saturation")).alias("page_weight"),
-            F.ceil(F.sum("documents") / POSTINGS_PER_SHARD).alias("shards"),
-        )
-    )
-    weight = F.col("scale") * saturation
-    # A replayed catalogue holds each text many times. Copies tie, so only a page of them can place.
-    first_copies = top_per_group(postings.join(bounds, _TERM), [*_TERM, "text_id"], [key], size)
-    weights = first_copies.select(
-        *_TERM,
-        key,
-        weight.alias("weight"),
-        (weight >= F.col("page_weight") - _MARGIN).alias("near_top"),
-        F.pmod(F.xxhash64(key), F.col("shards")).alias("shard"),
-    )
-    return materialize(weights), bounds
-
-
-def _assign_roles(terms: DataFrame) -> DataFrame:
-    """Decide for each query and field which terms to probe, and what a scanned posting must weigh.
-
-    A page of documents is known to reach the ``bar`` through one term alone. The windows hold the
-    terms of a single query.
-    """
-    field = Window.partitionBy("query_id", "field")
-    commonest_first = field.orderBy(F.desc("df"), "term")
-    ceiling = F.col("best_weight") * F.col("repeats")
-    bar = F.max(F.col("page_weight") * F.col("repeats")).over(Window.partitionBy("query_id")) - _MARGIN
-    bounded = terms.withColumns(
-        {
-            "bar": bar,
-            "field_ceiling": F.sum(ceiling).over(field),
-            "common_ceiling": F.sum(ceiling).over(commonest_first),
-            "commonest": F.row_number().over(commonest_first) == 1,
-        }
-    )
-    probed = F.col("commonest") | (F.col("common_ceiling") < F.col("bar"))
-    return bounded.where(F.col("field_ceiling") >= F.col("bar")).select(
-        "query_id",
-        *_TERM,
-        "repeats",
-        "shards",
-        "commonest",
-        probed.alias("probed"),
-        (F.col("bar") - (F.col("field_ceiling") - ceiling)).alias("least_weight"),
-        (F.col("bar") - F.sum(F.when(probed, ceiling)).over(field)).alias("least_scanned"),
-    )
-
-
-def _count_matches(postings: DataFrame, terms: DataFrame, key: str) -> DataFrame:
-    """The exact ``total_hits`` of each query that has any. ``key`` must be an integer.
-
-    A term's documents are bitmaps over blocks of 64 keys. The union of a query's common terms is
-    built once for all queries with the same ones, and its rare terms add the bits that union lacks.
-    """
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.col(key), F.lit(_BITMAP_WIDTH)).cast("int"))
-    block = F.col(key) - F.pmod(F.col(key), F.lit(_BITMAP_WIDTH))
-    asked = join_lookup(postings, terms.select("term").distinct(), "term", "left_semi")
-    bitmaps = materialize(asked.groupBy("term", block.alias("block")).agg(F.bit_or(bit).alias("bits")))
-
-    spread = bitmaps.groupBy("term").agg(F.count("*").alias("blocks"))
-    widest = spread.agg(F.max("blocks")).scalar()
-    query = Window.partitionBy("query_id")
-    is_common = (F.row_number().over(query.orderBy(F.desc("blocks"), "term")) == 1) | (F.col("blocks") * 2 > widest)
-    roles = materialize(
-        join_lookup(terms, spread, "term")
-        .withColumn("common", is_common)
-        .withColumn("shared", F.sort_array(F.collect_list(F.when(F.col("common"), F.col("term"))).over(query)))
-        .select("query_id", "term", "common", F.array_join("shared", " ").alias("shared"))
-    )
-
-    def union_by(members: DataFrame, group: list[str], name: str) -> DataFrame:
-        return join_lookup(bitmaps, members, "term").groupBy(*group, "block").agg(F.bit_or("bits").alias(name))
-
-    unions = materialize(union_by(roles.where("common").select("shared", "term").distinct(), ["shared"], "covered"))
-    shared_hits = unions.groupBy("shared").agg(F.sum(F.bit_count("covered")).alias("hits"))
-    uncovered = F.col("rare").bitwiseAND(F.bitwise_not(F.coalesce("covered", F.lit(0))))
-    own_hits = (
-        union_by(roles.where(~F.col("common")), ["query_id", "shared"], "rare")
-        .join(unions, ["shared", "block"], "left")
-        .select("query_id", F.bit_count(uncovered).alias("hits"))
-    )
-    hits = join_lookup(roles.select("query_id", "shared").distinct(), shared_hits, "shared").drop("shared")
-    return hits.unionByName(own_hits).groupBy("query_id").agg(F.sum("hits").alias("total_hits"))

@@ -35,10 +35,9 @@ _RANGES_PER_BLOCK = 6
 
 
 def parse_samples(stored: DataFrame) -> DataFrame:
-    """Turn stored rows, with labels as JSON and stale values as NaN or infinity, into samples."""
-    return stored.withColumns({"labels": labels_from_json(F.col("labels")), "value": finite(F.col("value"))}).select(
-        *SERIES, "ts", "value"
-    )
+    """Turn stored rows into samples. Labels may be JSON text, and stale values NaN or infinite."""
+    labels = labels_from_json(F.col("labels")) if dict(stored.dtypes)["labels"] == "string" else F.col("labels")
+    return stored.withColumns({"labels": labels, "value": finite(F.col("value"))}).select(*SERIES, "ts", "value")
 
 
 def with_label_text(rows: DataFrame) -> DataFrame:

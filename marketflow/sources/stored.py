@@ -100,6 +100,11 @@ class StoredTable:
         """The names of the parts that hold rows."""
         return set(self._manifest.parts)
 
+    def latest_parts(self) -> set[str]:
+        """The names of the parts that the latest load wrote to."""
+        latest = _version_folder(self._manifest.version)
+        return {part for part, folders in self._manifest.parts.items() if folders[-1].startswith(latest)}
+
     def parts_of(self, rows: DataFrame) -> set[str]:
         """The names of the parts that ``rows`` belong in."""
         layout = self.layout

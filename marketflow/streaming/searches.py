@@ -42,7 +42,7 @@ class TrendingQueries(LogConsumer):
 
         additions = materialize(activity.windowed_query_counts(_searches(records)))
         self.counts.merge(additions, add_up, load)
-        days = self.counts.parts_of(additions)
+        days = self.counts.latest_parts()
         self.top.replace(activity.trending_queries(self.counts.read(days), self._k), load, days)
 
 

@@ -40,5 +40,5 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that the optimiser knows to be empty."""
-    row = F.lit(None).cast(schema if isinstance(schema, str) else schema.toNullable())
-    return spark.range(0).select(row.alias("row")).select("row.*").limit(0)
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
+    return spark.range(0).select(F.lit(None).cast(columns).alias("row")).select("row.*").limit(0)

@@ -6,7 +6,70 @@ import pytest
 
 from marketflow.cli import build_parser, main
 from marketflow.sources.tables import read_table
-from tests.builders import rows, searches_of
+from tests.builders import rows, searches_of, table
+from tests.odd_tables import OddTables
+
+# Each command with its inputs, where %name is one of the odd tables, and the table it writes under its output.
+JOBS = {
+    "log-searches --requests %api_requests": "topics/client-search",
+    "mirror-topics --log %topic_records --topics orders,items": "records",
+    "decode-log --log %topic_records": "orders",
+    "topic-throughput --log %topic_records": "windows",
+    "index-topic --log %topic_records --topic recommendations": "documents",
+    "current-catalog --log %topic_records": "products",
+    "current-search-index --log %topic_records --stop-list %stop": "postings",
+    "price-history --log %topic_records": "",
+    "archive-orders --log %topic_records": "orders",
+    "publish-orders --headers %headers --lines %lines --products %lines": "topics/orders",
+    "analyze-orders --archive %texts": "topics/analytic-topic",
+    "compact-archive --archive %texts": "orders",
+    "refresh-offers --orders %customer_orders": "offers",
+    "customer-totals --log %topic_records": "totals",
+    "search --entries %catalog_entries --stop-list %stop --requests %api_requests": "hits",
+    "recommend --log %topic_records --requests %api_requests": "",
+    "trending-queries --log %topic_records": "top",
+    "search-sessions --log %topic_records": "sessions",
+    "attribute-orders --log %topic_records": "orders",
+    "label-scrapes --scrape-log %scrape_log --targets %scrape_targets": "",
+    "record-rates --samples %metric_samples": "rates",
+    "broker-down-alerts --scrape-log %scrape_log --targets %scrape_targets": "",
+    "low-broker-count-alerts --samples %metric_samples --minimum 2": "",
+    "track-scrape-alerts --scrape-log %scrape_log": "transitions",
+    "notify --alerts %raised_alerts": "",
+    "monitoring-flow --raw %raw_readings --scrape-log %scrape_log --samples %metric_samples --rules %metric_rules "
+    "--targets %scrape_targets": "notifications",
+}
+
+
+@pytest.fixture(scope="module")
+def run(spark, tmp_path_factory):
+    folder = OddTables(seed=2).write(tmp_path_factory.mktemp("tables"))
+
+    def run_line(line: str) -> None:
+        main([f"{folder}/{word[1:]}.parquet" if word.startswith("%") else word for word in line.split()])
+
+    run_line("block-product --product-id 1 --stop-list %stop")
+    spark.read.parquet(f"{folder}/archive_lines.parquet").select("line_text").write.text(f"{folder}/texts.parquet")
+    headers = table(spark, "order_id int, customer_id string, timestamp string", [(1, "c", "t")])
+    headers.write.parquet(f"{folder}/headers.parquet")
+    table(spark, "order_id int, line_no int, product_id int", [(1, 1, 9)]).write.parquet(f"{folder}/lines.parquet")
+    return run_line
+
+
+@pytest.mark.parametrize("line", JOBS, ids=lambda line: line.split()[0])
+def test_a_command_writes_its_table(spark, run, output, line):
+    run(f"{line} --output {output}")
+    assert not read_table(spark, f"{output}/{JOBS[line]}").isEmpty()
+
+
+def test_normalised_readings_can_be_downsampled_and_old_versions_listed(spark, run, output, capsys):
+    run(f"normalize-readings --raw %raw_readings --rules %metric_rules --targets %scrape_targets --output {output}/a")
+    for minutes in (5, 60):
+        run(f"downsample --samples {output}/a --minutes {minutes} --output {output}/b")
+    summarised = sum(count for (count,) in rows(read_table(spark, f"{output}/b"), "samples"))
+    assert summarised == read_table(spark, f"{output}/a").count() > 0
+    run(f"compact-table --table {output}/b")
+    assert capsys.readouterr().out.split() == [f"{output}/b/v0000000001/part=2025-07-01"]
 
 
 def test_a_product_goes_from_file_to_search_result(spark, tmp_path):

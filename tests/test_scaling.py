@@ -7,7 +7,7 @@ from marketflow.operators.joins import join_lookup
 from marketflow.plans.metrics.queries import counter_rates, cpu_usage, last_series_values
 from marketflow.plans.moderation.queries import blocked_item_records
 from marketflow.plans.offers.queries import recommend_top_products
-from marketflow.session import settings
+from marketflow.session import BROADCAST_SETTINGS, settings
 from tests.builders import final_plan
 
 
@@ -43,7 +43,7 @@ def test_a_record_is_parsed_once_and_other_topics_are_not_read(spark, data_dir):
 def test_the_hot_key_of_a_lookup_join_is_split(spark, how):
     events = spark.range(200_000, numPartitions=8).select("id", F.greatest(F.col("id") % 90, F.lit(60)).alias("key"))
     small_partitions = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        **dict.fromkeys(BROADCAST_SETTINGS, "-1"),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
     }

@@ -8,7 +8,7 @@ import pytest
 
 from marketflow.jobs.client_requests import answer_searches, search_catalog
 from marketflow.jobs.publishing import rejected_records
-from marketflow.operators import search, search_activity
+from marketflow.operators import search, search_activity, search_ranking
 from marketflow.operators.search_index import PRODUCT_FIELDS, build_postings
 from marketflow.schemas import SEARCHES
 from marketflow.sources.topics import Topic
@@ -55,7 +55,7 @@ def score_everything(documents, query):
 
 @pytest.mark.parametrize("seed, vocabulary", [(1, 6), (2, 150)])
 def test_skipping_documents_changes_no_result(spark, monkeypatch, seed, vocabulary):
-    monkeypatch.setattr(search, "POSTINGS_PER_SHARD", 20)
+    monkeypatch.setattr(search_ranking, "POSTINGS_PER_SHARD", 20)
     chance = random.Random(seed)
 
     def words(most):
