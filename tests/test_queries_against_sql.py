@@ -1,5 +1,7 @@
 """Every ready-made query that has a DuckDB statement returns the same rows as that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from marketflow.plans.registry import ready_made_queries
@@ -10,15 +12,27 @@ from tests.odd_tables import OddTables
 STATED = {name: query for name, query in ready_made_queries().items() if statement_for(query)}
 
 
-@pytest.fixture(scope="module", params=["sample tables", "odd tables"])
-def tables(request, spark, data_dir, tmp_path_factory):
-    folder = data_dir if request.param == "sample tables" else OddTables(seed=1).write(tmp_path_factory.mktemp("odd"))
-    return folder, duckdb_over(folder)
+@pytest.fixture(scope="module")
+def folders(spark, data_dir, tmp_path_factory):
+    return {"sample": data_dir, "odd": OddTables(seed=1).write(tmp_path_factory.mktemp("odd"))}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The selected queries, run a few at a time: on small tables a single one leaves most cores idle."""
+    cases = [test.callspec.params for test in request.session.items if test.module is request.module]
+
+    def run(tables, name):
+        return STATED[name](spark, folders[tables]).toArrow()
+
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["tables"], case["name"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["sample", "odd"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, tables, name):
-    folder, database = tables
-    expected = rows_of_statement(database, statement_for(STATED[name]))
+def test_query_matches_its_statement(folders, results, tables, name):
+    expected = rows_of_statement(duckdb_over(folders[tables]), statement_for(STATED[name]))
     assert expected.num_rows > 0
-    assert_same_rows(STATED[name](spark, folder).toArrow(), expected)
+    assert_same_rows(results[tables, name].result(), expected)
