@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketflow.jobs.concurrency import side_by_side
 from marketflow.jobs.publishing import log_searches
 from marketflow.operators.offers import lookup_offers, offer_requests
 from marketflow.operators.records import RECORD_ORDER, drop_redeliveries, offer_documents
@@ -22,8 +23,9 @@ def search_catalog(entries: DataFrame, requests: DataFrame, boosts: Mapping[str,
 
 def answer_searches(entries: DataFrame, requests: DataFrame, output: str) -> DataFrame:
     """Log the search requests to the search topic under ``output``, and return their hits for display."""
-    log_searches(requests, output)
-    hits = search_catalog(entries, requests)
+    _, hits = side_by_side(
+        requests.sparkSession, lambda: log_searches(requests, output), lambda: search_catalog(entries, requests)
+    )
     return hits.select("request_id", "rank", "entry_no", "product_id", "score", hit_display().alias("display"))
 
 

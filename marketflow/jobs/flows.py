@@ -19,7 +19,7 @@ from marketflow.operators.scrapes import up_samples
 from marketflow.operators.series import SERIES, parse_samples
 from marketflow.schemas import ORDERS, SEARCHES
 from marketflow.sources.stored import Load
-from marketflow.sources.tables import read_table, stream_table
+from marketflow.sources.tables import FILES_PER_BATCH, read_table, stream_table
 from marketflow.sources.topics import Topic
 from marketflow.streaming.base import StreamJob
 from marketflow.streaming.documents import DocumentIndex, OfferIndex, SearchableItems
@@ -65,7 +65,7 @@ def items_to_search(log: DataFrame, stop_list: Callable[[], DataFrame], requests
     index.run(moderation.filtered.stream())
 
     logger = _SearchLogger(spark, f"{output}/search-log")
-    logger.run(stream_table(spark, requests_path))
+    logger.run(stream_table(spark, requests_path, FILES_PER_BATCH))
     DocumentIndex(spark, f"{output}/search-index", SEARCHES).run(logger.topic().stream())
 
     hits = index.search(read_table(spark, requests_path))

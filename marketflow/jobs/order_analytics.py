@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketflow.functions.times import parse_time, utc_month
+from marketflow.jobs.concurrency import side_by_side
 from marketflow.operators import offers
 from marketflow.operators.joins import join_null_safe
 from marketflow.operators.orders import distinct_orders_by_day, parse_archive_lines
@@ -33,14 +34,18 @@ def publish_results(orders: DataFrame, output: str, load: Load | None = None) ->
     """Publish every customer's total, biggest first, and top products. Returns the two topics."""
     totals_topic = Topic(orders.sparkSession, f"{output}/topics", TOTALS_TOPIC)
     offers_topic = Topic(orders.sparkSession, f"{output}/topics", OFFERS_TOPIC)
-    if offers_topic.has(load):
+    if totals_topic.has(load) and offers_topic.has(load):
         return totals_topic, offers_topic
     counts = materialize(offers.user_product_counts(orders))
     totals = counts.groupBy(F.col("user_id").alias("customer_id")).agg(F.sum("product_cnt").alias("items_purchased"))
-    total_records = bare_json_records(totals, "customer_id", "items_purchased")
-    totals_topic.append(total_records.withColumn("place", -F.col("items_purchased")), ["place", "customer_id"], load)
+    placed_totals = totals.withColumn("place", -F.col("items_purchased"))
+    total_records = bare_json_records(placed_totals, "customer_id", "items_purchased")
     offer_records = bare_json_records(offers.best_products(counts), "user_id", "product_id")
-    offers_topic.append(offer_records, ["user_id", "rank"], load)
+    side_by_side(
+        orders.sparkSession,
+        lambda: totals_topic.append(total_records, ["place", "customer_id"], load),
+        lambda: offers_topic.append(offer_records, ["user_id", "rank"], load),
+    )
     return totals_topic, offers_topic
 
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
+from marketflow.jobs.concurrency import side_by_side
 from marketflow.operators.records import drop_redeliveries, malformed, triage, typed_bodies
 from marketflow.schemas import ITEMS, ORDERS, SEARCHES, TopicSchema
 from marketflow.sources.stored import StoredTable, save_table
@@ -13,9 +16,9 @@ from marketflow.workspace import materialize
 def decode_log(log: DataFrame, output: str, schemas: tuple[TopicSchema, ...] = (ITEMS, ORDERS, SEARCHES)) -> DataFrame:
     """Write one typed table per topic and a ``quarantine`` table; return every record with its status."""
     triaged = materialize(triage(drop_redeliveries(log), *schemas))
-    for schema in schemas:
-        save_table(typed_bodies(triaged, schema), f"{output}/{schema.topic}")
-    save_table(malformed(triaged).hint("rebalance"), f"{output}/quarantine")
+    tables = {schema.topic: typed_bodies(triaged, schema) for schema in schemas}
+    tables["quarantine"] = malformed(triaged).hint("rebalance")
+    side_by_side(log.sparkSession, *(partial(save_table, rows, f"{output}/{name}") for name, rows in tables.items()))
     return triaged
 
 

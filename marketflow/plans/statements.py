@@ -11,12 +11,13 @@ _SHARED = Path(__file__).parent / "shared_sql"
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
-def statement_for(query: Callable) -> str | None:
+def statement_for(query: Callable, name: str | None = None) -> str | None:
     """The self-contained statement for a query, over views named after the tables; None if it has none.
 
+    ``name`` picks another file beside the query, such as the exact figures behind an estimate.
     A file's ``-- uses:`` line names the common table expressions in ``shared_sql`` that it builds on.
     """
-    path = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
+    path = Path(inspect.getfile(query)).with_name(f"{name or query.__name__}.sql")
     if not path.exists():
         return None
     statement = path.read_text(encoding="utf-8")

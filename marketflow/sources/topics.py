@@ -15,7 +15,7 @@ from marketflow.functions.expressions import long_array
 from marketflow.operators.ordering import number_rows
 from marketflow.sources.folders import Folder
 from marketflow.sources.stored import Load, StoredTable
-from marketflow.sources.tables import stream_table
+from marketflow.sources.tables import FILES_PER_BATCH, stream_table
 
 LOG_SCHEMA = (
     "topic string, partition_no int, offset_no bigint, record_ts timestamp, record_key binary, record_value binary"
@@ -88,7 +88,7 @@ class Topic:
         """All records published so far."""
         return self._table.read()
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """Follow the topic from its earliest offset, even before its first record."""
         Folder(self._table.spark, self._table.path).create()
         schema = ", ".join([LOG_SCHEMA, *(f"{name} {kind}" for name, kind in _ORIGIN.items())])

@@ -11,7 +11,7 @@ from marketflow.schemas import MARKETPLACE_TOPICS
 from marketflow.sources.folders import Folder
 from marketflow.sources.layouts import by_topic_and_day
 from marketflow.sources.stored import Load, StoredTable
-from marketflow.sources.tables import stream_table
+from marketflow.sources.tables import FILES_PER_BATCH, stream_table
 from marketflow.sources.topics import LOG_SCHEMA, send_to_brokers
 from marketflow.streaming.base import StreamJob
 
@@ -30,7 +30,7 @@ class Mirror(StreamJob):
         """One mirrored topic, read from its own folders."""
         return self.records.read({part for part in self.records.parts() if part.rpartition("@")[0] == topic})
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """Follow the mirror from its earliest records."""
         Folder(self.spark, self.records.path).create()
         return stream_table(self.spark, self.records.path, files_per_batch, LOG_SCHEMA)

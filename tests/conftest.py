@@ -14,6 +14,8 @@ from tests.comparison import duckdb_over
 TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.default.parallelism": "3",
+    # Any join that ends up without a condition fails its test.
+    "spark.sql.crossJoin.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # The tests write many tiny files; this spares them a checksum file beside each.
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",

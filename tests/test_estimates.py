@@ -4,11 +4,11 @@ from collections import Counter
 
 import pytest
 
+from marketflow.operators.search_activity import frequent_terms
 from marketflow.plans.alerts import queries as alerts
 from marketflow.plans.dataset import Dataset
 from marketflow.plans.metrics.queries import approx_scrape_duration_quantiles
-from marketflow.plans.moderation.queries import moderate_items_stream
-from marketflow.plans.orders.queries import approx_distinct_buyers, typed_order_lines
+from marketflow.plans.orders.queries import approx_distinct_buyers
 from marketflow.plans.search.queries import approx_frequent_search_terms
 from marketflow.plans.statements import statement_for
 from marketflow.plans.topics.queries import index_filtered_items_stream
@@ -22,38 +22,31 @@ def large_dir(data_root):
 
 
 def test_distinct_buyers_are_within_five_percent(spark, large_dir):
-    exact = duckdb_over(large_dir).sql(f"""
-        SELECT category, period, count(*), count(DISTINCT customer_id)
-        FROM (SELECT *, unnest([strftime("timestamp" AT TIME ZONE 'UTC', '%Y-%m'), 'all']) AS period
-              FROM ({statement_for(typed_order_lines)}))
-        WHERE category IS NOT NULL AND "timestamp" IS NOT NULL
-        GROUP BY ALL
-    """)
+    exact = duckdb_over(large_dir).sql(statement_for(approx_distinct_buyers, "exact_distinct_buyers"))
     assert rows(approx_distinct_buyers(spark, large_dir)) == [
         (*group, pytest.approx(buyers, rel=0.05, abs=2)) for *group, buyers in sorted(exact.fetchall())
     ]
 
 
 def test_frequent_terms_are_all_found_and_nearly_exact(spark, large_dir):
-    words = duckdb_over(large_dir).sql(r"""
-        SELECT unnest(regexp_extract_all(lower(query), '[\p{L}\p{N}]+(?:\.\p{N}+)*'))
-        FROM api_requests WHERE command = 'search'
-    """)
-    exact = Counter(word for (word,) in words.fetchall())
+    counts = duckdb_over(large_dir).sql(statement_for(approx_frequent_search_terms, "exact_term_counts"))
+    exact = Counter(dict(counts.fetchall()))
     total, reported = exact.total(), rows(approx_frequent_search_terms(spark, large_dir))
     assert {term for term, count in exact.items() if count >= 0.003 * total} <= {term for term, _, _ in reported}
     for term, estimate, total_tokens in reported:
         assert total_tokens == total and exact[term] >= 0.002 * total and abs(estimate - exact[term]) <= 0.001 * total
 
 
+def test_frequent_terms_stand_out_from_far_more_words_than_the_sketch_holds(spark):
+    query = "CASE WHEN id % 1000 < 3 THEN 'frequent' WHEN id % 625 = 7 THEN 'rare' ELSE concat('w', id) END AS query"
+    requests = spark.range(400_000, numPartitions=5).selectExpr("'search' AS command", query)
+    assert rows(frequent_terms(requests)) == [("frequent", pytest.approx(1200, abs=400), 400_000)]
+
+
 def test_quantiles_are_close_in_rank(spark, large_dir):
-    exact = duckdb_over(large_dir).sql("""
-        SELECT kind, epoch_us(ts) // 600000000, list(duration_s ORDER BY duration_s)
-        FROM (SELECT DISTINCT * FROM scrape_log) JOIN scrape_targets USING (instance)
-        WHERE duration_s IS NOT NULL GROUP BY ALL ORDER BY ALL
-    """)
+    exact = duckdb_over(large_dir).sql(statement_for(approx_scrape_duration_quantiles, "sorted_scrape_durations"))
     estimated = rows(approx_scrape_duration_quantiles(spark, large_dir))
-    for (_, _, count, longest, *quantiles), (_, _, durations) in zip(estimated, exact.fetchall(), strict=True):
+    for (_, _, count, longest, *quantiles), (_, _, durations) in zip(estimated, sorted(exact.fetchall()), strict=True):
         assert (count, longest) == (len(durations), durations[-1])
         for share, value in zip((0.5, 0.95, 0.99), quantiles):
             places = [place for place, duration in enumerate(durations, 1) if duration == value]
@@ -62,13 +55,7 @@ def test_quantiles_are_close_in_rank(spark, large_dir):
 
 def test_each_forwarded_item_becomes_one_document(spark, data_dir, duck):
     documents = index_filtered_items_stream(spark, data_dir)
-    forwarded = f"""
-        SELECT product_id, body ->> 'name' AS name, body ->> 'description' AS description,
-            body ->> 'category' AS category, (body -> 'tags')::VARCHAR[] AS tags,
-            (body ->> '$.price.amount')::DOUBLE AS amount, (body ->> '$.stock.available')::BIGINT AS available,
-            body ->> '$.specifications.weight' AS weight
-        FROM ({statement_for(moderate_items_stream)})
-    """
+    forwarded = statement_for(index_filtered_items_stream, "forwarded_items")
     assert_same_rows(documents.drop("doc_id", "record_time").toArrow(), rows_of_statement(duck, forwarded))
     well_formed = documents.where(documents.doc_id.rlike(r"^filtered-items\+\d+\+\d+$")).dropna(subset="record_time")
     assert well_formed.select("doc_id").distinct().count() == documents.count()

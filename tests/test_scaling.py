@@ -3,12 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
+from marketflow.jobs.concurrency import side_by_side
 from marketflow.operators.joins import join_lookup
+from marketflow.operators.ordering import rank_in_group
 from marketflow.plans.metrics.queries import counter_rates, cpu_usage, last_series_values
 from marketflow.plans.moderation.queries import blocked_item_records
 from marketflow.plans.offers.queries import recommend_top_products
 from marketflow.session import BROADCAST_SETTINGS, settings
-from tests.builders import final_plan
+from tests.builders import final_plan, rows
 
 
 @pytest.fixture(autouse=True)
@@ -50,3 +52,22 @@ def test_the_hot_key_of_a_lookup_join_is_split(spark, how):
     with settings(spark, small_partitions):
         joined = join_lookup(events, events.where("key < 80").groupBy("key").count(), "key", how)
         assert "skew=true" in final_plan(joined.groupBy("key").agg(*map(F.max, joined.columns)))
+
+
+def test_a_hot_group_is_spread_over_many_tasks(spark):
+    events = spark.range(240_000, numPartitions=8).select("id", F.greatest(F.col("id") % 90, F.lit(30)).alias("key"))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        ranked = rank_in_group(events, ["key"], ["id"], "place").withColumn("task", F.spark_partition_id())
+        ((tasks, places),) = rows(ranked.where("key = 30").agg(F.count_distinct("task"), F.count_distinct("place")))
+    assert tasks >= 3 and places == events.where("key = 30").count()
+
+
+def test_actions_side_by_side_stay_in_the_callers_job_group_and_report_failures(spark):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "caller")
+    try:
+        assert side_by_side(spark, lambda: context.getLocalProperty("spark.jobGroup.id"), lambda: 2) == ["caller", 2]
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda: 1, lambda: 1 / 0)
