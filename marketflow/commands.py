@@ -18,6 +18,7 @@ from marketflow.jobs import alerting, client_requests, flows, order_analytics, p
 from marketflow.operators import catalog, moderation, panels, readings, records, scrapes, series
 from marketflow.plans.registry import ready_made_queries
 from marketflow.schemas import FILTERED_ITEMS, ITEMS, MARKETPLACE_TOPICS, OFFERS_TOPIC, ORDERS, SEARCHES
+from marketflow.session import session_for_state
 from marketflow.sources.files import read_archive_files, read_stop_list_files
 from marketflow.sources.layouts import by_day, by_hour
 from marketflow.sources.stored import StoredTable, save_table
@@ -112,7 +113,7 @@ def decode_log(spark: SparkSession, log: str, output: str) -> None:
 @_command
 def topic_throughput(spark: SparkSession, log: str, output: str, every: str | None = None) -> None:
     """Keep each topic's records and bytes per hour."""
-    _follow(TopicThroughput(spark, output), log, every)
+    _follow(TopicThroughput(session_for_state(spark), output), log, every)
 
 
 @_command

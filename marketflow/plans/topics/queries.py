@@ -11,6 +11,7 @@ from marketflow.operators import log_audit, records
 from marketflow.operators.orders import ORDER_HEADER
 from marketflow.plans.dataset import Dataset
 from marketflow.schemas import FILTERED_ITEMS, ITEMS, OFFERS_TOPIC, ORDERS, SEARCH, SEARCHES
+from marketflow.session import session_for_state
 from marketflow.sources.tables import stream_table
 from marketflow.streaming.documents import DocumentIndex, OfferIndex
 from marketflow.streaming.mirror import Mirror
@@ -117,5 +118,5 @@ def stream_topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's records and bytes per hour. The log is one batch, so no record is too late to count."""
     data = Dataset(spark, data_dir)
     job = TopicThroughput(spark, data.output("throughput"))
-    job.run(stream_table(spark, data.path("topic_records")))
+    job.run(stream_table(session_for_state(spark), data.path("topic_records")))
     return job.windows.read()

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
@@ -59,17 +58,11 @@ def fill_unset_settings(spark: SparkSession) -> None:
             spark.conf.set(name, value)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for a while."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def session_for_state(spark: SparkSession) -> SparkSession:
+    """A sibling session to read a stateful stream with, leaving the caller's settings alone.
+
+    Every shuffle partition commits a state store in every batch, so it has just one per core.
+    """
+    sibling = spark.newSession()
+    sibling.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return sibling

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from marketflow.functions.times import DAY, floor_time, seconds_between, utc_date
 
+_LANES_PER_HOUR = 16
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -47,6 +49,10 @@ class Layout:
                 raise ValueError(f"Unknown kind of layout: {self.kind}")
         return F.coalesce(name.cast("string"), F.lit("none"))
 
+    def lane(self) -> Column:
+        """Which of its part's writers a row goes to. Hours are few and full, so each gets several."""
+        return F.pmod(F.xxhash64(self.column), F.lit(_LANES_PER_HOUR if self.kind == "hour" else 1))
+
 
 def by_key(column: str, buckets: int | None = None, sort_by: str | None = None) -> Layout:
     """Hash buckets of a key. The number of folders stays fixed however many keys there are."""

@@ -227,9 +227,10 @@ class StoredTable:
             rows.write.parquet(f"{path}/{_PART}={_WHOLE_TABLE}")
             return
         rows = rows.withColumn(_PART, layout.part())
-        # Rebalancing gives a small part one file and spreads a large part over many tasks.
-        arranged = rows.hint("rebalance", _PART) if shuffle else rows
-        arranged.sortWithinPartitions(_PART, layout.sort_by or layout.column).write.partitionBy(_PART).parquet(path)
+        if shuffle:
+            # Rebalancing gathers a small part in few files and spreads a large one over many tasks.
+            rows = rows.withColumn("_lane", layout.lane()).hint("rebalance", _PART, "_lane").drop("_lane")
+        rows.sortWithinPartitions(_PART, layout.sort_by or layout.column).write.partitionBy(_PART).parquet(path)
 
     def _parts_in(self, folder: str) -> dict[str, str]:
         """The parts that one load wrote, each with the name of its folder."""

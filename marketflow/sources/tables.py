@@ -15,6 +15,9 @@ from marketflow.workspace import scratch_folder
 # The most files that one micro-batch takes, so that a long backlog is worked off in steps.
 FILES_PER_BATCH = 10_000
 
+# Small row groups let many tasks share the few files of one batch.
+_BACKFILL_ROW_GROUP = 20_000
+
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet file, a folder of them, or a table that one of the jobs has stored."""
@@ -39,14 +42,16 @@ def stream_table(
 
 
 def backfill_stream(spark: SparkSession, path: str, batches: int) -> DataFrame:
-    """Stream a finished table in ``batches`` or more micro-batches, so that progress is kept on the way.
+    """Stream a finished table in about ``batches`` micro-batches, so that progress is kept on the way.
 
-    A batch holds whole files. A table with too few is first copied, rows unchanged, to smaller ones.
+    A batch holds whole files, and a very large table takes more batches. A table with too few files
+    is first copied, rows unchanged, to smaller ones.
     """
     rows = read_table(spark, path)
     files = len(rows.inputFiles())
     if files < batches:
         path = scratch_folder(spark, "backfill")
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path)
+        writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
+        writer.option("parquet.block.row.count.limit", _BACKFILL_ROW_GROUP).parquet(path)
         files = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
-    return stream_table(spark, path, max(1, min(files // batches, FILES_PER_BATCH)), rows.schema)
+    return stream_table(spark, path, max(1, min(round(files / batches), FILES_PER_BATCH)), rows.schema)

@@ -20,6 +20,9 @@ from marketflow.sources.timelines import Timeline
 from marketflow.streaming.base import StreamJob
 from marketflow.workspace import materialize
 
+# Up to this many 8-byte hashes are broadcast; beyond that the stored samples are shuffled to meet them.
+_BROADCAST_POINTS = 1_000_000
+
 
 class CounterRates(StreamJob):
     """Records the rates of all counters. A late sample corrects just the rates whose range holds it."""
@@ -36,26 +39,31 @@ class CounterRates(StreamJob):
 
     def apply(self, batch: DataFrame, load: Load) -> None:
         self.samples.append(self.prepare(batch), load)
-        # A rate is named by a hash of series and time. A collision only recomputes one rate too many.
         ts = F.col("ts")
         reached = F.explode(ticks(ts, shift(ts, self._window), self._step))
-
-        def with_point(rows: DataFrame, tick: Column) -> DataFrame:
-            return rows.withColumn("tick", tick).withColumn("point", F.xxhash64(*SERIES, "tick"))
+        touched = materialize(_with_point(self.samples.read_latest(), reached).select("point", "tick").distinct())
+        count, first, last = touched.agg(F.count("*"), F.min("tick"), F.max("tick")).first()
+        points = F.broadcast(touched.drop("tick")) if count <= _BROADCAST_POINTS else touched.drop("tick")
 
         def matching(rows: DataFrame, tick: Column, how: str) -> DataFrame:
-            return with_point(rows, tick).join(touched, "point", how).drop("tick", "point")
+            return _with_point(rows, tick).join(points, "point", how).drop("tick", "point")
 
-        touched = materialize(with_point(self.samples.read_latest(), reached).select("point", "tick").distinct())
         times = touched.select(F.timestamp_micros("tick").alias("ts"))
-        in_range = matching(self.samples.around(times, "ts", self._window, timedelta(0)), reached, "left_semi")
-        rates = matching(counter_rates(in_range, self._window, self._step), F.unix_micros(ts), "left_semi")
+        nearby = self.samples.around(times, "ts", self._window, timedelta(0))
+        nearby = nearby.where(ts.between(shift(instant(first), -self._window), instant(last)))
+        rates = counter_rates(matching(nearby, reached, "left_semi"), self._window, self._step)
+        rates = matching(rates, F.unix_micros(ts), "left_semi")
         hours = self.rates.parts_of(times) if self.rates.exists() else set()
         if hours:
             rates = rates.unionByName(matching(self.rates.read(hours), F.unix_micros(ts), "left_anti"))
         self.rates.replace(rates, load, hours)
 
 
+def _with_point(rows: DataFrame, tick: Column) -> DataFrame:
+    """Name a series' rate at ``tick`` by a hash. A collision only recomputes one rate too many."""
+    return rows.withColumn("tick", tick).withColumn("point", F.xxhash64(*SERIES, "tick"))
+
+
 class AlertHistory:
     """The turning points of one rule's alerts. They are both its record and the state it resumes from."""
 

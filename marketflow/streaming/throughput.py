@@ -6,11 +6,9 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from marketflow.functions.times import DAY, HOUR
 from marketflow.operators.records import POSITION
-from marketflow.session import settings
 from marketflow.sources.layouts import by_day
 from marketflow.sources.stored import Load, StoredTable
 from marketflow.streaming.base import StreamJob
@@ -22,6 +20,7 @@ class TopicThroughput(StreamJob):
 
     A live chart need not wait for stragglers, so this job uses Spark's state store and a watermark:
     a record that is more than ``lateness`` behind those of earlier batches may go uncounted.
+    Read its stream with ``session_for_state``.
     """
 
     def __init__(self, spark: SparkSession, output: str, window: timedelta = HOUR, lateness: timedelta = DAY) -> None:
@@ -42,9 +41,3 @@ class TopicThroughput(StreamJob):
 
     def apply(self, batch: DataFrame, load: Load) -> None:
         self.windows.upsert(materialize(batch), ["topic", "window_start"], load)
-
-    def run(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Every shuffle partition commits a state store in every batch, so the job takes just one per core."""
-        cores = self.spark.sparkContext.defaultParallelism
-        with settings(self.spark, {"spark.sql.shuffle.partitions": str(cores)}):
-            return super().run(stream, every)

@@ -9,8 +9,8 @@ from marketflow.operators.ordering import rank_in_group
 from marketflow.plans.metrics.queries import counter_rates, cpu_usage, last_series_values
 from marketflow.plans.moderation.queries import blocked_item_records
 from marketflow.plans.offers.queries import recommend_top_products
-from marketflow.session import BROADCAST_SETTINGS, settings
-from tests.builders import final_plan, rows
+from marketflow.session import BROADCAST_SETTINGS
+from tests.builders import final_plan, rows, settings
 
 
 @pytest.fixture(autouse=True)
