@@ -16,6 +16,10 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The location with its scheme and authority, for readers that do not know Hadoop's defaults."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+
     def exists(self, name: str = "") -> bool:
         """Whether there is a file or folder of that name."""
         return self._fs.exists(self._at(name))

@@ -9,6 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marketflow.session import temporary_settings
+
+# Spark otherwise keeps the shuffle files of a finished write until a garbage collection finds them.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -38,6 +43,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute rows once into a table in the shared folder, and read them from there.
+
+    Unlike a checkpoint, the table is compressed, can be read by column, and has a size that Spark
+    knows when it chooses a join.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, purpose)
+    with temporary_settings(spark, _RELEASE_SHUFFLES):
+        rows.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that the optimiser knows to be empty."""
     columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
