@@ -9,6 +9,9 @@ from typing import NamedTuple
 import numpy as np
 
 SPACE, SYMBOL, WORD = range(3)
+# The first letters of a word stand for all its inflections, in any language.
+STEM_CHARS = 5
+HASH_BITS = 48
 
 # Texts are scanned about this many characters at a time, however long they are.
 _BLOCK_CHARS = 64 * 1024
@@ -20,6 +23,7 @@ class Terms(NamedTuple):
 
     text_no: np.ndarray
     hash: np.ndarray
+    stem_hash: np.ndarray
     kind: np.ndarray
     length: np.ndarray
     starts_upper: np.ndarray
@@ -61,13 +65,18 @@ class TermScanner:
 
         # Differences of one running polynomial give every term's hash; dividing takes its place out.
         running = np.cumsum(self._lower.take(units) * self._powers[: len(units)])
-        hashes = (running[last] - running[before]) * self._inverse_powers[before]
-        hashes = (hashes ^ hashes >> np.uint64(32)) * np.uint64(_BASE)
+        earlier, inverse = running[before], self._inverse_powers[before]
+
+        def hashes(through: np.ndarray) -> np.ndarray:
+            value = (running[through] - earlier) * inverse
+            return ((value ^ value >> np.uint64(32)) * np.uint64(_BASE) >> np.uint64(64 - HASH_BITS)).view(np.int64)
+
         part_ends = np.searchsorted(last, np.cumsum([len(part) // 2 for part in parts]))
         first_units, last_units = units[before + 1], units[last]
         return Terms(
             np.repeat(numbers, np.diff(part_ends, prepend=0)),
-            (hashes >> np.uint64(16)).astype(np.int64),
+            hashes(last),
+            hashes(np.minimum(last, before + STEM_CHARS)),
             kinds[last],
             last - before,
             self._lower[first_units] != first_units,

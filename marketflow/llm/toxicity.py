@@ -14,25 +14,28 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketflow.llm.batches import run_starts
 from marketflow.llm.classifying import sample_texts, score_column, steps
-from marketflow.llm.terms import WORD, TermScanner, add_counts
+from marketflow.llm.terms import HASH_BITS, STEM_CHARS, WORD, Terms, TermScanner, add_counts
 from marketflow.workspace import store
 
 MAX_TOXIC = 4_000
 MAX_UNLABELLED = 16_000
 VOCABULARY_SIZE = 512
 
-_EPOCHS, _LEARNING_RATE, _SPARSITY = 400, 0.15, 0.004
-# A text of this many words has features of full strength; in longer ones a word counts for less.
-_TYPICAL_WORDS = 300
-_HASH_BITS = 48
+_EPOCHS, _LEARNING_RATE = 300, 0.15
+# What a unit of weight costs, counted in confirmed texts that the model gets wrong.
+_WEIGHT_COST = 0.1
+# A word counts fully in a text of the typical length, slowly less in longer ones, and a little more in short ones.
+_TYPICAL_WORDS, _SHORT_WORDS = 300, 100
 
 
 class ToxicityModel(NamedTuple):
-    """A logistic model over the words whose sorted hashes are the ``vocabulary``."""
+    """A logistic model over the words and word stems whose sorted hashes are the ``vocabulary``."""
 
     vocabulary: np.ndarray
     weights: np.ndarray
@@ -88,23 +91,21 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def fit_non_negative_pu(
     rows: np.ndarray, columns: np.ndarray, values: np.ndarray, positive: np.ndarray, width: int, prior: float
 ) -> np.ndarray:
-    """Weights, and last the bias, that minimise the non-negative risk under the logistic loss.
+    """Weights, and last the bias, that minimise the non-negative risk under the sigmoid loss.
 
     The feature matrix is given by its non-zero cells. ``positive`` marks the confirmed rows; the rest
     are unlabelled. A word can only add to the score, so padding a text with harmless ones is of little use.
     """
     positive_mean, unlabelled_mean = prior * positive / positive.sum(), ~positive / (~positive).sum()
     negative_mean = unlabelled_mean - positive_mean
-    penalty = np.append(np.full(width, _SPARSITY * prior / np.sqrt(positive.sum())), 0)
+    penalty = np.append(np.full(width, _WEIGHT_COST * prior / positive.sum()), 0)
     weights = np.append(np.zeros(width), _log_odds(prior))
     momentum, scale = np.zeros(width + 1), np.zeros(width + 1)
     for epoch in range(1, _EPOCHS + 1):
-        margins = np.bincount(rows, values * weights[columns], len(positive)) + weights[-1]
-        if negative_mean @ np.logaddexp(0, margins) >= 0:
-            slopes = negative_mean * _sigmoid(margins) - positive_mean * _sigmoid(-margins)
-        else:
-            # A negative risk is a sign of overfitting, so this step only raises it again.
-            slopes = -negative_mean * _sigmoid(margins)
+        scores = _sigmoid(np.bincount(rows, values * weights[columns], len(positive)) + weights[-1])
+        # A negative risk on clean text is a sign of overfitting, so such a step only raises it again.
+        influence = negative_mean - positive_mean if negative_mean @ scores >= 0 else -negative_mean
+        slopes = influence * scores * (1 - scores)
         gradient = np.append(np.bincount(columns, values * slopes[rows], width), slopes.sum()) + penalty
 
         # One step of Adam (Kingma and Ba, 2015).
@@ -129,23 +130,35 @@ def _texts_per_word(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     scanner = TermScanner()
     for batch in batches:
         for texts, confirmed in zip(steps(batch["text"]), steps(batch["confirmed"])):
-            blocks = (np.unique((t.text_no << _HASH_BITS | t.hash)[t.kind == WORD]) for t in scanner.scan(texts))
-            uses = np.unique(np.concatenate([np.empty(0, np.int64), *blocks]))
-            word, word_no, count = np.unique(uses % 2**_HASH_BITS, return_inverse=True, return_counts=True)
-            in_confirmed = np.bincount(word_no[np.array(confirmed)[uses >> _HASH_BITS]], minlength=len(word))
+            found = (pair for terms in scanner.scan(texts) for pair in _words_and_stems(terms))
+            uses = _distinct(np.concatenate([_distinct(text_no << HASH_BITS | word) for text_no, word in found]))
+            word, word_no, count = np.unique(uses % 2**HASH_BITS, return_inverse=True, return_counts=True)
+            in_confirmed = np.bincount(word_no[np.array(confirmed)[uses >> HASH_BITS]], minlength=len(word))
             yield pa.record_batch({"word": word, "confirmed": in_confirmed, "texts": count})
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[run_starts(values)]
+
+
+def _words_and_stems(terms: Terms) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The text number and hash of every word, and of the stem of every word that is longer than its stem."""
+    is_word = terms.kind == WORD
+    is_long = is_word & (terms.length > STEM_CHARS)
+    return [(terms.text_no[is_word], terms.hash[is_word]), (terms.text_no[is_long], terms.stem_hash[is_long])]
+
+
 def _features(scanner: TermScanner, texts: list[str], vocabulary: np.ndarray) -> np.ndarray:
-    """Each text's damped count of each vocabulary word, weakened slowly as the text grows."""
-    counts = np.zeros((len(texts), len(vocabulary) + 1))
-    padded = np.append(vocabulary, -1)
+    """Each text's damped count of each vocabulary entry."""
+    counts, lengths = np.zeros((len(texts), len(vocabulary))), np.zeros(len(texts))
+    entries = pa.array(vocabulary)
     for terms in scanner.scan(texts):
-        is_word = terms.kind == WORD
-        place = np.searchsorted(vocabulary, terms.hash[is_word])
-        add_counts(counts, terms.text_no[is_word], np.where(padded[place] == terms.hash[is_word], place, len(vocabulary)))
-    lengths = counts.sum(axis=1, keepdims=True)
-    return np.log1p(counts[:, :-1]) * (2 * _TYPICAL_WORDS / (lengths + _TYPICAL_WORDS)) ** 0.25
+        lengths += np.bincount(terms.text_no[terms.kind == WORD], minlength=len(texts))
+        for text_no, hashes in _words_and_stems(terms):
+            entry = pc.index_in(hashes, entries).fill_null(-1).to_numpy()
+            add_counts(counts, text_no[entry >= 0], entry[entry >= 0])
+    return np.log1p(counts) * ((_TYPICAL_WORDS + _SHORT_WORDS) / (lengths[:, None] + _SHORT_WORDS)) ** 0.25
 
 
 def _sparse_features(batches: Iterable[pa.RecordBatch], vocabulary: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -155,7 +168,8 @@ def _sparse_features(batches: Iterable[pa.RecordBatch], vocabulary: np.ndarray)
             features = _features(scanner, texts, vocabulary)
             rows, words = np.nonzero(features)
             offsets = pa.array(np.searchsorted(rows, np.arange(len(texts) + 1)), pa.int32())
-            lists = [pa.ListArray.from_arrays(offsets, cells) for cells in (words.astype(np.int32), features[rows, words])]
+            cells = words.astype(np.int32), features[rows, words]
+            lists = [pa.ListArray.from_arrays(offsets, column) for column in cells]
             yield pa.record_batch([pa.array(confirmed), *lists], ["confirmed", "words", "strengths"])
 
 
