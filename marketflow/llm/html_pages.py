@@ -95,6 +95,7 @@ class Page:
         self._open, self._open_tags = self._elements[:], {}
         self._pending, self._pending_link_chars, self._in_link = [], 0, False
         self._skipped_tag, self._skipped_depth = "", 0
+        self._headline_seen = False
 
         position = 0
         for markup in _MARKUP.finditer(html):
@@ -179,9 +180,9 @@ class Page:
         while self._open[-1].tag in _PARAGRAPHS or self._open[-1].tag in _ENDS.get(tag, ()):
             self._close()
         parent = self._open[-1]
-        if tag == "h1" and parent.in_article and parent.tag == "header":
+        if tag == "h1" and parent.in_article and not self._headline_seen:
             # An article's own header is furniture, but its headline is not.
-            parent = parent.parent
+            parent, self._headline_seen = parent.parent if parent.tag == "header" else parent, True
         self._elements.append(element := _Element(tag, parent, attributes))
         self._open.append(element)
         self._open_tags[tag] = self._open_tags.get(tag, 0) + 1
