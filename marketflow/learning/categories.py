@@ -23,8 +23,12 @@ def evaluation_split() -> Column:
     return F.when(F.col("category").isNull(), "unlabelled").when(held_out, "test").otherwise("train")
 
 
-def _words() -> Column:
-    return F.explode(F.array_distinct(tokens(F.upper(F.concat_ws(" ", *PRODUCT_FIELDS))))).alias("word")
+def _text() -> Column:
+    return F.concat_ws(" ", *PRODUCT_FIELDS)
+
+
+def _words(text: Column) -> Column:
+    return F.explode(F.array_distinct(tokens(F.upper(text)))).alias("word")
 
 
 @dataclass(frozen=True)
@@ -42,7 +46,7 @@ class CategoryModel(TableModel):
     @classmethod
     def fit(cls, entries: DataFrame, smoothing: float = 0.1) -> CategoryModel:
         """Learn from entries that all have a category."""
-        counts = materialize(entries.select("category", _words()).groupBy("word", "category").count())
+        counts = materialize(entries.select("category", _words(_text())).groupBy("word", "category").count())
         vocabulary = counts.agg(F.greatest(F.count_distinct("word"), F.lit(1))).scalar()
         words = counts.groupBy("category").agg(F.sum("count").alias("words"))
         categories = entries.groupBy("category").count().join(words, "category", "left").select(
@@ -53,13 +57,16 @@ class CategoryModel(TableModel):
         gain = F.log1p(F.col("count") / smoothing).cast(_LOG_ODDS)
         return cls(counts.select("word", "category", gain.alias("gain")), categories)
 
-    def predict(self, entries: DataFrame, key: str) -> DataFrame:
+    def predict(self, entries: DataFrame) -> DataFrame:
         """Add ``predicted`` and its ``confidence`` among the categories that share a word with the entry.
 
-        An entry without any known word gets the commonest category.
+        An entry without any known word gets the commonest category. Equal texts are scored once.
         """
+        key = "_text_id"
+        entries = entries.withColumn(key, F.unhex(F.md5(_text())))
+        texts = entries.select(key, _text().alias("text")).distinct()
         gains = (
-            join_lookup(entries.select(key, _words()), self.evidence, "word")
+            join_lookup(texts.select(key, _words(F.col("text"))), self.evidence, "word")
             .groupBy(key, "category")
             .agg(F.sum("gain").cast("double").alias("gain"), F.count("*").alias("words"))
         )
@@ -78,4 +85,4 @@ class CategoryModel(TableModel):
         )
         commonest = self.categories.orderBy(F.desc("prior"), "category").first()
         fallback = {"predicted": commonest.category, "confidence": commonest.prior} if commonest else {"confidence": 0}
-        return entries.join(proposals, key, "left").fillna(fallback)
+        return join_lookup(entries, proposals, key, "left").drop(key).fillna(fallback)

@@ -5,9 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketflow.learning.table_model import TableModel
 from marketflow.operators.joins import join_lookup
@@ -15,9 +16,6 @@ from marketflow.operators.ordering import number_rows
 from marketflow.operators.orders import line_fields
 from marketflow.workspace import materialize
 
-# Beyond this many categories, several share an axis while clustering. Means and distances stay exact.
-_MAX_AXES = 512
-
 
 @dataclass(frozen=True)
 class CustomerSegments(TableModel):
@@ -58,23 +56,23 @@ class CustomerSegments(TableModel):
 
 def _cluster(counts: DataFrame, segments: int, seed: int) -> DataFrame:
     categories = number_rows(counts.select("category").distinct(), ["category"], "category_no")
-    axes = min(categories.count(), _MAX_AXES)
+    axes = categories.count()
     if not axes:
         return counts.select("customer_id", F.col("lines").alias("units"), F.lit(0).alias("segment"))
-    lines_per_axis = F.col("lines_per_axis")
-    profile = F.transform(
-        F.sequence(F.lit(0), F.lit(axes - 1)), lambda axis: F.coalesce(lines_per_axis[axis], F.lit(0)) / F.col("units")
-    )
+    bought = F.sort_array(F.collect_list(F.struct((F.col("category_no") - 1).alias("axis"), "lines")))
+    shares = F.transform("bought.lines", lambda lines: lines / F.col("units"))
     points = materialize(
         join_lookup(counts, categories, "category")
-        .groupBy("customer_id", (F.col("category_no") % axes).cast("int").alias("axis"))
-        .agg(F.sum("lines").alias("lines"))
         .groupBy("customer_id")
-        .agg(
-            F.sum("lines").alias("units"),
-            F.map_from_entries(F.collect_list(F.struct("axis", "lines"))).alias("lines_per_axis"),
-        )
-        .select("customer_id", "units", array_to_vector(profile).alias("features"))
+        .agg(F.sum("lines").alias("units"), bought.alias("bought"))
+        .select("customer_id", "units", _sparse_vector(axes, F.col("bought.axis"), shares).alias("features"))
     )
-    model = KMeans(k=segments, seed=seed, maxIter=15, tol=1e-2, predictionCol="segment").fit(points)
+    # The block solver fails when there are fewer distinct profiles than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=15, tol=1e-2, solver="row", predictionCol="segment").fit(points)
     return model.transform(points).drop("features")
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """No built-in function makes a sparse vector, but the JSON reader accepts one in its stored form."""
+    stored = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values"))
+    return F.from_json(F.to_json(F.struct(stored.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]

@@ -30,7 +30,7 @@ def learn_product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     entries = data.table("catalog_entries").withColumn("split", evaluation_split())
     model = CategoryModel.fit(entries.where(F.col("split") == "train")).save(data.output("category-model"))
-    return model.predict(entries, "entry_no").select("entry_no", "split", "category", "predicted", "confidence")
+    return model.predict(entries).select("entry_no", "split", "category", "predicted", "confidence")
 
 
 def learn_cancellation_risk(spark: SparkSession, data_dir: str) -> DataFrame:

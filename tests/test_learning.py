@@ -54,9 +54,9 @@ def test_category_predictions_ignore_case_and_fall_back_to_the_commonest(spark):
     labelled = [{"name": "lamp", "category": "Light"}, {"tags": ["стол"], "category": "Desk"}, {"category": "Desk"}]
     entries = catalog_of(spark, [{"name": "LAMP"}, {"name": "lamp"}, {"name": "unheard"}, {}])
     model = CategoryModel.fit(catalog_of(spark, labelled))
-    predicted = rows(model.predict(entries, "entry_no"), "predicted", "confidence")
+    predicted = rows(model.predict(entries), "predicted", "confidence")
     assert predicted == [("Desk", 2 / 3), ("Desk", 2 / 3), predicted[3], ("Light", predicted[3][1])]
-    untrained = CategoryModel.fit(catalog_of(spark, [])).predict(entries, "entry_no")
+    untrained = CategoryModel.fit(catalog_of(spark, [])).predict(entries)
     assert set(rows(untrained, "predicted", "confidence")) == {(None, 0)}
 
 
@@ -95,3 +95,10 @@ def test_equal_profiles_share_a_segment(spark):
     members = CustomerSegments.fit(sold).members
     (_, a, distance), (_, b, _), (_, c, _) = rows(members, "customer_id", "segment", "distance")
     assert a == b != c and distance == 0
+
+
+@pytest.mark.parametrize("categories", [8, 1024])
+def test_customers_without_a_common_category_get_two_segments(spark, categories):
+    sold = [order(1, who, [{"category": f"{who}{n}"} for n in range(categories // 2)]) for who in "ab"]
+    segments, distances = zip(*rows(CustomerSegments.fit(orders_of(spark, sold)).members, "segment", "distance"))
+    assert len(set(segments)) == 2 and distances == pytest.approx((0, 0))
