@@ -11,8 +11,8 @@ from marketflow.functions.expressions import once
 from marketflow.functions.labels import label_set
 from marketflow.functions.text import fill_template, parse_decimal
 
-# Rules are configuration: their patterns are compiled into the query and their templates broadcast.
-MAX_RULES = 1_000
+# Rules are configuration, and their patterns are compiled into the query, this many to an expression.
+_RULES_PER_STEP = 50
 
 _CAPTURE = r"\$([1-9])"
 
@@ -23,18 +23,17 @@ def normalize_readings(readings: DataFrame, rules: DataFrame, targets: DataFrame
     Readings without a target, a rule or a number are dropped. Works row by row, on streams too;
     copies of a reading give copies of its sample.
     """
-    ordered = rules.orderBy("rule_no").take(MAX_RULES + 1)
-    if len(ordered) > MAX_RULES:
-        raise ValueError(f"At most {MAX_RULES} renaming rules are supported.")
-    no_match = F.lit(None).cast("struct<rule_no:bigint,captures:array<string>>")
-    matched = (
+    ordered = rules.orderBy("rule_no").collect()
+    tried = (
         readings.where(F.col("value").isNotNull())
         .join(targets.select("instance", "job", "rule_set"), "instance")
         .withColumn("text", F.concat("reading", F.lit(": "), "value"))
-        .withColumn("match", once(F.coalesce(*map(_match, ordered), no_match)))
-        .select("instance", "ts", "reading", "job", "value", "match.*")
-        .join(F.broadcast(rules), "rule_no")
+        .withColumn("match", F.lit(None).cast("struct<rule_no:bigint,captures:array<string>>"))
     )
+    for first in range(0, len(ordered), _RULES_PER_STEP):
+        step = map(_match, ordered[first : first + _RULES_PER_STEP])
+        tried = tried.withColumn("match", once(F.coalesce("match", *step)))
+    matched = tried.select("instance", "ts", "reading", "job", "value", "match.*").join(rules, "rule_no")
 
     def filled(template: Column) -> Column:
         return fill_template(template, _CAPTURE, lambda number: F.try_element_at("captures", number.cast("int")))
