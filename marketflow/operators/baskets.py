@@ -1,9 +1,6 @@
 """Which products are bought together. A basket is the set of products under one order id.
 
-All counts are exact and baskets of any size count, yet a huge basket is not expanded into its
-pairs. Products that share at least ``s`` baskets also share one that is not among the ``s - 1``
-largest of any of them (prefix filtering; Chaudhuri et al., 2006). So each product sits out its
-largest baskets while candidates are found, and these are then added to the candidates' counts.
+All counts are exact and baskets of any size count; ``frequent_sets`` keeps large ones from becoming pairs.
 """
 
 from __future__ import annotations
@@ -13,106 +10,55 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketflow.operators.frequent_sets import (
+    TILE_SIZE,
+    FrequentSets,
+    PairsAndClasses,
+    product_classes,
+    supports_of,
+    with_basket_sizes,
+    with_support,
+)
 from marketflow.operators.graph import connected_components, membership_pagerank
 from marketflow.operators.joins import join_lookup
 from marketflow.operators.ordering import top_per_group
 from marketflow.operators.orders import line_fields
 from marketflow.workspace import materialize
 
-# A basket up to this size is matched in one piece. Larger ones are sat out, or cut into tiles this big.
-TILE_SIZE = 32
+_ROLES = ("given_1", "given_2", "then_product")
 
 
 def basket_members(orders: DataFrame) -> DataFrame:
     """One row per ``basket`` and ``product_id`` in it, with the ``basket_size``."""
     lines = line_fields(orders, "product_id").where(F.col("product_id").isNotNull())
-    members = lines.select(F.col("order_id").alias("basket"), "product_id").distinct()
-    sizes = members.groupBy("basket").agg(F.count("product_id").alias("basket_size"))
-    return materialize(join_lookup(members, sizes, "basket"))
-
-
-def _supports(members: DataFrame) -> DataFrame:
-    return materialize(members.groupBy("product_id").agg(F.count("*").alias("support")))
-
-
-def _with_support(rows: DataFrame, supports: DataFrame, product: str) -> DataFrame:
-    return rows.join(supports.toDF(product, f"{product}_support"), product)
+    return with_basket_sizes(lines.select(F.col("order_id").alias("basket"), "product_id").distinct())
 
 
 def _at_least(part: Column, share: Fraction, whole: Column) -> Column:
     return part * share.denominator >= whole * share.numerator
 
 
-class FrequentSets:
-    """The pairs and triples of products that share at least ``min_baskets`` baskets."""
-
-    def __init__(self, members: DataFrame, min_baskets: int, tile_size: int = TILE_SIZE) -> None:
-        self._min_baskets = min_baskets
-        self._tile_size = tile_size
-        self._small = members.where(F.col("basket_size") <= tile_size)
-        self._large = members.where(F.col("basket_size") > tile_size)
-        largest = top_per_group(self._large, ["product_id"], [F.desc("basket_size"), "basket"], min_baskets - 1)
-        self._sat_out = materialize(largest.select("basket", "product_id"))
-        self.pairs = materialize(self._frequent(self._meetings(), ["a", "b"]))
-
-    def triples(self) -> DataFrame:
-        """Rows of ``a < b < c`` and ``baskets``, grown from frequent ``pairs`` within each basket."""
-        pairs = self.pairs.select("a", "b")
-        met = materialize(self._meetings().join(pairs, ["a", "b"], "left_semi"))
-        grown = met.join(met.withColumnRenamed("b", "c"), ["basket", "a"]).where(F.col("b") < F.col("c"))
-        return self._frequent(grown.join(pairs.toDF("b", "c"), ["b", "c"], "left_semi"), ["a", "b", "c"])
-
-    def _meetings(self) -> DataFrame:
-        """Rows of ``basket`` and ``a < b`` for products that take part in the same basket."""
-        products = F.collect_list("product_id").alias("left")
-        whole = self._small.groupBy("basket").agg(products).withColumn("right", F.col("left"))
-
-        tile_count = F.ceil(F.col("basket_size") / self._tile_size)
-        tiles = (
-            self._large.join(self._sat_out, ["basket", "product_id"], "left_anti")
-            .groupBy("basket", tile_count.alias("tiles"), F.pmod(F.xxhash64("product_id"), tile_count).alias("tile"))
-            .agg(products)
-            .select("basket", "tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("partner"), "left")
-        )
-        tiled = tiles.join(tiles.toDF("basket", "partner", "tile", "right"), ["basket", "tile", "partner"])
-        return (
-            whole.unionByName(tiled.drop("tile", "partner"))
-            .select("basket", F.explode("left").alias("a"), "right")
-            .select("basket", "a", F.explode("right").alias("b"))
-            .where(F.col("a") < F.col("b"))
-        )
-
-    def _frequent(self, meetings: DataFrame, products: list[str]) -> DataFrame:
-        """Count the candidates' meetings, add the baskets that one of them sat out, and keep the frequent."""
-        candidates = materialize(meetings.groupBy(*products).agg(F.count("*").alias("baskets")))
-        each_product = F.explode(F.array(*products))
-        skipped = (
-            candidates.withColumn("product_id", each_product)
-            .join(self._sat_out, "product_id")
-            .select(*products, "basket")
-        )
-        for product in products:
-            holders = self._large.select("basket", F.col("product_id").alias(product))
-            skipped = skipped.join(holders, ["basket", product], "left_semi")
-        return (
-            candidates.unionByName(skipped.distinct().select(*products, F.lit(1).alias("baskets")))
-            .groupBy(*products)
-            .agg(F.sum("baskets").alias("baskets"))
-            .where(F.col("baskets") >= self._min_baskets)
-        )
-
-
 def _both_ways(pairs: DataFrame, first: str, second: str) -> DataFrame:
     ways = [F.struct(F.col(one).alias(first), F.col(other).alias(second)) for one, other in ("ab", "ba")]
-    return pairs.select(F.inline(F.array(*ways)), "baskets")
+    return pairs.select(F.inline(F.array_distinct(F.array(*ways))), "baskets")
 
 
 def top_partners(members: DataFrame, k: int = 5, tile_size: int = TILE_SIZE) -> DataFrame:
     """For each product, the ``k`` partners that share most baskets with it, ties by id.
 
     Partners met only once differ by id alone, so only the first ``k + 1`` ids of a basket can place.
+    The same goes for the products of one class.
     """
-    repeated = _both_ways(FrequentSets(members, 2, tile_size).pairs, "product_id", "partner_id")
+    supports, most_shared = supports_of(members), [F.desc("baskets"), "partner_id"]
+    frequent = PairsAndClasses(members, supports, 2, tile_size)
+    classes = frequent.classes.select("class_id", "product_id")
+    leading = top_per_group(classes, ["class_id"], ["product_id"], k + 1).drop("rank").toDF("other", "partner_id")
+    offered = join_lookup(_both_ways(frequent.class_pairs(), "class_id", "other"), leading, "other")
+    by_class = join_lookup(classes, top_per_group(offered, ["class_id"], most_shared, k + 1), "class_id")
+    repeated = _both_ways(frequent.pairs(), "product_id", "partner_id").union(
+        by_class.select("product_id", "partner_id", "baskets").where("product_id != partner_id")
+    )
+
     shared = members.where(F.col("basket_size") > 1)
     first_ids = top_per_group(shared, ["basket"], ["product_id"], k + 1).groupBy("basket").agg(
         F.collect_list("product_id").alias("first_ids")
@@ -123,10 +69,9 @@ def top_partners(members: DataFrame, k: int = 5, tile_size: int = TILE_SIZE) ->
         .where(F.col("product_id") != F.col("partner_id"))
     )
     partners = repeated.unionByName(met).groupBy("product_id", "partner_id").agg(F.max("baskets").alias("baskets"))
-    best = top_per_group(partners, ["product_id"], [F.desc("baskets"), "partner_id"], k)
-    supports = _supports(members)
+    best = top_per_group(partners, ["product_id"], most_shared, k)
     either = F.col("product_id_support") + F.col("partner_id_support") - F.col("baskets")
-    return _with_support(_with_support(best, supports, "product_id"), supports, "partner_id").select(
+    return with_support(best, supports, "product_id", "partner_id").select(
         "product_id", "rank", "partner_id", "baskets", (F.col("baskets") / either).alias("jaccard")
     )
 
@@ -139,13 +84,24 @@ def product_groups(
     Two products are linked if they share ``min_baskets`` baskets that make up ``min_share`` of the
     baskets of each. A group is named after its first product id.
     """
-    supports = _supports(members)
-    pairs = FrequentSets(members, min_baskets, tile_size).pairs
-    measured = _with_support(_with_support(pairs, supports, "a"), supports, "b")
-    regular = _at_least(F.col("baskets"), min_share, F.greatest("a_support", "b_support"))
-    links = materialize(measured.where(regular).select("a", "b"))
-    degrees = links.select(F.explode(F.array("a", "b")).alias("product_id")).groupBy("product_id").count()
-    grouped = materialize(connected_components(links).toDF("product_id", "group_id"))
+    supports = supports_of(members)
+    frequent = PairsAndClasses(members, supports, min_baskets, tile_size)
+
+    def regular(baskets: str) -> Column:
+        return (F.col(baskets) >= min_baskets) & _at_least(F.col(baskets), min_share, F.greatest("a_support", "b_support"))
+
+    # Links that huge baskets alone make hold between whole classes, and are counted without being listed.
+    measured = with_support(frequent.pairs(), supports, "a", "b")
+    own_links = materialize(measured.where(regular("baskets") & ~regular("huge")).select("a", "b"))
+    class_links = materialize(with_support(frequent.class_pairs(), supports, "a", "b").where(regular("baskets")))
+    reached = _both_ways(class_links, "own", "product_id").join(frequent.classes, "product_id")
+    others = F.sum(F.col("class_size") - (F.col("own") == F.col("class_id")).cast("int"))
+    linked = join_lookup(frequent.classes, reached.groupBy("own").agg(others).toDF("class_id", "count"), "class_id")
+
+    ends = own_links.select(F.explode(F.array("a", "b")).alias("product_id"), F.lit(1).alias("count"))
+    degrees = ends.union(linked.select("product_id", "count")).groupBy("product_id").agg(F.sum("count").alias("count"))
+    edges = own_links.union(class_links.select("a", "b")).union(linked.select("product_id", "class_id"))
+    grouped = materialize(connected_components(edges).toDF("product_id", "group_id"))
     sized = join_lookup(grouped, grouped.groupBy("group_id").agg(F.count("*").alias("group_size")), "group_id")
     return supports.join(sized.join(degrees, "product_id"), "product_id", "left").select(
         "product_id",
@@ -164,24 +120,56 @@ def product_centrality(members: DataFrame, iterations: int = 20) -> DataFrame:
 def association_rules(
     members: DataFrame, min_baskets: int = 5, min_confidence: Fraction = Fraction(1, 5), tile_size: int = TILE_SIZE
 ) -> DataFrame:
-    """Rules of the form: a basket with these one or two products also holds that one."""
-    supports = _supports(members)
-    common = members.join(supports.where(F.col("support") >= min_baskets), "product_id", "left_semi")
-    frequent = FrequentSets(materialize(common), min_baskets, tile_size)
-
-    from_one = _both_ways(frequent.pairs, "given_1", "then_product").join(supports.toDF("given_1", "given"), "given_1")
-    roles = ("given_1", "given_2", "then_product")
-    readings = [F.struct(*(F.col(it).alias(role) for it, role in zip(order, roles))) for order in ("abc", "acb", "bca")]
-    from_two = (
-        frequent.triples()
-        .select(F.inline(F.array(*readings)), "baskets")
-        .join(frequent.pairs.toDF("given_1", "given_2", "given"), ["given_1", "given_2"])
-    )
-    rules = from_two.unionByName(from_one, allowMissingColumns=True)
-    confident = rules.where(_at_least(F.col("baskets"), min_confidence, F.col("given")))
+    """Rules of the form: a basket with these one or two products also holds that one.
+
+    A rule has at most three products, so rules are mined on three products of each class that lies in
+    the same baskets. Only those that prove confident are then written out for the rest of the class.
+    """
+    supports = supports_of(members)
+    common = materialize(members.join(supports.where(F.col("support") >= min_baskets), "product_id", "left_semi"))
+    classes = product_classes(common).where(F.col("class_size") > len(_ROLES)).select("product_id", "class_id")
+    if classes.isEmpty():
+        rules = _confident_rules(common, supports, min_baskets, min_confidence, tile_size)
+    else:
+        spare = classes.join(top_per_group(classes, ["class_id"], ["product_id"], len(_ROLES)), "product_id", "left_anti")
+        sample = with_basket_sizes(common.join(spare, "product_id", "left_anti"))
+        rules = _for_whole_classes(_confident_rules(sample, supports, min_baskets, min_confidence, tile_size), classes)
     all_baskets = members.agg(F.count_distinct("basket")).scalar()
     confidence = F.col("baskets") / F.col("given")
     lift = confidence * all_baskets / F.col("then_product_support")
-    return _with_support(confident, supports, "then_product").select(
-        *roles, "baskets", confidence.alias("confidence"), lift.alias("lift")
+    return with_support(rules, supports, "then_product").select(
+        *_ROLES, "baskets", confidence.alias("confidence"), lift.alias("lift")
+    )
+
+
+def _confident_rules(
+    members: DataFrame, supports: DataFrame, min_baskets: int, min_confidence: Fraction, tile_size: int
+) -> DataFrame:
+    frequent = FrequentSets(members, min_baskets, tile_size)
+    pairs = materialize(frequent.pairs())
+    from_one = _both_ways(pairs, "given_1", "then_product").join(supports.toDF("given_1", "given"), "given_1")
+    readings = [F.struct(*(F.col(it).alias(role) for it, role in zip(order, _ROLES))) for order in ("abc", "acb", "bca")]
+    from_two = (
+        frequent.triples(pairs, supports)
+        .select(F.inline(F.array(*readings)), "baskets")
+        .join(pairs.toDF("given_1", "given_2", "given"), ["given_1", "given_2"])
     )
+    rules = from_two.unionByName(from_one, allowMissingColumns=True)
+    return rules.where(_at_least(F.col("baskets"), min_confidence, F.col("given")))
+
+
+def _for_whole_classes(rules: DataFrame, classes: DataFrame) -> DataFrame:
+    """Restate rules about some products of a class for all of them."""
+
+    def replaced(rows: DataFrame, substitutes: DataFrame) -> DataFrame:
+        for role in _ROLES:
+            joined = rows.join(substitutes.toDF(role, "substitute"), role, "left")
+            rows = joined.withColumn(role, F.coalesce("substitute", role)).drop("substitute")
+        return rows
+
+    first, second, then = map(F.col, _ROLES)
+    in_order = {"given_1": F.least(first, second), "given_2": F.when(second.isNotNull(), F.greatest(first, second))}
+    general = replaced(rules, classes).withColumns(in_order).distinct().withColumn("one_class", first.eqNullSafe(second))
+    specific = replaced(general, classes.select("class_id", "product_id"))
+    proper = (~F.col("one_class") | (first < second)) & (then != first) & ~then.eqNullSafe(second)
+    return specific.where(proper).withColumns(in_order).drop("one_class")

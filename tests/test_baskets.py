@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from fractions import Fraction
 from itertools import combinations, permutations
 
 import pytest
@@ -17,7 +18,9 @@ def contents():
     chance = random.Random(3)
     products = [f"p{n}" for n in range(30)]
     sizes = [1, 2, 2, 3, 4] * 12 + [5, 6, 9, 9, 12, 14, 17, 17, 20, 25]
-    return [sorted(chance.sample(products, size)) for size in sizes] + [["p1", "p2", "p3"]] * 4
+    kit, spares = [f"k{n}" for n in range(9)], [f"s{n}" for n in range(5)]
+    bundles = [[*kit, "p1", *spares]] * 5 + [[*kit, "p2"], kit[:2], *[["p7", *spares]] * 3]
+    return [sorted(chance.sample(products, size)) for size in sizes] + [["p1", "p2", "p3"]] * 4 + bundles
 
 
 @pytest.fixture(scope="module")
@@ -30,14 +33,15 @@ def sets_of(contents, size):
     return Counter(products for basket in contents for products in combinations(basket, size))
 
 
-def test_top_partners(members, contents):
+@pytest.mark.parametrize("tile", [1, TILE])
+def test_top_partners(members, contents, tile):
     single, expected = sets_of(contents, 1), []
     shared = Counter(pair for basket in contents for pair in permutations(basket, 2))
     for (product,) in single:
         best = sorted((-count, other) for (one, other), count in shared.items() if one == product)[:5]
         for rank, (minus, other) in enumerate(best, 1):
             expected.append((product, rank, other, -minus, -minus / (single[product,] + single[other,] + minus)))
-    assert rows(baskets.top_partners(members, tile_size=TILE)) == sorted(expected)
+    assert rows(baskets.top_partners(members, tile_size=tile)) == sorted(expected)
 
 
 def test_association_rules(members, contents):
@@ -75,6 +79,27 @@ def test_a_basket_of_twenty_thousand_products_is_not_expanded_into_pairs(spark):
     assert [it[2:] for it in partners[-5:]] == [("19998", 2), *((it, 1) for it in products[:4])]
 
 
+def test_two_equal_baskets_of_twenty_thousand_products_are_not_expanded_either(spark):
+    products = [f"{n:05d}" for n in range(20_000)]
+    sold = [products, products, *zip(products[::2], products[1::2])]
+    members = baskets.basket_members(orders_of(spark, [order(n, "c", it) for n, it in enumerate(sold)]))
+    partners = rows(baskets.top_partners(members), "product_id", "rank", "partner_id", "baskets")
+    assert len(partners) == 100_000
+    assert [it[2:] for it in partners[-5:]] == [("19998", 3), *((it, 2) for it in products[:4])]
+    assert rows(baskets.product_groups(members)) == [(it, "00000", 20_000, 19_999) for it in products]
+
+
+@pytest.mark.parametrize("tile", [1, TILE])
+def test_product_groups(members, contents, tile):
+    single = sets_of(contents, 1)
+    links = [(a, b) for (a, b), n in sets_of(contents, 2).items() if n >= 2 and 2 * n >= max(single[a,], single[b,])]
+    groups = {product: {product} for (product,) in single}
+    for a, b in links:
+        groups.update(dict.fromkeys(joined := groups[a] | groups[b], joined))
+    expected = [(it, min(group), len(group), sum(it in link for link in links)) for it, group in groups.items()]
+    assert rows(baskets.product_groups(members, min_share=Fraction(1, 2), tile_size=tile)) == sorted(expected)
+
+
 def test_weak_ties_do_not_link_groups(spark):
     sold = [["a", "b"]] * 2 + [["b", "c"]] * 2 + [["c", "d"]] + [["a", "star"]] * 2 + [["star"]] * 39
     members = baskets.basket_members(orders_of(spark, [order(n, "c", it) for n, it in enumerate(sold)]))
