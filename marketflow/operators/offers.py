@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from marketflow.functions.text import parse_int
 from marketflow.operators.joins import join_lookup
 from marketflow.operators.moderation import allowed
-from marketflow.operators.ordering import number_rows, rank_in_group, top_per_group
+from marketflow.operators.ordering import number_rows, ranks_in_group, top_per_group
 from marketflow.operators.orders import line_fields, timed_orders
 from marketflow.schemas import COMPLETED
 from marketflow.workspace import materialize
@@ -95,8 +95,8 @@ def top_completed_products(orders: DataFrame, stop_list: DataFrame, k: int = OFF
 
 def rank_user_products(counts: DataFrame) -> DataFrame:
     """Number all of each user's products: ``rank`` by weighted and ``plain_rank`` by true count."""
-    ranked = rank_in_group(counts, ["user_id"], [-F.col("product_cnt"), "product_id"], "rank")
-    return rank_in_group(ranked, ["user_id"], [-F.col("line_cnt"), "product_id"], "plain_rank")
+    orders = {"rank": [-F.col("product_cnt"), "product_id"], "plain_rank": [-F.col("line_cnt"), "product_id"]}
+    return ranks_in_group(counts, ["user_id"], orders)
 
 
 def offer_lists(offers: DataFrame) -> DataFrame:

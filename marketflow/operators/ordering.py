@@ -7,6 +7,7 @@ on to the next. Orders are ascending with nulls first; negate a number to revers
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
@@ -24,6 +25,8 @@ HOT_GROUP_SETTING = "spark.marketflow.hotGroupRows"
 
 _RANGE = "_range"
 
+_LookBack = Callable[..., DataFrame]
+
 
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int, rank: str = "rank"
@@ -38,24 +41,42 @@ def top_per_group(
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 with one parallel sort. ``order`` may hold descending columns."""
+    return number_and_count(rows, order, name, F.lit(0))[0]
+
+
+def number_and_count(
+    rows: DataFrame, order: Sequence[Column | str], name: str, kind: Column
+) -> tuple[DataFrame, Counter]:
+    """Like ``number_rows``, and count in the same pass the rows of each of the few values of ``kind``."""
     ranges = materialize(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumns({_RANGE: F.spark_partition_id(), name: F.monotonically_increasing_id()})
     )
     # Ids are consecutive inside a range, so one shift per shuffle partition turns them into numbers.
-    sizes = sorted(ranges.groupBy(_RANGE).agg(F.count("*"), F.max(name)).collect())
-    shifts, so_far = [0] * (sizes[-1][0] + 1 if sizes else 1), 0
-    for number, count, last_id in sizes:
-        so_far += count
-        shifts[number] = so_far - last_id
-    return ranges.withColumn(name, F.col(name) + long_array(shifts)[F.col(_RANGE)]).drop(_RANGE)
+    summary = ranges.groupBy(_RANGE, kind.alias("kind")).agg(F.max(name).alias("last_id"), F.count("*").alias("rows"))
+    sizes = sorted(summary.select("last_id", _RANGE, "kind", "rows").collect())
+    shifts, counts = [0] * (sizes[-1][1] + 1 if sizes else 1), Counter()
+    for last_id, number, value, count in sizes:
+        counts[value] += count
+        shifts[number] = counts.total() - last_id
+    return ranges.withColumn(name, F.col(name) + long_array(shifts)[F.col(_RANGE)]).drop(_RANGE), counts
 
 
 def rank_in_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows of each group from 1."""
-    ahead = look_back(rows, group, order, {name: earlier_sum(F.lit(1))})
-    return ahead.withColumn(name, (F.coalesce(name, F.lit(0)) + 1).cast("int"))
+    return ranks_in_group(rows, group, {name: order})
+
+
+def ranks_in_group(rows: DataFrame, group: Sequence[str], orders: Mapping[str, Sequence[Column | str]]) -> DataFrame:
+    """Number all rows of each group from 1 in several named orders, sizing the groups only once."""
+
+    def rank(part: DataFrame, look: _LookBack) -> DataFrame:
+        for name, order in orders.items():
+            part = look(part, group, order, [{name: earlier_sum(F.lit(1))}])
+        return part.withColumns({name: (F.coalesce(name, F.lit(0)) + 1).cast("int") for name in orders})
+
+    return _by_group_size(rows, group, rank)
 
 
 class Earlier(NamedTuple):
@@ -95,6 +116,13 @@ def look_back(
     Each pass names new columns, and may use those of the passes before it. ``order`` should tell a
     group's rows apart.
     """
+    return _by_group_size(rows, group, lambda part, look: look(part, group, order, passes))
+
+
+def _by_group_size(
+    rows: DataFrame, group: Sequence[str], work: Callable[[DataFrame, _LookBack], DataFrame]
+) -> DataFrame:
+    """Hand ``work`` the ordinary groups and the hot ones, each with the way of looking back that suits them."""
     rows = materialize(rows)
     setting = rows.sparkSession.conf.get
     sizes = rows.groupBy(*group).agg(F.count("*").alias("_rows"))
@@ -102,11 +130,11 @@ def look_back(
     fair_share = total // int(setting("spark.sql.shuffle.partitions"))
     limit = max(fair_share, int(setting(HOT_GROUP_SETTING, str(HOT_GROUP_ROWS))))
     if largest <= limit:
-        return _look_back_whole(rows, group, order, passes)
+        return work(rows, _look_back_whole)
     # Each holds more than a fair share, so there are fewer hot groups than shuffle partitions.
     hot_groups = F.broadcast(materialize(sizes.where(F.col("_rows") > limit).select(*group)))
-    hot = _look_back_in_ranges(join_null_safe(rows, hot_groups, group, "left_semi"), group, order, passes)
-    return _look_back_whole(join_null_safe(rows, hot_groups, group, "left_anti"), group, order, passes).unionByName(hot)
+    hot = work(join_null_safe(rows, hot_groups, group, "left_semi"), _look_back_in_ranges)
+    return work(join_null_safe(rows, hot_groups, group, "left_anti"), _look_back_whole).unionByName(hot)
 
 
 def _before(group: Sequence[str], order: Sequence[Column | str]):
