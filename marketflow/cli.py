@@ -7,12 +7,15 @@ import inspect
 from collections.abc import Sequence
 
 from marketflow.commands import COMMANDS
-from marketflow.session import build_session
+from marketflow.session import build_session, temporary_settings
+from marketflow.sources.topics import SETTING_PREFIX
 
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser whose options follow the commands' signatures."""
     parser = argparse.ArgumentParser(prog="marketflow", description="Marketplace analytics on Spark.")
+    kafka_help = "a Kafka client option, such as security.protocol=SASL_SSL; may be repeated"
+    parser.add_argument("--kafka-option", action="append", default=[], metavar="NAME=VALUE", help=kafka_help)
     subcommands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, command in COMMANDS.items():
         options = subcommands.add_parser(name, help=command.__doc__, description=command.__doc__)
@@ -32,4 +35,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     arguments = vars(build_parser().parse_args(argv))
     name = arguments.pop("command")
-    COMMANDS[name](build_session(f"marketflow {name}"), **arguments)
+    spark = build_session(f"marketflow {name}")
+    options = (option.partition("=") for option in arguments.pop("kafka_option"))
+    with temporary_settings(spark, {f"{SETTING_PREFIX}kafka.{key.removeprefix('kafka.')}": it for key, _, it in options}):
+        COMMANDS[name](spark, **arguments)

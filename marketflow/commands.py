@@ -2,11 +2,13 @@
 
 A streaming command works off what has arrived and stops, or keeps running if ``every`` names an
 interval such as ``10 seconds``. Run with the same ``output`` again, it resumes. A ``log`` is a
-Parquet location with the columns of a topic log, or ``kafka://host:port``.
+Parquet location with the columns of a topic log, or ``kafka://host:port``. Kafka's client options
+are the session's ``spark.marketflow.kafka.*`` settings.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
@@ -15,24 +17,30 @@ from pyspark.sql import functions as F
 
 from marketflow.functions.times import parse_time
 from marketflow.jobs import alerting, client_requests, flows, order_analytics, publishing, upkeep
+from marketflow.jobs.order_history import OrderHistory
 from marketflow.operators import catalog, moderation, panels, readings, records, scrapes, series
+from marketflow.operators.search import hit_display
+from marketflow.operators.search_index import PRODUCT_FIELDS
 from marketflow.plans.registry import ready_made_queries
 from marketflow.schemas import FILTERED_ITEMS, ITEMS, MARKETPLACE_TOPICS, OFFERS_TOPIC, ORDERS, SEARCHES
-from marketflow.session import session_for_state
 from marketflow.sources.files import read_archive_files, read_stop_list_files
+from marketflow.sources.folders import Folder
 from marketflow.sources.layouts import by_day, by_hour
 from marketflow.sources.stored import StoredTable, save_table
-from marketflow.sources.tables import FILES_PER_BATCH, read_table, stream_table
+from marketflow.sources.tables import read_table, stream_table
 from marketflow.sources.topics import stream_kafka
 from marketflow.streaming.base import StreamJob
 from marketflow.streaming.catalog import CurrentCatalog, CurrentSearchIndex
-from marketflow.streaming.documents import DocumentIndex, OfferIndex, SearchableItems
+from marketflow.streaming.documents import DocumentIndex, OfferIndex, SearchableItems, SearchableOffers
 from marketflow.streaming.mirror import KafkaRelay, Mirror
 from marketflow.streaming.moderation import Moderation, StopList
 from marketflow.streaming.monitoring import CounterRates, ScrapeAlerts
 from marketflow.streaming.orders import CustomerTotals, OrderArchive
+from marketflow.streaming.requests import RequestAnswers
 from marketflow.streaming.searches import OrderAttribution, SearchSessions, TrendingQueries
+from marketflow.streaming.takedown import ProductTakedown
 from marketflow.streaming.throughput import TopicThroughput
+from marketflow.workspace import scratch_folder
 
 COMMANDS: dict[str, Callable[..., None]] = {}
 
@@ -48,15 +56,27 @@ def _stream(spark: SparkSession, location: str, topics: Sequence[str] = MARKETPL
     scheme, _, servers = location.partition("://")
     if scheme == "kafka":
         return stream_kafka(spark, servers, topics, {"maxOffsetsPerTrigger": str(KAFKA_RECORDS_PER_BATCH)})
-    return stream_table(spark, location, FILES_PER_BATCH)
+    return stream_table(spark, location)
 
 
 def _follow(job: StreamJob, location: str, every: str | None) -> None:
-    job.run(_stream(job.spark, location, job.topics or MARKETPLACE_TOPICS), every).awaitTermination()
+    job.follow(_stream(job.spark, location, job.topics or MARKETPLACE_TOPICS), every)
 
 
-def _stop_list(spark: SparkSession, location: str) -> Callable[[], DataFrame]:
-    return StopList(spark, location).products.read
+def _stop_list(spark: SparkSession, location: str, files: str | None = None) -> Callable[[], DataFrame]:
+    stored = StopList(spark, location)
+    return (lambda: stored.poll(read_stop_list_files(spark, files))) if files else stored.read
+
+
+def _stored_index(
+    spark: SparkSession, folder: str, stop_list: Callable[[], DataFrame]
+) -> SearchableItems | CurrentSearchIndex | None:
+    """The product index in the output folder of ``index-topic`` or ``current-search-index``, if it is one."""
+    every_version, newest = SearchableItems(spark, folder), CurrentSearchIndex(spark, folder, stop_list)
+    if not every_version.postings.exists():
+        return None
+    named_by = every_version.postings.read(parts=()).columns
+    return every_version if "origin" in named_by else newest if "product_id" in named_by else None
 
 
 @_command
@@ -113,12 +133,12 @@ def decode_log(spark: SparkSession, log: str, output: str) -> None:
 @_command
 def topic_throughput(spark: SparkSession, log: str, output: str, every: str | None = None) -> None:
     """Keep each topic's records and bytes per hour."""
-    _follow(TopicThroughput(session_for_state(spark), output), log, every)
+    _follow(TopicThroughput(spark, output), log, every)
 
 
 @_command
 def compact_table(spark: SparkSession, table: str) -> None:
-    """Merge the small files of a stored table, and list the folders that it no longer needs."""
+    """Merge the files of a stored table whose job is not running, and list the folders that it no longer needs."""
     stored = StoredTable(spark, table)
     stored.compact()
     print(*stored.superseded_folders(), sep="\n")
@@ -131,7 +151,7 @@ def index_topic(spark: SparkSession, log: str, topic: str, output: str, every: s
         ORDERS.topic: lambda: DocumentIndex(spark, output, ORDERS),
         SEARCHES.topic: lambda: DocumentIndex(spark, output, SEARCHES),
         FILTERED_ITEMS.topic: lambda: SearchableItems(spark, output),
-        OFFERS_TOPIC: lambda: OfferIndex(spark, output),
+        OFFERS_TOPIC: lambda: SearchableOffers(spark, output),
     }
     if topic not in jobs:
         raise ValueError(f"Cannot index {topic}. Choose one of: {', '.join(jobs)}")
@@ -139,9 +159,13 @@ def index_topic(spark: SparkSession, log: str, topic: str, output: str, every: s
 
 
 @_command
-def load_stop_list(spark: SparkSession, files: str, stop_list: str) -> None:
+def load_stop_list(spark: SparkSession, files: str, stop_list: str, every: str | None = None) -> None:
     """Merge a stop-list file, or a folder of them, into the stored stop list."""
-    StopList(spark, stop_list).apply(read_stop_list_files(spark, files))
+    poll = _stop_list(spark, stop_list, files)
+    poll()
+    if every:
+        clock = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1).writeStream.trigger(processingTime=every)
+        clock.foreachBatch(lambda *_: poll()).start(checkpointLocation=scratch_folder(spark, "clock")).awaitTermination()
 
 
 @_command
@@ -152,17 +176,37 @@ def block_product(spark: SparkSession, product_id: str, stop_list: str) -> None:
 
 @_command
 def moderate_items(
-    spark: SparkSession, log: str, stop_list: str, output: str, by_record_time: bool = False, every: str | None = None
+    spark: SparkSession,
+    log: str,
+    stop_list: str,
+    output: str,
+    stop_files: str | None = None,
+    by_record_time: bool = False,
+    every: str | None = None,
 ) -> None:
-    """Forward the unblocked products of the items topic to the filtered topic."""
+    """Forward the unblocked products of the items topic to the filtered topic, polling any stop-list files."""
     refresh = moderation.STOP_LIST_REFRESH if by_record_time else None
-    _follow(Moderation(spark, output, _stop_list(spark, stop_list), refresh), log, every)
+    _follow(Moderation(spark, output, _stop_list(spark, stop_list, stop_files), refresh), log, every)
 
 
 @_command
 def purge_blocked(spark: SparkSession, documents: str, stop_list: str) -> None:
-    """Take the blocked products out of a stored table."""
-    upkeep.purge_blocked(StoredTable(spark, documents), _stop_list(spark, stop_list)())
+    """Take the blocked products out of a stored table, and out of the search index that it belongs to."""
+    blocks, folder = _stop_list(spark, stop_list), documents.rstrip("/")
+    parent, _, name = folder.rpartition("/")
+    match _stored_index(spark, parent if name in ("documents", "products") and parent else folder, blocks):
+        case SearchableItems() as index:
+            index.purge(blocks())
+        case CurrentSearchIndex() as index:
+            index.purge()
+        case None:
+            upkeep.purge_blocked(StoredTable(spark, documents), blocks())
+
+
+@_command
+def product_takedown(spark: SparkSession, log: str, stop_files: str, output: str, every: str | None = None) -> None:
+    """Moderate and index the items topic, and take products out of output/item-index once a file blocks them."""
+    _follow(ProductTakedown(spark, output, lambda: read_stop_list_files(spark, stop_files)), log, every)
 
 
 @_command
@@ -202,9 +246,25 @@ def compact_archive(spark: SparkSession, archive: str, output: str) -> None:
 
 
 @_command
-def refresh_offers(spark: SparkSession, orders: str, output: str) -> None:
-    """Bring the stored offers up to date with a location of new orders. Each location counts once."""
-    order_analytics.OfferRefresh(spark, output).load(read_table(spark, orders), delivery=orders)
+def consolidate_orders(
+    spark: SparkSession, output: str, archive: str | None = None, orders: str | None = None, log: str | None = None
+) -> None:
+    """Merge any of a folder of order files, an order table and a log into one table of current orders."""
+    history = OrderHistory(spark, output)
+    if archive:
+        history.load_archive(read_archive_files(spark, archive))
+    if orders:
+        history.load_table(read_table(spark, orders))
+    if log:
+        history.load_topic(read_table(spark, log))
+
+
+@_command
+def refresh_offers(spark: SparkSession, orders: str, output: str, every: str | None = None) -> None:
+    """Bring the stored offers up to date with the order files at a location. Each file counts once."""
+    source = hashlib.sha256(Folder(spark, orders).uri().encode()).hexdigest()[:16]
+    refresh = order_analytics.OfferRefresh(spark, output)
+    refresh.run(stream_table(spark, orders), every, f"checkpoints/{source}").awaitTermination()
 
 
 @_command
@@ -226,6 +286,35 @@ def recommend(spark: SparkSession, log: str, requests: str, output: str) -> None
     save_table(client_requests.answer_offer_requests(read_table(spark, log), read_table(spark, requests)), output)
 
 
+@_command
+def search_index(spark: SparkSession, index: str, requests: str, output: str, field: str | None = None) -> None:
+    """Log search requests and write their best products in a stored index, or in one field of it, to output/hits."""
+    stored = _stored_index(spark, index, _stop_list(spark, index))
+    if stored is None:
+        raise ValueError(f"{index} is not the output of index-topic for filtered-items or of current-search-index.")
+    if field not in (None, *PRODUCT_FIELDS):
+        raise ValueError(f"Cannot search {field}. Choose one of: {', '.join(PRODUCT_FIELDS)}")
+    asked = read_table(spark, requests)
+    publishing.log_searches(asked, output)
+    hits = stored.search(asked, boosts={field: 1.0} if field else PRODUCT_FIELDS)
+    save_table(hits.select("request_id", "rank", "product_id", "score", hit_display().alias("display")), f"{output}/hits")
+
+
+@_command
+def lookup_offers(spark: SparkSession, index: str, requests: str, output: str) -> None:
+    """Write the offers for recommendation requests, from what index-topic stored of the recommendations topic."""
+    answers = OfferIndex(spark, index).lookup(read_table(spark, requests))
+    save_table(answers.select("request_id", "position", "doc_id", "user_id", "product_id"), output)
+
+
+@_command
+def serve_requests(
+    spark: SparkSession, item_index: str, offer_index: str, requests: str, output: str, every: str | None = None
+) -> None:
+    """Answer a stream of search and offer requests from two outputs of index-topic, in output/answers."""
+    _follow(RequestAnswers(spark, output, item_index, offer_index), requests, every)
+
+
 @_command
 def trending_queries(spark: SparkSession, log: str, output: str, every: str | None = None) -> None:
     """Keep the most frequent queries of each sliding day."""

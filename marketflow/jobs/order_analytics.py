@@ -17,8 +17,10 @@ from marketflow.schemas import OFFERS_TOPIC, TOTALS_TOPIC
 from marketflow.sources.files import read_archive_files
 from marketflow.sources.folders import Folder
 from marketflow.sources.layouts import by_date, by_key
+from marketflow.sources.reductions import revised, summed
 from marketflow.sources.stored import Load, StoredTable, save_table
 from marketflow.sources.topics import Topic
+from marketflow.streaming.base import StreamJob
 from marketflow.workspace import materialize, scratch_folder
 
 
@@ -61,49 +63,46 @@ def compact_archive(lines: DataFrame, output: str) -> StoredTable:
     return table
 
 
-class OfferRefresh:
-    """Keeps ``offers`` current month by month from new orders alone, and logs the ``changes``."""
+class OfferRefresh(StreamJob):
+    """Keeps ``offers`` current month by month from new orders alone, and logs the ``changes``.
+
+    Only the users who bought are ranked again. Orders may come for any month, however long ago.
+    """
 
     def __init__(self, spark: SparkSession, output: str, buckets: int | None = None) -> None:
-        self.spark = spark
-        self.counts = StoredTable(spark, f"{output}/counts", by_key("user_id", buckets))
-        self.offers = StoredTable(spark, f"{output}/offers", self.counts.layout)
+        super().__init__(spark, output)
+        layout = by_key("user_id", buckets)
+        self.counts = StoredTable(spark, f"{output}/counts", layout, summed(["user_id", "product_id"], "product_cnt"))
+        self.offers = StoredTable(spark, f"{output}/offers", layout, revised("user_id", "rank"))
         self.changes = StoredTable(spark, f"{output}/changes")
         self.untimed = StoredTable(spark, f"{output}/untimed")
 
-    def load(self, orders: DataFrame, delivery: str) -> None:
-        """Load new orders month by month, oldest first. Those whose time is unreadable go to ``untimed``.
-
-        ``delivery`` names this set of orders: loading it again only finishes what a stop left undone.
-        """
-        dated = orders.withColumn("month", utc_month(parse_time(F.col("timestamp"))))
+    def apply(self, batch: DataFrame, load: Load) -> None:
+        """Load new orders month by month, oldest first. Those whose time is unreadable go to ``untimed``."""
+        dated = batch.withColumn("month", utc_month(parse_time(F.col("timestamp"))))
         monthly = offers.user_product_counts(dated.where(F.col("month").isNotNull()), per=["month"])
         # One pass over the orders files their counts by month, so each load reads only its own.
         folder = Folder(self.spark, scratch_folder(self.spark, "monthly-counts"))
         monthly.write.partitionBy("month").parquet(folder.path)
         staged = self.spark.read.schema(monthly.schema).parquet(folder.path)
         months = sorted(name.removeprefix("month=") for name in folder.children() if name.startswith("month="))
-        self.untimed.append(dated.where(F.col("month").isNull()).drop("month"), Load(delivery))
+        self.untimed.append(dated.where(F.col("month").isNull()).drop("month"), load)
         # Without any month, an empty load still creates the tables.
         for month in months or [date.min.isoformat()]:
-            self._load_month(staged.where(F.col("month") == month), month, delivery)
+            step = Load(load.writer, load.number * date.max.toordinal() + date.fromisoformat(month).toordinal())
+            self._load_month(staged.where(F.col("month") == month), month, step)
 
-    def _load_month(self, bought: DataFrame, month: str, delivery: str) -> None:
-        load = Load(delivery, date.fromisoformat(month).toordinal())
+    def _load_month(self, bought: DataFrame, month: str, load: Load) -> None:
         if self.offers.has(load):
             return
-        self.counts.merge(bought.select("user_id", "product_id", "product_cnt"), _add_up, load)
-        buckets = self.counts.latest_parts()
-        counts = self.counts.read(buckets)
-        after = offers.best_products(counts)
-        before = self.offers.read(buckets) if self.offers.exists() else after.limit(0)
+        self.counts.append(bought.select("user_id", "product_id", "product_cnt"), load)
+        buyers = bought.select("user_id")
+        counts = self.counts.read(keys=buyers)
+        after = materialize(offers.best_products(counts))
+        before = self.offers.read(keys=buyers) if self.offers.exists() else after.limit(0)
         changes = _offer_changes(before, after, counts)
         self.changes.append(changes.select(F.lit(month).cast("date").alias("month"), "*"), load)
-        self.offers.replace(after, load, buckets)
-
-
-def _add_up(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("user_id", "product_id").agg(F.sum("product_cnt").alias("product_cnt"))
+        self.offers.revise(before, after, load)
 
 
 def _offer_changes(before: DataFrame, after: DataFrame, counts: DataFrame) -> DataFrame:

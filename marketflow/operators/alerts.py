@@ -63,12 +63,10 @@ def alert_states(
     )
 
 
-def open_alert_evaluations(turning_points: DataFrame, group: Sequence[str]) -> DataFrame:
-    """The few past evaluations that bring ``alert_states`` back to the state after these turning points."""
-    latest = turning_points.groupBy(*group).agg(
-        F.max_by(F.when(F.col("state") != INACTIVE, F.col("active_since")), "ts").alias("active_since")
-    )
-    return join_lookup(turning_points, latest, [*group, "active_since"], "left_semi").select(*group, "ts", "breached")
+def latest_alert_points(turning_points: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The turning points of each group's latest alert. As evaluations, they bring ``alert_states`` back to its state."""
+    latest = turning_points.groupBy(*group).agg(F.max("active_since").alias("active_since"))
+    return join_lookup(turning_points, latest, [*group, "active_since"], "left_semi").select(turning_points.columns)
 
 
 @dataclass(frozen=True)
@@ -76,7 +74,8 @@ class AlertRule:
     """A named condition on samples.
 
     ``evaluate(samples, start, end)`` gives rows of the ``group`` columns, ``ts`` and ``breached`` for
-    times in ``[start, end]``, looking at most ``reach`` into the past.
+    times in ``[start, end]``, looking at most ``reach`` into the past. ``summary`` and
+    ``description`` are templates that an alert's labels fill in.
     """
 
     name: str
@@ -87,6 +86,7 @@ class AlertRule:
     reach: timedelta
     hold: timedelta = MINUTE
     keep_firing: timedelta = timedelta(0)
+    description: str = ""
 
     def labels(self) -> Column:
         """The labels of an alert of this rule."""
@@ -108,6 +108,7 @@ class AlertRule:
             "starts_at",
             "ends_at",
             F.lit(self.summary).alias("summary_template"),
+            F.lit(self.description).alias("description_template"),
         )
 
 
@@ -123,8 +124,11 @@ def broker_down_rule(targets: DataFrame, step: timedelta = FINE_STEP) -> AlertRu
         evaluations = down.select("job", "instance", now_and_next).where(ts.between(start, end))
         return evaluations.groupBy("job", "instance", "ts").agg((F.min("steps_later") == 0).alias("breached"))
 
+    # The texts that the people on call receive.
     summary = "Kafka broker down (instance {{ $labels.instance }})"
-    return AlertRule("KafkaBrokerDown", "critical", summary, ("job", "instance"), evaluate, LOOKBACK + step)
+    description = "Kafka broker {{ $labels.instance }} is down for more than 1 minute."
+    group, reach = ("job", "instance"), LOOKBACK + step
+    return AlertRule("KafkaBrokerDown", "critical", summary, group, evaluate, reach, description=description)
 
 
 def low_broker_count_rule(minimum: int = 3, step: timedelta = MINUTE) -> AlertRule:
@@ -139,7 +143,8 @@ def low_broker_count_rule(minimum: int = 3, step: timedelta = MINUTE) -> AlertRu
 
     summary = f"Fewer than {minimum} live brokers in {{{{ $labels.job }}}}"
     reach = LOOKBACK + DASHBOARD_SPAN + step
-    return AlertRule("LowBrokerCount", "critical", summary, ("job",), evaluate, reach, keep_firing=MINUTE)
+    description = "Too few brokers of {{ $labels.job }} have reported for more than 1 minute."
+    return AlertRule("LowBrokerCount", "critical", summary, ("job",), evaluate, reach, MINUTE, MINUTE, description)
 
 
 def _at_every_step(rows: DataFrame, start: Column, end: Column, step: timedelta) -> DataFrame:

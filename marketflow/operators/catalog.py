@@ -18,18 +18,6 @@ def product_versions(item_records: DataFrame) -> DataFrame:
     return item_records.where(F.col("product_id").isNotNull()).withColumn("first_seen", F.col("record_ts"))
 
 
-def newest_versions(versions: DataFrame) -> DataFrame:
-    """Each product's newest version as a whole, with its earliest ``first_seen``.
-
-    The result has the columns of the input and can be merged with further versions in any order.
-    """
-    content = [name for name in versions.columns if name not in ("product_id", "first_seen")]
-    newest = versions.groupBy("product_id").agg(
-        F.max_by(F.struct(*content), F.struct(*RECORD_ORDER)).alias("newest"), F.min("first_seen").alias("first_seen")
-    )
-    return newest.select("product_id", "newest.*", "first_seen")
-
-
 def price_history(item_records: DataFrame) -> DataFrame:
     """One row for each period in which a product kept its price, however often it was sent again."""
     prices = product_versions(item_records).select("product_id", *RECORD_ORDER, "price.amount", "price.currency")

@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Up to this many values of a key column are turned into a filter; more are joined.
+KEYS_PER_FILTER = 200
+
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a lookup that was aggregated by the join key, and leave the strategy to Spark.
@@ -18,6 +21,17 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     return rows.join(lookup.hint("rebalance"), on if isinstance(on, str) else list(on), how)
 
 
+def with_keys_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with a row of ``keys`` in all its columns.
+
+    A few values of a single column become a filter, so that files sorted by it skip their other row groups.
+    """
+    distinct = keys.distinct()
+    if len(keys.columns) == 1 and len(values := distinct.take(KEYS_PER_FILTER + 1)) <= KEYS_PER_FILTER:
+        return rows.where(F.col(keys.columns[0]).isin([value for (value,) in values]))
+    return join_lookup(rows, distinct, keys.columns, "left_semi").select(rows.columns)
+
+
 def join_null_safe(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named columns, with null equal to null, keeping the keys of ``rows``."""
     renamed = {name: f"_other_{name}" for name in on}

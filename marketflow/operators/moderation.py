@@ -17,12 +17,17 @@ from marketflow.operators.joins import join_lookup
 from marketflow.operators.orders import line_fields, timed_orders
 from marketflow.operators.records import TOMBSTONE, VALID, drop_redeliveries, triage, with_typed_body
 from marketflow.schemas import COMPLETED, ITEMS
+from marketflow.sources.reductions import Reduction
 
 FORWARDED = "forwarded"
 BLOCKED = "blocked"
 QUARANTINED = "quarantined"
 
 STOP_LIST_REFRESH = timedelta(seconds=10)
+STOP_LIST_SCHEMA = "product_id string, blocked_at timestamp, first_file_no bigint"
+
+# Reduces a union of stop lists to one, keeping each product's first block.
+FIRST_BLOCK = Reduction(["product_id"], order=["blocked_at", "first_file_no"], pick="min_by")
 
 
 def listed_products(files: DataFrame) -> DataFrame:
@@ -37,13 +42,7 @@ def listed_products(files: DataFrame) -> DataFrame:
         F.col("file_no").alias("first_file_no"),
     )
     ids = entries.where(json_type(F.col("entry")) == "string").withColumn("product_id", F.col("entry").cast("string"))
-    return earliest_blocks(ids)
-
-
-def earliest_blocks(blocks: DataFrame) -> DataFrame:
-    """Reduce a union of stop lists to one, keeping each product's first block."""
-    first = blocks.groupBy("product_id").agg(F.min(F.struct("blocked_at", "first_file_no")).alias("first"))
-    return first.select("product_id", "first.*")
+    return FIRST_BLOCK.apply(ids.select("product_id", "blocked_at", "first_file_no"))
 
 
 def allowed(items: DataFrame, stop_list: DataFrame) -> DataFrame:

@@ -169,19 +169,23 @@ def notification_messages(alerts: DataFrame, until: Column, timing: Timing = Tim
     """Every notification with the rendered message of each alert it holds.
 
     A group can hold any number of alerts, so its messages stay rows instead of becoming one text.
+    Alerts that have a ``description_template`` also get their ``description``.
     """
     grouped = materialize(assign_groups(alerts, timing))
     last = F.least(F.col("leaves"), F.unix_micros(until))
     flushes = F.sequence("enters", last, F.lit(micros(timing.interval)).cast("long"))
     held = grouped.where(F.col("enters") <= last).withColumn("flush", F.explode(flushes))
-    rendered = render_messages(held, resolved=F.col("flush") == F.col("leaves")).select(
+    described = "description_template" in alerts.columns
+    details = {"description": fill_labels(F.col("description_template"), F.col("labels"))} if described else {}
+    rendered = render_messages(held.withColumns(details), resolved=F.col("flush") == F.col("leaves")).select(
         "alertname",
         F.timestamp_micros("flush").alias("sent_at"),
         labels_text(label_set(F.col("labels"))).alias("labels"),
         "starts_at",
         "status",
         "message",
+        *details,
     )
     sent = notifications(grouped, until, timing)
     joined = join_lookup(rendered, sent, ["alertname", "sent_at"])
-    return joined.select(*sent.columns, "labels", "starts_at", "status", "message")
+    return joined.select(*sent.columns, "labels", "starts_at", "status", "message", *details)

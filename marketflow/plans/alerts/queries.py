@@ -32,7 +32,7 @@ def stream_alert_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state changes of each instance's alert, tracked while the scrapes stream in."""
     data = Dataset(spark, data_dir)
     job = ScrapeAlerts(spark, data.output("scrape-alerts"))
-    job.run(data.stream("scrape_log", batches=3))
+    job.run(data.replay("scrape_log", batches=3))
     return job.history.transitions()
 
 

@@ -16,7 +16,7 @@ def current_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's newest version, after merging the items topic into a table load by load."""
     data = Dataset(spark, data_dir)
     current = CurrentCatalog(spark, data.output("catalog"))
-    current.run(data.stream("topic_records", batches=2))
+    current.run(data.replay("topic_records", batches=2))
     return current.products.read().select(
         "product_id", *RECORD_ORDER, "name", "category", "price.*", "stock.available", "store_id", "first_seen"
     )

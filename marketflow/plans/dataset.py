@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketflow.operators.moderation import allowed, listed_products
 from marketflow.operators.series import parse_samples
-from marketflow.sources.tables import backfill_stream, read_table
+from marketflow.sources.tables import backfill_stream, read_table, stream_table
 from marketflow.workspace import scratch_folder
 
 # Offers and models are built from the orders before this time and judged on the later ones.
@@ -30,9 +30,13 @@ class Dataset:
         """A whole table."""
         return read_table(self.spark, self.path(table))
 
-    def stream(self, table: str, batches: int = 1) -> DataFrame:
-        """A whole table as a stream of about ``batches`` micro-batches."""
-        return backfill_stream(self.spark, self.path(table), batches)
+    def stream(self, table: str) -> DataFrame:
+        """A whole table as a stream, read where it lies."""
+        return stream_table(self.spark, self.path(table))
+
+    def replay(self, table: str, batches: int) -> DataFrame:
+        """A whole table as a stream of about ``batches`` micro-batches, even if its files must be divided for that."""
+        return backfill_stream(self.spark, self.path(table), batches, may_copy=True)
 
     def output(self, purpose: str) -> str:
         """A new folder for a job's topics, tables and progress."""

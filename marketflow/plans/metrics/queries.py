@@ -54,7 +54,7 @@ def stream_counter_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-minute rate of every counter, recorded while the samples stream in."""
     data = Dataset(spark, data_dir)
     job = CounterRates(spark, data.output("rates"))
-    job.run(series.parse_samples(data.stream("metric_samples", batches=3)))
+    job.run(series.parse_samples(data.replay("metric_samples", batches=3)))
     return with_label_text(job.rates.read()).select(*series.SERIES, "ts", F.col("value").alias("rate"))
 
 

@@ -2,26 +2,29 @@
 
 from __future__ import annotations
 
+from itertools import chain, repeat
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketflow.functions.framing import frame_body, frame_header_hex, utf8_text
 from marketflow.jobs.upkeep import purge_blocked
 from marketflow.operators import moderation
-from marketflow.operators.records import valid_records
+from marketflow.operators.records import POSITION, drop_redeliveries, triage, typed_bodies
 from marketflow.plans.dataset import Dataset
 from marketflow.schemas import ITEMS
 from marketflow.sources.layouts import by_key
 from marketflow.sources.stored import StoredTable
 from marketflow.streaming.moderation import Moderation, StopList
+from marketflow.streaming.takedown import ProductTakedown
 
 
 def block_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stop table after merging the saved stop-list files into it, load by load."""
     data = Dataset(spark, data_dir)
     stop_list = StopList(spark, data.output("stop-list"))
-    stop_list.run(data.stream("stop_list_files", batches=2))
-    return stop_list.products.read()
+    stop_list.run(data.replay("stop_list_files", batches=2))
+    return stop_list.read()
 
 
 def moderate_items_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +47,7 @@ def moderate_with_live_stop_list(spark: SparkSession, data_dir: str) -> DataFram
     """Each product record's verdict when blocks apply only from the refresh after they were written."""
     data = Dataset(spark, data_dir)
     job = Moderation(spark, data.output("moderation"), data.stop_list, refresh=moderation.STOP_LIST_REFRESH)
-    job.run(data.stream("topic_records", batches=2))
+    job.run(data.replay("topic_records", batches=2))
     judged = job.ledger.read().where(F.col("verdict").isin(moderation.FORWARDED, moderation.BLOCKED))
     return judged.select("partition_no", "offset_no", "record_ts", "product_id", "verdict", "blocked_since")
 
@@ -52,8 +55,9 @@ def moderate_with_live_stop_list(spark: SparkSession, data_dir: str) -> DataFram
 def blocked_item_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moderators' log: every product record that the stop list holds back."""
     data = Dataset(spark, data_dir)
-    held_back = moderation.blocked(valid_records(data.table("topic_records"), ITEMS), data.stop_list())
-    return held_back.select("partition_no", "offset_no", "record_ts", "product_id", "name", "store_id")
+    items = typed_bodies(triage(data.table("topic_records"), ITEMS), ITEMS)
+    held_back = moderation.blocked(items.select(*POSITION, "record_ts", "product_id", "name", "store_id"), data.stop_list())
+    return drop_redeliveries(held_back).select("partition_no", "offset_no", "record_ts", "product_id", "name", "store_id")
 
 
 def moderation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +83,16 @@ def purge_blocked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def product_takedown_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's fate when moderation and indexing start first and the stop-list files turn up later."""
+    data = Dataset(spark, data_dir)
+    files = data.table("stop_list_files")
+    polls = chain([files.limit(0)], repeat(files))
+    job = ProductTakedown(spark, data.output("takedown"), lambda: next(polls))
+    job.follow(data.replay("topic_records", batches=2))
+    return job.report()
+
+
 def orders_of_blocked_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each blocked product, how often it was still ordered after the block."""
     data = Dataset(spark, data_dir)

@@ -60,7 +60,7 @@ def incremental_recommendation_refresh(spark: SparkSession, data_dir: str) -> Da
     """The products that enter and leave each customer's offers as orders are loaded month by month."""
     data = Dataset(spark, data_dir)
     refresh = OfferRefresh(spark, data.output("offers"))
-    refresh.load(data.orders(), delivery=data.path("customer_orders"))
+    refresh.run(data.stream("customer_orders"))
     return refresh.changes.read()
 
 
@@ -68,7 +68,7 @@ def stream_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's totals, kept current while the orders topic streams in."""
     data = Dataset(spark, data_dir)
     job = CustomerTotals(spark, data.output("customer-totals"))
-    job.run(data.stream("topic_records", batches=3))
+    job.run(data.replay("topic_records", batches=3))
     return job.totals.read()
 
 

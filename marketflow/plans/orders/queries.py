@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketflow.functions.expressions import text_map
 from marketflow.functions.times import PLAIN_SECONDS, format_time
 from marketflow.jobs import order_analytics, publishing
+from marketflow.jobs.order_history import OrderHistory
 from marketflow.operators import orders, sales
 from marketflow.operators.records import published_view, valid_records
 from marketflow.plans.dataset import Dataset
@@ -74,6 +75,18 @@ def compact_order_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def consolidate_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order once and in its latest state, merged from the text archive, the order table and the topic."""
+    data = Dataset(spark, data_dir)
+    history = OrderHistory(spark, data.output("order-history"))
+    history.load_archive(data.table("archive_lines"))
+    history.load_table(data.orders())
+    history.load_topic(data.table("topic_records"))
+    return history.orders.read().select(
+        "order_id", "customer_id", "state", "line_count", "updated_at", "first_sent_at", "versions", "sources"
+    )
+
+
 def typed_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row for each line of each order."""
     lines = orders.typed_order_lines(Dataset(spark, data_dir).orders())

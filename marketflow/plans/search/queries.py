@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketflow.jobs import client_requests, flows, publishing
-from marketflow.operators import search, search_activity, search_index
+from marketflow.jobs.concurrency import side_by_side
+from marketflow.operators import search, search_activity, search_index, search_quality
 from marketflow.operators.records import published_view
 from marketflow.plans.dataset import Dataset
 from marketflow.schemas import SEARCH, SEARCHES
 from marketflow.sources.layouts import by_key
 from marketflow.sources.stored import save_table
 from marketflow.streaming.catalog import CurrentSearchIndex
+from marketflow.streaming.documents import SearchableItems, SearchableOffers
+from marketflow.streaming.moderation import Moderation
+from marketflow.streaming.requests import RequestAnswers
 from marketflow.streaming.searches import OrderAttribution, SearchSessions, TrendingQueries
 from marketflow.workspace import materialize
 
@@ -64,7 +68,7 @@ def incremental_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms of an index that follows each product's newest version on the items topic."""
     data = Dataset(spark, data_dir)
     index = CurrentSearchIndex(spark, data.output("current-index"), data.stop_list)
-    index.run(data.stream("topic_records", batches=2))
+    index.run(data.replay("topic_records", batches=2))
     return (
         index.postings.read()
         .groupBy("field", "term")
@@ -80,6 +84,34 @@ def search_current_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.search(data.table("api_requests")).select("request_id", "rank", "product_id", "score")
 
 
+def serve_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answers to the stream of client requests, from product and offer indexes that were stored first."""
+    data = Dataset(spark, data_dir)
+    items, offers = SearchableItems(spark, data.output("item-index")), SearchableOffers(spark, data.output("offer-index"))
+    moderation = Moderation(spark, data.output("moderation"), data.stop_list)
+
+    def index_items() -> None:
+        moderation.run(data.stream("topic_records"))
+        items.run(moderation.filtered.stream())
+
+    side_by_side(spark, index_items, lambda: offers.run(data.stream("topic_records")))
+    job = RequestAnswers(spark, data.output("answers"), items.output, offers.output)
+    job.run(data.replay("api_requests", batches=2))
+    return job.answers.read()
+
+
+def suggest_query_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every searched word that the moderated catalogue lacks, the nearest word that would find products."""
+    data = Dataset(spark, data_dir)
+    return search_quality.suggest_corrections(data.table("api_requests"), data.moderated_catalog())
+
+
+def evaluate_search_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the ten hits held what the searcher ordered within the hour, with and without the name boost."""
+    data = Dataset(spark, data_dir)
+    return search_quality.evaluate_ranking(data.table("api_requests"), data.moderated_catalog(), data.orders())
+
+
 def log_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish an event for every search request, and read the events back."""
     data = Dataset(spark, data_dir)
@@ -108,7 +140,7 @@ def stream_trending_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent queries of each sliding day, kept current from the search log."""
     data = Dataset(spark, data_dir)
     job = TrendingQueries(spark, data.output("trending"))
-    job.run(data.stream("topic_records", batches=3))
+    job.run(data.replay("topic_records", batches=3))
     return job.top.read()
 
 
@@ -116,7 +148,7 @@ def stream_search_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's search sessions, kept current from the search log."""
     data = Dataset(spark, data_dir)
     job = SearchSessions(spark, data.output("sessions"))
-    job.run(data.stream("topic_records", batches=3))
+    job.run(data.replay("topic_records", batches=3))
     return job.read()
 
 
@@ -124,7 +156,7 @@ def stream_search_order_attribution(spark: SparkSession, data_dir: str) -> DataF
     """Each order with its customer's last search of the hour before, kept current from both topics."""
     data = Dataset(spark, data_dir)
     job = OrderAttribution(spark, data.output("attribution"))
-    job.run(data.stream("topic_records", batches=3))
+    job.run(data.replay("topic_records", batches=3))
     return job.orders.read().select(
         "partition_no", "offset_no", "order_id", "customer_id", "ordered_at", "searches", "query", "searched_at"
     )

@@ -11,8 +11,6 @@ from marketflow.operators import log_audit, records
 from marketflow.operators.orders import ORDER_HEADER
 from marketflow.plans.dataset import Dataset
 from marketflow.schemas import FILTERED_ITEMS, ITEMS, OFFERS_TOPIC, ORDERS, SEARCH, SEARCHES
-from marketflow.session import session_for_state
-from marketflow.sources.tables import stream_table
 from marketflow.streaming.documents import DocumentIndex, OfferIndex
 from marketflow.streaming.mirror import Mirror
 from marketflow.streaming.moderation import Moderation
@@ -50,7 +48,7 @@ def mirror_topics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mirror the marketplace's topics, and list the copies with a digest of their bytes."""
     data = Dataset(spark, data_dir)
     mirror = Mirror(spark, data.output("mirror"))
-    mirror.run(data.stream("topic_records", batches=2))
+    mirror.run(data.replay("topic_records", batches=2))
     return mirror.records.read().select(
         "topic",
         F.col("partition_no").alias("source_partition"),
@@ -115,8 +113,8 @@ def index_recommendations_stream(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def stream_topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each topic's records and bytes per hour. The log is one batch, so no record is too late to count."""
+    """Each topic's records and bytes per hour, kept current while the log streams in."""
     data = Dataset(spark, data_dir)
     job = TopicThroughput(spark, data.output("throughput"))
-    job.run(stream_table(session_for_state(spark), data.path("topic_records")))
+    job.run(data.replay("topic_records", batches=3))
     return job.windows.read()

@@ -47,11 +47,11 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map=STARTUP_SETTINGS | dict(overrides or {})).getOrCreate()
-    fill_unset_settings(spark)
+    _fill_unset_settings(spark)
     return spark
 
 
-def fill_unset_settings(spark: SparkSession) -> None:
+def _fill_unset_settings(spark: SparkSession) -> None:
     """Apply the recommended runtime settings that neither the cluster nor the caller has chosen."""
     owner_limits_broadcasts = any(spark.conf.get(name, None) for name in BROADCAST_SETTINGS)
     for name, value in (RUNTIME_SETTINGS if owner_limits_broadcasts else RUNTIME_SETTINGS | BROADCAST_SETTINGS).items():
@@ -73,13 +73,3 @@ def temporary_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterat
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
-
-
-def session_for_state(spark: SparkSession) -> SparkSession:
-    """A sibling session to read a stateful stream with, leaving the caller's settings alone.
-
-    Every shuffle partition commits a state store in every batch, so it has just one per core.
-    """
-    sibling = spark.newSession()
-    sibling.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
-    return sibling

@@ -28,6 +28,10 @@ class Folder:
         """Whether the location is a single file rather than a folder."""
         return self._fs.isFile(self._at(""))
 
+    def size(self, name: str = "") -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._fs.getContentSummary(self._at(name)).getLength()
+
     def create(self) -> None:
         """Make the folder if it is not there yet."""
         self._fs.mkdirs(self._at(""))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, SparkSession
@@ -9,7 +10,11 @@ from pyspark.sql import functions as F
 
 from marketflow.functions.times import DAY, floor_time, seconds_between, utc_date
 
+# A table divided by key gets more buckets when they hold more than this on average.
+BUCKET_BYTES = 1024**3
+
 _LANES_PER_HOUR = 16
+_OFFSET_ORDER = ("topic", "partition_no", "offset_no")
 
 
 @dataclass(frozen=True)
@@ -22,7 +27,7 @@ class Layout:
     kind: str
     column: str
     buckets: int | None = None
-    sort_by: str | None = None
+    sort_by: str | Sequence[str] | None = None
 
     def sized_for(self, spark: SparkSession) -> Layout:
         """Settle an open bucket count: one bucket per core of the cluster that creates the table."""
@@ -30,6 +35,17 @@ class Layout:
             return replace(self, buckets=spark.sparkContext.defaultParallelism)
         return self
 
+    def grown_for(self, table_bytes: int) -> Layout:
+        """This layout or, if its buckets are too full for a table of that size, one with them half full."""
+        if self.kind == "key" and table_bytes > self.buckets * BUCKET_BYTES:
+            return replace(self, buckets=2 * table_bytes // BUCKET_BYTES)
+        return self
+
+    def file_order(self) -> Sequence[str]:
+        """The columns by which the rows of a file are sorted."""
+        order = self.sort_by or self.column
+        return [order] if isinstance(order, str) else order
+
     def part(self) -> Column:
         """The name of a row's part; ``none`` for a missing date or time."""
         value = F.col(self.column)
@@ -55,7 +71,7 @@ class Layout:
 
 
 def by_key(column: str, buckets: int | None = None, sort_by: str | None = None) -> Layout:
-    """Hash buckets of a key. The number of folders stays fixed however many keys there are."""
+    """Hash buckets of a key. Their number follows the bytes stored, not the number of keys."""
     return Layout("key", column, buckets, sort_by)
 
 
@@ -64,9 +80,14 @@ def by_date(column: str) -> Layout:
     return Layout("date", column)
 
 
-def by_day(column: str) -> Layout:
+def by_day(column: str, sort_by: str | Sequence[str] | None = None) -> Layout:
     """One part for each UTC day of a timestamp column."""
-    return Layout("day", column)
+    return Layout("day", column, sort_by=sort_by)
+
+
+def by_record_day(column: str = "record_ts") -> Layout:
+    """One part for each UTC day of topic records, with files in the order of their offsets."""
+    return by_day(column, _OFFSET_ORDER)
 
 
 def by_hour(column: str, sort_by: str | None = None) -> Layout:
@@ -76,4 +97,4 @@ def by_hour(column: str, sort_by: str | None = None) -> Layout:
 
 def by_topic_and_day() -> Layout:
     """One part for each topic and UTC day of a record log, named like ``orders@2025-06-30``."""
-    return Layout("topic_day", "record_ts")
+    return Layout("topic_day", "record_ts", sort_by=_OFFSET_ORDER)

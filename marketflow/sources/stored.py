@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any, NamedTuple
 from urllib.parse import unquote
@@ -22,14 +22,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketflow.operators.joins import join_lookup
+from marketflow.operators.joins import join_lookup, with_keys_in
 from marketflow.sources.folders import Folder
 from marketflow.sources.layouts import Layout
+from marketflow.sources.reductions import REVISION, STANDS, Reduction
 from marketflow.workspace import no_rows
 
+# An append first merges some of a part's folders if it would otherwise have more than this many.
+MOST_FOLDERS = 8
+
 _PART = "part"
 _WHOLE_TABLE = "all"
 _MANIFEST = "_manifest.json"
+# Streams that follow a table's files skip a folder so named, and thus never see compacted rows twice.
+_COMPACTED = "_compacted"
 
 
 class Load(NamedTuple):
@@ -42,8 +48,10 @@ class Load(NamedTuple):
 @dataclass
 class _Manifest:
     version: int = 0
+    latest_load: int = 0
     schema: dict | None = None
     layout: dict | None = None
+    reduction: dict | None = None
     parts: dict[str, list[str]] = field(default_factory=dict)
     loads: dict[str, int] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
@@ -54,15 +62,22 @@ def _version_folder(version: int) -> str:
 
 
 class StoredTable:
-    """A table at ``path``, divided into parts by the ``layout`` it was first written with."""
+    """A table at ``path``, with the ``layout`` and, if it is keyed, the ``reduction`` it was first written with.
+
+    Rows with equal keys must belong in the same part.
+    """
 
     shuffles_new_rows = True
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, layout: Layout | None = None, reduction: Reduction | None = None
+    ) -> None:
         self.spark = spark
         self._folder = Folder(spark, path)
         self.path = self._folder.path
-        self._newest = _Manifest(layout=asdict(layout.sized_for(spark)) if layout else None)
+        self._newest = _Manifest(
+            layout=layout and asdict(layout.sized_for(spark)), reduction=reduction and asdict(reduction)
+        )
 
     @property
     def _manifest(self) -> _Manifest:
@@ -83,11 +98,21 @@ class StoredTable:
         stored = self._manifest.layout
         return Layout(**stored) if stored else None
 
+    @property
+    def reduction(self) -> Reduction | None:
+        """How rows with equal keys add up; None if every row stands for itself."""
+        stored = self._manifest.reduction
+        return Reduction(**stored) if stored else None
+
     @property
     def notes(self) -> dict[str, Any]:
         """Small facts that a writer committed together with its rows."""
         return self._manifest.notes
 
+    def latest_load(self) -> int:
+        """A number that rises with every load. Compaction changes no rows and does not count."""
+        return self._manifest.latest_load
+
     def exists(self) -> bool:
         """Whether any load, even an empty one, has been committed."""
         return self._manifest.version > 0
@@ -100,11 +125,6 @@ class StoredTable:
         """The names of the parts that hold rows."""
         return set(self._manifest.parts)
 
-    def latest_parts(self) -> set[str]:
-        """The names of the parts that the latest load wrote to."""
-        latest = _version_folder(self._manifest.version)
-        return {part for part, folders in self._manifest.parts.items() if folders[-1].startswith(latest)}
-
     def parts_of(self, rows: DataFrame) -> set[str]:
         """The names of the parts that ``rows`` belong in."""
         layout = self.layout
@@ -113,24 +133,41 @@ class StoredTable:
         return {name for (name,) in rows.select(layout.part()).distinct().collect()}
 
     def folders(self, parts: Collection[str] | None = None) -> list[str]:
-        """The live data folders of the given parts, or of all."""
+        """The live data folders of the given parts, or of all; within a part, the oldest first."""
         live = self._manifest.parts
         return [f"{self.path}/{name}" for part in live if parts is None or part in parts for name in live[part]]
 
     def superseded_folders(self) -> list[str]:
-        """The data folders that later loads have replaced."""
+        """The data folders that later loads have replaced. A stream that lags behind may still need them."""
         versions = [_version_folder(version) for version in range(1, self._manifest.version)]
         written = {f"{self.path}/{version}/{name}" for version in versions for name in self._parts_in(version).values()}
         return sorted(written - set(self.folders()))
 
-    def read(self, parts: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of the given parts only if any are named. Later loads do not show."""
-        return self._read(self.folders(parts))
+    def read(self, parts: Collection[str] | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows. Later loads do not show.
+
+        ``parts`` limits them to the named parts, and ``keys`` to those that agree with one of its
+        distinct rows. Both apply before a keyed table's rows are reduced.
+        """
+        folders = self.folders(parts)
+        rows = self._read(folders)
+        if keys is not None and folders:
+            rows = with_keys_in(rows, keys)
+        # Within one folder no two standing rows share a key.
+        if self.reduction and len(folders) > len({folder.rpartition("/")[2] for folder in folders}):
+            rows = self.reduction.apply(rows)
+        return _standing(rows)
 
     def read_latest(self) -> DataFrame:
-        """The rows that the latest load wrote."""
-        latest = f"{self.path}/{_version_folder(self._manifest.version)}"
-        return self._read([folder for folder in self.folders() if folder.startswith(latest)])
+        """The rows that the latest load added."""
+        return self.latest_change()[1]
+
+    def latest_change(self) -> tuple[DataFrame, DataFrame]:
+        """The rows that the latest load withdrew by ``revise``, and those it added."""
+        version = _version_folder(self.latest_load())
+        rows = self._read([f"{self.path}/{version}/{name}" for name in self._parts_in(version).values()])
+        withdrawn = rows.where(~F.col(STANDS)).drop(REVISION, STANDS) if STANDS in rows.columns else rows.limit(0)
+        return withdrawn, _standing(rows)
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if not self.exists():
@@ -145,40 +182,33 @@ class StoredTable:
         part = self.parts_of(self.spark.range(1).select(wanted.alias(column)))
         return self.read(part).where(F.col(column).eqNullSafe(wanted))
 
-    def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """One row for each ``key`` of ``rows`` that the table does not hold yet.
-
-        Only the parts that the rows belong in are read, so equal keys must share a part.
-        """
-        distinct = rows.dropDuplicates(list(key))
-        if not self.parts():
-            return distinct
-        return distinct.join(self.read(self.parts_of(rows)), list(key), "left_anti").select(*rows.columns)
-
     def append(self, rows: DataFrame, load: Load | None = None, notes: dict[str, Any] | None = None) -> None:
-        """Add rows."""
-        self._commit(rows, load, dropped=(), notes=notes)
+        """Add rows; to a keyed table, at most one per key."""
+        if not self.has(load):
+            self.compact(MOST_FOLDERS - 1)
+            self._commit(rows, load, notes=notes)
 
-    def replace(
-        self,
-        rows: DataFrame,
-        load: Load | None = None,
-        parts: Collection[str] | None = None,
-        notes: dict[str, Any] | None = None,
-    ) -> None:
+    def replace(self, rows: DataFrame, load: Load | None = None, parts: Collection[str] | None = None) -> None:
         """Put rows in place of the given parts, or of the whole table."""
-        self._commit(rows, load, dropped=self.parts() if parts is None else parts, notes=notes)
+        self._commit(rows, load, dropped=self.folders(parts))
 
-    def merge(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], load: Load | None = None) -> None:
-        """Rewrite the parts that ``rows`` touch as ``reduce`` of their stored and the new rows."""
-        self._rewrite(rows, load, lambda stored: reduce(stored.unionByName(rows)))
+    def merge(self, rows: DataFrame, load: Load | None = None) -> None:
+        """Add rows to a keyed table, at the cost of these rows alone."""
+        if not self.has(load):
+            self.append(self.reduction.apply(rows), load)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], load: Load | None = None) -> None:
-        """Put rows in place of all stored rows that share a ``key`` with one of them."""
-        self._rewrite(rows, load, lambda stored: rows.unionByName(stored.join(rows, list(key), "left_anti")))
+    def revise(
+        self, before: DataFrame | None, after: DataFrame, load: Load | None = None, notes: dict[str, Any] | None = None
+    ) -> None:
+        """Put ``after`` in place of the stored rows ``before`` in a ``revised`` table. Only differences are written."""
+        if before is not None:
+            sides = before.withColumn(STANDS, F.lit(False)).unionByName(after.withColumn(STANDS, F.lit(True)))
+            compared = sides.groupBy(*after.columns).agg(F.bool_and(STANDS).alias(STANDS), F.count("*").alias("_sides"))
+            after = compared.where(F.col("_sides") == 1).drop("_sides")
+        self.append(after, load, notes)
 
     def delete(self, keys: DataFrame) -> DataFrame:
-        """Take out the rows that agree with a row of ``keys`` in all its columns, and return them."""
+        """Rewrite the parts that hold rows agreeing with a row of ``keys`` without them, and return them."""
         doomed = join_lookup(self.read(), keys, keys.columns, "left_semi")
         if not doomed.isEmpty():
             parts = self.parts_of(doomed)
@@ -186,34 +216,50 @@ class StoredTable:
             self.replace(kept.select(self.read(parts=()).columns), parts=parts)
         return doomed
 
-    def compact(self, most_folders: int = 8) -> None:
-        """Rewrite the parts that appends have spread over more than ``most_folders`` folders."""
-        scattered = {part for part, folders in self._manifest.parts.items() if len(folders) > most_folders}
-        if scattered:
-            self.replace(self.read(scattered).hint("rebalance"), parts=scattered)
-
-    def _rewrite(self, rows: DataFrame, load: Load | None, rewritten: Callable[[DataFrame], DataFrame]) -> None:
-        if self.has(load):
+    def compact(self, most_folders: int = 1) -> None:
+        """Merge folders until no part has more than ``most_folders``, and add buckets if they have grown too full."""
+        layout, sizes = self.layout, {}
+        for part, names in self._manifest.parts.items():
+            if len(names) > most_folders:
+                sizes[part] = [self._folder.size(name) for name in names]
+        if not sizes:
             return
-        touched = self.parts_of(rows) if self.parts() else set()
-        self._commit(rewritten(self.read(touched) if touched else rows.limit(0)), load, dropped=touched)
+        grown = layout and layout.grown_for(sum(map(sum, sizes.values())))
+        merged = [it for part in sizes for it in self.folders([part])[_first_to_merge(sizes[part], most_folders) :]]
+        merged = merged if grown == layout else self.folders()
+        rows = self.reduction.apply(self._read(merged)) if self.reduction else self._read(merged)
+        self._commit(rows.hint("rebalance"), None, dropped=merged, layout=grown, compacting=True)
 
     def _commit(
-        self, rows: DataFrame, load: Load | None, dropped: Collection[str], notes: dict[str, Any] | None = None
+        self,
+        rows: DataFrame,
+        load: Load | None,
+        dropped: Collection[str] = (),
+        notes: dict[str, Any] | None = None,
+        layout: Layout | None = None,
+        compacting: bool = False,
     ) -> None:
         if self.has(load):
             return
-        before = self._manifest
+        before, layout = self._manifest, layout or self.layout
+        if self.reduction and REVISION in self.reduction.order:
+            marks = {STANDS: F.lit(True), REVISION: F.lit(before.version + 1)}
+            rows = rows.withColumns({name: mark for name, mark in marks.items() if name not in rows.columns})
         pending, version = f"_pending-{uuid.uuid4().hex}", _version_folder(before.version + 1)
-        self._write(rows, f"{self.path}/{pending}", shuffle=self.shuffles_new_rows or bool(dropped))
-        parts = {part: list(folders) for part, folders in before.parts.items() if part not in dropped}
+        target = f"{self.path}/{pending}/{_COMPACTED}" if compacting else f"{self.path}/{pending}"
+        _write(rows, target, layout, shuffle=self.shuffles_new_rows or bool(dropped))
+
+        gone = {folder.removeprefix(f"{self.path}/") for folder in dropped}
+        parts = {part: [name for name in names if name not in gone] for part, names in before.parts.items()}
         for part, name in self._parts_in(pending).items():
             parts.setdefault(part, []).append(f"{version}/{name}")
         after = _Manifest(
             version=before.version + 1,
+            latest_load=before.latest_load if compacting else before.version + 1,
             schema=rows.schema.jsonValue(),
-            layout=before.layout,
-            parts=parts,
+            layout=layout and asdict(layout),
+            reduction=before.reduction,
+            parts={part: names for part, names in parts.items() if names},
             loads=before.loads | ({load.writer: load.number} if load else {}),
             notes=before.notes | (notes or {}),
         )
@@ -221,22 +267,39 @@ class StoredTable:
         self._folder.rename(pending, version)
         self._newest = after
 
-    def _write(self, rows: DataFrame, path: str, shuffle: bool) -> None:
-        layout = self.layout
-        if layout is None:
-            rows.write.parquet(f"{path}/{_PART}={_WHOLE_TABLE}")
-            return
-        rows = rows.withColumn(_PART, layout.part())
-        if shuffle:
-            # Rebalancing gathers a small part in few files and spreads a large one over many tasks.
-            rows = rows.withColumn("_lane", layout.lane()).hint("rebalance", _PART, "_lane").drop("_lane")
-        rows.sortWithinPartitions(_PART, layout.sort_by or layout.column).write.partitionBy(_PART).parquet(path)
-
     def _parts_in(self, folder: str) -> dict[str, str]:
         """The parts that one load wrote, each with the name of its folder."""
-        prefix = f"{_PART}="
-        names = [name for name in self._folder.children(folder) if name.startswith(prefix)]
-        return {unquote(name.removeprefix(prefix)): name for name in names}
+        names = self._folder.children(folder)
+        if _COMPACTED in names:
+            names = [f"{_COMPACTED}/{name}" for name in self._folder.children(f"{folder}/{_COMPACTED}")]
+        return {unquote(name.partition(f"{_PART}=")[2]): name for name in names if f"{_PART}=" in name}
+
+
+def _standing(rows: DataFrame) -> DataFrame:
+    return rows.where(STANDS).drop(REVISION, STANDS) if STANDS in rows.columns else rows
+
+
+def _first_to_merge(sizes: Sequence[int], most_folders: int) -> int:
+    """Where the run of newest folders starts that is worth merging.
+
+    An older folder joins only once the newer ones add up to half its size, so a row is rewritten a
+    logarithmic number of times rather than with every batch.
+    """
+    first = most_folders - 1
+    while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+        first -= 1
+    return first
+
+
+def _write(rows: DataFrame, path: str, layout: Layout | None, shuffle: bool) -> None:
+    if layout is None:
+        rows.write.parquet(f"{path}/{_PART}={_WHOLE_TABLE}")
+        return
+    rows = rows.withColumn(_PART, layout.part())
+    if shuffle:
+        # Rebalancing gathers a small part in few files and spreads a large one over many tasks.
+        rows = rows.withColumn("_lane", layout.lane()).hint("rebalance", _PART, "_lane").drop("_lane")
+    rows.sortWithinPartitions(_PART, *layout.file_order()).write.partitionBy(_PART).parquet(path)
 
 
 def save_table(rows: DataFrame, path: str, layout: Layout | None = None) -> DataFrame:

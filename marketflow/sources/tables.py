@@ -7,32 +7,36 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from marketflow.session import fill_unset_settings
 from marketflow.sources.folders import Folder
 from marketflow.sources.stored import StoredTable
 from marketflow.workspace import scratch_folder
 
-# The most files that one micro-batch takes, so that a long backlog is worked off in steps.
-FILES_PER_BATCH = 10_000
+# The most that one micro-batch takes, so that a long backlog is worked off in steps.
+BYTES_PER_BATCH = 256 * 1024**3
 
 # Small row groups let many tasks share the few files of one batch.
-_BACKFILL_ROW_GROUP = 20_000
+_REPLAY_ROW_GROUP = 20_000
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet file, a folder of them, or a table that one of the jobs has stored."""
-    fill_unset_settings(spark)
     stored = StoredTable(spark, path)
     return stored.read() if stored.exists() else spark.read.parquet(path)
 
 
 def stream_table(
-    spark: SparkSession, path: str, files_per_batch: int | None = None, schema: StructType | str | None = None
+    spark: SparkSession,
+    path: str,
+    files_per_batch: int | None = None,
+    schema: StructType | str | None = None,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
-    """Follow a Parquet location that only gains files, starting with its oldest."""
-    reader = spark.readStream.schema(schema or read_table(spark, path).schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """Follow a Parquet location that only gains files, starting with its oldest.
+
+    A batch takes whole files up to ``bytes_per_batch`` or, if given, up to ``files_per_batch`` instead.
+    """
+    bound = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", bytes_per_batch)
+    reader = spark.readStream.schema(schema or read_table(spark, path).schema).option(*bound)
     if Folder(spark, path).is_file():
         # The file source refuses a single file, but accepts a pattern that matches only that file.
         folder, slash, name = path.rpartition("/")
@@ -41,17 +45,18 @@ def stream_table(
     return reader.option("recursiveFileLookup", not has_partition_columns).parquet(path)
 
 
-def backfill_stream(spark: SparkSession, path: str, batches: int) -> DataFrame:
+def backfill_stream(spark: SparkSession, path: str, batches: int, may_copy: bool = False) -> DataFrame:
     """Stream a finished table in about ``batches`` micro-batches, so that progress is kept on the way.
 
-    A batch holds whole files, and a very large table takes more batches. A table with too few files
-    is first copied, rows unchanged, to smaller ones.
+    A very large table takes more batches. A batch holds whole files, so a table of few files takes
+    fewer, unless ``may_copy`` lets it first be copied, rows unchanged, to enough smaller ones.
     """
     rows = read_table(spark, path)
     files = len(rows.inputFiles())
-    if files < batches:
-        path = scratch_folder(spark, "backfill")
+    if may_copy and files < batches:
+        path = scratch_folder(spark, "replay")
         writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
-        writer.option("parquet.block.row.count.limit", _BACKFILL_ROW_GROUP).parquet(path)
+        writer.option("parquet.block.row.count.limit", _REPLAY_ROW_GROUP).parquet(path)
         files = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
-    return stream_table(spark, path, max(1, min(round(files / batches), FILES_PER_BATCH)), rows.schema)
+    batches = max(batches, math.ceil(Folder(spark, path).size() / BYTES_PER_BATCH))
+    return stream_table(spark, path, max(1, round(files / batches)), rows.schema)

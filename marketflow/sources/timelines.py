@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.functions.times import HOUR, MICROSECOND, floor_time, shift, ticks
-from marketflow.sources.stored import Load, StoredTable
+from marketflow.sources.stored import StoredTable
 
 
 class Timeline(StoredTable):
@@ -17,26 +17,18 @@ class Timeline(StoredTable):
     # A micro-batch covers only a few parts, so its rows can be written where they are.
     shuffles_new_rows = False
 
-    def _time(self) -> Column:
-        return F.col(self.layout.column)
-
-    def _parts_from(self, start: Column) -> set[str]:
-        (first,) = self.parts_of(self.spark.range(1, numPartitions=1).select(start.alias(self.layout.column)))
-        return {part for part in self.parts() if part >= first}
-
-    def since(self, start: Column) -> DataFrame:
-        """The rows at or after a constant time."""
-        return self.read(self._parts_from(start)).where(self._time() >= start)
-
-    def replace_since(self, rows: DataFrame, start: Column, load: Load | None = None) -> None:
-        """Put ``rows`` in place of all rows at or after a constant time."""
-        parts = self._parts_from(start) if self.parts() else set()
-        if parts:
-            rows = rows.unionByName(self.read(parts).where(self._time() < start))
-        self.replace(rows, load, parts)
+    def since(self, start: Column, keys: DataFrame | None = None) -> DataFrame:
+        """The rows at or after a constant time; for ``keys`` see ``read``."""
+        time = self.layout.column
+        first = self.spark.range(1, numPartitions=1).select(start.alias(time)).select(self.layout.part()).first()[0]
+        return self.read({part for part in self.parts() if part >= first}, keys).where(F.col(time) >= start)
 
     def around(self, rows: DataFrame, time: str, before: timedelta, after: timedelta) -> DataFrame:
-        """The stored parts that hold any time from ``before`` to ``after`` the times of ``rows``."""
+        """The stored rows that may lie from ``before`` to ``after`` any time of ``rows``, to the hour."""
         hours = ticks(floor_time(shift(F.col(time), -before), HOUR), shift(F.col(time), after + MICROSECOND), HOUR)
-        times = rows.select(F.explode(hours).alias("hour")).select(F.timestamp_micros("hour").alias(self.layout.column))
-        return self.read(self.parts_of(times))
+        own = F.col(self.layout.column)
+        times = rows.select(F.explode(hours).alias("hour")).withColumn(self.layout.column, F.timestamp_micros("hour"))
+        spans = times.groupBy(self.layout.part()).agg(F.min("hour"), F.max("hour")).collect()
+        parts, firsts, lasts = zip(*spans) if spans else ((), [0], [0])
+        start, end = (F.timestamp_micros(F.lit(hour)) for hour in (min(firsts), max(lasts)))
+        return self.read(parts).where((own >= start) & (own < shift(end, HOUR)))

@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketflow.functions.expressions import long_array
-from marketflow.operators.ordering import number_rows
+from marketflow.operators.ordering import number_and_count
 from marketflow.sources.folders import Folder
 from marketflow.sources.stored import Load, StoredTable
-from marketflow.sources.tables import FILES_PER_BATCH, stream_table
+from marketflow.sources.tables import stream_table
 
 LOG_SCHEMA = (
     "topic string, partition_no int, offset_no bigint, record_ts timestamp, record_key binary, record_value binary"
@@ -24,6 +24,9 @@ LOG_SCHEMA = (
 # A record that was forwarded from another topic remembers its place there.
 _ORIGIN = {"source_partition": "int", "source_offset": "bigint"}
 
+# Session settings below this prefix are options of the Kafka client, as in ``<prefix>kafka.security.protocol``.
+SETTING_PREFIX = "spark.marketflow."
+
 _KAFKA_COLUMNS = {
     "topic": "topic",
     "partition": "partition_no",
@@ -64,9 +67,8 @@ class Topic:
         starts = self.end_offsets()
         spread = F.when(F.col("record_key").isNull(), F.xxhash64(*order)).otherwise(F.xxhash64("record_key"))
         routed = records.withColumn("partition_no", F.pmod(spread, F.lit(len(starts))).cast("int"))
-        numbered = number_rows(routed, ["partition_no", *order], "sent_no")
-        counted = dict(numbered.groupBy("partition_no").count().collect())
-        sent = [counted.get(partition, 0) for partition in range(len(starts))]
+        numbered, counted = number_and_count(routed, ["partition_no", *order], "sent_no", F.col("partition_no"))
+        sent = [counted[partition] for partition in range(len(starts))]
         ends = [start + count for start, count in zip(starts, sent)]
         shifts = [end - 1 - last_no for end, last_no in zip(ends, accumulate(sent))]
         log = numbered.select(
@@ -88,7 +90,11 @@ class Topic:
         """All records published so far."""
         return self._table.read()
 
-    def stream(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    def read_latest(self) -> DataFrame:
+        """The records of the latest append."""
+        return self._table.read_latest()
+
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """Follow the topic from its earliest offset, even before its first record."""
         Folder(self._table.spark, self._table.path).create()
         schema = ", ".join([LOG_SCHEMA, *(f"{name} {kind}" for name, kind in _ORIGIN.items())])
@@ -109,6 +115,19 @@ def to_kafka_columns(log: DataFrame) -> DataFrame:
     return log.select("topic", F.col("record_key").alias("key"), F.col("record_value").alias("value"))
 
 
+def in_sending_order(log: DataFrame) -> DataFrame:
+    """Put each key's records in one task, in the order of their offsets. Records without key are spread."""
+    sender = F.when(F.col("record_key").isNull(), F.col("offset_no")).otherwise(F.xxhash64("record_key"))
+    return log.repartition("topic", sender).sortWithinPartitions("topic", "partition_no", "offset_no")
+
+
+def kafka_options(spark: SparkSession, servers: str, options: Mapping[str, str] | None = None) -> dict[str, str]:
+    """The connector's options: the servers, the client settings of the session, and then ``options``."""
+    settings = spark.conf.getAll.items()
+    client = {name.removeprefix(SETTING_PREFIX): it for name, it in settings if name.startswith(f"{SETTING_PREFIX}kafka.")}
+    return {"kafka.bootstrap.servers": servers, **client, **(options or {})}
+
+
 def stream_kafka(
     spark: SparkSession, servers: str, topics: Sequence[str], options: Mapping[str, str] | None = None
 ) -> DataFrame:
@@ -116,11 +135,11 @@ def stream_kafka(
 
     ``options`` pass through, for example ``maxOffsetsPerTrigger`` or ``kafka.security.protocol``.
     """
-    settings = {"kafka.bootstrap.servers": servers, "subscribe": ",".join(topics), "startingOffsets": "earliest"}
-    return from_kafka_columns(spark.readStream.format("kafka").options(**{**settings, **(options or {})}).load())
+    settings = {"subscribe": ",".join(topics), "startingOffsets": "earliest"} | kafka_options(spark, servers, options)
+    return from_kafka_columns(spark.readStream.load(format="kafka", **settings))
 
 
 def send_to_brokers(log: DataFrame, servers: str, options: Mapping[str, str] | None = None) -> None:
     """Send records to the Kafka topics they name, at least once. Needs Spark's Kafka connector."""
-    settings = {"kafka.bootstrap.servers": servers, **(options or {})}
-    to_kafka_columns(log).write.format("kafka").options(**settings).save()
+    records = to_kafka_columns(in_sending_order(log))
+    records.write.save(format="kafka", **kafka_options(log.sparkSession, servers, options))

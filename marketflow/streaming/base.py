@@ -1,12 +1,13 @@
 """What all streaming jobs share: restarts without loss or repeats, and recognising redeliveries.
 
 For most jobs a record must count however late it arrives, which rules out watermarks. They
-therefore keep their state in stored tables instead of Spark's state store. These are divided by
-time or key, so a micro-batch reads and rewrites only the parts that its own rows touch.
+therefore keep their state in stored tables instead of Spark's state store. A micro-batch reads only
+the keys and times that its own rows touch, and appends only what changed.
 """
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
@@ -17,10 +18,14 @@ from pyspark.sql.streaming import StreamingQuery
 from marketflow.operators.records import POSITION, malformed, triage
 from marketflow.schemas import TopicSchema
 from marketflow.sources.folders import Folder
-from marketflow.sources.layouts import by_day
+from marketflow.sources.layouts import by_record_day
+from marketflow.sources.ledgers import Ledger
 from marketflow.sources.stored import Load, StoredTable
 from marketflow.workspace import materialize, no_rows
 
+# How often a running job does its upkeep.
+UPKEEP_SECONDS = 10
+
 
 class StreamJob(ABC):
     """A job that applies micro-batches to the tables in its ``output`` folder.
@@ -32,6 +37,7 @@ class StreamJob(ABC):
         self.spark = spark
         self.output = output
         self.topics = topics
+        self._writing = threading.Lock()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """What to do to the stream before it is cut into batches. Filters here reach the source."""
@@ -45,14 +51,29 @@ class StreamJob(ABC):
         every table that is computed from its old content.
         """
 
-    def run(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Carry on from the last run: work off what has arrived, or keep going ``every`` so often."""
+    def upkeep(self) -> None:
+        """Do what is due whether or not records arrive. It never overlaps with a batch."""
+
+    def follow(self, stream: DataFrame, every: str | None = None) -> None:
+        """``run`` until the stream has been worked off or is stopped, with ``upkeep`` meanwhile and at the end."""
+        query, ended = self.run(stream, every), False
+        while not ended:
+            ended = query.awaitTermination(UPKEEP_SECONDS)
+            with self._writing:
+                self.upkeep()
+
+    def run(self, stream: DataFrame, every: str | None = None, checkpoint: str = "checkpoint") -> StreamingQuery:
+        """Carry on from the last run: work off what has arrived, or keep going ``every`` so often.
+
+        A job that is fed from several sources in turn keeps a differently named ``checkpoint`` for each.
+        """
 
         def on_batch(batch: DataFrame, number: int) -> None:
             # Batch numbers start again with a new checkpoint, and so does the query's id.
-            self.apply(batch, Load(self.spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
+            with self._writing:
+                self.apply(batch, Load(self.spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
 
-        prepared, progress = self.prepare(stream), Folder(self.spark, f"{self.output}/checkpoint")
+        prepared, progress = self.prepare(stream), Folder(self.spark, f"{self.output}/{checkpoint}")
         writer = prepared.writeStream.outputMode("update").foreachBatch(on_batch)
         if every:
             return writer.trigger(processingTime=every).start(checkpointLocation=progress.path)
@@ -67,8 +88,7 @@ class StreamJob(ABC):
 class LogConsumer(StreamJob):
     """A job that handles each record of some framed topics exactly once, and quarantines bad ones.
 
-    The ``ledger`` lists every record handled so far. A redelivery carries its record's time, so it
-    is looked for in that day's part alone.
+    The ``ledger`` lists every record handled so far.
     """
 
     schemas: tuple[TopicSchema, ...]
@@ -76,7 +96,7 @@ class LogConsumer(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output, [schema.topic for schema in self.schemas])
-        self.ledger = StoredTable(spark, f"{output}/ledger", by_day("record_ts"))
+        self.ledger = Ledger(spark, f"{output}/ledger", by_record_day())
         self.quarantine = StoredTable(spark, f"{output}/quarantine")
 
     def decode(self, records: DataFrame) -> DataFrame:
@@ -90,7 +110,7 @@ class LogConsumer(StreamJob):
     def apply(self, batch: DataFrame, load: Load) -> None:
         if self.ledger.has(load):
             return
-        records = materialize(self.decode(self.ledger.unseen(batch, POSITION)))
+        records = materialize(self.decode(self.ledger.unseen(batch)))
         self.consume(records, load)
         self.quarantine.append(malformed(records).hint("rebalance"), load)
         self.ledger.append(records.select(*POSITION, "record_ts", *self.ledger_columns), load)

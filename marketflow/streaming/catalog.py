@@ -9,71 +9,77 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketflow.operators.catalog import newest_versions, product_versions
+from marketflow.operators.catalog import product_versions
 from marketflow.operators.moderation import allowed
-from marketflow.operators.records import POSITION, malformed, triage, typed_bodies
-from marketflow.operators.search import PAGE_SIZE, SearchIndex, search_requests
-from marketflow.operators.search_index import build_postings
+from marketflow.operators.records import RECORD_ORDER, malformed, triage, typed_bodies
+from marketflow.operators.search import PAGE_SIZE, search_requests
+from marketflow.operators.search_index import PRODUCT_FIELDS, Boosts
 from marketflow.schemas import ITEMS
-from marketflow.sources.layouts import by_day, by_key
+from marketflow.sources.layouts import by_key, by_record_day
+from marketflow.sources.ledgers import Ledger
+from marketflow.sources.reductions import Reduction, revised
 from marketflow.sources.stored import Load, StoredTable
 from marketflow.streaming.base import StreamJob
+from marketflow.streaming.postings import StoredIndex
 from marketflow.workspace import materialize
 
+# Each product's newest version as a whole, with the earliest time at which any version was seen.
+NEWEST_VERSION = Reduction(["product_id"], {"first_seen": "min"}, order=RECORD_ORDER)
+
 
 class CurrentCatalog(StreamJob):
     """Keeps a table of products. A late, older record never overwrites a newer one."""
 
+    reduction = NEWEST_VERSION
+
     def __init__(self, spark: SparkSession, output: str, buckets: int | None = None) -> None:
         super().__init__(spark, output, [ITEMS.topic])
-        self.products = StoredTable(spark, f"{output}/products", by_key("product_id", buckets))
-        self.quarantine = StoredTable(spark, f"{output}/quarantine", by_day("record_ts"))
+        self.products = StoredTable(spark, f"{output}/products", by_key("product_id", buckets), self.reduction)
+        self.quarantine = Ledger(spark, f"{output}/quarantine", by_record_day())
 
     def apply(self, batch: DataFrame, load: Load | None = None) -> None:
         records = materialize(triage(batch, ITEMS))
-        self.quarantine.append(self.quarantine.unseen(malformed(records), POSITION), load)
+        self.quarantine.append(self.quarantine.unseen(malformed(records)), load)
         self.merge(product_versions(typed_bodies(records, ITEMS)), load)
 
     def merge(self, versions: DataFrame, load: Load | None) -> None:
         """Merge product versions into the stored table."""
-        self.products.merge(materialize(newest_versions(versions)), newest_versions, load)
+        self.products.merge(versions, load)
 
 
 class CurrentSearchIndex(CurrentCatalog):
     """Keeps the newest version of each unblocked product searchable.
 
-    Postings lie in the same buckets as their products, and only products whose version changed
-    are tokenised again.
+    Only products whose version changed are tokenised again. Every load also applies the stop list to
+    the stored products, so the index always equals one built afresh from all records so far.
     """
 
+    reduction = revised("product_id")
+
     def __init__(
         self, spark: SparkSession, output: str, stop_list: Callable[[], DataFrame], buckets: int | None = None
     ) -> None:
         super().__init__(spark, output, buckets)
         self._stop_list = stop_list
-        layout = by_key("product_id", self.products.layout.buckets, sort_by="term")
-        self.postings = StoredTable(spark, f"{output}/postings", layout)
+        self._index = StoredIndex(self.products, output, "product_id")
+        self.postings = self._index.postings
 
     def merge(self, versions: DataFrame, load: Load | None) -> None:
-        arrived = materialize(allowed(newest_versions(versions), self._stop_list()))
-        if not self.products.exists():
-            self.postings.replace(build_postings(arrived, "product_id"), load)
-            self.products.replace(arrived, load)
+        self._index.catch_up()
+        if self.products.has(load):
             return
-        buckets = self.products.parts_of(arrived)
-        stored = self.products.read(buckets)
-        merged = materialize(newest_versions(stored.unionByName(arrived)))
-        changed = merged.join(stored, list(POSITION), "left_anti")
-        kept = self.postings.read(buckets).join(changed, "product_id", "left_anti")
-        self.postings.replace(build_postings(changed, "product_id").unionByName(kept), load, buckets)
-        self.products.replace(merged, load, buckets)
-
-    def search(self, requests: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
+        stop_list, stored = self._stop_list().select("product_id"), None
+        if self.products.exists():
+            versions = materialize(NEWEST_VERSION.apply(versions))
+            stored = materialize(self.products.read(keys=versions.select("product_id").union(stop_list)))
+            versions = versions.unionByName(stored)
+        self.products.revise(stored, allowed(NEWEST_VERSION.apply(versions), stop_list), load)
+        self._index.catch_up()
+
+    def search(self, requests: DataFrame, size: int = PAGE_SIZE, boosts: Boosts = PRODUCT_FIELDS) -> DataFrame:
         """The best current products for each search request; no product appears twice."""
-        index = SearchIndex(self.postings.read(), "product_id")
-        return index.search(search_requests(requests), self.products.read(), size)
+        return self._index.search(search_requests(requests), size, boosts)
 
     def purge(self) -> None:
-        """Remove the products that were blocked after they were indexed."""
-        for table in (self.postings, self.products):
-            table.delete(self._stop_list().select("product_id"))
+        """Remove the products that were blocked since the last load, without waiting for the next."""
+        self._index.withdraw(self._stop_list().select("product_id"))

@@ -10,69 +10,73 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketflow.operators.moderation import blocked
-from marketflow.operators.records import POSITION, document_id, malformed, offer_documents, origin, triage, typed_bodies
-from marketflow.operators.search import PAGE_SIZE, SearchIndex, search_requests
-from marketflow.operators.search_index import build_postings, distinct_words, field_sizes
+from marketflow.operators.offers import lookup_offers, offer_requests
+from marketflow.operators.records import (
+    POSITION,
+    RECORD_ORDER,
+    document_id,
+    malformed,
+    offer_documents,
+    origin,
+    triage,
+    typed_bodies,
+)
+from marketflow.operators.search import PAGE_SIZE, search_requests
+from marketflow.operators.search_index import PRODUCT_FIELDS, Boosts
 from marketflow.schemas import FILTERED_ITEMS, OFFERS_TOPIC, TopicSchema
-from marketflow.sources.layouts import by_day, by_key
-from marketflow.sources.stored import Load, StoredTable
+from marketflow.sources.layouts import by_record_day
+from marketflow.sources.ledgers import Ledger
+from marketflow.sources.reductions import Reduction, revised
+from marketflow.sources.stored import Load
 from marketflow.streaming.base import StreamJob
+from marketflow.streaming.postings import StoredIndex
 from marketflow.workspace import materialize
 
 
 class DocumentIndex(StreamJob):
     """Indexes a framed topic. ``record_time`` is the record's own time, ``source`` its whole body."""
 
+    reduction: Reduction | None = None
+
     def __init__(self, spark: SparkSession, output: str, schema: TopicSchema) -> None:
         super().__init__(spark, output, [schema.topic])
         self.schema = schema
-        self.documents = StoredTable(spark, f"{output}/documents", by_day("record_time"))
-        self.quarantine = StoredTable(spark, f"{output}/quarantine", by_day("record_ts"))
+        self.documents = Ledger(spark, f"{output}/documents", by_record_day("record_time"), self.reduction)
+        self.quarantine = Ledger(spark, f"{output}/quarantine", by_record_day())
 
     def apply(self, batch: DataFrame, load: Load) -> None:
         records = materialize(triage(batch, self.schema))
-        self.quarantine.append(self.quarantine.unseen(malformed(records), POSITION), load)
+        self.quarantine.append(self.quarantine.unseen(malformed(records)), load)
         source = F.col("body").alias("source")
         typed = typed_bodies(records, self.schema, document_id().alias("doc_id"), source, origin(batch).alias("origin"))
-        documents = typed.drop(*POSITION).withColumnRenamed("record_ts", "record_time")
-        self.add(self.documents.unseen(documents, ["doc_id"]), load)
-
-    def add(self, documents: DataFrame, load: Load) -> None:
-        """Store documents whose ids are new."""
-        self.documents.append(documents, load)
+        self.documents.append(self.documents.unseen(typed.withColumnRenamed("record_ts", "record_time")), load)
 
 
 class SearchableItems(DocumentIndex):
     """Indexes the filtered topic, and keeps postings of its documents to answer searches from.
 
-    Postings are stored by term and the field sizes apart, so a search opens only its terms' buckets.
     A document's ``origin`` in the items topic names it in the postings and settles ties in score.
     """
 
+    reduction = revised(*POSITION)
+
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output, FILTERED_ITEMS)
-        self.postings = StoredTable(spark, f"{output}/postings", by_key("term"))
-        self.sizes = StoredTable(spark, f"{output}/field-sizes")
+        self._index = StoredIndex(self.documents, output, "origin")
+        self.postings = self._index.postings
 
-    def add(self, documents: DataFrame, load: Load) -> None:
-        documents = materialize(documents)
-        self.postings.append(build_postings(documents, "origin"), load)
-        self.sizes.append(field_sizes(self.postings.read_latest(), "origin"), load)
-        super().add(documents, load)
+    def apply(self, batch: DataFrame, load: Load) -> None:
+        self._index.catch_up()
+        super().apply(batch, load)
+        self._index.catch_up()
 
-    def search(self, requests: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
+    def search(self, requests: DataFrame, size: int = PAGE_SIZE, boosts: Boosts = PRODUCT_FIELDS) -> DataFrame:
         """The best stored documents for each search request."""
-        asked = search_requests(requests)
-        buckets = self.postings.parts_of(asked.select(F.explode(distinct_words(["query"])).alias("term")))
-        index = SearchIndex(self.postings.read(buckets), "origin", sizes=self.sizes.read())
-        return index.search(asked, self.documents.read(), size)
+        return self._index.search(search_requests(requests), size, boosts)
 
     def purge(self, stop_list: DataFrame) -> None:
         """Remove the products that were blocked after they were indexed. Run it again after a stop."""
-        self.postings.delete(blocked(self.documents.read(), stop_list).select("origin"))
-        self.sizes.replace(field_sizes(self.postings.read(), "origin"))
-        self.documents.delete(stop_list.select("product_id"))
+        self._index.withdraw(stop_list.select("product_id"))
 
 
 class OfferIndex(StreamJob):
@@ -80,7 +84,28 @@ class OfferIndex(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output, [OFFERS_TOPIC])
-        self.documents = StoredTable(spark, f"{output}/documents", by_day("record_ts"))
+        self.documents = Ledger(spark, f"{output}/documents", by_record_day())
+
+    def apply(self, batch: DataFrame, load: Load) -> None:
+        offers = offer_documents(self.documents.unseen(batch))
+        self.documents.append(offers.withColumn("stored_at", F.struct(*RECORD_ORDER)), load)
+
+    def lookup(self, requests: DataFrame) -> DataFrame:
+        """For each offer request, the first stored offers of the user with that id, whatever its case."""
+        return lookup_offers(self.documents.read(), requests, RECORD_ORDER)
+
+
+class SearchableOffers(OfferIndex):
+    """Indexes the offers topic, and keeps postings of the user ids to match requests against as text."""
+
+    def __init__(self, spark: SparkSession, output: str) -> None:
+        super().__init__(spark, output)
+        self._index = StoredIndex(self.documents, output, "stored_at", {"user_id": 1.0})
 
     def apply(self, batch: DataFrame, load: Load) -> None:
-        self.documents.append(offer_documents(self.documents.unseen(batch, POSITION)), load)
+        super().apply(batch, load)
+        self._index.catch_up()
+
+    def match(self, requests: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
+        """For each offer request, the stored offers whose user id matches best, padding and punctuation forgiven."""
+        return self._index.search(offer_requests(requests).select("request_id", F.col("user_id").alias("query")), size)

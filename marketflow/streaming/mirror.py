@@ -6,12 +6,12 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketflow.operators.records import POSITION
 from marketflow.schemas import MARKETPLACE_TOPICS
 from marketflow.sources.folders import Folder
 from marketflow.sources.layouts import by_topic_and_day
-from marketflow.sources.stored import Load, StoredTable
-from marketflow.sources.tables import FILES_PER_BATCH, stream_table
+from marketflow.sources.ledgers import Ledger
+from marketflow.sources.stored import Load
+from marketflow.sources.tables import stream_table
 from marketflow.sources.topics import LOG_SCHEMA, send_to_brokers
 from marketflow.streaming.base import StreamJob
 
@@ -21,16 +21,16 @@ class Mirror(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, topics: Sequence[str] = MARKETPLACE_TOPICS) -> None:
         super().__init__(spark, output, topics)
-        self.records = StoredTable(spark, f"{output}/records", by_topic_and_day())
+        self.records = Ledger(spark, f"{output}/records", by_topic_and_day())
 
     def apply(self, batch: DataFrame, load: Load) -> None:
-        self.records.append(self.records.unseen(self.prepare(batch), POSITION), load)
+        self.records.append(self.records.unseen(self.prepare(batch)), load)
 
     def read(self, topic: str) -> DataFrame:
         """One mirrored topic, read from its own folders."""
         return self.records.read({part for part in self.records.parts() if part.rpartition("@")[0] == topic})
 
-    def stream(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """Follow the mirror from its earliest records."""
         Folder(self.spark, self.records.path).create()
         return stream_table(self.spark, self.records.path, files_per_batch, LOG_SCHEMA)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from datetime import timedelta
 
@@ -9,12 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketflow.functions.framing import frame
-from marketflow.operators.moderation import FORWARDED, earliest_blocks, judge_item_records, listed_products
+from marketflow.operators.moderation import FIRST_BLOCK, FORWARDED, STOP_LIST_SCHEMA, judge_item_records, listed_products
 from marketflow.schemas import FILTERED_ITEMS, ITEMS
 from marketflow.sources.layouts import by_key
 from marketflow.sources.stored import Load, StoredTable
 from marketflow.sources.topics import Topic
 from marketflow.streaming.base import LogConsumer, StreamJob
+from marketflow.workspace import no_rows
+
+_log = logging.getLogger(__name__)
 
 
 class StopList(StreamJob):
@@ -22,17 +26,32 @@ class StopList(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
-        self.products = StoredTable(spark, f"{output}/products", by_key("product_id"))
+        self.products = StoredTable(spark, f"{output}/products", by_key("product_id"), FIRST_BLOCK)
 
     def apply(self, batch: DataFrame, load: Load | None = None) -> None:
-        self.products.merge(listed_products(batch), earliest_blocks, load)
+        self.products.append(listed_products(batch), load)
+
+    def read(self) -> DataFrame:
+        """The blocked products. Before anything has been stored the list is empty."""
+        if self.products.exists():
+            return self.products.read()
+        _log.warning("There is no stop list at %s yet, so no product is blocked.", self.output)
+        return no_rows(self.spark, STOP_LIST_SCHEMA)
+
+    def poll(self, files: DataFrame) -> DataFrame:
+        """Store what is new in the files, if anything is, and return the whole list."""
+        known = self.read()
+        news = FIRST_BLOCK.apply(known.unionByName(listed_products(files))).subtract(known)
+        if not news.isEmpty():
+            self.products.append(news)
+        return self.products.read() if self.products.exists() else known
 
     def block(self, product_ids: DataFrame) -> None:
         """Block the products in a ``product_id`` column from now on, without a file."""
         blocks = product_ids.where(F.col("product_id").isNotNull()).select(
             "product_id", F.current_timestamp().alias("blocked_at"), F.lit(None).cast("long").alias("first_file_no")
         )
-        self.products.merge(blocks, earliest_blocks)
+        self.products.merge(blocks)
 
 
 class Moderation(LogConsumer):
@@ -57,6 +76,10 @@ class Moderation(LogConsumer):
     def decode(self, records: DataFrame) -> DataFrame:
         return judge_item_records(records, self._stop_list(), self._refresh)
 
+    def upkeep(self) -> None:
+        # A list that polls files must see them even while no records arrive, as they may be overwritten.
+        self._stop_list()
+
     def consume(self, records: DataFrame, load: Load) -> None:
         forwarded = records.where(F.col("verdict") == FORWARDED).select(
             F.lit(None).cast("binary").alias("record_key"),

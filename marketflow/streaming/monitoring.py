@@ -1,20 +1,26 @@
-"""Rates, alerts and notifications kept current from streams of late and repeated measurements."""
+"""Rates, alerts and notifications kept current from streams of late and repeated measurements.
+
+A late measurement replays only its own series, instance or cluster, and only from its own time on.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketflow.functions.times import MINUTE, instant, shift, ticks
-from marketflow.operators.alerts import AlertRule, alert_states, open_alert_evaluations
+from marketflow.jobs.concurrency import side_by_side
+from marketflow.operators.alerts import AlertRule, alert_states, latest_alert_points
 from marketflow.operators.notifications import Timing, notification_messages
 from marketflow.operators.scrapes import scrape_failed
-from marketflow.operators.series import SERIES, counter_rates, is_counter, time_span, usable
+from marketflow.operators.series import SERIES, counter_rates, is_counter, usable
 from marketflow.sources.layouts import by_day, by_hour
+from marketflow.sources.reductions import revised
 from marketflow.sources.stored import Load, StoredTable
 from marketflow.sources.timelines import Timeline
 from marketflow.streaming.base import StreamJob
@@ -25,38 +31,39 @@ _BROADCAST_POINTS = 1_000_000
 
 
 class CounterRates(StreamJob):
-    """Records the rates of all counters. A late sample corrects just the rates whose range holds it."""
+    """Records the rates of all counters. A late sample appends corrections of just the rates whose range holds it."""
 
     def __init__(self, spark: SparkSession, output: str, window: timedelta = MINUTE, step: timedelta = MINUTE) -> None:
         super().__init__(spark, output)
         self._window = window
         self._step = step
         self.samples = Timeline(spark, f"{output}/samples", by_hour("ts"))
-        self.rates = Timeline(spark, f"{output}/rates", by_hour("ts"))
+        self.rates = Timeline(spark, f"{output}/rates", by_hour("ts"), revised(*SERIES, "ts"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return usable(stream).where(is_counter())
 
     def apply(self, batch: DataFrame, load: Load) -> None:
         self.samples.append(self.prepare(batch), load)
+        arrived = self.samples.read_latest()
+        rates = self._touched_by(arrived) if self.rates.exists() else counter_rates(arrived, self._window, self._step)
+        self.rates.append(rates, load)
+
+    def _touched_by(self, arrived: DataFrame) -> DataFrame:
+        """The rates whose range holds one of the samples, computed from all stored samples in that range."""
         ts = F.col("ts")
         reached = F.explode(ticks(ts, shift(ts, self._window), self._step))
-        touched = materialize(_with_point(self.samples.read_latest(), reached).select("point", "tick").distinct())
+        touched = materialize(_with_point(arrived, reached).select("point", "tick").distinct())
         count, first, last = touched.agg(F.count("*"), F.min("tick"), F.max("tick")).first()
         points = F.broadcast(touched.drop("tick")) if count <= _BROADCAST_POINTS else touched.drop("tick")
 
-        def matching(rows: DataFrame, tick: Column, how: str) -> DataFrame:
-            return _with_point(rows, tick).join(points, "point", how).drop("tick", "point")
+        def matching(rows: DataFrame, tick: Column) -> DataFrame:
+            return _with_point(rows, tick).join(points, "point", "left_semi").drop("tick", "point")
 
         times = touched.select(F.timestamp_micros("tick").alias("ts"))
         nearby = self.samples.around(times, "ts", self._window, timedelta(0))
         nearby = nearby.where(ts.between(shift(instant(first), -self._window), instant(last)))
-        rates = counter_rates(matching(nearby, reached, "left_semi"), self._window, self._step)
-        rates = matching(rates, F.unix_micros(ts), "left_semi")
-        hours = self.rates.parts_of(times) if self.rates.exists() else set()
-        if hours:
-            rates = rates.unionByName(matching(self.rates.read(hours), F.unix_micros(ts), "left_anti"))
-        self.rates.replace(rates, load, hours)
+        return matching(counter_rates(matching(nearby, reached), self._window, self._step), F.unix_micros(ts))
 
 
 def _with_point(rows: DataFrame, tick: Column) -> DataFrame:
@@ -64,8 +71,54 @@ def _with_point(rows: DataFrame, tick: Column) -> DataFrame:
     return rows.withColumn("tick", tick).withColumn("point", F.xxhash64(*SERIES, "tick"))
 
 
+@dataclass(frozen=True)
+class Restarts:
+    """From when each group is evaluated again. Times are microseconds since 1970.
+
+    ``own`` holds the group columns and a ``restart`` time. Other groups restart at ``common``, if that
+    is given. ``earliest`` is the first of all these times.
+    """
+
+    own: DataFrame
+    common: int | None
+    earliest: int | None
+
+    @classmethod
+    def of(cls, arrived: DataFrame, group: Sequence[str], common: int | None = None) -> Restarts:
+        """Restart each group at its earliest arrived row, or at ``common`` if that is earlier."""
+        early = arrived if common is None else arrived.where(F.col("ts") < instant(common))
+        own = materialize(early.groupBy(*group).agg(F.min("ts").alias("restart")))
+        return cls(own, common, _earliest(common, own.agg(F.unix_micros(F.min("restart"))).first()[0]))
+
+    @property
+    def groups(self) -> DataFrame:
+        """The groups that have a time of their own."""
+        return self.own.drop("restart")
+
+    def since(self, rows: DataFrame, lead: timedelta = timedelta(0)) -> DataFrame:
+        """The rows of restarting groups from ``lead`` before their restart on."""
+        return self._marked(rows).where(F.col("ts") >= shift(F.col("restart"), -lead)).select(rows.columns)
+
+    def before(self, rows: DataFrame) -> DataFrame:
+        """The rows of restarting groups that precede their restart."""
+        return self._marked(rows).where(F.col("ts") < F.col("restart")).select(rows.columns)
+
+    def _marked(self, rows: DataFrame) -> DataFrame:
+        if self.earliest == self.common:
+            return rows.withColumn("restart", instant(self.common))
+        joined = rows.join(self.own, self.groups.columns, "left")
+        return joined.withColumn("restart", F.coalesce("restart", instant(self.common)))
+
+
+def _earliest(*times: int | None) -> int | None:
+    return min((time for time in times if time is not None), default=None)
+
+
 class AlertHistory:
-    """The turning points of one rule's alerts. They are both its record and the state it resumes from."""
+    """The ``turning_points`` of one rule's alerts, and those of each group's ``latest`` alert to resume from.
+
+    The full history is read only for groups that restart at or before their last turning point.
+    """
 
     def __init__(
         self, spark: SparkSession, path: str, group: Sequence[str], hold: timedelta, keep_firing: timedelta
@@ -73,17 +126,34 @@ class AlertHistory:
         self._group = list(group)
         self._hold = hold
         self._keep_firing = keep_firing
-        self.turning_points = Timeline(spark, path, by_day("ts"))
-
-    def revise(self, evaluations: DataFrame, start: Column, load: Load) -> None:
-        """Rewrite the history from ``start`` on, given all evaluations from that time on."""
-        evaluations = evaluations.select(*self._group, "ts", "breached")
-        if self.turning_points.exists():
-            earlier = self.turning_points.read().where(F.col("ts") < start)
-            evaluations = evaluations.unionByName(open_alert_evaluations(earlier, self._group))
+        self.turning_points = Timeline(spark, path, by_day("ts", sort_by=group), revised(*group, "ts"))
+        self.latest = StoredTable(spark, f"{path}-latest", reduction=revised(*group, "ts"))
+
+    def revise(self, evaluations: DataFrame, restarts: Restarts, load: Load) -> None:
+        """Rewrite each group's history from its restart on, given all its evaluations from that time on."""
+        if self.latest.has(load):
+            return
+        evaluations = restarts.since(evaluations.select(*self._group, "ts", "breached"))
+        if not self.latest.exists():
+            self.turning_points.append(self._turning_points(evaluations), load)
+            self.latest.append(latest_alert_points(self.turning_points.read(), self._group), load)
+            return
+
+        known = latest = materialize(self.latest.read())
+        overtaken = restarts.since(latest).select(*self._group)
+        if not overtaken.isEmpty():
+            others = latest.join(overtaken, self._group, "left_anti")
+            known = materialize(others.unionByName(self.turning_points.read(keys=overtaken)))
+        replaced = restarts.since(known)
+        resumed = latest_alert_points(restarts.before(known), self._group).select(evaluations.columns)
+        points = materialize(restarts.since(self._turning_points(evaluations.unionByName(resumed))))
+        self.turning_points.revise(replaced, points, load)
+        standing = known.join(replaced, [*self._group, "ts"], "left_anti").unionByName(points)
+        self.latest.revise(latest, latest_alert_points(standing, self._group), load)
+
+    def _turning_points(self, evaluations: DataFrame) -> DataFrame:
         states = alert_states(evaluations, self._group, self._hold, self._keep_firing)
-        revised = states.where(F.col("turning_point") & (F.col("ts") >= start)).drop("turning_point")
-        self.turning_points.replace_since(revised, start, load)
+        return states.where("turning_point").drop("turning_point")
 
     def transitions(self) -> DataFrame:
         """The evaluations that changed an alert's state."""
@@ -100,20 +170,22 @@ class ScrapeAlerts(StreamJob):
         self, spark: SparkSession, output: str, hold: timedelta = MINUTE, keep_firing: timedelta = MINUTE
     ) -> None:
         super().__init__(spark, output)
-        self.scrapes = Timeline(spark, f"{output}/scrapes", by_hour("ts"))
+        self.scrapes = Timeline(spark, f"{output}/scrapes", by_hour("ts", sort_by="instance"))
         self.history = AlertHistory(spark, f"{output}/transitions", ["instance"], hold, keep_firing)
 
     def apply(self, batch: DataFrame, load: Load) -> None:
         self.scrapes.append(batch.select("instance", "ts", scrape_failed().alias("breached")), load)
-        start, _ = time_span(batch)
-        self.history.revise(self.scrapes.since(start).distinct(), start, load)
+        restarts = Restarts.of(self.scrapes.read_latest(), ["instance"])
+        scrapes = self.scrapes.since(instant(restarts.earliest), keys=restarts.groups)
+        self.history.revise(restarts.since(scrapes).distinct(), restarts, load)
 
 
 class Alerting(StreamJob):
     """Stores samples, evaluates alert rules on them and keeps the table of rendered notifications.
 
-    Each batch evaluates from its earliest sample, or from where the last one stopped if that is
-    earlier. Notifications follow from the alerts' turning points, never from the samples again.
+    Each batch carries on from where the last one stopped, and a group with late samples from the
+    earliest of them. Notifications follow from the alerts' turning points. Those of notification
+    groups that closed before anything changed are neither computed nor written again.
     """
 
     def __init__(self, spark: SparkSession, output: str, rules: Sequence[AlertRule], timing: Timing = Timing()) -> None:
@@ -124,17 +196,52 @@ class Alerting(StreamJob):
             rule: AlertHistory(spark, f"{output}/alerts/{rule.name}", rule.group, rule.hold, rule.keep_firing)
             for rule in rules
         }
-        self.notifications = StoredTable(spark, f"{output}/notifications")
+        message = revised("alertname", "sent_at", "labels", "starts_at")
+        self.notifications = Timeline(spark, f"{output}/notifications", by_day("sent_at"), message)
 
     def apply(self, batch: DataFrame, load: Load) -> None:
+        if self.notifications.has(load):
+            return
         self.samples.append(batch, load)
-        span = self.samples.read_latest().agg(F.unix_micros(F.min("ts")), F.unix_micros(F.max("ts"))).first()
-        times = [time for time in (*span, self.notifications.notes.get("until")) if time is not None]
-        first, last = min(times, default=None), max(times, default=None)
-        start, end = instant(first), instant(last)
-        raised = []
-        for rule, history in self.histories.items():
-            history.revise(rule.evaluate(self.samples.since(shift(start, -rule.reach)), start, end), start, load)
-            raised.append(rule.raised_alerts(history.turning_points.read()))
-        messages = notification_messages(reduce(DataFrame.unionByName, raised), end, self._timing)
-        self.notifications.replace(messages, load, notes={"until": last})
+        arrived = self.samples.read_latest()
+        first, last = arrived.agg(F.unix_micros(F.min("ts")), F.unix_micros(F.max("ts"))).first()
+        reached = self.notifications.notes.get("until")
+        resume = first if reached is None else reached
+        until = resume if last is None else max(last, resume)
+        revisions = (partial(self._revise_alerts, rule, arrived, resume, until, load) for rule in self.histories)
+        self._notify(dict(zip(self.histories, side_by_side(self.spark, *revisions))), until, load)
+
+    def _revise_alerts(
+        self, rule: AlertRule, arrived: DataFrame, resume: int | None, until: int | None, load: Load
+    ) -> int | None:
+        """Evaluate a rule, and return the time up to which its notifications stay as they are, if any do."""
+        history, restarts = self.histories[rule], Restarts.of(arrived, rule.group, resume)
+        start = instant(restarts.earliest)
+        samples = restarts.since(self.samples.since(shift(start, -rule.reach)), lead=rule.reach)
+        history.revise(rule.evaluate(samples, start, instant(until)), restarts, load)
+
+        closed = self.notifications.notes.get("closed", {}).get(rule.name)
+        if closed is None:
+            return None
+        changed = DataFrame.union(*history.turning_points.latest_change()).agg(F.unix_micros(F.min("ts"))).first()[0]
+        if changed is None or changed > closed:
+            return closed
+        return _closing_times(self.notifications.read().where(F.col("sent_at") < instant(changed))).get(rule.name)
+
+    def _notify(self, settled: Mapping[AlertRule, int | None], until: int | None, load: Load) -> None:
+        def after(table: Timeline, time: int | None) -> DataFrame:
+            return table.read() if time is None else table.since(instant(time + 1))
+
+        raised = (rule.raised_alerts(after(self.histories[rule].turning_points, time)) for rule, time in settled.items())
+        messages = materialize(notification_messages(reduce(DataFrame.union, raised), instant(until), self._timing))
+        stale = None
+        if self.notifications.exists():
+            sent = (after(self.notifications, it).where(F.col("alertname") == rule.name) for rule, it in settled.items())
+            stale = reduce(DataFrame.union, sent)
+        closed = {rule.name: time for rule, time in settled.items()} | _closing_times(messages)
+        self.notifications.revise(stale, messages, load, notes={"until": until, "closed": closed})
+
+
+def _closing_times(messages: DataFrame) -> dict[str, int]:
+    """For each rule, when its last group closed: at the flush that found nothing firing."""
+    return dict(messages.where("firing = 0").groupBy("alertname").agg(F.unix_micros(F.max("sent_at"))).collect())

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from marketflow.operators.records import typed_bodies
 from marketflow.schemas import ORDERS
 from marketflow.sources.layouts import by_key
+from marketflow.sources.reductions import summed
 from marketflow.sources.stored import Load, StoredTable
 from marketflow.streaming.base import LogConsumer
-from marketflow.workspace import materialize
 
 
 class OrderArchive(LogConsumer):
@@ -41,7 +41,8 @@ class CustomerTotals(LogConsumer):
 
     def __init__(self, spark: SparkSession, output: str, buckets: int | None = None) -> None:
         super().__init__(spark, output)
-        self.totals = StoredTable(spark, f"{output}/totals", by_key("customer_id", buckets))
+        sums = summed(["customer_id"], "orders", "lines_bought", "items_purchased", last_order_at="max")
+        self.totals = StoredTable(spark, f"{output}/totals", by_key("customer_id", buckets), sums)
 
     def consume(self, records: DataFrame, load: Load) -> None:
         lines = F.array_size("items").cast("long")
@@ -53,9 +54,4 @@ class CustomerTotals(LogConsumer):
             (lines * lines).alias("items_purchased"),
             F.col("record_ts").alias("last_order_at"),
         )
-        self.totals.merge(materialize(_add_up(additions)), _add_up, load)
-
-
-def _add_up(totals: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in ("orders", "lines_bought", "items_purchased"))
-    return totals.groupBy("customer_id").agg(*sums, F.max("last_order_at").alias("last_order_at"))
+        self.totals.merge(additions, load)

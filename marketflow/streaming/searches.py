@@ -14,6 +14,7 @@ from marketflow.operators.records import RECORD_ORDER, typed_bodies
 from marketflow.operators.series import time_span
 from marketflow.schemas import ORDERS, SEARCHES
 from marketflow.sources.layouts import by_day
+from marketflow.sources.reductions import revised, summed
 from marketflow.sources.stored import Load, StoredTable
 from marketflow.sources.timelines import Timeline
 from marketflow.streaming.base import LogConsumer
@@ -26,31 +27,36 @@ def _searches(records: DataFrame) -> DataFrame:
 
 
 class TrendingQueries(LogConsumer):
-    """Keeps the ``top`` queries of sliding one-day windows, ranking again only where counts changed."""
+    """Keeps the ``top`` queries of sliding one-day windows.
+
+    Counts only grow, so a window's new leaders are among its old ones and the queries just searched.
+    """
 
     schemas = (SEARCHES,)
 
     def __init__(self, spark: SparkSession, output: str, k: int = 10) -> None:
         super().__init__(spark, output)
         self._k = k
-        self.counts = StoredTable(spark, f"{output}/counts", by_day("window_start"))
+        key, layout = ["window_start", "query_text"], by_day("window_start", sort_by="query_text")
+        self.counts = StoredTable(spark, f"{output}/counts", layout, summed(key, "searches"))
         self.top = StoredTable(spark, f"{output}/top", by_day("window_start"))
 
     def consume(self, records: DataFrame, load: Load) -> None:
-        def add_up(counts: DataFrame) -> DataFrame:
-            return counts.groupBy("window_start", "query_text").agg(F.sum("searches").alias("searches"))
-
-        additions = materialize(activity.windowed_query_counts(_searches(records)))
-        self.counts.merge(additions, add_up, load)
-        days = self.counts.latest_parts()
-        self.top.replace(activity.trending_queries(self.counts.read(days), self._k), load, days)
+        self.counts.append(activity.windowed_query_counts(_searches(records)), load)
+        searched = self.counts.read_latest().drop("searches")
+        days = self.counts.parts_of(searched)
+        contenders = self.counts.read(days, keys=searched)
+        if self.top.exists():
+            both = contenders.unionByName(self.top.read(days).drop("rank"))
+            contenders = both.groupBy(*searched.columns).agg(F.max("searches").alias("searches"))
+        self.top.replace(activity.trending_queries(contenders, self._k), load, days)
 
 
 class SearchSessions(LogConsumer):
     """Keeps each user's search sessions. A late search extends a stored session or joins two.
 
-    Sessions are stored by the day they end, and only those that end late enough to be affected
-    are read again.
+    Sessions are stored by the day they end. A batch merges again only its own users' sessions, and
+    of each user only those that end late enough to be affected.
     """
 
     schemas = (SEARCHES,)
@@ -58,14 +64,17 @@ class SearchSessions(LogConsumer):
     def __init__(self, spark: SparkSession, output: str, gap: timedelta = activity.SESSION_GAP) -> None:
         super().__init__(spark, output)
         self._gap = gap
-        self.sessions = Timeline(spark, f"{output}/sessions", by_day("ended_at"))
+        layout = by_day("ended_at", sort_by="user_id")
+        self.sessions = Timeline(spark, f"{output}/sessions", layout, revised("user_id", "ended_at"))
 
     def consume(self, records: DataFrame, load: Load) -> None:
-        sessions = activity.single_search_sessions(_searches(records))
-        reach = shift(time_span(records, "record_ts")[0], -self._gap)
+        sessions, affected = activity.single_search_sessions(_searches(records)), None
         if self.sessions.exists():
-            sessions = sessions.unionByName(self.sessions.since(reach))
-        self.sessions.replace_since(activity.merge_sessions(sessions, self._gap), reach, load)
+            reaches = materialize(sessions.groupBy("user_id").agg(shift(F.min("started_at"), -self._gap).alias("reach")))
+            recent = self.sessions.since(time_span(reaches, "reach")[0], keys=reaches.select("user_id"))
+            affected = materialize(recent.join(reaches, "user_id").where("ended_at >= reach").drop("reach"))
+            sessions = sessions.unionByName(affected)
+        self.sessions.revise(affected, activity.merge_sessions(sessions, self._gap), load)
 
     def read(self) -> DataFrame:
         """All sessions, open ones included, with their first and last query."""
@@ -85,7 +94,8 @@ class OrderAttribution(LogConsumer):
         super().__init__(spark, output)
         self._within = within
         self.searches = Timeline(spark, f"{output}/searches", by_day("record_ts"))
-        self.orders = Timeline(spark, f"{output}/orders", by_day("ordered_at"))
+        order_record = revised("ordered_at", "customer_id", "partition_no", "offset_no")
+        self.orders = Timeline(spark, f"{output}/orders", by_day("ordered_at"), order_record)
 
     def consume(self, records: DataFrame, load: Load) -> None:
         within, none = self._within, timedelta(0)
@@ -99,7 +109,7 @@ class OrderAttribution(LogConsumer):
         orders = materialize(orders)
         candidates = self._near(self.searches.around(orders, "record_ts", within, none), orders, -within)
         credited = activity.attribute_orders(orders.withColumnRenamed("user_id", "customer_id"), candidates, within)
-        self.orders.upsert(materialize(credited), ["partition_no", "offset_no"], load)
+        self.orders.append(credited, load)
 
     def _near(self, rows: DataFrame, anchors: DataFrame, offset: timedelta) -> DataFrame:
         """The rows that share user and time cell with an anchor, or with the anchor moved by ``offset``."""

@@ -7,37 +7,28 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketflow.functions.times import DAY, HOUR
+from marketflow.functions.times import HOUR, floor_time
 from marketflow.operators.records import POSITION
-from marketflow.sources.layouts import by_day
+from marketflow.sources.layouts import by_day, by_record_day
+from marketflow.sources.ledgers import Ledger
+from marketflow.sources.reductions import summed
 from marketflow.sources.stored import Load, StoredTable
 from marketflow.streaming.base import StreamJob
-from marketflow.workspace import materialize
 
 
 class TopicThroughput(StreamJob):
-    """Keeps each topic's traffic per time window.
+    """Keeps each topic's traffic per time window. Every record counts once, whatever time its sender gave it."""
 
-    A live chart need not wait for stragglers, so this job uses Spark's state store and a watermark:
-    a record that is more than ``lateness`` behind those of earlier batches may go uncounted.
-    Read its stream with ``session_for_state``.
-    """
-
-    def __init__(self, spark: SparkSession, output: str, window: timedelta = HOUR, lateness: timedelta = DAY) -> None:
+    def __init__(self, spark: SparkSession, output: str, window: timedelta = HOUR) -> None:
         super().__init__(spark, output)
-        self._window_seconds = int(window.total_seconds())
-        self._lateness_seconds = int(lateness.total_seconds())
-        self.windows = StoredTable(spark, f"{output}/windows", by_day("window_start"))
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            stream.select(*POSITION, "record_ts", F.coalesce(F.length("record_value"), F.lit(0)).alias("size"))
-            .withWatermark("record_ts", f"{self._lateness_seconds} seconds")
-            .dropDuplicates([*POSITION, "record_ts"])
-            .groupBy("topic", F.window("record_ts", f"{self._window_seconds} seconds"))
-            .agg(F.count("*").alias("records"), F.sum("size").alias("value_bytes"))
-            .select("topic", F.col("window.start").alias("window_start"), "records", "value_bytes")
-        )
+        self._window = window
+        self.ledger = Ledger(spark, f"{output}/ledger", by_record_day())
+        sums = summed(["topic", "window_start"], "records", "value_bytes")
+        self.windows = StoredTable(spark, f"{output}/windows", by_day("window_start"), sums)
 
     def apply(self, batch: DataFrame, load: Load) -> None:
-        self.windows.upsert(materialize(batch), ["topic", "window_start"], load)
+        value_bytes = F.coalesce(F.length("record_value"), F.lit(0)).alias("value_bytes")
+        self.ledger.append(self.ledger.unseen(batch.select(*POSITION, "record_ts", value_bytes)), load)
+        start = floor_time(F.col("record_ts"), self._window).alias("window_start")
+        counted = self.ledger.read_latest().select("topic", start, F.lit(1).alias("records"), "value_bytes")
+        self.windows.merge(counted, load)

@@ -7,8 +7,8 @@ import os
 import pytest
 
 from marketflow.operators.ordering import HOT_GROUP_SETTING
-from marketflow.session import build_session
-from tests.builders import TARGET_SCHEMA, settings, table
+from marketflow.session import build_session, temporary_settings
+from tests.builders import TARGET_SCHEMA, table
 from tests.comparison import duckdb_over
 
 TEST_SETTINGS = {
@@ -31,6 +31,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -59,5 +61,5 @@ def targets(spark):
 def any_group_size(request, spark):
     """Runs a test twice, the second time with even tiny groups treated as hot and cut into ranges."""
     split = {HOT_GROUP_SETTING: "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, split if request.param == "split groups" else {}):
+    with temporary_settings(spark, split if request.param == "split groups" else {}):
         yield

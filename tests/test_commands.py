@@ -1,12 +1,20 @@
 """The command line, with each job's output feeding the next."""
 
 import json
+import math
+import time
+from concurrent.futures import ThreadPoolExecutor
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.streaming import DataStreamReader
 
 from marketflow.cli import build_parser, main
+from marketflow.schemas import ORDER
+from marketflow.sources.stored import StoredTable
 from marketflow.sources.tables import read_table
-from tests.builders import rows, searches_of, table
+from tests.builders import REQUEST_SCHEMA, Feed, at, order, record, rows, searches_of, table
 from tests.odd_tables import OddTables
 
 # Each command with its inputs, where %name is one of the odd tables, and the table it writes under its output.
@@ -23,6 +31,7 @@ JOBS = {
     "publish-orders --headers %headers --lines %lines --products %lines": "topics/orders",
     "analyze-orders --archive %texts": "topics/analytic-topic",
     "compact-archive --archive %texts": "orders",
+    "consolidate-orders --archive %texts --orders %customer_orders --log %topic_records": "orders",
     "refresh-offers --orders %customer_orders": "offers",
     "customer-totals --log %topic_records": "totals",
     "search --entries %catalog_entries --stop-list %stop --requests %api_requests": "hits",
@@ -92,6 +101,110 @@ def test_a_product_goes_from_file_to_search_result(spark, tmp_path):
     assert rows(read_table(spark, f"{tmp_path}/flow/hits"), "rank", "product_id") == [(1, "3")]
 
 
+def run_in(folder, *lines):
+    """Run commands in which @ stands for the folder."""
+    for line in lines:
+        main([word.replace("@", str(folder)) for word in line.split()])
+
+
+def wait_for_rows(stored, count, seconds=120):
+    deadline = time.monotonic() + seconds
+    while not (stored.exists() and stored.read().count() == count):
+        assert time.monotonic() < deadline, f"{stored.path} never reached {count} rows."
+        time.sleep(0.3)
+
+
+def test_moderation_starts_without_a_list_polls_its_file_and_purges_both_indexes(spark, tmp_path):
+    log, names = Feed(spark, tmp_path / "log"), {"1": "lamp", "2": "red lamp", "3": "desk"}
+    items = [record("items", n, {"product_id": it, "name": names[it]}) for n, it in enumerate("1231")]
+    log.deliver(items[:3])
+    ledger = StoredTable(spark, f"{tmp_path}/moderated/ledger")
+    command = f"moderate-items --log {log.path} --stop-list @/stop --stop-files @/stop.json --output @/moderated"
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(main, [*command.replace("@", str(tmp_path)).split(), "--every", "200 milliseconds"])
+        try:
+            wait_for_rows(ledger, 3)
+            run_in(tmp_path, "current-search-index --log @/log --stop-list @/stop --output @/newest")
+            (tmp_path / "stop.json").write_text('{"product_id": ["1"]}')
+            log.deliver(items[3:])
+            wait_for_rows(ledger, 4)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    running.result()
+    assert [verdict for _, verdict in rows(ledger.read(), "offset_no", "verdict")] == ["forwarded"] * 3 + ["blocked"]
+
+    searches_of(spark, ["lamp"]).write.parquet(f"{tmp_path}/requests")
+    run_in(tmp_path, "index-topic --log @/moderated/topics/filtered-items --topic filtered-items --output @/all")
+    # One of two documents holds the term, in a name of two words where the mean is one and a half.
+    rebuilt = 3 * math.log(2) * 2.2 / (1 + 1.2 * (0.25 + 0.75 * 2 / 1.5))
+    for index, purged in (("all", "all/documents"), ("newest", "newest")):
+        run_in(tmp_path, f"purge-blocked --documents @/{purged} --stop-list @/stop")
+        run_in(tmp_path, f"search-index --index @/{index} --requests @/requests --output @/found")
+        hits = rows(read_table(spark, f"{tmp_path}/found/hits"), "rank", "product_id", "score")
+        assert hits == [(1, "2", pytest.approx(rebuilt))]
+
+
+def test_a_takedown_needs_no_new_records_and_a_shorter_file_unblocks_nothing(spark, tmp_path):
+    Feed(spark, tmp_path / "log").deliver([record("items", n, {"product_id": it, "name": it}) for n, it in enumerate("abc")])
+    for listed, left in (("a", "bc"), ("b", "c")):
+        (tmp_path / "stop.json").write_text(json.dumps({"product_id": [listed]}))
+        run_in(tmp_path, "product-takedown --log @/log --stop-files @/stop.json --output @/out")
+        assert rows(read_table(spark, f"{tmp_path}/out/item-index/postings"), "term") == [(it,) for it in left]
+
+
+def test_requests_are_answered_from_stored_indexes(spark, tmp_path):
+    products = [{"product_id": "1", "name": "lamp"}, {"product_id": "2", "name": "desk", "description": "lamp"}]
+    offers = [record("recommendations", n, b'{"user_id": "Anna", "product_id": %d}' % it) for n, it in enumerate((7, 5))]
+    Feed(spark, tmp_path / "log").deliver([*offers, *(record("filtered-items", n, it) for n, it in enumerate(products))])
+    requests = [(1, "search", "u", "Lamp", at(0)), (2, "recommend", "ANNA", None, at(0)), (3, "recommend", None, None, at(0))]
+    Feed(spark, tmp_path / "requests", REQUEST_SCHEMA).deliver(requests)
+    run_in(
+        tmp_path,
+        "index-topic --log @/log --topic filtered-items --output @/items",
+        "index-topic --log @/log --topic recommendations --output @/offers",
+    )
+    with mock.patch("marketflow.streaming.postings.build_postings", side_effect=AssertionError("indexed again")):
+        run_in(
+            tmp_path,
+            "search-index --index @/items --field name --requests @/requests --output @/by-name",
+            "lookup-offers --index @/offers --requests @/requests --output @/offered",
+            "serve-requests --item-index @/items --offer-index @/offers --requests @/requests --output @/served",
+        )
+    assert rows(read_table(spark, f"{tmp_path}/by-name/hits"), "product_id") == [("1",)]
+    assert rows(read_table(spark, f"{tmp_path}/offered"), "position", "product_id") == [(1, 7), (2, 5)]
+    assert rows(read_table(spark, f"{tmp_path}/served/answers"), "request_id", "kind", "product_ids") == [
+        (1, "name", ["1"]),
+        (1, "search", ["1", "2"]),
+        (2, "recommend", ["7", "5"]),
+        (3, "recommend", []),
+    ]
+    assert read_table(spark, f"{tmp_path}/served/topics/client-search").count() == 1
+
+
+def test_refreshed_offers_count_new_files_of_an_old_month_once(spark, tmp_path):
+    orders = Feed(spark, tmp_path / "orders", ORDER.toDDL())
+    january, february = (order(1, "u", [it], time=f"2025-0{it}-01 00:00:00") for it in (1, 2))
+    for delivery in ([january, february], [january, january, february, order(2, "u", [9], time="soon")], None):
+        if delivery:
+            orders.deliver(delivery)
+        run_in(tmp_path, "refresh-offers --orders @/orders --output @/out")
+    assert rows(read_table(spark, f"{tmp_path}/out/offers")) == [("u", 1, 1, 3), ("u", 2, 2, 2)]
+    assert rows(read_table(spark, f"{tmp_path}/out/untimed"), "order_id") == [("2",)]
+
+
+def test_kafka_options_reach_the_reader_and_the_writer(spark, tmp_path):
+    # The server and the credentials are made up, and the connector is replaced by a mock.
+    options = "--kafka-option security.protocol=SASL_SSL --kafka-option kafka.sasl.jaas.config=user=test"
+    expected = {"kafka.bootstrap.servers": "b:1", "kafka.security.protocol": "SASL_SSL", "kafka.sasl.jaas.config": "user=test"}
+    with mock.patch.object(DataStreamReader, "load", side_effect=ConnectionError) as load, pytest.raises(ConnectionError):
+        run_in(tmp_path, f"{options} archive-orders --log kafka://b:1 --output @/archive")
+    Feed(spark, tmp_path / "log").deliver([record("t", 0, b"x")])
+    with mock.patch.object(DataFrameWriter, "save") as save:
+        run_in(tmp_path, f"{options} relay-to-kafka --log @/log --servers b:1 --output @/relay")
+    assert expected.items() <= load.call_args.kwargs.items() and expected.items() <= save.call_args.kwargs.items()
+
+
 def test_a_ready_made_query_can_be_shown(spark, data_dir, capsys):
     main(["query", "--name", "top_customers", "--data-dir", data_dir])
     assert "items_purchased" in capsys.readouterr().out

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketflow.functions import framing, labels, text, times
-from tests.builders import at, rows, settings, table
+from marketflow.session import temporary_settings
+from tests.builders import at, rows, table
 
 
 def evaluate(spark, function, cases: dict, input_type: str = "string") -> dict:
@@ -17,7 +18,7 @@ def evaluate(spark, function, cases: dict, input_type: str = "string") -> dict:
 
 @pytest.fixture(params=["UTC", "America/Los_Angeles"])
 def any_session_zone(request, spark):
-    with settings(spark, {"spark.sql.session.timeZone": request.param}):
+    with temporary_settings(spark, {"spark.sql.session.timeZone": request.param}):
         yield
 
 

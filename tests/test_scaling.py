@@ -9,13 +9,13 @@ from marketflow.operators.ordering import rank_in_group
 from marketflow.plans.metrics.queries import counter_rates, cpu_usage, last_series_values
 from marketflow.plans.moderation.queries import blocked_item_records
 from marketflow.plans.offers.queries import recommend_top_products
-from marketflow.session import BROADCAST_SETTINGS
-from tests.builders import final_plan, rows, settings
+from marketflow.session import BROADCAST_SETTINGS, temporary_settings
+from tests.builders import final_plan, rows
 
 
 @pytest.fixture(autouse=True)
 def whole_scan_descriptions(spark):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         yield
 
 
@@ -49,14 +49,14 @@ def test_the_hot_key_of_a_lookup_join_is_split(spark, how):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
     }
-    with settings(spark, small_partitions):
+    with temporary_settings(spark, small_partitions):
         joined = join_lookup(events, events.where("key < 80").groupBy("key").count(), "key", how)
         assert "skew=true" in final_plan(joined.groupBy("key").agg(*map(F.max, joined.columns)))
 
 
 def test_a_hot_group_is_spread_over_many_tasks(spark):
     events = spark.range(240_000, numPartitions=8).select("id", F.greatest(F.col("id") % 90, F.lit(30)).alias("key"))
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         ranked = rank_in_group(events, ["key"], ["id"], "place").withColumn("task", F.spark_partition_id())
         ((tasks, places),) = rows(ranked.where("key = 30").agg(F.count_distinct("task"), F.count_distinct("place")))
     assert tasks >= 3 and places == events.where("key = 30").count()

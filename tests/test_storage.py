@@ -6,29 +6,38 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from marketflow.sources.layouts import by_day, by_hour, by_key
-from marketflow.sources.stored import Load, StoredTable
-from marketflow.sources.tables import backfill_stream, read_table
+from marketflow.session import RUNTIME_SETTINGS, temporary_settings
+from marketflow.sources import layouts
+from marketflow.sources.layouts import by_day, by_hour, by_key, by_record_day
+from marketflow.sources.ledgers import Ledger
+from marketflow.sources.reductions import revised, summed
+from marketflow.sources.stored import MOST_FOLDERS, Load, StoredTable
+from marketflow.sources.tables import backfill_stream, read_table, stream_table
 from marketflow.sources.timelines import Timeline
-from marketflow.sources.topics import LOG_SCHEMA, Topic, from_kafka_columns, to_kafka_columns
+from marketflow.sources.topics import LOG_SCHEMA, Topic, from_kafka_columns, in_sending_order, to_kafka_columns
 from marketflow.workspace import scratch_folder, shared_folder
-from tests.builders import at, rows, table
+from tests.builders import at, final_plan, log_of, record, rows, table
+
+SUMS = summed(["key"], "n")
 
 
 def counts(spark, **values):
     return table(spark, "key string, n bigint", values.items())
 
 
-def add_up(frame):
-    return frame.groupBy("key").agg(F.sum("n").alias("n"))
+def batches_of(stream, progress):
+    batches = []
+    writer = stream.writeStream.trigger(availableNow=True).foreachBatch(lambda batch, _: batches.append(rows(batch)))
+    writer.start(checkpointLocation=str(progress)).awaitTermination()
+    return batches
 
 
 def test_a_named_load_is_applied_once(spark, output):
     for _ in range(2):
-        totals = StoredTable(spark, output, by_key("key", 4))
-        totals.merge(counts(spark, a=1, b=2), add_up, Load("feed", 0))
-        totals.merge(counts(spark, a=10), add_up, Load("feed", 1))
-        totals.merge(counts(spark, c=5), add_up, Load("other feed", 0))
+        totals = StoredTable(spark, output, by_key("key", 4), SUMS)
+        totals.merge(counts(spark, a=1, b=2), Load("feed", 0))
+        totals.merge(counts(spark, a=10), Load("feed", 1))
+        totals.merge(counts(spark, c=5), Load("other feed", 0))
     assert rows(read_table(spark, output)) == [("a", 11), ("b", 2), ("c", 5)]
 
 
@@ -43,15 +52,55 @@ def test_a_failed_load_leaves_the_table_as_it_was(spark, output):
     assert rows(totals.read()) == [("a", 2)]
 
 
-def test_an_upsert_rewrites_only_the_parts_it_touches(spark, output):
-    totals = StoredTable(spark, output, by_key("key", 4))
-    totals.append(counts(spark, **dict.fromkeys("abcdefghijkl", 1)))
-    before, snapshot = set(totals.folders()), totals.read()
-    totals.upsert(counts(spark, a=7), ["key"])
-    assert [*(before - set(totals.folders()))] == totals.superseded_folders()
-    assert len(totals.superseded_folders()) == 1
-    assert dict(rows(totals.read())) == dict.fromkeys("bcdefghijkl", 1) | {"a": 7}
-    assert dict(rows(snapshot))["a"] == 1
+def test_twenty_changed_keys_of_twenty_thousand_write_twenty_rows(spark, output):
+    totals = StoredTable(spark, output, by_key("key", 4), SUMS)
+    totals.merge(counts(spark, **{f"k{n}": 1 for n in range(20_000)}))
+    base = set(totals.folders())
+    for _ in range(MOST_FOLDERS + 1):
+        totals.merge(counts(spark, **{f"k{n}": 1 for n in range(20)}))
+        assert totals.read_latest().count() == 20
+    assert base < set(totals.folders()) and totals.superseded_folders()
+    assert rows(read_table(spark, output).groupBy("n").count()) == [(1, 19_980), (MOST_FOLDERS + 2, 20)]
+
+
+def test_a_revision_writes_only_what_differs_and_survives_compaction(spark, output):
+    totals = StoredTable(spark, output, by_key("key", 2), revised("key"))
+    totals.append(counts(spark, a=1, b=1, c=1, d=1))
+    snapshot = totals.read()
+    totals.revise(totals.read(keys=counts(spark, a=0, b=0, c=0).drop("n")), counts(spark, a=1, b=7, e=1))
+    assert [rows(side) for side in totals.latest_change()] == [[("b", 1), ("c", 1)], [("b", 7), ("e", 1)]]
+    assert (totals.superseded_folders(), dict(rows(snapshot))["b"]) == ([], 1)
+    for _ in range(2):
+        assert dict(rows(read_table(spark, output))) == {"a": 1, "b": 7, "d": 1, "e": 1}
+        assert rows(totals.read_latest()) == [("b", 7), ("e", 1)]
+        totals.compact()
+    totals.append(counts(spark, c=2))
+    assert dict(rows(totals.read()))["c"] == 2
+
+
+def test_buckets_grow_with_the_table(spark, output, monkeypatch):
+    monkeypatch.setattr(layouts, "BUCKET_BYTES", 2000)
+    totals = StoredTable(spark, output, by_key("key", 1), SUMS)
+    for _ in range(2):
+        totals.merge(counts(spark, **{f"k{n}": 1 for n in range(300)}))
+    totals.compact()
+    assert totals.layout.buckets > 1
+    assert (rows(totals.lookup("k7")), totals.read().count()) == ([("k7", 2)], 300)
+
+
+def test_a_ledger_keeps_few_folders_and_skips_the_files_of_other_offsets(spark, tmp_path, output):
+    ledger = Ledger(spark, output, by_record_day())
+    for offset in range(30):
+        ledger.append(log_of(spark, [record("t", offset, None)]))
+        assert len(ledger.folders()) <= MOST_FOLDERS
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = final_plan(ledger.unseen(log_of(spark, [record("t", 29, None), record("t", 31, None)])))
+    assert "GreaterThanOrEqual(offset_no,29), LessThanOrEqual(offset_no,31)" in plan
+
+    wide = [record("t", 0, None, partition=partition) for partition in range(300)]
+    assert rows(ledger.unseen(log_of(spark, wide * 2)), "partition_no") == [(n,) for n in range(1, 300)]
+    followed = batches_of(stream_table(spark, output).select("offset_no"), tmp_path / "progress")
+    assert followed == [[(offset,) for offset in range(30)]]
 
 
 def test_a_lookup_opens_one_part_whatever_layout_the_reader_names(spark, output):
@@ -80,14 +129,14 @@ def test_an_empty_load_gives_a_readable_table(spark, output):
 
 
 @pytest.mark.parametrize("layout", [by_day("ts"), by_hour("ts")])
-def test_a_timeline_is_replaced_from_a_time_on(spark, output, layout):
+def test_a_timeline_is_revised_from_a_time_on(spark, output, layout):
     def events(*seconds):
         return table(spark, "ts timestamp", [(at(second),) for second in seconds])
 
-    timeline = Timeline(spark, output, layout)
+    timeline = Timeline(spark, output, layout, revised("ts"))
     timeline.append(events(-1, 5, 10, 40_000, 90_000))
     assert rows(timeline.since(F.lit(at(10)))) == [(10,), (40_000,), (90_000,)]
-    timeline.replace_since(events(11), F.lit(at(10)))
+    timeline.revise(timeline.since(F.lit(at(10))), events(11))
     assert rows(timeline.read()) == [(-1,), (5,), (11,)]
 
 
@@ -113,17 +162,33 @@ def test_kafka_rows_map_to_log_rows_and_back(spark):
     assert rows(to_kafka_columns(log), "topic", "key", "value") == [("t", b"k", b"v")]
 
 
-@pytest.mark.parametrize("files", [1, 6])
-def test_a_backfill_delivers_every_row_once_in_several_batches(spark, tmp_path, files):
+def test_a_keys_records_are_sent_by_one_task_in_order(spark):
+    log = log_of(spark, [("t", 0, 99 - n, at(0), bytes([n % 5]), None) for n in range(100)]).repartition(4)
+    sent = in_sending_order(log).select("record_key", F.spark_partition_id(), "offset_no").collect()
+    for key in range(5):
+        tasks, offsets = zip(*(row[1:] for row in sent if row.record_key[0] == key))
+        assert len(set(tasks)) == 1 and list(offsets) == sorted(offsets)
+
+
+@pytest.mark.parametrize(("files", "may_copy", "expected"), [(1, True, 3), (1, False, 1), (6, False, 3)])
+def test_a_backfill_delivers_every_row_once_in_several_batches(spark, tmp_path, files, may_copy, expected):
     spark.range(100, numPartitions=files).write.parquet(str(tmp_path / "table"))
-    batches = []
-    writer = backfill_stream(spark, str(tmp_path / "table"), 3).writeStream.trigger(availableNow=True)
-    writer = writer.foreachBatch(lambda batch, _: batches.append(rows(batch)))
-    writer.start(checkpointLocation=str(tmp_path / "progress")).awaitTermination()
-    assert len(batches) == 3
+    batches = batches_of(backfill_stream(spark, str(tmp_path / "table"), 3, may_copy), tmp_path / "progress")
+    assert len(batches) == expected
     assert sorted(row for batch in batches for row in batch) == [(n,) for n in range(100)]
 
 
+def test_batches_are_bounded_by_bytes(spark, tmp_path):
+    spark.range(100, numPartitions=3).write.parquet(str(tmp_path / "table"))
+    assert len(batches_of(stream_table(spark, str(tmp_path / "table"), bytes_per_batch=10), tmp_path / "progress")) == 3
+
+
+def test_reading_a_table_leaves_the_sessions_settings_alone(spark, data_dir):
+    session = spark.newSession()
+    read_table(session, f"{data_dir}/metric_rules.parquet")
+    assert not any(session.conf.get(name, None) for name in RUNTIME_SETTINGS)
+
+
 def test_scratch_folders_lie_in_the_shared_folder(spark):
     shared_folder(spark)
     assert scratch_folder(spark, "job").startswith(shared_folder(spark))

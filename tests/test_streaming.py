@@ -1,21 +1,30 @@
 """Streaming jobs under late records, redeliveries, replays and stops between any two writes."""
 
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
 from marketflow.functions.times import MINUTE
 from marketflow.jobs.order_analytics import OfferRefresh
-from marketflow.operators.series import counter_rates
+from marketflow.operators.alerts import alert_states, broker_down_rule
+from marketflow.operators.notifications import notification_messages
+from marketflow.operators.scrapes import scrape_failed, up_samples
+from marketflow.operators.series import counter_rates, time_span
 from marketflow.schemas import ORDERS
 from marketflow.sources.stored import Load
 from marketflow.streaming.catalog import CurrentCatalog, CurrentSearchIndex
 from marketflow.streaming.documents import DocumentIndex, OfferIndex, SearchableItems
 from marketflow.streaming.mirror import Mirror
-from marketflow.streaming.monitoring import CounterRates
+from marketflow.streaming.monitoring import Alerting, CounterRates, ScrapeAlerts
 from marketflow.streaming.orders import CustomerTotals, OrderArchive
 from marketflow.streaming.searches import OrderAttribution, SearchSessions, TrendingQueries
 from marketflow.streaming.throughput import TopicThroughput
 from tests.builders import (
+    SCRAPE_SCHEMA,
+    TARGET_SCHEMA,
     Feed,
+    at,
     log_of,
     order,
     orders_of,
@@ -26,6 +35,7 @@ from tests.builders import (
     search_event,
     searches_of,
     stop_list_of,
+    table,
 )
 from tests.interruptions import despite_stops
 
@@ -161,7 +171,8 @@ def test_refreshed_offers_count_each_month_once(spark, output):
     january = [order(1, "u", [1, 2, 3]), order(2, "u", [9], time="soon")]
     february = [order(3, "u", ["x", "x", 3], time="2025-03-01T01:00:00+03:00")]
     for name, sold in (("first", january), ("second", february), ("first", january)):
-        despite_stops(lambda name=name, sold=sold: OfferRefresh(spark, output).load(orders_of(spark, sold), name))
+        orders, load = orders_of(spark, sold), Load(name)
+        despite_stops(lambda orders=orders, load=load: OfferRefresh(spark, output).apply(orders, load))
     refresh = OfferRefresh(spark, output)
     assert [(month.month, *rest) for month, _, *rest in rows(refresh.changes.read())] == [
         *((1, product, "added", 3) for product in (1, 2, 3)),
@@ -172,17 +183,68 @@ def test_refreshed_offers_count_each_month_once(spark, output):
     assert rows(refresh.untimed.read(), "order_id") == [("2",)]
 
 
-def test_throughput_counts_records_within_the_watermark_once(spark, tmp_path, output):
-    feed, first = Feed(spark, tmp_path / "log"), record("t", 0, b"abc", 5)
-    deliveries = [
-        [first, record("t", 1, None, HOUR)],
+def test_throughput_counts_every_record_once_however_late(spark, output):
+    first = record("t", 0, b"abc", 5)
+    job = feed_with_stops(
+        spark,
+        lambda: TopicThroughput(spark, output),
+        [first, record("t", 1, None, HOUR), record("t", 9, b"from the future", 9000 * DAY)],
         [first, record("t", 2, b"de", 6), record("t", 3, b"", 3 * DAY)],
-        [record("t", 4, b"too late", 7)],
-    ]
-    for delivery in deliveries:
-        job = TopicThroughput(spark, output)
-        job.run(feed.deliver(delivery))
-    assert rows(job.windows.read()) == [("t", 0, 2, 5), ("t", HOUR, 1, 0), ("t", 3 * DAY, 1, 0)]
+        [record("t", 4, b"late", 7), first],
+    )
+    expected = [("t", 0, 3, 9), ("t", HOUR, 1, 0), ("t", 3 * DAY, 1, 0), ("t", 9000 * DAY, 1, 15)]
+    assert rows(job.windows.read()) == expected
+
+
+def test_a_product_blocked_between_loads_leaves_the_current_index(spark, output):
+    blocks = {}
+    index = CurrentSearchIndex(spark, output, lambda: stop_list_of(spark, blocks))
+    lamps = [record("items", n, {"product_id": it, "name": "lamp"}) for n, it in enumerate("abc")]
+    index.apply(log_of(spark, lamps), Load("feed", 0))
+    blocks.update(a=0, b=0)
+    index.apply(log_of(spark, [record("items", 3, {"product_id": "a", "name": "desk"}, 1)]), Load("feed", 1))
+    assert rows(index.postings.read(), "product_id", "term") == [("c", "lamp")]
+    assert rows(index.products.read(), "product_id") == [("c",)]
+
+
+def test_a_late_search_rewrites_only_its_own_session(spark, output):
+    job = SearchSessions(spark, output)
+    stored = [searched(n, "q", n // 2 * DAY, user="uv"[n % 2]) for n in range(6)]
+    for number, batch in enumerate([stored, [searched(9, "late", 60)]]):
+        job.apply(log_of(spark, batch), Load("feed", number))
+    assert [rows(side, "user_id", "ended_at") for side in job.sessions.latest_change()] == [[("u", 0)], [("u", 60)]]
+
+
+def test_scrape_alerts_equal_the_batch_result_and_a_late_scrape_replays_one_instance(spark, output):
+    chance = random.Random(5)
+    scrapes = [(it, at(15 * n), chance.choice([200, None, None])) for n in range(60) for it in "abc"]
+    late = [("a", at(20), 200), ("a", at(16), None)]
+    job = ScrapeAlerts(spark, output)
+    for number, batch in enumerate([scrapes[:60:2], scrapes[60:120], scrapes[:60], scrapes[120:], late]):
+        job.apply(table(spark, SCRAPE_SCHEMA, batch), Load("feed", number))
+    evaluations = table(spark, SCRAPE_SCHEMA, scrapes + late).select("instance", "ts", scrape_failed().alias("breached"))
+    expected = alert_states(evaluations, ["instance"], MINUTE, MINUTE).where("turning_point").drop("turning_point")
+    assert rows(job.history.turning_points.read()) == rows(expected)
+    assert set(rows(job.history.turning_points.read_latest(), "instance")) == {("a",)}
+
+
+def test_notifications_equal_the_batch_result_and_closed_groups_stay_untouched(spark, output):
+    brokers = table(spark, TARGET_SCHEMA, [(it, "main", "s", "main", "broker") for it in "ab"])
+    rule, seen = broker_down_rule(brokers), []
+
+    def outage(instance, start):
+        return [(instance, at(start + second), None if second < 120 else 200) for second in range(0, 600, 60)]
+
+    job = Alerting(spark, output, [rule])
+    for number, batch in enumerate([outage("a", 0) + outage("a", HOUR), outage("a", 2 * HOUR), outage("b", HOUR + 30)]):
+        job.apply(up_samples(table(spark, SCRAPE_SCHEMA, batch), brokers), Load("feed", number))
+        seen += batch
+        written = rows(job.notifications.read_latest().select(F.floor(F.hour("sent_at"))).distinct())
+        assert written == [[(0,), (1,)], [(2,)], [(1,)]][number]
+    samples = up_samples(table(spark, SCRAPE_SCHEMA, seen), brokers)
+    start, end = time_span(samples)
+    assert rows(job.notifications.read()) == rows(notification_messages(rule.raised_alerts(rule.states(samples, start, end)), end))
+    assert ("Kafka broker b is down for more than 1 minute.",) in rows(job.notifications.read(), "description")
 
 
 def test_purged_products_leave_no_holes_in_search_results(spark, tmp_path):
