@@ -4,10 +4,14 @@ Moderators confirm toxic texts but rarely vouch for clean ones. The risk on clea
 estimated: it is the risk of calling all unlabelled text clean, less the toxic share of that risk. A
 flexible model would push this estimate below zero by overfitting, so it is held at zero, as in the
 non-negative risk estimator of Kiryo, Niu, du Plessis and Sugiyama (2017).
+
+The whole corpus is the unlabelled text. It is dealt into random lots, a task fits one model per lot
+against the confirmed texts, and the models' weights are averaged.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
@@ -20,18 +24,21 @@ from pyspark.sql import functions as F
 
 from marketflow.llm.batches import run_starts
 from marketflow.llm.classifying import sample_texts, score_column, steps
+from marketflow.llm.documents import KEY, key_columns, text_of
 from marketflow.llm.terms import HASH_BITS, STEM_CHARS, WORD, Terms, TermScanner, add_counts
 from marketflow.workspace import store
 
 MAX_TOXIC = 4_000
-MAX_UNLABELLED = 16_000
 VOCABULARY_SIZE = 512
+LOT_TEXTS = 16_000
 
+# The vocabulary is chosen among this many of the words that most confirmed texts have.
+_CANDIDATE_WORDS = 50_000
 _EPOCHS, _LEARNING_RATE = 300, 0.15
 # What a unit of weight costs, counted in confirmed texts that the model gets wrong.
 _WEIGHT_COST = 0.1
-# A word counts fully in a text of the typical length, slowly less in longer ones, and a little more in short ones.
-_TYPICAL_WORDS, _SHORT_WORDS = 300, 100
+# A word counts fully in a text of the typical length, less in longer ones, and a little more in short ones.
+_TYPICAL_WORDS, _SHORT_WORDS = 300, 300
 
 
 class ToxicityModel(NamedTuple):
@@ -47,31 +54,39 @@ def train_toxicity(
     toxic_ids: DataFrame,
     prior: float,
     max_toxic: int = MAX_TOXIC,
-    max_unlabelled: int = MAX_UNLABELLED,
     vocabulary_size: int = VOCABULARY_SIZE,
+    lot_texts: int = LOT_TEXTS,
 ) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` is in ``toxic_ids``, against all of ``docs`` as unlabelled.
 
-    ``prior`` is the share of toxic texts in ``docs``. The model is fitted on at most ``max_toxic``
-    confirmed and ``max_unlabelled`` other whole texts. Repeated ids count once and null ids not at all.
-    Without a confirmed example the model gives every text the prior.
+    ``prior`` is the share of toxic texts in ``docs``. At most ``max_toxic`` confirmed texts are used,
+    and every unlabelled one, in lots of about ``lot_texts``. Repeated rows are fitted once, and a null
+    id confirms nothing. Without a confirmed text the model gives every text the prior.
     """
     if not 0 <= prior <= 1:
         raise ValueError("The prior is a share from 0 to 1.")
-    toxic = sample_texts(docs, toxic_ids.select("doc_id").distinct(), max_toxic).withColumn("confirmed", F.lit(True))
-    others = sample_texts(docs, docs.select("doc_id").distinct(), max_unlabelled).withColumn("confirmed", F.lit(False))
-    sample = store(toxic.unionByName(others).select("text", "confirmed"), "toxicity-sample")
-    sizes = dict(sample.groupBy("confirmed").count().collect())
-    if len(sizes) < 2:
+    keyed_text = [*key_columns(), text_of().alias("text")]
+    confirmed = store(sample_texts(docs, toxic_ids.select("doc_id").distinct(), max_toxic).select(keyed_text), "toxic")
+    unlabelled = docs.select(keyed_text)
+    n_confirmed, n_unlabelled = confirmed.count(), unlabelled.count()
+    if not n_confirmed:
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), _log_odds(prior))
 
-    vocabulary = _telling_words(sample, sizes[True] / (sizes[True] + sizes[False]), vocabulary_size)
-    columns = "confirmed boolean, words array<int>, strengths array<double>"
-    examples = sample.mapInArrow(partial(_sparse_features, vocabulary=vocabulary), columns).toArrow()
-    words, strengths = examples["words"].combine_chunks(), examples["strengths"].combine_chunks()
-    cells = (words.value_parent_indices().to_numpy(), words.flatten().to_numpy(), strengths.flatten().to_numpy())
-    weights = fit_non_negative_pu(*cells, examples["confirmed"].to_numpy(), len(vocabulary), prior)
-    return ToxicityModel(vocabulary, weights[:-1], float(weights[-1]))
+    vocabulary = _telling_words(confirmed, unlabelled, n_confirmed / (n_confirmed + n_unlabelled), vocabulary_size)
+    positives = docs.sparkSession.sparkContext.broadcast(_with_features(confirmed, vocabulary).toArrow())
+
+    def fit_lot(lot: pa.Table) -> pa.Table:
+        sides = [side.sort_by([(name, "ascending") for name in KEY]) for side in (positives.value, lot)]
+        features = pa.concat_arrays([side["features"].combine_chunks() for side in sides])
+        cells = (column.to_numpy() for column in (features.value_parent_indices(), *features.flatten().flatten()))
+        weights = fit_non_negative_pu(*cells, np.arange(len(features)) < n_confirmed, len(vocabulary), prior)
+        return pa.table({"entry": np.arange(len(weights)), "weight": weights})
+
+    lot = F.pmod(F.xxhash64(*KEY), F.lit(math.ceil(n_unlabelled / lot_texts)))
+    lots = _with_features(unlabelled, vocabulary).dropDuplicates(KEY).withColumn("lot", lot).groupBy("lot")
+    averaged = lots.applyInArrow(fit_lot, "entry long, weight double").groupBy("entry").avg("weight")
+    *weights, bias = (weight for _, weight in sorted(averaged.collect()))
+    return ToxicityModel(vocabulary, np.array(weights), bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -117,24 +132,40 @@ def fit_non_negative_pu(
     return weights
 
 
-def _telling_words(sample: DataFrame, confirmed_share: float, size: int) -> np.ndarray:
-    """The words that most surely occur in more of the confirmed texts than of the unlabelled ones."""
-    tallies = sample.mapInArrow(_texts_per_word, "word long, confirmed long, texts long").groupBy("word")
-    confirmed, texts = F.sum("confirmed"), F.sum("texts")
-    excess = tallies.agg(((confirmed - confirmed_share * texts) / F.sqrt(texts + 1)).alias("excess"))
-    best = excess.where(F.col("excess") > 0).orderBy(F.desc("excess"), "word").limit(size)
-    return np.sort(best.toArrow()["word"].to_numpy())
+def _telling_words(confirmed: DataFrame, unlabelled: DataFrame, confirmed_share: float, size: int) -> np.ndarray:
+    """The words that most surely occur in more of the confirmed texts than their use in the corpus explains."""
 
+    def texts_per_word(texts: DataFrame, among: np.ndarray | None = None) -> DataFrame:
+        tallies = texts.select("text").mapInArrow(partial(_tallies, among=among), "word long, texts long")
+        return tallies.groupBy("word").agg(F.sum("texts").alias("texts"))
 
-def _texts_per_word(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    candidates = texts_per_word(confirmed).orderBy(F.desc("texts"), "word").limit(_CANDIDATE_WORDS)
+    words, in_confirmed = (column.to_numpy() for column in candidates.toArrow().sort_by("word").columns)
+    in_all = in_confirmed + texts_per_word(unlabelled, words).toArrow().sort_by("word")["texts"].to_numpy()
+    excess = (in_confirmed - confirmed_share * in_all) / np.sqrt(in_all + 1)
+    best = np.argsort(-excess, kind="stable")[:size]
+    return np.sort(words[best[excess[best] > 0]])
+
+
+def _tallies(batches: Iterable[pa.RecordBatch], among: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    """In how many texts each word occurs: step by step, or for a whole task if the words are known."""
     scanner = TermScanner()
-    for batch in batches:
-        for texts, confirmed in zip(steps(batch["text"]), steps(batch["confirmed"])):
-            found = (pair for terms in scanner.scan(texts) for pair in _words_and_stems(terms))
-            uses = _distinct(np.concatenate([_distinct(text_no << HASH_BITS | word) for text_no, word in found]))
-            word, word_no, count = np.unique(uses % 2**HASH_BITS, return_inverse=True, return_counts=True)
-            in_confirmed = np.bincount(word_no[np.array(confirmed)[uses >> HASH_BITS]], minlength=len(word))
-            yield pa.record_batch({"word": word, "confirmed": in_confirmed, "texts": count})
+    counted = (_texts_with_each_word(scanner, texts) for batch in batches for texts in steps(batch["text"]))
+    if among is None:
+        yield from (pa.record_batch({"word": words, "texts": counts}) for words, counts in counted)
+    elif len(among):
+        totals = np.zeros(len(among), np.int64)
+        for words, counts in counted:
+            places = np.searchsorted(among, words) % len(among)
+            known = among[places] == words
+            totals[places[known]] += counts[known]
+        yield pa.record_batch({"word": among[totals > 0], "texts": totals[totals > 0]})
+
+
+def _texts_with_each_word(scanner: TermScanner, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    found = (pair for terms in scanner.scan(texts) for pair in _words_and_stems(terms))
+    uses = _distinct(np.concatenate([_distinct(text_no << HASH_BITS | word) for text_no, word in found]))
+    return np.unique(uses % 2**HASH_BITS, return_counts=True)
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
@@ -158,19 +189,25 @@ def _features(scanner: TermScanner, texts: list[str], vocabulary: np.ndarray) ->
         for text_no, hashes in _words_and_stems(terms):
             entry = pc.index_in(hashes, entries).fill_null(-1).to_numpy()
             add_counts(counts, text_no[entry >= 0], entry[entry >= 0])
-    return np.log1p(counts) * ((_TYPICAL_WORDS + _SHORT_WORDS) / (lengths[:, None] + _SHORT_WORDS)) ** 0.25
+    return np.log1p(counts) * np.sqrt((_TYPICAL_WORDS + _SHORT_WORDS) / (lengths[:, None] + _SHORT_WORDS))
 
 
-def _sparse_features(batches: Iterable[pa.RecordBatch], vocabulary: np.ndarray) -> Iterator[pa.RecordBatch]:
-    scanner = TermScanner()
-    for batch in batches:
-        for texts, confirmed in zip(steps(batch["text"]), steps(batch["confirmed"])):
-            features = _features(scanner, texts, vocabulary)
-            rows, words = np.nonzero(features)
-            offsets = pa.array(np.searchsorted(rows, np.arange(len(texts) + 1)), pa.int32())
-            cells = words.astype(np.int32), features[rows, words]
-            lists = [pa.ListArray.from_arrays(offsets, column) for column in cells]
-            yield pa.record_batch([pa.array(confirmed), *lists], ["confirmed", "words", "strengths"])
+def _with_features(texts: DataFrame, vocabulary: np.ndarray) -> DataFrame:
+    """Each text's key and its non-zero ``features``."""
+
+    @F.arrow_udf("array<struct<entry:bigint,value:double>>")
+    def sparse(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        scanner = TermScanner()
+        for batch in batches:
+            yield pa.concat_arrays([_non_zero(_features(scanner, step, vocabulary)) for step in steps(batch)])
+
+    return texts.select(*KEY, sparse("text").alias("features"))
+
+
+def _non_zero(features: np.ndarray) -> pa.Array:
+    rows, entries = np.nonzero(features)
+    cells = pa.StructArray.from_arrays([entries, features[rows, entries]], ["entry", "value"])
+    return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(features) + 1)), cells)
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -179,4 +216,4 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
 
 def _log_odds(share: float) -> float:
     share = min(max(share, 1e-12), 1 - 1e-12)
-    return float(np.log(share / (1 - share)))
+    return math.log(share / (1 - share))

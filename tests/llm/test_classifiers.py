@@ -49,7 +49,8 @@ def test_the_risk_on_clean_text_is_not_driven_below_zero():
 def toxicity_model(spark):
     docs = [(n, insulting(n) if n % 5 == 0 else prose(n, 60)) for n in range(500)]
     confirmed = table(spark, "doc_id bigint", [(n,) for n in [*range(0, 500, 15), 0, None, 9999]])
-    return train_toxicity(with_clashes(documents_of(spark, [*docs, docs[0], (None, "x"), (500, None)])), confirmed, 0.2)
+    unlabelled = with_clashes(documents_of(spark, [*docs, docs[0], (None, "x"), (500, None)]))
+    return train_toxicity(unlabelled, confirmed, prior=0.2, lot_texts=200)
 
 
 def test_unseen_toxic_texts_are_told_from_clean_ones(spark, toxicity_model):
@@ -65,6 +66,8 @@ def test_unseen_toxic_texts_are_told_from_clean_ones(spark, toxicity_model):
 def test_without_confirmed_texts_everything_scores_the_prior(spark):
     docs, nothing = documents_of(spark, [(1, "text")]), documents_of(spark, [])
     assert rows(score_toxicity(docs, train_toxicity(docs, nothing, 0.25)), "score") == [(0.25,)]
+    wordless = documents_of(spark, [(1, None), (2, "?")])
+    assert len(set(rows(score_toxicity(wordless, train_toxicity(wordless, wordless, 0.25)), "score"))) == 1
     assert rows(score_toxicity(nothing, train_toxicity(nothing, nothing, 0))) == []
 
 
