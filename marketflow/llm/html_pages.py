@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from html import unescape
 
@@ -56,7 +57,7 @@ _MENU_LINKS, _MENU_LINK_SHARE = 3, 0.8
 class _Element:
     """An element with what is known of it, and of all the text below it once the page has been read."""
 
-    furniture = named_content = has_headline = has_main = holds_container = False
+    furniture = named_content = is_header = has_headline = has_main = False
     chars = link_chars = links = 0
     prose = score = 0.0
     classes = name = ""
@@ -65,7 +66,7 @@ class _Element:
         self.tag, self.parent = tag, parent
         self.in_article = tag == "article" or parent is not None and parent.in_article
         if tag in _FURNITURE or tag in _CONTROLS:
-            self.furniture = True
+            self.furniture, self.is_header = True, tag == "header"
         if attribute_text:
             self._read_attributes(attribute_text)
 
@@ -74,12 +75,13 @@ class _Element:
         self.classes = attributes.get("class", "")
         names = f"{self.classes} {attributes.get('id', '')}".split()
         self.name = names[0] if names else ""
-        worded = (_NAME_WORD.findall(name) for name in (*names, attributes.get("role", ""), attributes.get("itemprop", "")))
+        worded = map(_NAME_WORD.findall, (*names, attributes.get("role", ""), attributes.get("itemprop", "")))
         words = {word.lower() for name in worded if name and name[0].lower() not in _QUALIFIERS for word in name}
         hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
         if hidden or _INVISIBLE.search(attributes.get("style", "")) or not words.isdisjoint(_FURNITURE_WORDS):
             self.furniture = True
         self.named_content = not words.isdisjoint(_CONTENT_WORDS)
+        self.is_header |= "header" in words
 
     def step(self) -> str:
         """The tag and first class, or else id, without numbers that differ from page to page."""
@@ -182,7 +184,7 @@ class Page:
         parent = self._open[-1]
         if tag == "h1" and parent.in_article and not self._headline_seen:
             # An article's own header is furniture, but its headline is not.
-            parent, self._headline_seen = parent.parent if parent.tag == "header" else parent, True
+            parent, self._headline_seen = parent.parent if parent.is_header else parent, True
         self._elements.append(element := _Element(tag, parent, attributes))
         self._open.append(element)
         self._open_tags[tag] = self._open_tags.get(tag, 0) + 1
@@ -212,7 +214,7 @@ class Page:
             element.has_main |= element.tag == "main"
             element.has_headline |= element.tag == "h1"
             if element.furniture:
-                holds_most = 2 * (element.chars - element.link_chars) > page_prose
+                holds_most = element.tag == "article" or 2 * (element.chars - element.link_chars) > page_prose
                 may_wrap = element.tag in _CONTAINERS or element.tag == "form"
                 element.furniture = not (element.has_main or may_wrap and element.has_headline and holds_most)
             elif element.links >= _MENU_LINKS and element.tag not in _PARAGRAPHS and not element.has_headline:
@@ -227,28 +229,29 @@ class Page:
 
     def _score(self) -> list[_Element]:
         """Score the containers outside all furniture by the prose in and, less so, below them."""
-        visible, alike = {self._elements[0]: None}, {}
+        visible = {self._elements[0]: None}
         for element in self._elements:
             if element.parent in visible and not element.furniture:
-                visible[element] = kind = (element.parent, element.tag, element.classes)
-                alike[kind] = alike.get(kind, 0) + 1
+                visible[element] = (element.parent, element.tag, element.classes)
+        alike = Counter(visible.values())
+        boxes = Counter(element.parent for element in visible if element.tag in _CONTAINERS and element.chars)
+        headed = {element.parent for element in visible if element.tag == "h1"}
 
-        candidates, headed = [], set()
+        candidates = []
         for element, kind in reversed(visible.items()):
-            share = 1.0
-            if element.tag in _CONTAINERS or element.parent is None:
+            parent, share = element.parent, 1.0
+            if element.tag in _CONTAINERS or parent is None:
                 named = _NAME_BONUS if element.named_content or element.tag == "main" else 1
                 element.score = element.prose * (_ARTICLE_BONUS if element.tag == "article" else named)
                 element.score *= _HEADLINE_BONUS if element in headed else 1
                 candidates.append(element)
-                # The parts of an article, and a series of like sections, belong together.
-                in_series = kind and alike[kind] > 1 and (element.classes or element.tag == "section")
-                if not (in_series or kind and element.parent.in_article):
-                    share = _HANDED_UP
-            elif element.has_headline:
-                headed.add(element.parent)
-            if element.parent:
-                element.parent.prose += share * element.prose
+            if parent and element.tag in _CONTAINERS:
+                # The parts of an article belong together, as do like sections, and a headline and its only text.
+                in_series = alike[kind] > 1 and (element.classes or element.tag == "section")
+                under_headline = parent in headed and parent.parent and boxes[parent] == 1
+                share = 1.0 if parent.in_article or in_series or under_headline else _HANDED_UP
+            if parent:
+                parent.prose += share * element.prose
         return candidates
 
 

@@ -34,6 +34,18 @@ def test_furniture_is_left_out(template):
     assert Page(html).main_text() == f"Title\n{STORY}"
 
 
+@pytest.mark.parametrize(
+    "template",
+    [
+        "<div class=a><h1>Title</h1><div class=text><p>{story}</p></div></div><div class=b>Other</div>",
+        "<article class='share-on'><div class='entry-header'><h1>Title</h1>Byline</div><div>{story}</div></article>",
+        "<table><tr><td><a href=a>A</a><td><h1>Title</h1><p>{story}<td>Other</table>",
+    ],
+)
+def test_the_headline_stays_with_its_text(template):
+    assert Page(template.format(story=STORY) + FURNITURE).main_text() == f"Title\n{STORY}"
+
+
 @pytest.mark.parametrize(
     ("inside", "text"),
     [
