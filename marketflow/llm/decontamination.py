@@ -14,13 +14,13 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketflow.functions.expressions import let, once
+from marketflow.functions.expressions import once
 from marketflow.llm.documents import KEY, attach, key_columns
 from marketflow.llm.words import words
 from marketflow.workspace import store
 
-# A benchmark with up to this many seeds, of 32 bytes each, is broadcast. A larger one is shuffled.
-BROADCAST_SEEDS = 4_000_000
+# Seeds and document keys, a few numbers each, are broadcast up to this count and shuffled beyond it.
+BROADCAST_ROWS = 4_000_000
 
 
 def _ones(mask: str) -> list[int]:
@@ -42,16 +42,15 @@ class OverlapRule:
     def __post_init__(self) -> None:
         if not self.masks or any(set(mask) - {"0", "1"} or "1" not in mask for mask in self.masks):
             raise ValueError("A mask consists of zeros and at least one one.")
-        placed = [
-            {shift + place for place in _ones(mask)} for mask in self.masks for shift in range(self.window - len(mask) + 1)
-        ]
+        shifted = ((mask, shift) for mask in self.masks for shift in range(self.window - len(mask) + 1))
+        placed = [{shift + place for place in _ones(mask)} for mask, shift in shifted]
         for changed in combinations(range(self.window), self.substitutions):
             if not any(seed.isdisjoint(changed) for seed in placed):
                 raise ValueError(f"The masks would miss an overlap whose words {changed} were replaced.")
 
 
 def find_overlaps(
-    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule(), broadcast_seeds: int = BROADCAST_SEEDS
+    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule(), broadcast_rows: int = BROADCAST_ROWS
 ) -> DataFrame:
     """The verified alignments of ``benchmark`` items (``item_id``, ``text``) with documents.
 
@@ -66,14 +65,14 @@ def find_overlaps(
     distinct = worded.groupBy("words").agg(F.min("item_id").alias("item_id"))
     items = store(distinct.withColumn("item", F.monotonically_increasing_id()), "benchmark-items")
     index = store(_seeds(items, ["item"], rule).withColumnRenamed("position", "item_position"), "benchmark-seeds")
-    if index.count() <= broadcast_seeds:
-        index = F.broadcast(index)
 
-    hits = _seeds(docs.select(*key_columns(), words(F.col("text")).alias("words")), KEY, rule).join(index, "seed")
+    seeds = _seeds(docs.select(*key_columns(), words(F.col("text")).alias("words")), KEY, rule)
+    hits = seeds.join(_broadcast_if_few(index, broadcast_rows), "seed")
     shift = (F.col("position") - F.col("item_position")).alias("shift")
     alignments = store(hits.select(*KEY, "item", shift).distinct(), "alignments")
 
-    suspects = docs.select(*key_columns(), "doc_id", "text").join(alignments.select(*KEY).distinct(), KEY, "left_semi")
+    accused = _broadcast_if_few(alignments.select(*KEY).distinct(), broadcast_rows)
+    suspects = docs.select(*key_columns(), "doc_id", "text").join(accused, KEY, "left_semi")
     texts = suspects.dropDuplicates(KEY).select(*KEY, "doc_id", words(F.col("text")).alias("doc_words"))
     return _verify(texts.join(alignments.join(items, "item"), KEY), rule)
 
@@ -90,14 +89,19 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule
         F.max("matched_words").alias("matched_words"),
     )
     clean = {"contaminated": False, "n_items": 0, "matched_words": 0}
-    flagged = attach(docs, store(summary, "contaminated"))
+    flagged = attach(docs, _broadcast_if_few(store(summary, "contaminated")))
     return flagged.withColumns({name: F.coalesce(name, F.lit(value)) for name, value in clean.items()})
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """The rows, unchanged, of the documents without any of the overlaps of ``find_overlaps``."""
     contaminated = store(find_overlaps(docs, benchmark, rule).select(*KEY).distinct(), "contaminated")
-    return attach(docs, contaminated, "left_anti")
+    return attach(docs, _broadcast_if_few(contaminated), "left_anti")
+
+
+def _broadcast_if_few(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """Contamination is usually rare, and then the corpus need not be shuffled at all."""
+    return F.broadcast(rows) if rows.count() <= limit else rows.hint("merge")
 
 
 def _seeds(texts: DataFrame, key: list[str], rule: OverlapRule) -> DataFrame:

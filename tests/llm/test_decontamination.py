@@ -30,16 +30,16 @@ def overlaps_by_brute_force(text, item):
     )
 
 
-@pytest.mark.parametrize("broadcast_seeds", [0, 10_000])
-def test_every_overlap_with_up_to_two_substitutions_is_found(spark, broadcast_seeds):
+@pytest.mark.parametrize("broadcast_rows", [0, 10_000])
+def test_every_overlap_with_up_to_two_substitutions_is_found(spark, broadcast_rows):
     window, short = " ".join(QUESTION.split()[4:17]), prose(1, 9)
     items = [QUESTION, short, "too few words", "la " * 30]
     texts = [f"{prose(2, 3)} {replaced(window, it)}" for count in (2, 3) for it in combinations(range(13), count)]
     texts += [window[3:], short, replaced(short, [8]), "too few words", "la " * 12, "la " * 99, prose(3, 50)]
     texts += [QUESTION.upper().replace(" ", ",\n"), f"{prose(4, 3000)} {QUESTION}"]
     docs, benchmark = documents_of(spark, enumerate(texts)), benchmark_of(spark, enumerate(items))
-    found = find_overlaps(docs, benchmark, broadcast_seeds=broadcast_seeds)
-    pairs = [(n, m) for n, text in enumerate(texts) for m, item in enumerate(items) if overlaps_by_brute_force(text, item)]
+    found = find_overlaps(docs, benchmark, broadcast_rows=broadcast_rows)
+    pairs = [(n, m) for n, a in enumerate(texts) for m, b in enumerate(items) if overlaps_by_brute_force(a, b)]
     assert len(pairs) > 78
     assert sorted(set(rows(found, "doc_id", "item_id"))) == pairs
 
