@@ -117,7 +117,7 @@ def drop_near_duplicates(
     details, rank = unused_name(docs, "details"), unused_name(docs, "rank")
     described = keyed.withColumn(details, F.to_json(F.struct("*").dropFields("text")))
     single = top_per_group(described, key, [details], 1, rank).drop(details, rank)
-    return single.join(keepers.toDF(*key), key, "left_semi").drop(*key)
+    return single.join(keepers.toDF(*key).hint("merge"), key, "left_semi").drop(*key)
 
 
 def popcount_embedding(fingerprint: Column, segment_bits: int) -> Column:

@@ -50,7 +50,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, lot_pieces: int = L
     dealt = numbered.select("row", "room", F.pmod(F.xxhash64("row"), F.lit(lots)).alias("lot"))
     places = dealt.groupBy("lot").applyInArrow(pack_lot, "row long, sequence long, at long")
     sequence, offset = unused_name(pieces, "sequence"), unused_name(pieces, "offset")
-    placed = numbered.join(places, "row").select(*names, "sequence", "at").toDF(*pieces.columns, sequence, offset)
+    placed = numbered.join(places.hint("shuffle_hash"), "row").select(*names, "sequence", "at")
+    placed = placed.toDF(*pieces.columns, sequence, offset)
     return placed.withColumns({"sequence_id": F.col(sequence), "offset": F.col(offset)}).drop(sequence, offset)
 
 

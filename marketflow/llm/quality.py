@@ -57,7 +57,7 @@ def train_quality(
     ``max_examples * dimensions`` numbers. Null labels and ids are passed over. Several labels of one id
     are averaged, and so are those of equal texts, which vote once. No labels give a model without voters.
     """
-    known = labels.where(F.col(label).isNotNull()).groupBy("doc_id").agg(F.avg(F.col(label).cast("double")).alias("label"))
+    known = labels.groupBy("doc_id").agg(F.avg(F.col(label).cast("double")).alias("label")).dropna()
     described = sample_texts(docs, known, max_examples).mapInArrow(_described, "features binary, label double")
     examples = described.groupBy("features").agg(F.avg("label").alias("label")).toArrow().sort_by("features")
     features = np.frombuffer(b"".join(examples["features"].to_pylist()), np.float16).reshape(-1, _FEATURES)

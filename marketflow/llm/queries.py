@@ -43,12 +43,6 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     return tokenize_pieces(docs, tokenizer, END_OF_DOCUMENT, CAPACITY, by_word=True)
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """Where each piece of each document goes, with a checksum in place of its ids."""
-    pieces = token_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack_pieces(pieces)
-
-
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every page to WARC archives, copies as revisits, and describe the records read back."""
     data = Dataset(spark, data_dir)
@@ -116,8 +110,9 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into sequences of at most 4,096 tokens, one row per piece."""
-    return packing_plan(Dataset(spark, data_dir).table("documents"))
+    """All documents packed into sequences of at most 4,096 tokens, one row per piece with a checksum of its ids."""
+    pieces = token_pieces(Dataset(spark, data_dir).table("documents"))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def contamination_flags(spark: SparkSession, data_dir: str) -> DataFrame:

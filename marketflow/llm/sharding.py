@@ -155,7 +155,7 @@ def _grow_tree(points: DataFrame, axes: int, shards: int, total: int) -> tuple[d
         searching = level
         while searching:
             found = _median_bins(located, searching)
-            searching = {row.node: level[row.node] for row in found if not _settle(level[row.node], row, total / shards)}
+            searching = {it.node: level[it.node] for it in found if not _settle(level[it.node], it, total / shards)}
         cuts |= level
     return cuts, {node: leaves.start for node, leaves in below.items()}
 
@@ -188,8 +188,8 @@ def _settle(cut: _Cut, median_bin: Row, shard_bytes: float) -> bool:
         cut.key = median_bin.digits + ("" if short_by <= over_by else _PAST_END)
         return True
     shared = next(place for place, pair in enumerate(zip(median_bin.least, median_bin.greatest)) if len(set(pair)) > 1)
-    # Digits past the group's are only told apart once the search has come down to a single group.
-    cut.key = median_bin.least[: shared if one_group else min(shared, _GROUP_END - _DIGITS_PER_PASS)]
+    # Keeping to whole passes means that no pass tells rows apart before it has told their groups apart.
+    cut.key = median_bin.least[: shared - shared % _DIGITS_PER_PASS]
     cut.to_pass = short_by
     return False
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import io
 import json
 import math
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
@@ -74,7 +75,8 @@ def page_chunks(
     revisits = join_lookup(large, latest, "digest").where("capture != response.capture").select("capture", "response")
     copy_no = F.row_number().over(Window.partitionBy("capture").orderBy("capture"))
     records = captures.withColumn("copy_no", copy_no).join(revisits, "capture", "left")
-    first_copy = F.when((F.col("copy_no") > 1) & (F.col("size") >= revisit_bytes), F.struct("page_id", "capture", "url"))
+    repeats_large = (F.col("copy_no") > 1) & (F.col("size") >= revisit_bytes)
+    first_copy = F.when(repeats_large, F.struct("page_id", "capture", "url"))
     records = records.withColumn("response", F.coalesce("response", first_copy))
     return _cut_into_chunks(_as_records(records, captured_at or datetime.now(UTC)), chunk_bytes)
 
@@ -116,7 +118,8 @@ def _cut_into_chunks(records: DataFrame, chunk_bytes: int) -> DataFrame:
     last_no = F.greatest(F.ceil(F.length("payload") / chunk_bytes) - 1, F.lit(0)).cast("int")
 
     def chunks_of(payload: Column) -> Column:
-        return F.transform(F.sequence(F.lit(0), last_no), lambda no: F.substring(payload, no * chunk_bytes + 1, chunk_bytes))
+        numbers = F.sequence(F.lit(0), last_no)
+        return F.transform(numbers, lambda number: F.substring(payload, number * chunk_bytes + 1, chunk_bytes))
 
     cut = records.withColumn("last_no", last_no).select(
         "*", F.posexplode(let(F.col("payload"), chunks_of)).alias("chunk_no", "data")
@@ -203,10 +206,15 @@ def index_records(chunks: DataFrame) -> DataFrame:
     return originals.unionByName(resolved, allowMissingColumns=True).drop("response_id")
 
 
+def _file_system(uri: str) -> tuple[FileSystem, str]:
+    """Arrow's file system for a location, and the path in it. Hadoop has its own names for the S3 scheme."""
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
 def _write_files(
     batches: Iterable[pa.RecordBatch], folder: str, archive_bytes: int, level: int
 ) -> Iterator[pa.RecordBatch]:
-    files, root = FileSystem.from_uri(folder)
+    files, root = _file_system(folder)
     rows = (row for batch in batches for row in zip(*(column.to_numpy(zero_copy_only=False) for column in batch)))
     for first in rows:
         name = f"{uuid.uuid4().hex}.warc.gz"
@@ -234,7 +242,7 @@ def _write_record(sink: pa.NativeFile, first: tuple, later: Iterator[tuple], lev
 def _read_files(batches: Iterable[pa.RecordBatch], chunk_bytes: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
     for path in (path for batch in batches for path in batch["path"].to_pylist()):
-        files, name = FileSystem.from_uri(path)
+        files, name = _file_system(path)
         with files.open_input_stream(name, compression=None) as source:
             stream = io.BufferedReader(source, _BUFFER_BYTES)
             if stream.peek(len(_GZIP_MAGIC)).startswith(_GZIP_MAGIC):

@@ -44,9 +44,9 @@ def test_a_long_text_counts_to_its_end():
     assert shingle_simhash(text.encode()) == plain_simhash(text)
 
 
-@pytest.mark.parametrize("rows_expected", [10, 10**6, 10**10])
-def test_some_selection_avoids_any_three_differences(rows_expected):
-    selections = [{unit for part in parts for unit in part} for parts in agreeing_parts(32, 3, rows_expected, 0.375, 256)]
+@pytest.mark.parametrize("count", [10, 10**6, 10**10])
+def test_some_selection_avoids_any_three_differences(count):
+    selections = [{unit for part in parts for unit in part} for parts in agreeing_parts(32, 3, count, 0.375, 256)]
     chance = random.Random(3)
     for differing in (chance.sample(range(32), 3) for _ in range(500)):
         assert any(selection.isdisjoint(differing) for selection in selections)

@@ -27,7 +27,7 @@ def test_held_out_labels_of_both_classes_are_predicted(spark, data_root, query,
 def test_held_out_labels_do_not_reach_the_scores(spark, data_dir, tmp_path, query):
     data = Dataset(spark, data_dir)
     data.table("documents").write.parquet(f"{tmp_path}/documents.parquet")
-    flipped = {name: F.when(queries.is_held_out(), 1 - F.col(name)).otherwise(F.col(name)) for name in ("toxic", "quality")}
+    flipped = {it: F.when(queries.is_held_out(), 1 - F.col(it)).otherwise(F.col(it)) for it in ("toxic", "quality")}
     data.table("labels").withColumns(flipped).write.parquet(f"{tmp_path}/labels.parquet")
     ours, theirs = (dict(rows(query(spark, folder), "doc_id", "score")) for folder in (data_dir, str(tmp_path)))
     assert ours == pytest.approx(theirs, abs=1e-6)

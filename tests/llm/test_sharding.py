@@ -47,7 +47,8 @@ def test_cuts_are_weighted_medians_along_the_widest_dimension(spark):
 
 
 def test_small_groups_stay_whole_and_a_dominant_one_is_divided(spark):
-    points = [(n, 0.5, 0.0, 10, -1) for n in range(1500)] + [(n, n % 500 / 500, 0.0, 10, n % 500) for n in range(1500, 3000)]
+    points = [(n, 0.5, 0.0, 10, -1) for n in range(1500)]
+    points += [(n, n % 500 / 500, 0.0, 10, n % 500) for n in range(1500, 3000)]
     sharded = assign_shards(table(spark, SCHEMA, points), ["x", "y"], "bytes", shards=8, group="copy_of")
     assert loads_of(sharded) == pytest.approx(dict.fromkeys(range(8), 3750), rel=0.05)
     homes = Counter(group for group, _ in set(rows(sharded, "copy_of", "shard")))
@@ -55,7 +56,8 @@ def test_small_groups_stay_whole_and_a_dominant_one_is_divided(spark):
 
 
 def test_odd_rows_all_get_a_place(spark, output):
-    points = [(1, 1.0, 1.0, 5)] * 3 + [(None, None, None, None), (2, float("nan"), float("inf"), 10**9), (3, 2.0, 0.0, -1)]
+    points = [(1, 1.0, 1.0, 5)] * 3 + [(None, None, None, None)]
+    points += [(2, float("nan"), float("inf"), 10**9), (3, 2.0, 0.0, -1)]
     sharded = assign_shards(with_clashes(table(spark, SCHEMA, points), "shard", "slot"), ["x", "y"], "bytes", shards=16)
     assert set(loads_of(sharded)) <= set(range(16))
     assert len(set(rows(sharded.where("doc_id = 1"), "shard"))) == 1

@@ -78,7 +78,8 @@ def test_pages_come_back_with_copies_as_revisits(spark, tmp_path):
 def test_foreign_archives_can_be_filtered_and_written_again(spark, tmp_path, output):
     payload = random.Random(1).randbytes(5000)
     (tmp_path / "a b.warc").write_bytes(resource("<a>", payload) + resource("<drop>", b"x"))
-    (tmp_path / "b.warc.gz").write_bytes(gzip.compress(resource("<b>", b"y")) + gzip.compress(resource("<c>", payload))[:-99])
+    cut_off = gzip.compress(resource("<c>", payload))[:-99]
+    (tmp_path / "b.warc.gz").write_bytes(gzip.compress(resource("<b>", b"y")) + cut_off)
     chunks = warc.read_chunks(warc.list_archives(spark, str(tmp_path)), chunk_bytes=300)
     assert rows(chunks.where("error IS NOT NULL"), "record_id") == [("<c>",)]
     scattered = chunks.where("record_id IN ('<a>', '<b>')").repartition(3)
