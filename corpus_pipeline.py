@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from marketflow.llm.decontamination import drop_contaminated
 from marketflow.llm.near_duplicates import drop_near_duplicates
+from marketflow.llm.packing import pack_pieces
 from marketflow.llm.quality import keep_good
-from marketflow.llm.queries import QUALITY_THRESHOLD, packing_plan, quality_model
+from marketflow.llm.queries import QUALITY_THRESHOLD, quality_model, token_pieces
 from marketflow.llm.repeats import remove_repeats
 from marketflow.plans.dataset import Dataset
 from marketflow.workspace import store
@@ -46,8 +47,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a training sequence."""
-    return packing_plan(docs)
+    """Cut every document into pieces of token ``ids``, and give each its place in a training sequence."""
+    return pack_pieces(token_pieces(docs).withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [
