@@ -37,5 +37,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     name = arguments.pop("command")
     spark = build_session(f"marketflow {name}")
     options = (option.partition("=") for option in arguments.pop("kafka_option"))
-    with temporary_settings(spark, {f"{SETTING_PREFIX}kafka.{key.removeprefix('kafka.')}": it for key, _, it in options}):
+    client = {f"{SETTING_PREFIX}kafka.{key.removeprefix('kafka.')}": value for key, _, value in options}
+    with temporary_settings(spark, client):
         COMMANDS[name](spark, **arguments)

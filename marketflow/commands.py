@@ -164,8 +164,9 @@ def load_stop_list(spark: SparkSession, files: str, stop_list: str, every: str |
     poll = _stop_list(spark, stop_list, files)
     poll()
     if every:
-        clock = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1).writeStream.trigger(processingTime=every)
-        clock.foreachBatch(lambda *_: poll()).start(checkpointLocation=scratch_folder(spark, "clock")).awaitTermination()
+        clock = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+        polling = clock.writeStream.trigger(processingTime=every).foreachBatch(lambda *_: poll())
+        polling.start(checkpointLocation=scratch_folder(spark, "clock")).awaitTermination()
 
 
 @_command
@@ -297,7 +298,8 @@ def search_index(spark: SparkSession, index: str, requests: str, output: str, fi
     asked = read_table(spark, requests)
     publishing.log_searches(asked, output)
     hits = stored.search(asked, boosts={field: 1.0} if field else PRODUCT_FIELDS)
-    save_table(hits.select("request_id", "rank", "product_id", "score", hit_display().alias("display")), f"{output}/hits")
+    shown = hits.select("request_id", "rank", "product_id", "score", hit_display().alias("display"))
+    save_table(shown, f"{output}/hits")
 
 
 @_command

@@ -74,5 +74,6 @@ def _cluster(counts: DataFrame, segments: int, seed: int) -> DataFrame:
 
 def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
     """No built-in function makes a sparse vector, but the JSON reader accepts one in its stored form."""
-    stored = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values"))
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    stored = F.struct(*(value.alias(name) for name, value in fields.items()))
     return F.from_json(F.to_json(F.struct(stored.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]

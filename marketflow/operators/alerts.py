@@ -64,7 +64,7 @@ def alert_states(
 
 
 def latest_alert_points(turning_points: DataFrame, group: Sequence[str]) -> DataFrame:
-    """The turning points of each group's latest alert. As evaluations, they bring ``alert_states`` back to its state."""
+    """The turning points of each group's latest alert. Replaying them restores the group's state."""
     latest = turning_points.groupBy(*group).agg(F.max("active_since").alias("active_since"))
     return join_lookup(turning_points, latest, [*group, "active_since"], "left_semi").select(turning_points.columns)
 

@@ -88,7 +88,8 @@ def product_groups(
     frequent = PairsAndClasses(members, supports, min_baskets, tile_size)
 
     def regular(baskets: str) -> Column:
-        return (F.col(baskets) >= min_baskets) & _at_least(F.col(baskets), min_share, F.greatest("a_support", "b_support"))
+        shared = F.col(baskets)
+        return (shared >= min_baskets) & _at_least(shared, min_share, F.greatest("a_support", "b_support"))
 
     # Links that huge baskets alone make hold between whole classes, and are counted without being listed.
     measured = with_support(frequent.pairs(), supports, "a", "b")
@@ -131,9 +132,9 @@ def association_rules(
     if classes.isEmpty():
         rules = _confident_rules(common, supports, min_baskets, min_confidence, tile_size)
     else:
-        spare = classes.join(top_per_group(classes, ["class_id"], ["product_id"], len(_ROLES)), "product_id", "left_anti")
-        sample = with_basket_sizes(common.join(spare, "product_id", "left_anti"))
-        rules = _for_whole_classes(_confident_rules(sample, supports, min_baskets, min_confidence, tile_size), classes)
+        spare = classes.subtract(top_per_group(classes, ["class_id"], ["product_id"], len(_ROLES)).drop("rank"))
+        mined = with_basket_sizes(common.join(spare, "product_id", "left_anti"))
+        rules = _for_whole_classes(_confident_rules(mined, supports, min_baskets, min_confidence, tile_size), classes)
     all_baskets = members.agg(F.count_distinct("basket")).scalar()
     confidence = F.col("baskets") / F.col("given")
     lift = confidence * all_baskets / F.col("then_product_support")
@@ -148,7 +149,7 @@ def _confident_rules(
     frequent = FrequentSets(members, min_baskets, tile_size)
     pairs = materialize(frequent.pairs())
     from_one = _both_ways(pairs, "given_1", "then_product").join(supports.toDF("given_1", "given"), "given_1")
-    readings = [F.struct(*(F.col(it).alias(role) for it, role in zip(order, _ROLES))) for order in ("abc", "acb", "bca")]
+    readings = [F.struct(*(F.col(it).alias(role) for it, role in zip(way, _ROLES))) for way in ("abc", "acb", "bca")]
     from_two = (
         frequent.triples(pairs, supports)
         .select(F.inline(F.array(*readings)), "baskets")
@@ -169,7 +170,8 @@ def _for_whole_classes(rules: DataFrame, classes: DataFrame) -> DataFrame:
 
     first, second, then = map(F.col, _ROLES)
     in_order = {"given_1": F.least(first, second), "given_2": F.when(second.isNotNull(), F.greatest(first, second))}
-    general = replaced(rules, classes).withColumns(in_order).distinct().withColumn("one_class", first.eqNullSafe(second))
+    general = replaced(rules, classes).withColumns(in_order).distinct()
+    general = general.withColumn("one_class", first.eqNullSafe(second))
     specific = replaced(general, classes.select("class_id", "product_id"))
     proper = (~F.col("one_class") | (first < second)) & (then != first) & ~then.eqNullSafe(second)
     return specific.where(proper).withColumns(in_order).drop("one_class")

@@ -51,7 +51,7 @@ def product_classes(members: DataFrame, *also_equal: str) -> DataFrame:
     products = members.groupBy("product_id", *also_equal).agg(digest, F.count("*").alias("baskets"))
     likeness = ["digest", "baskets", *also_equal]
     classes = products.groupBy(*likeness).agg(F.min("product_id").alias("class_id"), F.count("*").alias("class_size"))
-    return materialize(join_lookup(products, classes, likeness).select("product_id", "baskets", "class_id", "class_size"))
+    return materialize(join_lookup(products, classes, likeness).drop("digest", *also_equal))
 
 
 class FrequentSets:
@@ -76,12 +76,11 @@ class FrequentSets:
         """
         swapped = F.col("b_support") < F.col("a_support")
         oriented = with_support(pairs, supports, "a", "b").select("a", "b", swapped.alias("swapped"))
-        met = materialize(
-            self._meetings().join(oriented, ["a", "b"]).selectExpr("basket", "if(swapped, b, a) AS pivot", "if(swapped, a, b) AS a")
-        )
+        roles = "basket", "if(swapped, b, a) AS pivot", "if(swapped, a, b) AS a"
+        met = materialize(self._meetings().join(oriented, ["a", "b"]).selectExpr(*roles))
         grown = met.join(met.withColumnRenamed("a", "b"), ["basket", "pivot"]).where("a < b")
-        products = F.sort_array(F.array("pivot", "a", "b"))
-        closed = grown.join(pairs, ["a", "b"], "left_semi").select(*(products[n].alias(it) for n, it in enumerate("abc")))
+        products = (F.sort_array(F.array("pivot", "a", "b"))[place].alias(name) for place, name in enumerate("abc"))
+        closed = grown.join(pairs, ["a", "b"], "left_semi").select(*products)
         return self._counted(closed, ["a", "b", "c"]).where(F.col("baskets") >= self._min_baskets)
 
     def _meetings(self) -> DataFrame:

@@ -35,8 +35,8 @@ def suggest_corrections(requests: DataFrame, documents: DataFrame, max_edits: in
     )
     near = candidates.withColumn("distance", F.levenshtein("word", "suggestion", max_edits)).where("distance >= 0")
     choice = F.struct("distance", (-F.col("documents")).alias("rarity"), "suggestion", "documents")
-    best = near.groupBy("word").agg(F.min(choice).alias("best"))
-    return unknown.join(best, "word", "left").select("word", "searches", "best.suggestion", "best.distance", "best.documents")
+    best = near.groupBy("word").agg(F.min(choice).alias("best")).select("word", "best.*")
+    return unknown.join(best, "word", "left").select("word", "searches", "suggestion", "distance", "documents")
 
 
 def _occurrences(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -86,7 +86,8 @@ def evaluate_ranking(
 
     hits = reduce(DataFrame.union, map(hits_with, name_boosts)).join(judged.drop("query"), "request_id")
     trial = ["request_id", "name_boost"]
-    first_bought = followed_by_purchase(hits, ["user_id", "product_id"]).groupBy(*trial).agg(F.min("rank").alias("rank"))
+    bought = followed_by_purchase(hits, ["user_id", "product_id"])
+    first_bought = bought.groupBy(*trial).agg(F.min("rank").alias("rank"))
     return (
         judged.withColumn("name_boost", F.explode(F.lit(list(name_boosts))))
         .join(first_bought, trial, "left")

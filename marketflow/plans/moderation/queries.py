@@ -56,8 +56,8 @@ def blocked_item_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moderators' log: every product record that the stop list holds back."""
     data = Dataset(spark, data_dir)
     items = typed_bodies(triage(data.table("topic_records"), ITEMS), ITEMS)
-    held_back = moderation.blocked(items.select(*POSITION, "record_ts", "product_id", "name", "store_id"), data.stop_list())
-    return drop_redeliveries(held_back).select("partition_no", "offset_no", "record_ts", "product_id", "name", "store_id")
+    named = items.select(*POSITION, "record_ts", "product_id", "name", "store_id")
+    return drop_redeliveries(moderation.blocked(named, data.stop_list())).select(named.columns).drop("topic")
 
 
 def moderation_summary(spark: SparkSession, data_dir: str) -> DataFrame:

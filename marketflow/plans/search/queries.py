@@ -87,7 +87,8 @@ def search_current_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def serve_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to the stream of client requests, from product and offer indexes that were stored first."""
     data = Dataset(spark, data_dir)
-    items, offers = SearchableItems(spark, data.output("item-index")), SearchableOffers(spark, data.output("offer-index"))
+    items = SearchableItems(spark, data.output("item-index"))
+    offers = SearchableOffers(spark, data.output("offer-index"))
     moderation = Moderation(spark, data.output("moderation"), data.stop_list)
 
     def index_items() -> None:

@@ -35,7 +35,7 @@ class Reduction:
         if picked:
             columns.append(F.call_function(self.pick, F.struct(*picked), F.struct(*self.order)).alias("_picked"))
         reduced = rows.groupBy(*self.key).agg(*columns)
-        return reduced.select(*(F.col("_picked")[name].alias(name) if name in picked else name for name in rows.columns))
+        return reduced.select(*(F.col("_picked")[it].alias(it) if it in picked else it for it in rows.columns))
 
 
 def summed(key: Sequence[str], *columns: str, **others: str) -> Reduction:

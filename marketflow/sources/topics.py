@@ -123,8 +123,8 @@ def in_sending_order(log: DataFrame) -> DataFrame:
 
 def kafka_options(spark: SparkSession, servers: str, options: Mapping[str, str] | None = None) -> dict[str, str]:
     """The connector's options: the servers, the client settings of the session, and then ``options``."""
-    settings = spark.conf.getAll.items()
-    client = {name.removeprefix(SETTING_PREFIX): it for name, it in settings if name.startswith(f"{SETTING_PREFIX}kafka.")}
+    names = [name for name in spark.conf.getAll if name.startswith(f"{SETTING_PREFIX}kafka.")]
+    client = {name.removeprefix(SETTING_PREFIX): spark.conf.get(name) for name in names}
     return {"kafka.bootstrap.servers": servers, **client, **(options or {})}
 
 

@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketflow.functions.framing import frame
-from marketflow.operators.moderation import FIRST_BLOCK, FORWARDED, STOP_LIST_SCHEMA, judge_item_records, listed_products
+from marketflow.operators.moderation import (
+    FIRST_BLOCK,
+    FORWARDED,
+    STOP_LIST_SCHEMA,
+    judge_item_records,
+    listed_products,
+)
 from marketflow.schemas import FILTERED_ITEMS, ITEMS
 from marketflow.sources.layouts import by_key
 from marketflow.sources.stored import Load, StoredTable

@@ -232,11 +232,11 @@ class Alerting(StreamJob):
         def after(table: Timeline, time: int | None) -> DataFrame:
             return table.read() if time is None else table.since(instant(time + 1))
 
-        raised = (rule.raised_alerts(after(self.histories[rule].turning_points, time)) for rule, time in settled.items())
+        raised = (rule.raised_alerts(after(it.turning_points, settled[rule])) for rule, it in self.histories.items())
         messages = materialize(notification_messages(reduce(DataFrame.union, raised), instant(until), self._timing))
         stale = None
         if self.notifications.exists():
-            sent = (after(self.notifications, it).where(F.col("alertname") == rule.name) for rule, it in settled.items())
+            sent = (after(self.notifications, settled[rule]).where(F.col("alertname") == rule.name) for rule in settled)
             stale = reduce(DataFrame.union, sent)
         closed = {rule.name: time for rule, time in settled.items()} | _closing_times(messages)
         self.notifications.revise(stale, messages, load, notes={"until": until, "closed": closed})

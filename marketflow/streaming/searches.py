@@ -70,7 +70,8 @@ class SearchSessions(LogConsumer):
     def consume(self, records: DataFrame, load: Load) -> None:
         sessions, affected = activity.single_search_sessions(_searches(records)), None
         if self.sessions.exists():
-            reaches = materialize(sessions.groupBy("user_id").agg(shift(F.min("started_at"), -self._gap).alias("reach")))
+            reach = shift(F.min("started_at"), -self._gap).alias("reach")
+            reaches = materialize(sessions.groupBy("user_id").agg(reach))
             recent = self.sessions.since(time_span(reaches, "reach")[0], keys=reaches.select("user_id"))
             affected = materialize(recent.join(reaches, "user_id").where("ended_at >= reach").drop("reach"))
             sessions = sessions.unionByName(affected)

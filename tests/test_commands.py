@@ -4,6 +4,7 @@ import json
 import math
 import time
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from unittest import mock
 
 import pytest
@@ -107,6 +108,19 @@ def run_in(folder, *lines):
         main([word.replace("@", str(folder)) for word in line.split()])
 
 
+@contextmanager
+def running(spark, folder, line):
+    """Keep a streaming command running for the length of a block."""
+    with ThreadPoolExecutor() as pool:
+        command = pool.submit(main, [*line.replace("@", str(folder)).split(), "--every", "200 milliseconds"])
+        try:
+            yield
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    command.result()
+
+
 def wait_for_rows(stored, count, seconds=120):
     deadline = time.monotonic() + seconds
     while not (stored.exists() and stored.read().count() == count):
@@ -119,19 +133,13 @@ def test_moderation_starts_without_a_list_polls_its_file_and_purges_both_indexes
     items = [record("items", n, {"product_id": it, "name": names[it]}) for n, it in enumerate("1231")]
     log.deliver(items[:3])
     ledger = StoredTable(spark, f"{tmp_path}/moderated/ledger")
-    command = f"moderate-items --log {log.path} --stop-list @/stop --stop-files @/stop.json --output @/moderated"
-    with ThreadPoolExecutor() as pool:
-        running = pool.submit(main, [*command.replace("@", str(tmp_path)).split(), "--every", "200 milliseconds"])
-        try:
-            wait_for_rows(ledger, 3)
-            run_in(tmp_path, "current-search-index --log @/log --stop-list @/stop --output @/newest")
-            (tmp_path / "stop.json").write_text('{"product_id": ["1"]}')
-            log.deliver(items[3:])
-            wait_for_rows(ledger, 4)
-        finally:
-            for query in spark.streams.active:
-                query.stop()
-    running.result()
+    command = "moderate-items --log @/log --stop-list @/stop --stop-files @/stop.json --output @/moderated"
+    with running(spark, tmp_path, command):
+        wait_for_rows(ledger, 3)
+        run_in(tmp_path, "current-search-index --log @/log --stop-list @/stop --output @/newest")
+        (tmp_path / "stop.json").write_text('{"product_id": ["1"]}')
+        log.deliver(items[3:])
+        wait_for_rows(ledger, 4)
     assert [verdict for _, verdict in rows(ledger.read(), "offset_no", "verdict")] == ["forwarded"] * 3 + ["blocked"]
 
     searches_of(spark, ["lamp"]).write.parquet(f"{tmp_path}/requests")
@@ -145,8 +153,18 @@ def test_moderation_starts_without_a_list_polls_its_file_and_purges_both_indexes
         assert hits == [(1, "2", pytest.approx(rebuilt))]
 
 
+def test_the_stop_list_follows_a_file_that_is_rewritten(spark, tmp_path):
+    stored = StoredTable(spark, f"{tmp_path}/stop/products")
+    with running(spark, tmp_path, "load-stop-list --files @/stop.json --stop-list @/stop"):
+        for count, listed in enumerate("ab", 1):
+            (tmp_path / "stop.json").write_text(json.dumps({"product_id": [listed]}))
+            wait_for_rows(stored, count)
+    assert rows(stored.read(), "product_id") == [("a",), ("b",)]
+
+
 def test_a_takedown_needs_no_new_records_and_a_shorter_file_unblocks_nothing(spark, tmp_path):
-    Feed(spark, tmp_path / "log").deliver([record("items", n, {"product_id": it, "name": it}) for n, it in enumerate("abc")])
+    items = [record("items", n, {"product_id": it, "name": it}) for n, it in enumerate("abc")]
+    Feed(spark, tmp_path / "log").deliver(items)
     for listed, left in (("a", "bc"), ("b", "c")):
         (tmp_path / "stop.json").write_text(json.dumps({"product_id": [listed]}))
         run_in(tmp_path, "product-takedown --log @/log --stop-files @/stop.json --output @/out")
@@ -155,9 +173,10 @@ def test_a_takedown_needs_no_new_records_and_a_shorter_file_unblocks_nothing(spa
 
 def test_requests_are_answered_from_stored_indexes(spark, tmp_path):
     products = [{"product_id": "1", "name": "lamp"}, {"product_id": "2", "name": "desk", "description": "lamp"}]
-    offers = [record("recommendations", n, b'{"user_id": "Anna", "product_id": %d}' % it) for n, it in enumerate((7, 5))]
-    Feed(spark, tmp_path / "log").deliver([*offers, *(record("filtered-items", n, it) for n, it in enumerate(products))])
-    requests = [(1, "search", "u", "Lamp", at(0)), (2, "recommend", "ANNA", None, at(0)), (3, "recommend", None, None, at(0))]
+    offers = [record("recommendations", n, b'{"user_id": "Anna", "product_id": %d}' % (7 - 2 * n)) for n in range(2)]
+    items = [record("filtered-items", n, it) for n, it in enumerate(products)]
+    Feed(spark, tmp_path / "log").deliver(offers + items)
+    requests = [(1, "search", "u", "Lamp", at(0)), (2, "recommend", "ANNA"), (3, "recommend", None)]
     Feed(spark, tmp_path / "requests", REQUEST_SCHEMA).deliver(requests)
     run_in(
         tmp_path,
@@ -196,8 +215,9 @@ def test_refreshed_offers_count_new_files_of_an_old_month_once(spark, tmp_path):
 def test_kafka_options_reach_the_reader_and_the_writer(spark, tmp_path):
     # The server and the credentials are made up, and the connector is replaced by a mock.
     options = "--kafka-option security.protocol=SASL_SSL --kafka-option kafka.sasl.jaas.config=user=test"
-    expected = {"kafka.bootstrap.servers": "b:1", "kafka.security.protocol": "SASL_SSL", "kafka.sasl.jaas.config": "user=test"}
-    with mock.patch.object(DataStreamReader, "load", side_effect=ConnectionError) as load, pytest.raises(ConnectionError):
+    client = {"bootstrap.servers": "b:1", "security.protocol": "SASL_SSL", "sasl.jaas.config": "user=test"}
+    expected = {f"kafka.{name}": value for name, value in client.items()}
+    with mock.patch.object(DataStreamReader, "load", side_effect=OSError) as load, pytest.raises(OSError):
         run_in(tmp_path, f"{options} archive-orders --log kafka://b:1 --output @/archive")
     Feed(spark, tmp_path / "log").deliver([record("t", 0, b"x")])
     with mock.patch.object(DataFrameWriter, "save") as save:

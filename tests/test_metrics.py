@@ -110,6 +110,7 @@ def test_the_first_matching_rule_of_the_targets_set_wins(spark, targets):
 
 
 def test_the_first_of_fifteen_hundred_rules_wins(spark, targets):
-    rules = table(spark, RULE_SCHEMA, [(n, "broker", f"^r{n % 1200}:", "m", "GAUGE", [], None, 1.0) for n in range(1500)])
+    numbered = [(n, "broker", f"^r{n % 1200}:", "m", "GAUGE", [], None, 1.0) for n in range(1500)]
+    rules = table(spark, RULE_SCHEMA, numbered)
     raw = table(spark, READING_SCHEMA, [("b1", at(0), f"r{n}", "1") for n in (0, 49, 50, 1199, 1200)])
     assert rows(readings.normalize_readings(raw, rules, targets), "rule_no") == [(0,), (49,), (50,), (1199,)]

@@ -108,7 +108,7 @@ def test_topic_rates_add_up_over_brokers_and_leave_out_their_totals(spark):
 
 
 def test_mirror_traffic_gap(spark):
-    brokers = table(spark, TARGET_SCHEMA, [("b1", "main", "s", "main", "broker"), ("m1", "copy", "s", "mirror", "broker")])
+    brokers = table(spark, TARGET_SCHEMA, [("b1", "main", "s", "main"), ("m1", "copy", "s", "mirror")])
     stored = sample_rows(panels.MESSAGES_IN, {0: 10, 15: 30, 30: 5}, topic="t")
     stored += sample_rows(panels.MESSAGES_IN, {0: 0, 30: 18}, "m1", "copy", topic="t")
     stored += sample_rows(panels.MESSAGES_IN, {0: 1, 30: 4}, topic="local")
@@ -160,7 +160,8 @@ def test_hit_counts_are_exact_for_any_mix_of_bitmaps_and_lists(spark):
 
 def test_corrections_prefer_the_nearest_and_then_the_commonest_term(spark):
     long = "abcdefghijklmnopqrstuvwxyz"
-    entries = catalog_of(spark, [{"name": "lamp camp", "tags": ["lamp"]}, {"name": "ramp стол"}, {"name": f"ramp {long}"}])
+    products = [{"name": "lamp camp", "tags": ["lamp"]}, {"name": "ramp стол"}, {"name": f"ramp {long}"}]
+    entries = catalog_of(spark, products)
     queries = ["Damp damp", "damp lamp", "lmap", "сотл", "xyzzy", f"12{long}", f"{long[:-3]}123"]
     assert rows(search_quality.suggest_corrections(searches_of(spark, queries), entries)) == [
         (f"12{long}", 1, long, 2, 1),
@@ -173,7 +174,8 @@ def test_corrections_prefer_the_nearest_and_then_the_commonest_term(spark):
 
 
 def test_a_ranking_is_judged_by_the_first_hit_that_was_bought(spark):
-    products = [{"product_id": "1", "name": "desk", "description": "lamp"}, {"product_id": "2", "name": "lamp", "description": "x"}]
+    products = [{"product_id": "1", "name": "desk", "description": "lamp"}]
+    products += [{"product_id": "2", "name": "lamp", "description": "x"}]
     requests = [(n, "search", user, "lamp", at(0)) for n, user in enumerate("abcd")]
     bought = [("a", 2, 3600), ("b", 9, 1), ("c", 2, 0), ("d", 2, 3601)]
     sold = orders_of(spark, [order(1, who, [product], time=at(second).isoformat()) for who, product, second in bought])

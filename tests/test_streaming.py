@@ -222,7 +222,8 @@ def test_scrape_alerts_equal_the_batch_result_and_a_late_scrape_replays_one_inst
     job = ScrapeAlerts(spark, output)
     for number, batch in enumerate([scrapes[:60:2], scrapes[60:120], scrapes[:60], scrapes[120:], late]):
         job.apply(table(spark, SCRAPE_SCHEMA, batch), Load("feed", number))
-    evaluations = table(spark, SCRAPE_SCHEMA, scrapes + late).select("instance", "ts", scrape_failed().alias("breached"))
+    breached = scrape_failed().alias("breached")
+    evaluations = table(spark, SCRAPE_SCHEMA, scrapes + late).select("instance", "ts", breached)
     expected = alert_states(evaluations, ["instance"], MINUTE, MINUTE).where("turning_point").drop("turning_point")
     assert rows(job.history.turning_points.read()) == rows(expected)
     assert set(rows(job.history.turning_points.read_latest(), "instance")) == {("a",)}
@@ -243,7 +244,8 @@ def test_notifications_equal_the_batch_result_and_closed_groups_stay_untouched(s
         assert written == [[(0,), (1,)], [(2,)], [(1,)]][number]
     samples = up_samples(table(spark, SCRAPE_SCHEMA, seen), brokers)
     start, end = time_span(samples)
-    assert rows(job.notifications.read()) == rows(notification_messages(rule.raised_alerts(rule.states(samples, start, end)), end))
+    expected = notification_messages(rule.raised_alerts(rule.states(samples, start, end)), end)
+    assert rows(job.notifications.read()) == rows(expected)
     assert ("Kafka broker b is down for more than 1 minute.",) in rows(job.notifications.read(), "description")
 
 
