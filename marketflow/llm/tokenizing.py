@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import json
+import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -24,7 +23,11 @@ _PIECES = "piece int, start long, length long, ids binary"
 _PIECE_TYPES = pa.schema({"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()})
 _STRETCH_CHARS = 256 * 1024
 _STEP_CHARS = 4 * 1024 * 1024
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 500_000
+_WORDS_PER_CALL = 256
+_MARKS = "!#$%&)*,.:;?"
+# A text, and the same as the word encoder takes it apart. A suitable tokenizer gives both the same ids.
+_PROBE = f"Some\n Words{_MARKS}", f"some words {_MARKS}"
 _ASCII_SPACE = re.compile(r"[\x20\x09-\x0D]")
 
 
@@ -36,8 +39,8 @@ def tokenize_pieces(
     A document is the ids of its text, without added special tokens, and then ``end_id``. Only one
     longer than ``max_tokens`` is cut, into full pieces and a remainder.
 
-    ``by_word`` is for tokenizers that drop white space and mark word ends. Their tokens never cross
-    white space, so each distinct word is encoded once, with the same result at a fraction of the cost.
+    ``by_word`` is for tokenizers that ignore case and white space, set punctuation apart and mark word
+    ends. Each distinct word is then encoded once, with the same result at a fraction of the cost.
 
     A null or empty text is one piece holding only ``end_id``; long texts are encoded whole. Repeated
     rows and null ids get their pieces like any other row. Other columns are ignored, and an empty
@@ -46,8 +49,8 @@ def tokenize_pieces(
     if max_tokens < 1:
         raise ValueError("A piece holds at least one token.")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    if by_word and not json.loads(definition)["model"].get("end_of_word_suffix"):
-        raise ValueError(f"{tokenizer_file} does not mark word ends, so it cannot encode word by word.")
+    if by_word and not _works_by_word(Tokenizer.from_str(definition)):
+        raise ValueError(f"{tokenizer_file} keeps case or spaces, or does not mark word ends. Leave by_word off.")
     shared = docs.sparkSession.sparkContext.broadcast(definition)
     cut = partial(_pieces, definition=shared, end_id=end_id, max_tokens=max_tokens, by_word=by_word)
     texts = docs.select("doc_id", text_of().alias("text"))
@@ -57,10 +60,12 @@ def tokenize_pieces(
 def _pieces(
     batches: Iterable[pa.RecordBatch], definition: Broadcast[str], end_id: int, max_tokens: int, by_word: bool
 ) -> Iterator[pa.RecordBatch]:
+    # Spark gives a task one core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition.value)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    encode = partial(_encode_by_word, tokenizer, {}) if by_word else partial(_encode, tokenizer)
+    encode = _WordEncoder(tokenizer).encode if by_word else partial(_encode, tokenizer)
     ending, width = np.array([end_id], TOKEN_TYPE).tobytes(), TOKEN_TYPE.itemsize
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy()
@@ -89,30 +94,80 @@ def _steps(sizes: Iterable[int]) -> Iterator[slice]:
         yield slice(first, end)
 
 
+def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, TOKEN_TYPE)
+
+
+def _works_by_word(tokenizer: Tokenizer) -> bool:
+    marks_ends = getattr(tokenizer.model, "end_of_word_suffix", None)
+    return bool(marks_ends) and np.array_equal(*(_ids(tokenizer, text) for text in _PROBE))
+
+
 def _encode(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
-    encoded = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-    ends = np.cumsum([len(ids) * TOKEN_TYPE.itemsize for ids in encoded], dtype=np.int64).tolist()
-    joined = np.fromiter(chain.from_iterable(encoded), TOKEN_TYPE).tobytes()
-    return [joined[start:end] for start, end in zip([0, *ends], ends)]
-
-
-def _encode_by_word(tokenizer: Tokenizer, known: dict[str, bytes], texts: list[str]) -> list[bytes]:
-    """Encode the words that are not ``known`` yet, and put each text's ids together from its words'."""
-    owners, stretches = zip(*((row, stretch) for row, text in enumerate(texts) for stretch in _stretches(text)))
-    parts: list[list[bytes]] = [[] for _ in texts]
-    for step in _steps(map(len, stretches)):
-        if len(known) > _REMEMBERED_WORDS:
-            known.clear()
-        split = pc.ascii_split_whitespace(pa.array(stretches[step], pa.string()))
-        coded = split.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in distinct if word not in known]
-        known.update(zip(new, _encode(tokenizer, new)))
-        ids = pa.array([known[word] for word in distinct], pa.binary()).take(coded.indices)
-        joined = pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"")
-        for row, part in zip(owners[step], joined.to_pylist()):
-            parts[row].append(part)
-    return [b"".join(own) for own in parts]
+    return [_ids(tokenizer, text).tobytes() for text in texts]
+
+
+class _WordEncoder:
+    """Puts texts' ids together from those of their words, and remembers a bounded number of words."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer = tokenizer
+        vocabulary, suffix = tokenizer.get_vocab(), tokenizer.model.end_of_word_suffix
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text."""
+        owners, stretches = zip(*((row, stretch) for row, text in enumerate(texts) for stretch in _stretches(text)))
+        parts: list[list[bytes]] = [[] for _ in texts]
+        for step in _steps(map(len, stretches)):
+            ids = _word_by_word(pa.array(stretches[step], pa.string()), self._simplified)
+            for row, part in zip(owners[step], ids.to_pylist()):
+                parts[row].append(part)
+        return [b"".join(own) for own in parts]
+
+    def _simplified(self, words: pa.Array) -> pa.Array:
+        """Encode a word of letters in lower case and apart from its closing marks, to have fewer distinct ones."""
+        lowered = pc.if_else(pc.utf8_is_alpha(pc.ascii_rtrim(words, _MARKS)), pc.ascii_lower(words), words)
+        parted = pc.replace_substring_regex(lowered, rf"^(\pL+)([{_MARKS}]+)$", r"\1 \2")
+        return _word_by_word(parted, self._remembering)
+
+    def _remembering(self, words: pa.Array) -> pa.Array:
+        places = pc.index_in(words, self._words)
+        new = words.filter(places.is_null())
+        plain = pc.utf8_is_alpha(new)
+        new_ids = pc.replace_with_mask(pa.nulls(len(new), pa.binary()), plain, self._together(new.filter(plain)))
+        new_ids = pc.replace_with_mask(new_ids, pc.invert(plain), self._singly(new.filter(pc.invert(plain))))
+        ids = pc.replace_with_mask(self._word_ids.take(places), places.is_null(), new_ids)
+        # Common words turn up early, so the first ones are those worth keeping.
+        if len(self._words) < _REMEMBERED_WORDS:
+            self._words, self._word_ids = map(pa.concat_arrays, ([self._words, new], [self._word_ids, new_ids]))
+        return ids
+
+    def _together(self, words: pa.Array) -> pa.Array:
+        """Encode words of letters many to a call, and part their ids again at the tokens that end a word."""
+        results = [pa.array([], pa.binary())]
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            some = words[first : first + _WORDS_PER_CALL]
+            ids = _ids(self._tokenizer, " ".join(some.to_numpy(zero_copy_only=False)))
+            offsets = np.append(0, np.flatnonzero(self._ends_word[ids]) + 1).astype(np.int32) * TOKEN_TYPE.itemsize
+            if len(offsets) == len(some) + 1:
+                buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
+                results.append(pa.Array.from_buffers(pa.binary(), len(some), buffers))
+            else:
+                results.append(self._singly(some))
+        return pa.concat_arrays(results)
+
+    def _singly(self, words: pa.Array) -> pa.Array:
+        return pa.array(_encode(self._tokenizer, words.to_pylist()), pa.binary())
+
+
+def _word_by_word(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """Each text's ids, joined from what ``encode`` gives for the distinct words of all texts."""
+    split = pc.ascii_split_whitespace(texts)
+    coded = split.flatten().dictionary_encode()
+    return pc.binary_join(pa.ListArray.from_arrays(split.offsets, encode(coded.dictionary).take(coded.indices)), b"")
 
 
 def _stretches(text: str) -> Iterator[str]:
