@@ -122,11 +122,11 @@ def _verify(aligned: DataFrame, rule: OverlapRule) -> DataFrame:
     """Compare ``words`` with the ``doc_words`` that lie ``shift`` places further on."""
     doc_start, item_start = F.greatest("shift", F.lit(0)), F.greatest(-F.col("shift"), F.lit(0))
     facing = F.least(F.size("doc_words") - doc_start, F.size("words") - item_start)
-    equal = F.zip_with(
-        F.slice("doc_words", doc_start + 1, facing), F.slice("words", item_start + 1, facing), lambda a, b: a == b
-    )
+    # The facing words are cut out first, so that a long document is not copied for each of its alignments.
+    faced = aligned.withColumn("facing", once(F.slice("doc_words", doc_start + 1, facing)))
+    equal = F.zip_with("facing", F.slice("words", item_start + 1, F.size("facing")), lambda a, b: a == b)
     width = F.least(F.size("words"), F.lit(rule.window))
-    compared = aligned.select(
+    compared = faced.select(
         *KEY, "doc_id", "item_id", doc_start.alias("doc_start"), width.alias("width"), once(equal).alias("equal")
     )
 

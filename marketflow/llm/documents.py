@@ -1,4 +1,4 @@
-"""What all corpus operators agree on about a table of ``doc_id`` and ``text``.
+"""What all corpus operators agree on about a table of integer ``doc_id`` and ``text``.
 
 A null text is an empty text. Ids need not be unique or filled: a document is identified by its id
 together with a hash of its text, so rows that share an id never receive each other's results.
