@@ -9,6 +9,7 @@ from marketflow.jobs.client_requests import answer_offer_requests, match_offer_r
 from marketflow.jobs.order_analytics import OfferRefresh
 from marketflow.operators import offers
 from marketflow.plans.dataset import HOLDOUT_START, Dataset
+from marketflow.sources.stored import Load
 from marketflow.streaming.orders import CustomerTotals
 
 
@@ -60,7 +61,7 @@ def incremental_recommendation_refresh(spark: SparkSession, data_dir: str) -> Da
     """The products that enter and leave each customer's offers as orders are loaded month by month."""
     data = Dataset(spark, data_dir)
     refresh = OfferRefresh(spark, data.output("offers"))
-    refresh.run(data.stream("customer_orders"))
+    refresh.apply(data.orders(), Load("customer_orders"))
     return refresh.changes.read()
 
 

@@ -135,7 +135,8 @@ class StoredTable:
     def folders(self, parts: Collection[str] | None = None) -> list[str]:
         """The live data folders of the given parts, or of all; within a part, the oldest first."""
         live = self._manifest.parts
-        return [f"{self.path}/{name}" for part in live if parts is None or part in parts for name in live[part]]
+        chosen = live if parts is None else sorted(live.keys() & parts)
+        return [f"{self.path}/{name}" for part in chosen for name in live[part]]
 
     def superseded_folders(self) -> list[str]:
         """The data folders that later loads have replaced. A stream that lags behind may still need them."""
@@ -224,10 +225,16 @@ class StoredTable:
                 sizes[part] = [self._folder.size(name) for name in names]
         if not sizes:
             return
+        firsts = {part: _first_to_merge(sizes[part], most_folders) for part in sizes}
         grown = layout and layout.grown_for(sum(map(sum, sizes.values())))
-        merged = [it for part in sizes for it in self.folders([part])[_first_to_merge(sizes[part], most_folders) :]]
-        merged = merged if grown == layout else self.folders()
+        if grown != layout:
+            firsts = dict.fromkeys(self.parts(), 0)
+        merged = [folder for part, first in firsts.items() for folder in self.folders([part])[first:]]
         rows = self.reduction.apply(self._read(merged)) if self.reduction else self._read(merged)
+        if STANDS in rows.columns:
+            # A withdrawal is needed only while an older folder may hold the row.
+            part = layout.part() if layout else F.lit(_WHOLE_TABLE)
+            rows = rows.where(F.col(STANDS) | part.isin([name for name, first in firsts.items() if first]))
         self._commit(rows.hint("rebalance"), None, dropped=merged, layout=grown, compacting=True)
 
     def _commit(

@@ -74,10 +74,20 @@ def test_a_revision_writes_only_what_differs_and_survives_compaction(spark, outp
         assert dict(rows(read_table(spark, output))) == {"a": 1, "b": 7, "d": 1, "e": 1}
         assert rows(totals.read_latest()) == [("b", 7), ("e", 1)]
         totals.compact()
+    assert spark.read.parquet(*totals.folders()).count() == 4
     totals.append(counts(spark, c=2))
     assert dict(rows(totals.read()))["c"] == 2
 
 
+def test_a_withdrawal_outlasts_compactions_that_leave_the_old_row_alone(spark, output):
+    totals = StoredTable(spark, output, by_key("key", 1), revised("key"))
+    totals.append(counts(spark, **{f"k{n}": n for n in range(20_000)}))
+    totals.revise(counts(spark, k1=1), counts(spark))
+    totals.append(counts(spark, k2=-2))
+    totals.compact(most_folders=2)
+    assert (len(totals.folders()), rows(totals.read().where("n < 3"))) == (2, [("k0", 0), ("k2", -2)])
+
+
 def test_buckets_grow_with_the_table(spark, output, monkeypatch):
     monkeypatch.setattr(layouts, "BUCKET_BYTES", 2000)
     totals = StoredTable(spark, output, by_key("key", 1), SUMS)
