@@ -64,7 +64,8 @@ def mark_repeats(
     texts = docs.select(*key_columns(), F.lit(0).cast("long").alias("origin"), bytes_of().alias("data"))
     choices = min(max(min_bytes * 2 // 3, 1), BLOCK_WINDOWS)
     spans = _repeated_spans(texts, min_bytes, choices, keep_first, bucket_bytes)
-    marked = attach(docs, store(_merge_spans(spans), "repeats"))
+    # Spans grow with the corpus and are never broadcast. A hash join spares sorting the texts.
+    marked = attach(docs, store(_merge_spans(spans), "repeats").hint("shuffle_hash"))
     return marked.withColumn("spans", F.coalesce("spans", F.array().cast(_SPAN_LIST)))
 
 
@@ -125,7 +126,7 @@ def _repeated_spans(texts: DataFrame, window: int, choices: int, keep_first: boo
 
     sortable = filled.where(~F.col("crowded")).repartition(shuffle_partitions(texts), "anchor")
     search = partial(_matches_in_buckets, window=window, keep_first=keep_first)
-    spans = spans.unionByName(sortable.sortWithinPartitions("anchor").mapInArrow(search, _SPANS))
+    spans = spans.unionByName(store(sortable.sortWithinPartitions("anchor").mapInArrow(search, _SPANS), "matches"))
 
     overflow = filled.where("crowded").select(*KEY, F.col("start").alias("origin"), "data")
     if overflow.isEmpty():
@@ -142,7 +143,7 @@ def _with_bytes(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     """Fetch the wanted segments' ``data``, visiting each text once however many it holds."""
     requests = wanted.groupBy(*_TEXT).agg(F.collect_list(F.struct("anchor", "crowded", "start", "size")).alias("parts"))
     copy_no = F.row_number().over(Window.partitionBy(*_TEXT).orderBy(*_TEXT))
-    found = texts.join(requests, _TEXT).withColumn("copy_no", copy_no).where(F.col("copy_no") == 1)
+    found = texts.join(requests.hint("shuffle_hash"), _TEXT).withColumn("copy_no", copy_no).where("copy_no = 1")
 
     def cut(data: Column, part: Column) -> Column:
         return part.withField("data", data.substr(part["start"] - F.col("origin") + 1, part["size"]))
