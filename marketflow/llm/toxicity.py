@@ -142,9 +142,11 @@ def _telling_words(confirmed: DataFrame, unlabelled: DataFrame, confirmed_share:
     candidates = texts_per_word(confirmed).orderBy(F.desc("texts"), "word").limit(_CANDIDATE_WORDS)
     words, in_confirmed = (column.to_numpy() for column in candidates.toArrow().sort_by("word").columns)
     in_all = in_confirmed + texts_per_word(unlabelled, words).toArrow().sort_by("word")["texts"].to_numpy()
-    excess = (in_confirmed - confirmed_share * in_all) / np.sqrt(in_all + 1)
-    best = np.argsort(-excess, kind="stable")[:size]
-    return np.sort(words[best[excess[best] > 0]])
+    expected = confirmed_share * in_all
+    # The Poisson deviance does not let words seen only once outrank the rest, however large the corpus.
+    surprise = (in_confirmed * np.log(in_confirmed / expected) - in_confirmed + expected) * (in_confirmed > expected)
+    best = np.argsort(-surprise, kind="stable")[:size]
+    return np.sort(words[best[surprise[best] > 0]])
 
 
 def _tallies(batches: Iterable[pa.RecordBatch], among: np.ndarray | None) -> Iterator[pa.RecordBatch]:
