@@ -26,6 +26,8 @@ _STEP_CHARS = 4 * 1024 * 1024
 _REMEMBERED_WORDS = 500_000
 _WORDS_PER_CALL = 256
 _MARKS = "!#$%&)*,.:;?"
+# Normalising can turn the end of a letter into an accent that sticks to the marks. These letters stay as they are.
+_WORD_AND_MARKS = rf"^(\pL*[a-zß-öø-ÿα-ωа-я])([{_MARKS}]+)$"
 # A text, and the same as the word encoder takes it apart. A suitable tokenizer gives both the same ids.
 _PROBE = f"Some\n Words{_MARKS}", f"some words {_MARKS}"
 _ASCII_SPACE = re.compile(r"[\x20\x09-\x0D]")
@@ -130,7 +132,7 @@ class _WordEncoder:
     def _simplified(self, words: pa.Array) -> pa.Array:
         """Encode a word of letters in lower case and apart from its closing marks, to have fewer distinct ones."""
         lowered = pc.if_else(pc.utf8_is_alpha(pc.ascii_rtrim(words, _MARKS)), pc.ascii_lower(words), words)
-        parted = pc.replace_substring_regex(lowered, rf"^(\pL+)([{_MARKS}]+)$", r"\1 \2")
+        parted = pc.replace_substring_regex(lowered, _WORD_AND_MARKS, r"\1 \2")
         return _word_by_word(parted, self._remembering)
 
     def _remembering(self, words: pa.Array) -> pa.Array:

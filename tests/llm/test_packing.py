@@ -67,6 +67,13 @@ def test_pieces_hold_the_ids_of_the_whole_text(spark, name, by_word):
     assert rows(tokenize_pieces(given_rows, tokenizer_file(name), 1, 100, by_word)) == in_order(expected)
 
 
+def test_going_by_word_changes_no_id_of_any_odd_text(spark):
+    chance, odd = random.Random(3), [*"aAsStT'!.,;#)(1 \n=éİΣßǅ\xa0\x85\u0301\u0338\u0958\u1100\u1161", "<|endoftext|>"]
+    docs = documents_of(spark, [(n, "".join(chance.choices(odd, k=n % 30))) for n in range(5000)])
+    by_word, whole = (rows(tokenize_pieces(docs, tokenizer_file(), 1, 100, choice)) for choice in (True, False))
+    assert by_word == whole
+
+
 def test_a_tokenizer_that_keeps_spaces_cannot_go_by_word(spark):
     with pytest.raises(ValueError, match="word ends"):
         tokenize_pieces(documents_of(spark, []), tokenizer_file("byte_bpe_50k.json"), 1, 100, by_word=True)
