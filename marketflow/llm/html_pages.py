@@ -195,7 +195,7 @@ class Page:
             self._skipped_tag = tag if self._skipped_depth else ""
         elif tag == "a":
             self._in_link = False
-        elif tag in _BLOCKS and self._skipped_tag not in _CONTROLS:
+        elif tag in _BLOCKS and (self._skipped_tag not in _CONTROLS or tag in _FURNITURE and self._open_tags.get(tag)):
             self._end_block()
             self._skipped_tag, self._skipped_depth = "", 0
             while self._open_tags.get(tag) and self._close() != tag:

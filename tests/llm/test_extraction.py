@@ -56,6 +56,7 @@ def test_the_headline_stays_with_its_text(template):
         ("<p title='a>b'><a href='x'>only a link</a></p><p>same</p><p>same</p>", "only a link\nsame\nsame"),
         ("<header><h1>Title</h1><p>Byline</p></header><section><p>a</p></section><div>b</div>", "Title\na\nb"),
         ("<p>a <span class='ad'>buy <span>now</span></span>b<svg><text>c</text></svg><svg/> d</p>", "a b d"),
+        ("<form><button>never closed</form><p>text</p>", "text"),
         ("<p>cut off <a href='x", "cut off"),
     ],
 )
