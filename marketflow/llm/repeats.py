@@ -8,7 +8,8 @@ Three steps keep the buckets few and small, and none of them loses a match:
 
 * A segment whose anchor occurs once in the corpus can match nothing. Its bytes are never sorted.
 * Identical segments, known by a 128-bit digest, enter the array once, as their earliest copy.
-* A bucket that is still too large is dealt again by longer anchors, at last by whole windows.
+* A bucket that is still too large is searched in slices. The windows that have no earlier match in
+  their slice are then dealt again by longer anchors, and at last by their whole content.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from marketflow.operators.joins import join_lookup
 from marketflow.workspace import store
 
 MIN_BYTES = 400
-BUCKET_BYTES = 256 * 1024
+BUCKET_BYTES = 64 * 1024
 
 # Each new dealing leaves a window this many times fewer anchors to choose from.
 _REFINEMENT = 18
@@ -42,7 +43,8 @@ _TEXTS_PER_BATCH = 256
 # A text is a document or, in a later dealing, a segment that begins ``origin`` bytes into one.
 _TEXT = [*KEY, "origin"]
 _SEGMENTS = "doc long, version long, origin long, anchor long, start long, windows long, recurs boolean, digest binary"
-_SPANS = "doc long, version long, start long, end long"
+# A run of windows is repeated, unless it carries its ``data`` on to the next dealing.
+_RUNS = "doc long, version long, start long, end long, data binary"
 _SPAN_LIST = "array<struct<start:bigint,end:bigint>>"
 
 
@@ -118,17 +120,17 @@ def _repeated_spans(texts: DataFrame, window: int, choices: int, keep_first: boo
         copies = copies.where(place != F.col("first"))
     spans = copies.select(*KEY, "start", (F.col("start") + size).alias("end"))
 
-    # Anchors that span the whole window only collide by chance, so their buckets need no further dealing.
-    crowded = (F.sum(size) > bucket_bytes) & F.lit(choices > 1)
-    buckets = distinct.groupBy("anchor").agg(_can_match(), crowded.alias("crowded")).where("can_match")
-    wanted = join_lookup(distinct, buckets, "anchor").select("first.*", "anchor", "crowded", size.alias("size"))
-    filled = store(_with_bytes(wanted, texts), "buckets")
-
-    sortable = filled.where(~F.col("crowded")).repartition(shuffle_partitions(texts), "anchor")
-    search = partial(_matches_in_buckets, window=window, keep_first=keep_first)
-    spans = spans.unionByName(store(sortable.sortWithinPartitions("anchor").mapInArrow(search, _SPANS), "matches"))
-
-    overflow = filled.where("crowded").select(*KEY, F.col("start").alias("origin"), "data")
+    # Anchors that span the whole window only collide by chance, so their buckets need no slicing.
+    slices = F.ceil(F.sum(size) / bucket_bytes) if choices > 1 else F.lit(1)
+    buckets = distinct.groupBy("anchor").agg(_can_match(), slices.alias("slices")).where("can_match")
+    bucket = F.xxhash64("anchor", F.pmod(F.xxhash64("digest"), "slices")).alias("bucket")
+    sliced = (F.col("slices") > 1).alias("sliced")
+    wanted = join_lookup(distinct, buckets, "anchor").select("first.*", bucket, sliced, size.alias("size"))
+
+    dealt = _with_bytes(wanted, texts).repartition(shuffle_partitions(texts), "bucket").sortWithinPartitions("bucket")
+    runs = store(dealt.mapInArrow(partial(_search_buckets, window=window, keep_first=keep_first), _RUNS), "runs")
+    spans = spans.unionByName(runs.where(F.col("data").isNull()).drop("data"))
+    overflow = runs.where(F.col("data").isNotNull()).select(*KEY, F.col("start").alias("origin"), "data")
     if overflow.isEmpty():
         return spans
     finer = max(choices // _REFINEMENT, 1)
@@ -141,7 +143,7 @@ def _can_match() -> Column:
 
 def _with_bytes(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     """Fetch the wanted segments' ``data``, visiting each text once however many it holds."""
-    requests = wanted.groupBy(*_TEXT).agg(F.collect_list(F.struct("anchor", "crowded", "start", "size")).alias("parts"))
+    requests = wanted.groupBy(*_TEXT).agg(F.collect_list(F.struct("bucket", "sliced", "start", "size")).alias("parts"))
     copy_no = F.row_number().over(Window.partitionBy(*_TEXT).orderBy(*_TEXT))
     found = texts.join(requests.hint("shuffle_hash"), _TEXT).withColumn("copy_no", copy_no).where("copy_no = 1")
 
@@ -180,28 +182,33 @@ def _segment_rows(batches: Iterable[pa.RecordBatch], window: int, choices: int)
                 yield pa.record_batch(columns | {"recurs": recurs, "digest": pa.array(digests, pa.binary())})
 
 
-def _matches_in_buckets(batches: Iterable[pa.RecordBatch], window: int, keep_first: bool) -> Iterator[pa.RecordBatch]:
-    for buckets in whole_groups(batches, "anchor"):
-        sizes, firsts = buckets["size"].to_numpy(), run_starts(buckets["anchor"].to_numpy())
+def _search_buckets(batches: Iterable[pa.RecordBatch], window: int, keep_first: bool) -> Iterator[pa.RecordBatch]:
+    for buckets in whole_groups(batches, "bucket"):
+        sizes, firsts = buckets["size"].to_numpy(), run_starts(buckets["bucket"].to_numpy())
         cuts = firsts[run_starts((np.cumsum(sizes) - sizes)[firsts] // _ARRAY_BYTES)].tolist()
         for first, end in zip(cuts, [*cuts[1:], buckets.num_rows]):
-            yield _matches(buckets.slice(first, end - first), window, keep_first)
+            yield from _search(buckets.slice(first, end - first), window, keep_first)
 
 
-def _matches(segments: pa.Table, window: int, keep_first: bool) -> pa.RecordBatch:
-    """The runs of repeated windows in some whole buckets."""
+def _search(segments: pa.Table, window: int, keep_first: bool) -> Iterator[pa.RecordBatch]:
+    """The runs of repeated windows in some buckets, and those whose earlier match may lie in another slice."""
     # In corpus order, a smaller position in the array is an earlier place in the corpus.
     segments = segments.sort_by([(name, "ascending") for name in (*KEY, "start")])
-    suffixes = suffix_array(segments["data"].to_pylist(), window)
-    longest = longest_previous_factors(suffixes, window)
-    if not keep_first:
-        longest = np.maximum(longest, longest_next_factors(suffixes, window))
+    strings = segments["data"].to_pylist()
+    suffixes = suffix_array(strings, window)
+    has_earlier = longest_previous_factors(suffixes, window) >= window
+    repeated = has_earlier if keep_first else has_earlier | (longest_next_factors(suffixes, window) >= window)
 
-    repeated = np.sort(suffixes.positions[longest >= window])
-    firsts = run_starts(repeated - np.arange(len(repeated)))
     sizes = segments["size"].to_numpy() + 1
-    offsets = np.cumsum(sizes) - sizes
-    owners = np.searchsorted(offsets, repeated[firsts], side="right") - 1
-    start = segments["start"].to_numpy()[owners] + repeated[firsts] - offsets[owners]
-    end = start + np.diff(firsts, append=len(repeated)) + (window - 1)
-    return pa.record_batch({name: segments[name].to_numpy()[owners] for name in KEY} | {"start": start, "end": end})
+    owner_at, offsets = np.repeat(np.arange(len(sizes)), sizes), np.cumsum(sizes) - sizes
+    undecided = ~has_earlier & segments["sliced"].to_numpy()[owner_at[suffixes.positions]]
+    for chosen in (repeated, undecided):
+        positions = np.sort(suffixes.positions[chosen])
+        firsts = run_starts(positions - np.arange(len(positions)))
+        owners = owner_at[positions[firsts]]
+        start = positions[firsts] - offsets[owners]
+        end = start + np.diff(firsts, append=len(positions)) + (window - 1)
+        data = [strings[it][a:b] if chosen is undecided else None for it, a, b in zip(owners, start, end)]
+        origin = segments["start"].to_numpy()[owners]
+        bounds = {"start": origin + start, "end": origin + end, "data": pa.array(data, pa.binary())}
+        yield pa.record_batch({name: segments[name].to_numpy()[owners] for name in KEY} | bounds)
