@@ -93,16 +93,15 @@ class OfferRefresh(StreamJob):
             self._load_month(staged.where(F.col("month") == month), month, step)
 
     def _load_month(self, bought: DataFrame, month: str, load: Load) -> None:
-        if self.offers.has(load):
+        if self.changes.has(load):
             return
         self.counts.append(bought.select("user_id", "product_id", "product_cnt"), load)
         buyers = bought.select("user_id")
-        counts = self.counts.read(keys=buyers)
-        after = materialize(offers.best_products(counts))
-        before = self.offers.read(keys=buyers) if self.offers.exists() else after.limit(0)
-        changes = _offer_changes(before, after, counts)
+        counts = materialize(self.counts.read(keys=buyers))
+        before = self.offers.read(keys=buyers) if self.offers.exists() else None
+        self.offers.revise(before, offers.best_products(counts), load)
+        changes = _offer_changes(*self.offers.latest_change(), counts)
         self.changes.append(changes.select(F.lit(month).cast("date").alias("month"), "*"), load)
-        self.offers.revise(before, after, load)
 
 
 def _offer_changes(before: DataFrame, after: DataFrame, counts: DataFrame) -> DataFrame:
