@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KEY = ["doc", "version"]
+BLOCK_COPIES = 10_000
 
 _LAST_ID = 2**63 - 1
 
@@ -52,6 +53,17 @@ def attach(docs: DataFrame, facts: DataFrame, how: str = "left") -> DataFrame:
     return joined.withColumns(results).drop(*private.values())
 
 
+def expand_copies(counted: DataFrame, block_copies: int = BLOCK_COPIES) -> DataFrame:
+    """Undo the counting of repeated rows: replace ``copies``, at least 1, by rows with a ``copy_no`` from 1.
+
+    Copies are dealt to the tasks in blocks, so no row or task has to hold all those of a dominant row.
+    """
+    first, last = F.col("copy_no"), F.least("copies", F.col("copy_no") + (block_copies - 1))
+    blocks = counted.withColumn("copy_no", F.explode(F.sequence(F.lit(1), "copies", F.lit(block_copies))))
+    dealt = blocks.repartition(shuffle_partitions(counted), *blocks.columns)
+    return dealt.withColumn("copy_no", F.explode(F.sequence(first, last))).drop("copies")
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """How many tasks the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from marketflow.functions.expressions import let
-from marketflow.llm.documents import bytes_of
+from marketflow.llm.documents import bytes_of, expand_copies
 from marketflow.llm.warc_format import GzipMembers, RecordWriter, read_stream
 from marketflow.operators.joins import join_lookup
 from marketflow.sources.folders import Folder
@@ -64,23 +64,39 @@ def page_chunks(
     Repeated rows get a record each, with an id of its own, and only one of them can be the response to
     revisit. Other columns are ignored, and an empty table gives no records.
     """
-    payload = bytes_of("html")
-    capture = F.md5(F.to_json(F.struct("page_id", "url", "digest"))).alias("capture")
-    described = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("digest"))
-    captures = described.select("*", capture, F.length("payload").cast("long").alias("size"))
-
-    # Responses are chosen on digests alone. Payloads meet the choice by capture, which no copies share.
-    large = store(captures.where(F.col("size") >= revisit_bytes).drop("payload", "size").distinct(), "captures")
-    latest = large.groupBy("digest").agg(F.max(F.struct("page_id", "capture", "url")).alias("response"))
-    revisits = join_lookup(large, latest, "digest").where("capture != response.capture").select("capture", "response")
-    copy_no = F.row_number().over(Window.partitionBy("capture").orderBy("capture"))
-    records = captures.withColumn("copy_no", copy_no).join(revisits, "capture", "left")
-    repeats_large = (F.col("copy_no") > 1) & (F.col("size") >= revisit_bytes)
-    first_copy = F.when(repeats_large, F.struct("page_id", "capture", "url"))
-    records = records.withColumn("response", F.coalesce("response", first_copy))
+    described = pages.select("page_id", "url", bytes_of("html").alias("payload"))
+    captures, is_large = _identified(described), F.col("size") >= revisit_bytes
+
+    # Rows are counted and responses chosen without the large payloads, which only one record each needs.
+    light = captures.withColumn("payload", F.when(~is_large, F.col("payload")))
+    counted = store(light.groupBy(*light.columns).agg(F.count("*").alias("copies")), "captures")
+    candidate = F.struct("page_id", "capture", "url", "copies")
+    latest = counted.where(is_large).groupBy("digest").agg(F.max(candidate).alias("response"))
+    is_response = F.col("capture").eqNullSafe(F.col("response.capture")) & (F.col("copy_no") == 1)
+    others = expand_copies(join_lookup(counted, latest, "digest", "left")).where(~is_response)
+
+    responses = _one_of_each(captures.where(is_large), latest.select("response.capture", "response.copies"))
+    records = others.unionByName(responses.withColumn("copy_no", F.lit(1)), allowMissingColumns=True)
     return _cut_into_chunks(_as_records(records, captured_at or datetime.now(UTC)), chunk_bytes)
 
 
+def _identified(pages: DataFrame) -> DataFrame:
+    """Add the payload's ``digest`` and ``size``, and a ``capture`` key that only repeated rows share."""
+    measured = pages.withColumns({"digest": F.sha1("payload"), "size": F.length("payload").cast("long")})
+    # A key that cannot be null spares the join a null filter, which would digest every payload twice.
+    return measured.withColumn("capture", F.md5(F.coalesce(F.to_json(F.struct("page_id", "url", "digest")), F.lit(""))))
+
+
+def _one_of_each(captures: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One row of each wanted ``capture``. Only those with several ``copies`` are shuffled a second time.
+
+    Nothing after the join needs its partitioning, so adaptive execution may split a dominant capture.
+    """
+    found = join_lookup(captures, wanted.hint("shuffle_hash"), "capture")
+    repeated = found.where(F.col("copies") > 1).select("page_id", "url", "payload").distinct()
+    return found.where(F.col("copies") == 1).drop("copies").unionByName(_identified(repeated))
+
+
 def _record_id(capture: Column, copy_no: Column) -> Column:
     """A name-based UUID, so that a record has the same id in every attempt to write it."""
     digits = F.md5(F.concat(capture, copy_no.cast("string")))
