@@ -64,8 +64,9 @@ def page_chunks(
     Repeated rows get a record each, with an id of its own, and only one of them can be the response to
     revisit. Other columns are ignored, and an empty table gives no records.
     """
-    described = pages.select("page_id", "url", bytes_of("html").alias("payload"))
-    captures, is_large = _identified(described), F.col("size") >= revisit_bytes
+    payload, is_large = bytes_of("html"), F.col("size") >= revisit_bytes
+    described = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("digest"))
+    captures = described.withColumns({"capture": _capture(), "size": F.length("payload").cast("long")})
 
     # Rows are counted and responses chosen without the large payloads, which only one record each needs.
     light = captures.withColumn("payload", F.when(~is_large, F.col("payload")))
@@ -80,21 +81,20 @@ def page_chunks(
     return _cut_into_chunks(_as_records(records, captured_at or datetime.now(UTC)), chunk_bytes)
 
 
-def _identified(pages: DataFrame) -> DataFrame:
-    """Add the payload's ``digest`` and ``size``, and a ``capture`` key that only repeated rows share."""
-    measured = pages.withColumns({"digest": F.sha1("payload"), "size": F.length("payload").cast("long")})
-    # A key that cannot be null spares the join a null filter, which would digest every payload twice.
-    return measured.withColumn("capture", F.md5(F.coalesce(F.to_json(F.struct("page_id", "url", "digest")), F.lit(""))))
+def _capture() -> Column:
+    """A key that only repeated rows share. Were it nullable, a join's null filter would digest payloads twice."""
+    return F.md5(F.coalesce(F.to_json(F.struct("page_id", "url", "digest")), F.lit("")))
 
 
 def _one_of_each(captures: DataFrame, wanted: DataFrame) -> DataFrame:
     """One row of each wanted ``capture``. Only those with several ``copies`` are shuffled a second time.
 
     Nothing after the join needs its partitioning, so adaptive execution may split a dominant capture.
+    Both branches read the same columns, and so share one shuffle of the payloads.
     """
     found = join_lookup(captures, wanted.hint("shuffle_hash"), "capture")
-    repeated = found.where(F.col("copies") > 1).select("page_id", "url", "payload").distinct()
-    return found.where(F.col("copies") == 1).drop("copies").unionByName(_identified(repeated))
+    repeated = found.where(F.col("copies") > 1).drop("capture", "copies").distinct()
+    return found.where(F.col("copies") == 1).drop("copies").unionByName(repeated.withColumn("capture", _capture()))
 
 
 def _record_id(capture: Column, copy_no: Column) -> Column:
