@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.functions.expressions import let, long_array
-from marketflow.llm.documents import unused_name
+from marketflow.llm.documents import expand_copies, unused_name
 from marketflow.llm.pigeonhole import BITS, agreeing_parts, signed
 from marketflow.llm.words import words
 from marketflow.operators.joins import join_lookup
@@ -50,8 +50,8 @@ def fingerprint_texts(rows: DataFrame, keep: Sequence[str] = ("doc_id",), text:
         *(F.expr(f"sum(weight * ((hash >>> {bit} & 1) * 2 - 1)) AS vote_{bit}") for bit in range(BITS)),
     )
     fingerprint = F.expr(" | ".join(f"if(vote_{bit} > 0, 1L << {bit}, 0L)" for bit in range(BITS)))
-    each_row = votes.select(*kept, fingerprint, F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
-    return each_row.drop("copy").toDF(*keep, "fingerprint")
+    each_row = expand_copies(votes.select(*kept, fingerprint.alias("fingerprint"), "copies"))
+    return each_row.drop("copy_no").toDF(*keep, "fingerprint")
 
 
 def _word_pairs(text_words: Column) -> Column:
