@@ -118,7 +118,7 @@ def _repeated_spans(texts: DataFrame, window: int, choices: int, keep_first: boo
     copies = candidates.join(distinct.where(F.col("copies") > 1).select("digest", "first"), "digest")
     if keep_first:
         copies = copies.where(place != F.col("first"))
-    spans = copies.select(*KEY, "start", (F.col("start") + size).alias("end"))
+    spans = copies.select(*KEY, "start", (F.col("start") + size).alias("end")).distinct()
 
     # Anchors that span the whole window only collide by chance, so their buckets need no slicing.
     slices = F.ceil(F.sum(size) / bucket_bytes) if choices > 1 else F.lit(1)
@@ -142,16 +142,19 @@ def _can_match() -> Column:
 
 
 def _with_bytes(wanted: DataFrame, texts: DataFrame) -> DataFrame:
-    """Fetch the wanted segments' ``data``, visiting each text once however many it holds."""
+    """Fetch each wanted segment's ``data`` once, in a single visit to its text.
+
+    Repeated rows are not brought together in the join, so adaptive execution may split a dominant
+    one. What they yield twice is dropped in every task before it is shuffled.
+    """
     requests = wanted.groupBy(*_TEXT).agg(F.collect_list(F.struct("bucket", "sliced", "start", "size")).alias("parts"))
-    copy_no = F.row_number().over(Window.partitionBy(*_TEXT).orderBy(*_TEXT))
-    found = texts.join(requests.hint("shuffle_hash"), _TEXT).withColumn("copy_no", copy_no).where("copy_no = 1")
+    found = join_lookup(texts, requests.hint("shuffle_hash"), _TEXT)
 
     def cut(data: Column, part: Column) -> Column:
         return part.withField("data", data.substr(part["start"] - F.col("origin") + 1, part["size"]))
 
     parts = let(F.col("data"), lambda data: F.transform("parts", lambda part: cut(data, part)))
-    return found.select(*KEY, F.inline(parts))
+    return found.select(*KEY, F.inline(parts)).distinct()
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:
