@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from marketflow.commands import COMMANDS
 from marketflow.session import build_session, temporary_settings
@@ -12,12 +12,17 @@ from marketflow.sources.topics import SETTING_PREFIX
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """A parser whose options follow the commands' signatures."""
+    """The parser of the marketplace commands."""
     parser = argparse.ArgumentParser(prog="marketflow", description="Marketplace analytics on Spark.")
     kafka_help = "a Kafka client option, such as security.protocol=SASL_SSL; may be repeated"
     parser.add_argument("--kafka-option", action="append", default=[], metavar="NAME=VALUE", help=kafka_help)
+    return with_commands(parser, COMMANDS)
+
+
+def with_commands(parser: argparse.ArgumentParser, commands: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    """Give the parser a subcommand per function, with an option for each argument after the session."""
     subcommands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, command in COMMANDS.items():
+    for name, command in commands.items():
         options = subcommands.add_parser(name, help=command.__doc__, description=command.__doc__)
         _, *parameters = inspect.signature(command).parameters.values()
         for parameter in parameters:
@@ -27,7 +32,7 @@ def build_parser() -> argparse.ArgumentParser:
             elif default is False:
                 options.add_argument(flag, action="store_true")
             else:
-                options.add_argument(flag, default=default, type=int if isinstance(default, int) else str)
+                options.add_argument(flag, default=default, type=str if default is None else type(default))
     return parser
 
 
