@@ -19,6 +19,9 @@ from marketflow.llm.repeats import remove_repeats
 from marketflow.plans.dataset import Dataset
 from marketflow.workspace import store
 
+# A repeated passage of over 50 words is cut even if it is shorter than the byte window.
+PASSAGE_WORDS = 51
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects. Without any labels it rejects none."""
@@ -33,9 +36,9 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut all but the first copy of each repeated passage, and recount ``n_chars`` where there is a text.
 
-    A document of which nothing is left goes.
+    A passage has at least ``PASSAGE_WORDS`` words or 400 bytes. A document of which nothing is left goes.
     """
-    cleaned = remove_repeats(docs)
+    cleaned = remove_repeats(docs, min_words=PASSAGE_WORDS)
     if "n_chars" not in docs.columns:
         return cleaned
     return cleaned.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))

@@ -28,6 +28,7 @@ from marketflow.llm.batches import run_starts, whole_groups
 from marketflow.llm.documents import KEY, attach, bytes_of, key_columns, shuffle_partitions, unused_name
 from marketflow.llm.segments import BLOCK_WINDOWS, cut_segments
 from marketflow.llm.suffix_arrays import longest_next_factors, longest_previous_factors, suffix_array
+from marketflow.llm.word_codes import CODE_BYTES, byte_spans, word_codes
 from marketflow.operators.joins import join_lookup
 from marketflow.workspace import store
 
@@ -49,13 +50,18 @@ _SPAN_LIST = "array<struct<start:bigint,end:bigint>>"
 
 
 def mark_repeats(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, keep_first: bool = True, bucket_bytes: int = BUCKET_BYTES
+    docs: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    keep_first: bool = True,
+    bucket_bytes: int = BUCKET_BYTES,
+    min_words: int | None = None,
 ) -> DataFrame:
     """Add ``spans``: the maximal byte ranges ``[start, end)`` that repeated strings cover, in order.
 
     A string of ``min_bytes`` UTF-8 bytes is repeated if it also starts earlier, in a document with a
     smaller id or in its own; without ``keep_first``, if it starts anywhere else. Matches may overlap
     but never cross documents. ``bucket_bytes`` bounds a task's memory and does not change the result.
+    With ``min_words``, a repeated run of that many words (see ``word_codes``) counts too, however few its bytes.
 
     Null, empty and short texts have no spans; long ones are searched whole. A null id counts as the
     last. Rows equal in id and text repeat each other but tie for first place, so ``keep_first`` treats
@@ -63,22 +69,27 @@ def mark_repeats(
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1.")
+    if min_words is not None and min_words < 1:
+        raise ValueError("min_words must be at least 1.")
     texts = docs.select(*key_columns(), F.lit(0).cast("long").alias("origin"), bytes_of().alias("data"))
-    choices = min(max(min_bytes * 2 // 3, 1), BLOCK_WINDOWS)
-    spans = _repeated_spans(texts, min_bytes, choices, keep_first, bucket_bytes)
+    spans = _repeated_spans(texts, min_bytes, _anchor_choices(min_bytes), keep_first, bucket_bytes)
+    if min_words:
+        spans = spans.unionByName(_repeated_word_spans(texts, min_words, keep_first, bucket_bytes))
     # Spans grow with the corpus and are never broadcast. A hash join spares sorting the texts.
     marked = attach(docs, store(_merge_spans(spans), "repeats").hint("shuffle_hash"))
     return marked.withColumn("spans", F.coalesce("spans", F.array().cast(_SPAN_LIST)))
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, keep_first: bool = True) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, keep_first: bool = True, min_words: int | None = None
+) -> DataFrame:
     """Cut the spans of ``mark_repeats`` out of ``text``, and drop documents of which nothing is left.
 
     A character that a span cuts through goes with it. Texts without spans stay as they are, null
     and empty ones included. The columns are those of the input.
     """
     own_spans = unused_name(docs, "own_spans")
-    marked = mark_repeats(docs.withColumnRenamed("spans", own_spans), min_bytes, keep_first)
+    marked = mark_repeats(docs.withColumnRenamed("spans", own_spans), min_bytes, keep_first, min_words=min_words)
     remaining = marked.where(removed_bytes() < F.greatest(F.length(bytes_of()), F.lit(1)))
     text = F.when(F.size("spans") > 0, kept_bytes(whole_characters=True).cast("string")).otherwise(F.col("text"))
     return remaining.withColumn("text", text).drop("spans").toDF(*docs.columns)
@@ -106,6 +117,30 @@ def _without(data: bytes, spans: list[dict], whole_characters: bool) -> bytes:
     return b"".join(piece.decode(errors="ignore").encode() if whole_characters else piece for piece in pieces)
 
 
+def _anchor_choices(window: int) -> int:
+    return min(max(window * 2 // 3, 1), BLOCK_WINDOWS)
+
+
+def _repeated_word_spans(texts: DataFrame, min_words: int, keep_first: bool, bucket_bytes: int) -> DataFrame:
+    """Byte spans that cover all repeated runs of ``min_words`` words."""
+
+    @F.arrow_udf("binary")
+    def coded(data: pa.Array) -> pa.Array:
+        return pa.array([word_codes(text.as_py()) for text in data], pa.binary())
+
+    @F.arrow_udf(_SPAN_LIST)
+    def in_bytes(data: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array([byte_spans(text.as_py(), runs) for text, runs in zip(data, spans.to_pylist())], spans.type)
+
+    codes, window = texts.withColumn("data", coded("data")), min_words * CODE_BYTES
+    found = _repeated_spans(codes, window, _anchor_choices(window), keep_first, bucket_bytes)
+    # A match may begin or end inside a code, but only whole words count.
+    start, end = F.ceil(F.col("start") / CODE_BYTES), F.floor(F.col("end") / CODE_BYTES)
+    runs = found.where(end - start >= min_words).select(*KEY, start.alias("start"), end.alias("end"))
+    marked = texts.join(store(_merge_spans(runs), "repeated-words").hint("shuffle_hash"), KEY)
+    return marked.select(*KEY, F.inline(in_bytes("data", "spans"))).distinct()
+
+
 def _repeated_spans(texts: DataFrame, window: int, choices: int, keep_first: bool, bucket_bytes: int) -> DataFrame:
     """Spans, possibly overlapping, that cover all repeated windows of the texts."""
     segments = store(texts.mapInArrow(partial(_segment_rows, window=window, choices=choices), _SEGMENTS), "segments")

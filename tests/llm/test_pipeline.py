@@ -1,5 +1,7 @@
 """The pipeline on a made-up corpus with one planted case for each stage."""
 
+from string import ascii_letters
+
 import pytest
 
 import corpus_pipeline
@@ -58,3 +60,20 @@ def test_a_stage_takes_odd_rows_and_no_rows(spark, folder, name, stage):
         assert result.dtypes == docs.dtypes
         assert_clashes_survive(result)
     assert rows(stage(spark, table(spark, DOCUMENTS, []), folder)) == []
+
+
+def test_a_passage_of_over_fifty_words_is_cut_however_few_its_bytes(spark, folder):
+    shortest, unspaced = " ".join(ascii_letters[:51]), prose(1, 120).replace(" ", "")
+    fifty, thirty = " ".join(f"é{n}" for n in range(50)), " ".join(f"ü{n}" for n in range(30))
+    first = [f"one {shortest} two", f"three {fifty} four", f"five {thirty} six", unspaced]
+    later = {
+        f"ча {shortest} né": "ча  né",
+        f"said «{shortest}», then": "said  then",
+        "wrapped " + shortest.replace(" ", "\n"): "wrapped ",
+        f"<{unspaced}>": "<>",
+        f"tree {fifty} fort": f"tree {fifty} fort",
+        f"{fifty} {thirty}": f"{fifty} {thirty}",
+    }
+    docs = table(spark, DOCUMENTS, [document(*row) for row in enumerate([*first, *later, shortest])])
+    cleaned = corpus_pipeline.deduplicate_passages(spark, docs, folder)
+    assert rows(cleaned) == [document(*row) for row in enumerate([*first, *later.values()])]
