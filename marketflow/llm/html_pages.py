@@ -122,12 +122,12 @@ class Page:
         return " ".join(reversed([outer.step() for outer in _self_and_ancestors(element)]))
 
     def main_text(self, paths: Sequence[str] = ()) -> str:
-        """The blocks, less furniture, of the best container at the first of the ``paths`` that the page has.
+        """The blocks, less furniture, of the containers at the first of the ``paths`` that the page has.
 
         A page that has none of them uses its own best container.
         """
-        chosen = max(self._at_first_of(paths) or self._candidates, key=lambda candidate: candidate.score)
-        inside = {chosen}
+        own_best = max(self._candidates, key=lambda candidate: candidate.score)
+        inside = set(_article_parts(self._at_first_of(paths) or [own_best], own_best))
         for element in self._elements:
             if element.parent in inside and not element.furniture:
                 inside.add(element)
@@ -255,6 +255,19 @@ class Page:
         return candidates
 
 
+def _article_parts(at_path: list[_Element], own_best: _Element) -> list[_Element]:
+    """All containers at one path, unless they are nameless layout cells, which the path cannot tell apart.
+
+    Of those the best is taken, along with any that share the page's own best container with it.
+    """
+    best = max(at_path, key=lambda candidate: candidate.score)
+    in_content = best.in_article or best.parent and (best.parent.named_content or best.parent.tag == "main")
+    if best.name or best.tag == "section" or in_content:
+        return at_path
+    holder = own_best if own_best in _self_and_ancestors(best) else best
+    return [element for element in at_path if holder in _self_and_ancestors(element)]
+
+
 def _is_marked(tag: str, attributes: str) -> bool:
     plain_link = tag == "a" and attributes.count("=") < 2
     return not plain_link and _Element(tag, None, attributes).furniture

@@ -102,3 +102,23 @@ def test_odd_pages_all_get_a_text(spark):
 def test_hosts_ignore_case_user_and_port(spark):
     urls = {"HTTPS://me@A.example:8/x?y": "a.example", "//[::1]:8": "[::1]", "http://b#c": "b", "/path": None}
     assert dict(rows(table(spark, "url string", [(url,) for url in urls]), "url", host_of("url"))) == urls
+
+
+@pytest.mark.parametrize(
+    ("outer", "part"),
+    [
+        ("<div class=page>{}</div>", "<div class=text><p>{}</p></div>"),
+        ("<div class=page>{}</div>", "<div class=row><div class=text><p>{}</p></div></div>"),
+        ("<div class=story>{}</div>", "<div><p>{}</p></div>"),
+    ],
+)
+def test_an_article_split_over_containers_at_the_winning_path_is_whole(outer, part):
+    winning, parts = Page(outer.format(part.format(STORY))).best_path(), [prose(3, 20), prose(4, 90), prose(5, 5)]
+    between = "<div class=ad>Buy</div><div class=z>Other</div>"
+    split = Page(outer.format(between.join(map(part.format, parts))) + FURNITURE)
+    assert split.main_text([winning]) == "\n".join(parts)
+
+
+def test_nameless_layout_cells_beside_the_article_stay_out():
+    page = Page(f"<table><tr><td><a href=a>A</a><td><h1>Title</h1><p>{STORY}<td>Other</table>")
+    assert page.main_text([page.best_path()]) == f"Title\n{STORY}"
