@@ -31,22 +31,40 @@ def _ones(mask: str) -> list[int]:
 class OverlapRule:
     """A document overlaps an item if ``window`` consecutive words of both differ in at most ``substitutions``.
 
-    An item shorter than the window must occur whole and unchanged. One shorter than every mask is
-    too unspecific to accuse a document and never matches. Case, punctuation and spacing are ignored.
+    An item shorter than the window must occur whole: with at most one word replaced if it has at least
+    ``short_window`` words, and otherwise unchanged. Case, punctuation and spacing are ignored.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("11101011", "11001111")
+    short_window: int = 8
+    short_masks: tuple[str, ...] = ("111011", "110111")
 
     def __post_init__(self) -> None:
-        if not self.masks or any(set(mask) - {"0", "1"} or "1" not in mask for mask in self.masks):
-            raise ValueError("A mask consists of zeros and at least one one.")
-        shifted = ((mask, shift) for mask in self.masks for shift in range(self.window - len(mask) + 1))
-        placed = [{shift + place for place in _ones(mask)} for mask, shift in shifted]
-        for changed in combinations(range(self.window), self.substitutions):
-            if not any(seed.isdisjoint(changed) for seed in placed):
-                raise ValueError(f"The masks would miss an overlap whose words {changed} were replaced.")
+        for width in range(self.window, 0, -1):
+            masks = self.masks_for(width)
+            if not masks or any(set(mask) - {"0", "1"} or "1" not in mask for mask in masks):
+                raise ValueError("A mask consists of zeros and at least one one.")
+            shifted = ((mask, shift) for mask in masks for shift in range(width - len(mask) + 1))
+            placed = [{shift + place for place in _ones(mask)} for mask, shift in shifted]
+            for changed in combinations(range(width), self.substitutions_for(width)):
+                if not any(seed.isdisjoint(changed) for seed in placed):
+                    raise ValueError(f"The masks would miss an overlap whose words {changed} were replaced.")
+        if self.window < 1:
+            raise ValueError("The window has at least one word.")
+
+    def masks_for(self, width: int) -> tuple[str, ...]:
+        """The masks that find an item of which ``width`` words are compared."""
+        if width >= self.window:
+            return self.masks
+        return self.short_masks if width >= self.short_window else ("1" * width,)
+
+    def substitutions_for(self, width: int) -> int:
+        """How many of ``width`` compared words may differ."""
+        if width >= self.window:
+            return self.substitutions
+        return min(self.substitutions, 1) if width >= self.short_window else 0
 
 
 def find_overlaps(
@@ -64,9 +82,16 @@ def find_overlaps(
     worded = benchmark.select("item_id", words(F.col("text")).alias("words"))
     distinct = worded.groupBy("words").agg(F.min("item_id").alias("item_id"))
     items = store(distinct.withColumn("item", F.monotonically_increasing_id()), "benchmark-items")
-    index = store(_seeds(items, ["item"], rule).withColumnRenamed("position", "item_position"), "benchmark-seeds")
-
-    seeds = _seeds(docs.select(*key_columns(), words(F.col("text")).alias("words")), KEY, rule)
+    # Documents are seeded only with the masks that some item needs.
+    served: dict[str, list[int]] = {}
+    for (width,) in sorted(items.where(F.size("words") > 0).select(_width(rule)).distinct().collect()):
+        for mask in rule.masks_for(width):
+            served.setdefault(mask, []).append(width)
+    item_seeds = _seeds(items, ["item"], {mask: _width(rule).isin(widths) for mask, widths in served.items()})
+    index = store(item_seeds.withColumnRenamed("position", "item_position"), "benchmark-seeds")
+
+    doc_words = docs.select(*key_columns(), words(F.col("text")).alias("words"))
+    seeds = _seeds(doc_words, KEY, dict.fromkeys(served, F.lit(True)))
     hits = seeds.join(_broadcast_if_few(index, broadcast_rows), "seed")
     shift = (F.col("position") - F.col("item_position")).alias("shift")
     alignments = store(hits.select(*KEY, "item", shift).distinct(), "alignments")
@@ -104,17 +129,23 @@ def _broadcast_if_few(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame
     return F.broadcast(rows) if rows.count() <= limit else rows.hint("merge")
 
 
-def _seeds(texts: DataFrame, key: list[str], rule: OverlapRule) -> DataFrame:
-    """The ``seed`` of every mask at every ``position`` of ``words`` where it fits."""
+def _width(rule: OverlapRule) -> Column:
+    """How many of an item's ``words`` are compared at a time."""
+    return F.least(F.size("words"), F.lit(rule.window))
+
+
+def _seeds(texts: DataFrame, key: list[str], masks: dict[str, Column]) -> DataFrame:
+    """The ``seed`` of every mask whose condition a text meets, at every ``position`` of ``words`` where it fits."""
     position = F.col("position")
 
     def seed(number: int, mask: str) -> Column:
         chosen = (F.col("hashes")[position + place] for place in _ones(mask))
-        return F.when(position + len(mask) <= F.size("hashes"), F.xxhash64(F.lit(number), *chosen))
+        return F.when(position <= F.col(f"last_{number}"), F.xxhash64(F.lit(number), *chosen))
 
-    hashed = texts.select(*key, F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"))
+    lasts = (F.when(masks[mask], F.size("words") - len(mask)).alias(f"last_{n}") for n, mask in enumerate(masks))
+    hashed = texts.select(*key, *lasts, F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"))
     places = hashed.select("*", F.posexplode_outer("hashes").alias("position", "hash"))
-    seeds = F.array(*(seed(number, mask) for number, mask in enumerate(rule.masks)))
+    seeds = F.array(*(seed(number, mask) for number, mask in enumerate(masks))).cast("array<bigint>")
     return places.select(*key, "position", F.explode(seeds).alias("seed")).where(F.col("seed").isNotNull())
 
 
@@ -125,7 +156,7 @@ def _verify(aligned: DataFrame, rule: OverlapRule) -> DataFrame:
     # The facing words are cut out first, so that a long document is not copied for each of its alignments.
     faced = aligned.withColumn("facing", once(F.slice("doc_words", doc_start + 1, facing)))
     equal = F.zip_with("facing", F.slice("words", item_start + 1, F.size("facing")), lambda a, b: a == b)
-    width = F.least(F.size("words"), F.lit(rule.window))
+    width = _width(rule)
     compared = faced.select(
         *KEY, "doc_id", "item_id", doc_start.alias("doc_start"), width.alias("width"), once(equal).alias("equal")
     )
@@ -134,7 +165,7 @@ def _verify(aligned: DataFrame, rule: OverlapRule) -> DataFrame:
         return F.size(F.array_remove(F.slice("equal", start + 1, length), False))
 
     width = F.col("width")
-    needed = F.when(width == rule.window, rule.window - rule.substitutions).otherwise(width)
+    needed = F.lit([length - rule.substitutions_for(length) for length in range(rule.window + 1)])[width]
     starts = F.filter(F.sequence(F.lit(0), F.size("equal") - width), lambda start: matches(start, width) >= needed)
     verified = compared.where(F.size("equal") >= width).withColumn("starts", once(starts)).where(F.size("starts") > 0)
     start, end = F.array_min("starts"), F.array_max("starts") + width

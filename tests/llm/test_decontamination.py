@@ -22,8 +22,9 @@ def replaced(text, places):
 
 def overlaps_by_brute_force(text, item):
     doc_words, item_words = (regex.findall(r"[\p{L}\p{N}]+", it.lower()) for it in (text, item))
-    width, needed = (13, 11) if len(item_words) >= 13 else (len(item_words), len(item_words))
-    return width >= 8 and any(
+    width = min(len(item_words), 13)
+    needed = width - (2 if width == 13 else 1 if width >= 8 else 0)
+    return width > 0 and any(
         sum(a == b for a, b in zip(doc_words[start : start + width], item_words[item_start:])) >= needed
         for start in range(len(doc_words) - width + 1)
         for item_start in range(len(item_words) - width + 1)
@@ -71,3 +72,13 @@ def test_masks_that_could_miss_an_overlap_are_refused():
     OverlapRule(masks=("1111",))
     with pytest.raises(ValueError, match="would miss"):
         OverlapRule(masks=("11111",))
+
+
+def test_short_items_match_with_one_substitution_and_the_shortest_verbatim(spark):
+    items = {length: " ".join(f"w{length}n{n}" for n in range(length)) for length in range(1, 13)}
+    edits = [(length, it) for length in items for count in (0, 1, 2) for it in combinations(range(length), count)]
+    cases = [(length, places, frame) for length, places in edits for frame in ("{}", "before {} after")]
+    texts = [frame.format(replaced(items[length], places)) for length, places, frame in cases]
+    found = find_overlaps(documents_of(spark, enumerate(texts)), benchmark_of(spark, items.items()))
+    expected = [(n, length, length - len(it)) for n, (length, it, _) in enumerate(cases) if len(it) <= (length >= 8)]
+    assert rows(found, "doc_id", "item_id", "matched_words") == expected
