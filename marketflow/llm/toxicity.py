@@ -13,28 +13,27 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.llm.batches import run_starts
 from marketflow.llm.classifying import sample_texts, score_column, steps
 from marketflow.llm.documents import KEY, key_columns, text_of
-from marketflow.llm.terms import HASH_BITS, STEM_CHARS, WORD, Terms, TermScanner, add_counts
+from marketflow.llm.terms import HASH_BITS, STEM_CHARS, WORD, Terms, TermScanner
 from marketflow.workspace import store
 
 MAX_TOXIC = 4_000
-VOCABULARY_SIZE = 512
+# The deviance that chance exceeds once in twenty times (chi-squared, one degree of freedom).
+MIN_DEVIANCE = 3.84
 LOT_TEXTS = 16_000
 
-# The vocabulary is chosen among this many of the words that most confirmed texts have.
-_CANDIDATE_WORDS = 50_000
 _EPOCHS, _LEARNING_RATE = 300, 0.15
+# The most that one step of the word weights moves a text's log odds; a text of many telling words would overshoot.
+_MAX_MOVE = 4.0
 # What a unit of weight costs, counted in confirmed texts that the model gets wrong.
 _WEIGHT_COST = 0.1
 # A word counts fully in a text of the typical length, less in longer ones, and a little more in short ones.
@@ -54,7 +53,7 @@ def train_toxicity(
     toxic_ids: DataFrame,
     prior: float,
     max_toxic: int = MAX_TOXIC,
-    vocabulary_size: int = VOCABULARY_SIZE,
+    min_deviance: float = MIN_DEVIANCE,
     lot_texts: int = LOT_TEXTS,
 ) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` is in ``toxic_ids``, against all of ``docs`` as unlabelled.
@@ -62,6 +61,9 @@ def train_toxicity(
     ``prior`` is the share of toxic texts in ``docs``. At most ``max_toxic`` confirmed texts are used,
     and every unlabelled one, in lots of about ``lot_texts``. Repeated rows are fitted once, and a null
     id confirms nothing. Without a confirmed text the model gives every text the prior.
+
+    Every word and stem of those confirmed texts is weighed against the corpus. The model has all whose
+    deviance exceeds both ``min_deviance`` and that of a word found in a single text, however many they are.
     """
     if not 0 <= prior <= 1:
         raise ValueError("The prior is a share from 0 to 1.")
@@ -72,7 +74,7 @@ def train_toxicity(
     if not n_confirmed:
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), _log_odds(prior))
 
-    vocabulary = _telling_words(confirmed, unlabelled, n_confirmed / (n_confirmed + n_unlabelled), vocabulary_size)
+    vocabulary = _telling_words(confirmed, unlabelled, n_confirmed / (n_confirmed + n_unlabelled), min_deviance)
     positives = docs.sparkSession.sparkContext.broadcast(_with_features(confirmed, vocabulary).toArrow())
 
     def fit_lot(lot: pa.Table) -> pa.Table:
@@ -98,7 +100,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def score(scanner: TermScanner, texts: list[str]) -> np.ndarray:
-        return _sigmoid(_features(scanner, texts, model.vocabulary) @ model.weights + model.bias)
+        rows, entries, values = _features(scanner, texts, model.vocabulary)
+        return _sigmoid(np.bincount(rows, values * model.weights[entries], len(texts)) + model.bias)
 
     return docs.withColumn("score", score_column(score))
 
@@ -127,41 +130,41 @@ def fit_non_negative_pu(
         momentum += 0.1 * (gradient - momentum)
         scale += 0.001 * (gradient**2 - scale)
         step = momentum / (1 - 0.9**epoch) / (np.sqrt(scale / (1 - 0.999**epoch)) + 1e-8)
-        weights -= _LEARNING_RATE * step
-        weights[:-1] = np.maximum(weights[:-1], 0)
+        change = np.maximum(-_LEARNING_RATE * step[:-1], -weights[:-1])
+        largest_move = np.abs(np.bincount(rows, values * change[columns], len(positive))).max()
+        weights[:-1] += change / max(largest_move / _MAX_MOVE, 1)
+        weights[-1] -= _LEARNING_RATE * step[-1]
     return weights
 
 
-def _telling_words(confirmed: DataFrame, unlabelled: DataFrame, confirmed_share: float, size: int) -> np.ndarray:
-    """The words that most surely occur in more of the confirmed texts than their use in the corpus explains."""
+def _telling_words(
+    confirmed: DataFrame, unlabelled: DataFrame, confirmed_share: float, min_deviance: float
+) -> np.ndarray:
+    """The words that surely occur in more of the confirmed texts than their use in the corpus explains."""
+
+    def texts_per_word(texts: DataFrame, name: str) -> DataFrame:
+        tallies = texts.select("text").mapInArrow(_tallies, "word long, texts long")
+        return tallies.groupBy("word").agg(F.sum("texts").alias(name))
 
-    def texts_per_word(texts: DataFrame, among: np.ndarray | None = None) -> DataFrame:
-        tallies = texts.select("text").mapInArrow(partial(_tallies, among=among), "word long, texts long")
-        return tallies.groupBy("word").agg(F.sum("texts").alias("texts"))
+    def deviance(in_confirmed: Column, in_unlabelled: Column) -> Column:
+        expected = confirmed_share * (in_confirmed + in_unlabelled)
+        poisson = 2 * (in_confirmed * F.log(in_confirmed / expected) - in_confirmed + expected)
+        return F.when(in_confirmed > expected, poisson)
 
-    candidates = texts_per_word(confirmed).orderBy(F.desc("texts"), "word").limit(_CANDIDATE_WORDS)
-    words, in_confirmed = (column.to_numpy() for column in candidates.toArrow().sort_by("word").columns)
-    in_all = in_confirmed + texts_per_word(unlabelled, words).toArrow().sort_by("word")["texts"].to_numpy()
-    expected = confirmed_share * in_all
-    # The Poisson deviance does not let words seen only once outrank the rest, however large the corpus.
-    surprise = (in_confirmed * np.log(in_confirmed / expected) - in_confirmed + expected) * (in_confirmed > expected)
-    best = np.argsort(-surprise, kind="stable")[:size]
-    return np.sort(words[best[surprise[best] > 0]])
+    counts = texts_per_word(confirmed, "confirmed").join(texts_per_word(unlabelled, "unlabelled"), "word")
+    # In a large corpus even a word of one text passes a fixed threshold, yet it could only memorise that text.
+    threshold = F.greatest(F.lit(min_deviance), deviance(F.lit(1), F.lit(1)))
+    telling = counts.where(deviance(F.col("confirmed"), F.col("unlabelled")) > threshold)
+    return np.sort(telling.select("word").toArrow()["word"].to_numpy())
 
 
-def _tallies(batches: Iterable[pa.RecordBatch], among: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """In how many texts each word occurs: step by step, or for a whole task if the words are known."""
+def _tallies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts each word occurs, step by step."""
     scanner = TermScanner()
-    counted = (_texts_with_each_word(scanner, texts) for batch in batches for texts in steps(batch["text"]))
-    if among is None:
-        yield from (pa.record_batch({"word": words, "texts": counts}) for words, counts in counted)
-    elif len(among):
-        totals = np.zeros(len(among), np.int64)
-        for words, counts in counted:
-            places = np.searchsorted(among, words) % len(among)
-            known = among[places] == words
-            totals[places[known]] += counts[known]
-        yield pa.record_batch({"word": among[totals > 0], "texts": totals[totals > 0]})
+    for batch in batches:
+        for texts in steps(batch["text"]):
+            words, counts = _texts_with_each_word(scanner, texts)
+            yield pa.record_batch({"word": words, "texts": counts})
 
 
 def _texts_with_each_word(scanner: TermScanner, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -182,16 +185,18 @@ def _words_and_stems(terms: Terms) -> list[tuple[np.ndarray, np.ndarray]]:
     return [(terms.text_no[is_word], terms.hash[is_word]), (terms.text_no[is_long], terms.stem_hash[is_long])]
 
 
-def _features(scanner: TermScanner, texts: list[str], vocabulary: np.ndarray) -> np.ndarray:
-    """Each text's damped count of each vocabulary entry."""
-    counts, lengths = np.zeros((len(texts), len(vocabulary))), np.zeros(len(texts))
-    entries = pa.array(vocabulary)
-    for terms in scanner.scan(texts):
+def _features(scanner: TermScanner, texts: list[str], vocabulary: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The text number, entry number and damped count of each vocabulary entry that a text has, in that order."""
+    uses, lengths, width = [np.empty(0, np.int64)], np.zeros(len(texts)), len(vocabulary)
+    for terms in scanner.scan(texts) if width else ():
         lengths += np.bincount(terms.text_no[terms.kind == WORD], minlength=len(texts))
         for text_no, hashes in _words_and_stems(terms):
-            entry = pc.index_in(hashes, entries).fill_null(-1).to_numpy()
-            add_counts(counts, text_no[entry >= 0], entry[entry >= 0])
-    return np.log1p(counts) * np.sqrt((_TYPICAL_WORDS + _SHORT_WORDS) / (lengths[:, None] + _SHORT_WORDS))
+            entry = np.searchsorted(vocabulary, hashes) % width
+            known = vocabulary[entry] == hashes
+            uses.append(text_no[known] * width + entry[known])
+    cells, counts = np.unique(np.concatenate(uses), return_counts=True)
+    rows, entries = np.divmod(cells, width)
+    return rows, entries, np.log1p(counts) * np.sqrt((_TYPICAL_WORDS + _SHORT_WORDS) / (lengths[rows] + _SHORT_WORDS))
 
 
 def _with_features(texts: DataFrame, vocabulary: np.ndarray) -> DataFrame:
@@ -201,15 +206,14 @@ def _with_features(texts: DataFrame, vocabulary: np.ndarray) -> DataFrame:
     def sparse(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scanner = TermScanner()
         for batch in batches:
-            yield pa.concat_arrays([_non_zero(_features(scanner, step, vocabulary)) for step in steps(batch)])
+            yield pa.concat_arrays([_by_text(len(it), *_features(scanner, it, vocabulary)) for it in steps(batch)])
 
     return texts.select(*KEY, sparse("text").alias("features"))
 
 
-def _non_zero(features: np.ndarray) -> pa.Array:
-    rows, entries = np.nonzero(features)
-    cells = pa.StructArray.from_arrays([entries, features[rows, entries]], ["entry", "value"])
-    return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(features) + 1)), cells)
+def _by_text(n_texts: int, rows: np.ndarray, entries: np.ndarray, values: np.ndarray) -> pa.Array:
+    cells = pa.StructArray.from_arrays([entries, values], ["entry", "value"])
+    return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(n_texts + 1)), cells)
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:

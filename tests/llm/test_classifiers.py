@@ -109,3 +109,21 @@ def test_the_sample_is_bounded_and_no_labels_reject_nothing(spark):
     uninformed = train_quality(docs, labels.limit(0))
     assert set(rows(score_quality(docs, uninformed), "score")) == {(1.0,)}
     assert rows(score_quality(docs.limit(0), train_quality(docs.limit(0), labels))) == []
+
+
+def test_every_telling_word_is_learned_however_many_there_are(spark):
+    # Made up for the test: 60,000 codes, each in more confirmed texts than the insults are.
+    groups = [" ".join(f"{n:04x}" for n in range(first, first + 3000)) for first in range(0, 60_000, 3000)]
+    toxic = groups * 4 + [" ".join(INSULTS * 5)] * 3
+    docs = documents_of(spark, enumerate(toxic + [prose(n, 30) for n in range(1500)]))
+    model = train_toxicity(docs, docs.where(f"doc_id < {len(toxic)}"), prior=0.05)
+    assert len(model.vocabulary) > 60_000
+    scored = score_toxicity(documents_of(spark, [(1, toxic[-1]), (2, prose(2000, 30))]), model)
+    assert [score > 0.5 for _, score in rows(scored, "doc_id", "score")] == [True, False]
+
+
+def test_texts_of_many_telling_words_do_not_make_the_fit_overshoot():
+    groups = np.tile(np.arange(79) % 20, 2)
+    texts, words = np.repeat(np.arange(len(groups)), 300), (300 * groups[:, None] + np.arange(300)).ravel()
+    weights = fit_non_negative_pu(texts, words, np.full(len(texts), np.log(2)), np.arange(1658) < 79, 6000, prior=0.05)
+    assert weights[-1] < 0 < np.log(2) * weights[:300].sum() + weights[-1]
