@@ -5,8 +5,8 @@ A weighted median is found without sorting: one aggregation sums a node's bytes
 the rows' sort keys, and the search goes on inside the one bin that holds the median. Only the tree,
 one entry per shard, ever reaches the application.
 
-Rows with equal coordinates are ordered by group and then by identity. A cut passes through a group
-only if going round it would unbalance the shards, so even a dominant group of copies is divided.
+Rows with equal coordinates are ordered by group and then by identity and copy number. A cut passes through
+a group only if going round it would unbalance the shards, so even a dominant group of copies is divided.
 """
 
 from __future__ import annotations
@@ -20,10 +20,10 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from marketflow.functions.expressions import let, once
-from marketflow.llm.documents import shuffle_partitions, unused_name
+from marketflow.llm.documents import BLOCK_COPIES, shuffle_partitions, unused_name
 from marketflow.workspace import store
 
-# A sort key is hexadecimal text: the coordinate, then a hash of the group, then one of the identity.
+# A sort key is hexadecimal text: the coordinate, then a hash of the group, then one of the identity and copy number.
 _COORDINATE_DIGITS, _HASH_DIGITS, _DIGITS_PER_PASS = 6, 9, 3
 _GROUP_END = _COORDINATE_DIGITS + _HASH_DIGITS
 # Sorts after every key that starts with the digits before it.
@@ -59,9 +59,9 @@ def assign_shards(
     numeric ``dimensions`` are compared after scaling each to its overall range.
 
     A null or infinite coordinate is the lowest, and a null or negative size is zero. Null ids and
-    groups are values like any other. Repeated rows share a shard and get a slot each. No row is cut,
-    so one larger than the target leaves its shard too full, and with fewer rows than shards some stay
-    empty. Other columns pass through, and an empty table gives an empty one.
+    groups are values like any other. Repeated rows get a slot each and are divided like any group. No row
+    is cut, so one larger than the target leaves its shard too full, and with fewer rows than shards some
+    stay empty. Other columns pass through, and an empty table gives an empty one.
     """
     if (target_bytes is None) == (shards is None) or (target_bytes or shards or 0) < 1 or not dimensions:
         raise ValueError("Give at least one dimension, and either a positive target_bytes or a number of shards.")
@@ -70,6 +70,10 @@ def assign_shards(
         F.concat(_hash_digits(group), _hash_digits(identity)).alias("tie"),
         F.greatest(_column(size).cast("long"), F.lit(0)).alias("size"),
     )
+    copy_no = unused_name(rows, "copy_no")
+    rows = _number_copies(rows, F.xxhash64(point), copy_no)
+    copy_tie = F.concat(_hash_digits(group), _hash_digits(F.struct(identity, copy_no)))
+    point = point.withField("tie", F.when(F.col(copy_no) > 1, copy_tie).otherwise(point["tie"]))
     points = store(rows.select(point.alias("point")), "shard-points")
     values = [F.col("point.values")[axis] for axis in range(len(dimensions))]
     total, *ranges = points.agg(F.sum("point.size"), *(F.array(F.min(v), F.max(v)) for v in values)).first()
@@ -83,7 +87,7 @@ def assign_shards(
         return shard * lanes + F.pmod(F.xxhash64(located["tie"]), F.lit(lanes))
 
     all_lanes = points.select(lane_of(F.col("point")).alias("lane"))
-    return _number_slots(rows, let(point, lane_of), point["tie"], all_lanes, lanes)
+    return _number_slots(rows, let(point, lane_of), point["tie"], all_lanes, lanes).drop(copy_no)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -105,6 +109,19 @@ def _hash_digits(value: Column | str) -> Column:
     return F.lpad(F.hex(F.shiftrightunsigned(F.xxhash64(value), 64 - 4 * _HASH_DIGITS)), _HASH_DIGITS, "0")
 
 
+def _number_copies(rows: DataFrame, key: Column, name: str) -> DataFrame:
+    """Number the rows of each ``key`` from 1, in blocks, so that no task has to hold all those of a dominant key."""
+    same, row, block, start = (unused_name(rows, stem) for stem in ("same", "row", "block", "block_start"))
+    # Storing the row ids gives a row the same number each time the result is read.
+    fixed = store(rows.withColumns({same: key, row: F.monotonically_increasing_id()}), "shard-rows")
+    blocked = fixed.withColumn(block, F.floor(F.col(row) / BLOCK_COPIES))
+    before = F.sum("count").over(Window.partitionBy(same).orderBy(block)) - F.col("count")
+    starts = blocked.groupBy(same, block).count().select(same, block, before.alias(start)).where(F.col(start) > 0)
+    number = F.coalesce(start, F.lit(0)) + F.row_number().over(Window.partitionBy(same, block).orderBy(row))
+    placed = blocked.join(starts.hint("merge"), [same, block], "left")
+    return placed.withColumn(name, number).drop(same, row, block, start)
+
+
 def _on_grid(point: Column, ranges: Sequence[Sequence[float | None]]) -> Column:
     """The point with each value scaled from its dimension's range to whole numbers of the same span."""
     scaled = [

@@ -70,3 +70,13 @@ def test_no_rows_fill_no_shards(spark):
     assert rows(assign_shards(table(spark, SCHEMA, []), ["x"], "bytes", shards=4)) == []
     with pytest.raises(ValueError, match="target_bytes"):
         assign_shards(table(spark, SCHEMA, []), ["x"], "bytes")
+
+
+@pytest.mark.parametrize(("doc_id", "notes"), [(7, 1), (None, 1000)])
+def test_a_dominant_repeated_row_is_divided(spark, doc_id, notes):
+    points = [(doc_id, 0.5, 0.0, 10, -1, n % notes) for n in range(1000)]
+    points += [(n, n / 3000, 0.0, 10, n, 0) for n in range(1000, 3000)]
+    given = table(spark, f"{SCHEMA}, note int", points).repartition(3)
+    sharded = assign_shards(given, ["x", "y"], "bytes", shards=8, group="copy_of")
+    assert loads_of(sharded) == pytest.approx(dict.fromkeys(range(8), 3750), rel=0.05)
+    assert rows(sharded.drop("shard", "slot")) == rows(given)
