@@ -132,7 +132,8 @@ def _repeated_word_spans(texts: DataFrame, min_words: int, keep_first: bool, buc
     def in_bytes(data: pa.Array, spans: pa.Array) -> pa.Array:
         return pa.array([byte_spans(text.as_py(), runs) for text, runs in zip(data, spans.to_pylist())], spans.type)
 
-    codes, window = texts.withColumn("data", coded("data")), min_words * CODE_BYTES
+    # Coding the words in the same task that cuts them into segments would take two Python workers per core.
+    codes, window = store(texts.withColumn("data", coded("data")), "word-codes"), min_words * CODE_BYTES
     found = _repeated_spans(codes, window, _anchor_choices(window), keep_first, bucket_bytes)
     # A match may begin or end inside a code, but only whole words count.
     start, end = F.ceil(F.col("start") / CODE_BYTES), F.floor(F.col("end") / CODE_BYTES)

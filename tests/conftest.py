@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from marketflow.operators.ordering import HOT_GROUP_SETTING
 from marketflow.session import build_session, temporary_settings
@@ -63,3 +64,16 @@ def any_group_size(request, spark):
     split = {HOT_GROUP_SETTING: "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with temporary_settings(spark, split if request.param == "split groups" else {}):
         yield
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """Collects the physical plan of every frame that is written as Parquet."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *args, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans
