@@ -12,7 +12,9 @@ against the confirmed texts, and the models' weights are averaged.
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -39,6 +41,8 @@ _WEIGHT_COST = 0.1
 # A word counts fully in a text of the typical length, less in longer ones, and a little more in short ones.
 _TYPICAL_WORDS, _SHORT_WORDS = 300, 300
 
+_COUNTED = "doc long, version long, counted struct<cells:binary,length:double>"
+
 
 class ToxicityModel(NamedTuple):
     """A logistic model over the words and word stems whose sorted hashes are the ``vocabulary``."""
@@ -64,6 +68,7 @@ def train_toxicity(
 
     Every word and stem of those confirmed texts is weighed against the corpus. The model has all whose
     deviance exceeds both ``min_deviance`` and that of a word found in a single text, however many they are.
+    If the confirmed texts are too few to single out any word so surely, it has all that are commoner in them.
     """
     if not 0 <= prior <= 1:
         raise ValueError("The prior is a share from 0 to 1.")
@@ -75,17 +80,16 @@ def train_toxicity(
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), _log_odds(prior))
 
     vocabulary = _telling_words(confirmed, unlabelled, n_confirmed / (n_confirmed + n_unlabelled), min_deviance)
-    positives = docs.sparkSession.sparkContext.broadcast(_with_features(confirmed, vocabulary).toArrow())
+    positives = docs.sparkSession.sparkContext.broadcast(_with_counts(confirmed, vocabulary).toArrow())
 
     def fit_lot(lot: pa.Table) -> pa.Table:
-        sides = [side.sort_by([(name, "ascending") for name in KEY]) for side in (positives.value, lot)]
-        features = pa.concat_arrays([side["features"].combine_chunks() for side in sides])
-        cells = (column.to_numpy() for column in (features.value_parent_indices(), *features.flatten().flatten()))
-        weights = fit_non_negative_pu(*cells, np.arange(len(features)) < n_confirmed, len(vocabulary), prior)
+        texts = pa.concat_arrays([_once_in_order(side) for side in (positives.value, lot)])
+        cells = _features(*_unpacked(texts))
+        weights = fit_non_negative_pu(*cells, np.arange(len(texts)) < n_confirmed, len(vocabulary), prior)
         return pa.table({"entry": np.arange(len(weights)), "weight": weights})
 
     lot = F.pmod(F.xxhash64(*KEY), F.lit(math.ceil(n_unlabelled / lot_texts)))
-    lots = _with_features(unlabelled, vocabulary).dropDuplicates(KEY).withColumn("lot", lot).groupBy("lot")
+    lots = _with_counts(unlabelled, vocabulary).withColumn("lot", lot).groupBy("lot")
     averaged = lots.applyInArrow(fit_lot, "entry long, weight double").groupBy("entry").avg("weight")
     *weights, bias = (weight for _, weight in sorted(averaged.collect()))
     return ToxicityModel(vocabulary, np.array(weights), bias)
@@ -100,7 +104,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def score(scanner: TermScanner, texts: list[str]) -> np.ndarray:
-        rows, entries, values = _features(scanner, texts, model.vocabulary)
+        rows, entries, values = _features(*_counts(scanner, texts, model.vocabulary))
         return _sigmoid(np.bincount(rows, values * model.weights[entries], len(texts)) + model.bias)
 
     return docs.withColumn("score", score_column(score))
@@ -154,8 +158,11 @@ def _telling_words(
     counts = texts_per_word(confirmed, "confirmed").join(texts_per_word(unlabelled, "unlabelled"), "word")
     # In a large corpus even a word of one text passes a fixed threshold, yet it could only memorise that text.
     threshold = F.greatest(F.lit(min_deviance), deviance(F.lit(1), F.lit(1)))
-    telling = counts.where(deviance(F.col("confirmed"), F.col("unlabelled")) > threshold)
-    return np.sort(telling.select("word").toArrow()["word"].to_numpy())
+    for least in (threshold, 0):
+        telling = counts.where(deviance(F.col("confirmed"), F.col("unlabelled")) > least).select("word").toArrow()
+        if telling.num_rows:
+            break
+    return np.sort(telling["word"].to_numpy())
 
 
 def _tallies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,8 +192,8 @@ def _words_and_stems(terms: Terms) -> list[tuple[np.ndarray, np.ndarray]]:
     return [(terms.text_no[is_word], terms.hash[is_word]), (terms.text_no[is_long], terms.stem_hash[is_long])]
 
 
-def _features(scanner: TermScanner, texts: list[str], vocabulary: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The text number, entry number and damped count of each vocabulary entry that a text has, in that order."""
+def _counts(scanner: TermScanner, texts: list[str], vocabulary: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The text number, entry number and count of each vocabulary entry that a text has, and each text's length."""
     uses, lengths, width = [np.empty(0, np.int64)], np.zeros(len(texts)), len(vocabulary)
     for terms in scanner.scan(texts) if width else ():
         lengths += np.bincount(terms.text_no[terms.kind == WORD], minlength=len(texts))
@@ -195,25 +202,47 @@ def _features(scanner: TermScanner, texts: list[str], vocabulary: np.ndarray) ->
             known = vocabulary[entry] == hashes
             uses.append(text_no[known] * width + entry[known])
     cells, counts = np.unique(np.concatenate(uses), return_counts=True)
-    rows, entries = np.divmod(cells, width)
+    return *np.divmod(cells, width), counts, lengths
+
+
+def _features(rows: np.ndarray, entries: np.ndarray, counts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The text number, entry number and damped count of each vocabulary entry that a text has, in that order."""
     return rows, entries, np.log1p(counts) * np.sqrt((_TYPICAL_WORDS + _SHORT_WORDS) / (lengths[rows] + _SHORT_WORDS))
 
 
-def _with_features(texts: DataFrame, vocabulary: np.ndarray) -> DataFrame:
-    """Each text's key and its non-zero ``features``."""
+def _with_counts(texts: DataFrame, vocabulary: np.ndarray) -> DataFrame:
+    """Each text's key and its ``counted`` entries. Rows that are repeated within a batch come once."""
 
-    @F.arrow_udf("array<struct<entry:bigint,value:double>>")
-    def sparse(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = TermScanner()
-        for batch in batches:
-            yield pa.concat_arrays([_by_text(len(it), *_features(scanner, it, vocabulary)) for it in steps(batch)])
+        for batch in filter(len, batches):
+            once = batch.take(_first_of_each_key(batch))
+            counted = pa.concat_arrays([_packed(*_counts(scanner, it, vocabulary)) for it in steps(once["text"])])
+            yield once.select(KEY).append_column("counted", counted)
+
+    return texts.mapInArrow(count, _COUNTED)
+
+
+def _first_of_each_key(texts: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.unique(np.column_stack([texts[name].to_numpy() for name in KEY]), axis=0, return_index=True)[1]
+
+
+def _once_in_order(texts: pa.Table) -> pa.Array:
+    return texts["counted"].combine_chunks().take(_first_of_each_key(texts))
+
 
-    return texts.select(*KEY, sparse("text").alias("features"))
+def _packed(rows: np.ndarray, entries: np.ndarray, counts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """One value per text. The gaps between its entries and their counts are small numbers, which compress well."""
+    ends = np.searchsorted(rows, np.arange(len(lengths) + 1))
+    cells = (np.append(np.diff(entries[a:b], prepend=0), counts[a:b]).astype("<u4") for a, b in pairwise(ends))
+    return pa.StructArray.from_arrays([pa.array(map(zlib.compress, cells), pa.binary()), lengths], ["cells", "length"])
 
 
-def _by_text(n_texts: int, rows: np.ndarray, entries: np.ndarray, values: np.ndarray) -> pa.Array:
-    cells = pa.StructArray.from_arrays([entries, values], ["entry", "value"])
-    return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(n_texts + 1)), cells)
+def _unpacked(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    cells = [np.frombuffer(zlib.decompress(it), "<u4").reshape(2, -1) for it in texts.field("cells").to_pylist()]
+    rows = np.repeat(np.arange(len(cells)), [len(gaps) for gaps, _ in cells])
+    entries = np.concatenate([np.cumsum(gaps, dtype=np.int64) for gaps, _ in cells])
+    return rows, entries, np.concatenate([counts for _, counts in cells]), texts.field("length").to_numpy()
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:

@@ -6,6 +6,8 @@ import numpy as np
 import pytest
 import regex
 
+from marketflow.llm import toxicity
+from marketflow.llm.documents import key_columns
 from marketflow.llm.quality import keep_good, score_quality, train_quality, vote
 from marketflow.llm.terms import TermScanner
 from marketflow.llm.toxicity import fit_non_negative_pu, score_toxicity, train_toxicity
@@ -127,3 +129,13 @@ def test_texts_of_many_telling_words_do_not_make_the_fit_overshoot():
     texts, words = np.repeat(np.arange(len(groups)), 300), (300 * groups[:, None] + np.arange(300)).ravel()
     weights = fit_non_negative_pu(texts, words, np.full(len(texts), np.log(2)), np.arange(1658) < 79, 6000, prior=0.05)
     assert weights[-1] < 0 < np.log(2) * weights[:300].sum() + weights[-1]
+
+
+def test_a_text_travels_to_its_lot_once_and_in_under_two_bytes_an_entry(spark):
+    text = prose(1, 3000)
+    vocabulary, _ = toxicity._texts_with_each_word(TermScanner(), [text])
+    texts = documents_of(spark, [(1, text)] * 3).coalesce(1).select(*key_columns(), "text")
+    counted = toxicity._with_counts(texts, vocabulary).toArrow()["counted"].combine_chunks()
+    assert len(counted) == 1 and len(counted[0]["cells"].as_py()) < 2 * len(vocabulary)
+    for found, expected in zip(toxicity._unpacked(counted), toxicity._counts(TermScanner(), [text], vocabulary)):
+        assert np.array_equal(found, expected)
