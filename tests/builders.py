@@ -151,3 +151,15 @@ def final_plan(frame: DataFrame) -> str:
     """The physical plan after running the frame."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def most_rows(frame: DataFrame) -> int:
+    """The most rows that any step of the physical plan gives when the frame is run."""
+    frame.collect()
+    steps, most = [frame._jdf.queryExecution().executedPlan().executedPlan()], 0
+    for step in steps:
+        children = step.children()
+        steps += [step.plan()] if "QueryStage" in step.nodeName() else map(children.apply, range(children.size()))
+        if step.metrics().contains("numOutputRows"):
+            most = max(most, step.metrics().apply("numOutputRows").value())
+    return most
