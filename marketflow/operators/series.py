@@ -23,6 +23,7 @@ from marketflow.functions.labels import label_value, labels_from_json, labels_te
 from marketflow.functions.text import finite
 from marketflow.functions.times import MINUTE, ceil_time, floor_time, instant, micros, shift, ticks
 from marketflow.operators.ordering import earlier_value, look_back
+from marketflow.operators.partitioning import spread
 
 SERIES = ("metric", "job", "instance", "labels")
 COUNTER_SUFFIXES = ("_total", "_sum", "_count")
@@ -33,6 +34,9 @@ LOOKBACK = 5 * MINUTE
 # A series is evaluated in blocks of this many ranges, so about one sample in six is used twice.
 _RANGES_PER_BLOCK = 6
 
+# With its series' names and labels, a sample takes hundreds of bytes in memory but only a few in a shuffle.
+SAMPLES_PER_TASK = 250_000
+
 
 def parse_samples(stored: DataFrame) -> DataFrame:
     """Turn stored rows into samples. Labels may be JSON text, and stale values NaN or infinite."""
@@ -95,13 +99,14 @@ def selection_report(samples: DataFrame, selectors: Mapping[str, tuple[str, Colu
     )
 
 
-def _in_blocks(samples: DataFrame, reach: timedelta) -> DataFrame:
-    """Copy each sample into the one or two time blocks whose evaluations it can reach.
+def _in_blocks(panes: DataFrame, reach: timedelta, series: Sequence[str], sample_count: int) -> DataFrame:
+    """Copy each pane into the one or two time blocks whose evaluations it can reach.
 
-    Blocks are then independent, so no task ever holds more than one block of a long series.
+    Blocks are then independent, and are dealt to as many tasks as the samples behind them need.
     """
     length, ts = reach * _RANGES_PER_BLOCK, F.col("ts")
-    return samples.withColumn("block", F.explode(ticks(floor_time(ts, length), shift(ts, reach), length)))
+    blocks = panes.withColumn("block", F.explode(ticks(floor_time(ts, length), shift(ts, reach), length)))
+    return spread(blocks, [*series, "block"], sample_count, SAMPLES_PER_TASK)
 
 
 def _ticks_in_block(reach: timedelta, step: timedelta, *limits: Column) -> Column:
@@ -122,7 +127,7 @@ def current_values(
         F.max("ts").alias("ts"), F.max_by("value", "ts").alias("value")
     )
     next_sample = F.lead("ts").over(Window.partitionBy(*series, "block").orderBy("ts"))
-    spans = usable(_in_blocks(latest, lookback).withColumn("replaced_at", next_sample))
+    spans = usable(_in_blocks(latest, lookback, series, samples.count()).withColumn("replaced_at", next_sample))
     evaluated = spans.withColumn("tick", F.explode(_ticks_in_block(lookback, step, F.col("replaced_at"))))
     return evaluated.select(*series, F.timestamp_micros("tick").alias("ts"), "value")
 
@@ -136,7 +141,7 @@ def counter_rates(samples: DataFrame, window: timedelta, step: timedelta) -> Dat
     """
     in_order = Window.partitionBy(*SERIES, "block").orderBy("ts")
     pane = timedelta(microseconds=math.gcd(micros(window), micros(step)))
-    linked = _in_blocks(_pane_summaries(samples, pane), window).withColumns(
+    linked = _in_blocks(_pane_summaries(samples, pane), window, SERIES, samples.count()).withColumns(
         {"previous_at": F.lag("last_at").over(in_order), "previous": F.lag("last").over(in_order)}
     )
     dropped = (F.col("first") < F.col("previous")) & (F.col("previous_at") > F.col("tick") - micros(window))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from marketflow.functions.times import MINUTE
 from marketflow.operators import panels, readings, series
-from tests.builders import READING_SCHEMA, RULE_SCHEMA, at, rows, sample_rows, samples_of, table
+from tests.builders import READING_SCHEMA, RULE_SCHEMA, at, final_plan, rows, sample_rows, samples_of, table
 
 
 def test_rates_allow_for_resets_edges_and_stale_samples(spark):
@@ -114,3 +114,18 @@ def test_the_first_of_fifteen_hundred_rules_wins(spark, targets):
     rules = table(spark, RULE_SCHEMA, numbered)
     raw = table(spark, READING_SCHEMA, [("b1", at(0), f"r{n}", "1") for n in (0, 49, 50, 1199, 1200)])
     assert rows(readings.normalize_readings(raw, rules, targets), "rule_no") == [(0,), (49,), (50,), (1199,)]
+
+
+def many_series(spark, *metrics):
+    """For each metric, 50 series of 20 samples."""
+    values = {second: second % 200 for second in range(0, 300, 15)}
+    return samples_of(spark, [row for it in metrics for n in range(50) for row in sample_rows(it, values, f"b{n}")])
+
+
+def test_every_kind_of_panel_gets_more_tasks_for_more_samples(spark, monkeypatch):
+    samples = many_series(spark, panels.MEMORY_USED, panels.CPU_SECONDS, panels.GC_SECONDS)
+    expected = rows(panels.dashboard(samples, F.lit(at(300))))
+    monkeypatch.setattr(series, "SAMPLES_PER_TASK", 50)
+    divided = panels.dashboard(samples, F.lit(at(300)))
+    assert final_plan(divided).count(", 20), REPARTITION_BY_NUM") == 3
+    assert rows(divided) == expected
