@@ -1,7 +1,11 @@
 """Search work follows the catalogue plus the queries, not their product."""
 
+import pytest
+
 from marketflow.jobs.client_requests import search_catalog
-from tests.builders import catalog_of, most_rows, searches_of
+from marketflow.operators import search_counts
+from marketflow.operators.search_index import build_postings
+from tests.builders import catalog_of, most_rows, rows, searches_of, table
 
 # Each word is in a hundred texts, but only the last text holds both words of a query.
 TEXTS = [f"{kind}{number % 10} only{kind}{number}" for kind in "ab" for number in range(1000)] + ["a0 b0"]
@@ -22,3 +26,14 @@ def assert_found_without_listing_all_matches(hits):
 
 def test_names_with_one_word_of_a_query_are_not_listed_for_it(spark):
     assert_found_without_listing_all_matches(search_catalog(catalog_with(spark, "name"), searches_of(spark, QUERIES)))
+
+
+@pytest.mark.parametrize("common_per_bitmap", [101, 1000])
+def test_hits_are_counted_without_listing_them(spark, monkeypatch, common_per_bitmap):
+    monkeypatch.setattr(search_counts, "BITMAPS_PER_TASK", 1)
+    asked = [(number, term) for number, query in enumerate(QUERIES) for term in query.split()]
+    terms = table(spark, "query_id int, term string", asked)
+    postings = build_postings(catalog_with(spark, "name"), "entry_no", ["name"])
+    totals = search_counts.count_matches(postings, terms, "entry_no", common_per_bitmap)
+    assert most_rows(totals) < 2 * len(TEXTS)
+    assert rows(totals) == [(number, 200 + ("0" in query)) for number, query in enumerate(QUERIES)]
