@@ -129,3 +129,10 @@ def test_every_kind_of_panel_gets_more_tasks_for_more_samples(spark, monkeypatch
     divided = panels.dashboard(samples, F.lit(at(300)))
     assert final_plan(divided).count(", 20), REPARTITION_BY_NUM") == 3
     assert rows(divided) == expected
+
+
+def test_no_task_holds_more_than_its_share_of_the_rates(spark, monkeypatch):
+    monkeypatch.setattr(series, "SAMPLES_PER_TASK", 50)
+    rates = series.counter_rates(many_series(spark, "m"), 5 * MINUTE, MINUTE)
+    shares = [count for _, count in rows(rates.select(F.spark_partition_id().alias("task")).groupBy("task").count())]
+    assert len(shares) > 10 and max(shares) < sum(shares) / 5
