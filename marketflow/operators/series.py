@@ -235,10 +235,13 @@ def band(value: Column, thresholds: Mapping[float, str]) -> Column:
 
 
 def downsample(samples: DataFrame, bucket: timedelta = 5 * MINUTE) -> DataFrame:
-    """Summarise each series' usable samples per time bucket."""
+    """Summarise each series' usable samples per time bucket.
+
+    Copies of a sample share its bucket, so one shuffle serves both to drop them and to summarise.
+    """
+    bucketed = usable(samples).select(*SERIES, "ts", "value", floor_time(F.col("ts"), bucket).alias("bucket_start"))
     return (
-        usable(samples)
-        .select(*SERIES, "ts", "value", floor_time(F.col("ts"), bucket).alias("bucket_start"))
+        spread(bucketed, [*SERIES, "bucket_start"], samples.count(), SAMPLES_PER_TASK)
         .distinct()
         .groupBy(*SERIES, "bucket_start")
         .agg(

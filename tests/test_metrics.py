@@ -136,3 +136,12 @@ def test_no_task_holds_more_than_its_share_of_the_rates(spark, monkeypatch):
     rates = series.counter_rates(many_series(spark, "m"), 5 * MINUTE, MINUTE)
     shares = [count for _, count in rows(rates.select(F.spark_partition_id().alias("task")).groupBy("task").count())]
     assert len(shares) > 10 and max(shares) < sum(shares) / 5
+
+
+def test_many_samples_are_downsampled_in_one_shuffle(spark, monkeypatch):
+    samples = many_series(spark, "m")
+    expected = rows(series.downsample(samples))
+    monkeypatch.setattr(series, "SAMPLES_PER_TASK", 200)
+    summaries = series.downsample(samples.union(samples))
+    assert final_plan(summaries).count("Exchange hashpartitioning") == 1
+    assert rows(summaries) == expected
