@@ -2,7 +2,7 @@
 
 import pytest
 
-from marketflow.jobs.client_requests import search_catalog
+from marketflow.jobs.client_requests import answer_searches, search_catalog
 from marketflow.operators import search_counts
 from marketflow.operators.search_index import build_postings
 from tests.builders import catalog_of, most_rows, rows, searches_of, table
@@ -37,3 +37,8 @@ def test_hits_are_counted_without_listing_them(spark, monkeypatch, common_per_bi
     totals = search_counts.count_matches(postings, terms, "entry_no", common_per_bitmap)
     assert most_rows(totals) < 2 * len(TEXTS)
     assert rows(totals) == [(number, 200 + ("0" in query)) for number, query in enumerate(QUERIES)]
+
+
+def test_descriptions_with_one_word_of_a_query_are_not_listed_for_it(spark, output):
+    hits = answer_searches(catalog_with(spark, "description"), searches_of(spark, QUERIES), output)
+    assert_found_without_listing_all_matches(hits)
