@@ -4,7 +4,9 @@ import pytest
 
 from marketflow.jobs.client_requests import answer_searches, search_catalog
 from marketflow.operators import search_counts
-from marketflow.operators.search_index import build_postings
+from marketflow.operators.search_index import NAME_ONLY, build_postings
+from marketflow.sources.stored import StoredTable
+from marketflow.streaming.postings import StoredIndex
 from tests.builders import catalog_of, most_rows, rows, searches_of, table
 
 # Each word is in a hundred texts, but only the last text holds both words of a query.
@@ -42,3 +44,12 @@ def test_hits_are_counted_without_listing_them(spark, monkeypatch, common_per_bi
 def test_descriptions_with_one_word_of_a_query_are_not_listed_for_it(spark, output):
     hits = answer_searches(catalog_with(spark, "description"), searches_of(spark, QUERIES), output)
     assert_found_without_listing_all_matches(hits)
+
+
+@pytest.mark.parametrize("boosts", [NAME_ONLY])
+def test_a_stored_index_lists_no_more_than_a_fresh_one(spark, output, boosts):
+    documents = StoredTable(spark, f"{output}/documents")
+    documents.append(catalog_with(spark, "name"))
+    index = StoredIndex(documents, output, "entry_no")
+    index.catch_up()
+    assert_found_without_listing_all_matches(index.search(searches_of(spark, QUERIES), boosts=boosts))
