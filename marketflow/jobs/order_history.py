@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketflow.functions.times import parse_time
+from marketflow.operators.joins import likely_in
 from marketflow.operators.orders import parse_archive_lines
+from marketflow.operators.partitioning import spread
 from marketflow.operators.records import document_id, malformed, triage, typed_bodies
 from marketflow.schemas import ORDER, ORDERS
 from marketflow.sources.layouts import by_key
 from marketflow.sources.reductions import Reduction, revised
 from marketflow.sources.stored import StoredTable
-from marketflow.workspace import materialize
+from marketflow.workspace import materialize, store
 
 SOURCES = ("archive", "table", "topic")
+VERSIONS_PER_TASK = 100_000
 
 # Order ids get reused, so an order is a pair of order id and customer.
 _ORDER = ["order_id", "customer_id"]
@@ -26,6 +31,16 @@ _VERSION = Reduction(
 )
 
 
+class _OrderTable(StoredTable):
+    """Whole orders are too heavy to shuffle again just to have fewer files."""
+
+    shuffles_new_rows = False
+
+    def loaded_for(self, orders: DataFrame) -> DataFrame:
+        """What each load stored for these orders and for a few others, not yet reduced."""
+        return likely_in(self._read(self.folders()), orders.select(*_ORDER))
+
+
 class OrderHistory:
     """Keeps every distinct ``versions`` row, the current ``orders``, and a ``quarantine`` of unusable input.
 
@@ -34,8 +49,8 @@ class OrderHistory:
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        self.versions = StoredTable(spark, f"{output}/versions", by_key("order_id"), _VERSION)
-        self.orders = StoredTable(spark, f"{output}/orders", by_key("order_id"), revised(*_ORDER))
+        self.versions = _OrderTable(spark, f"{output}/versions", by_key("order_id"), _VERSION)
+        self.orders = _OrderTable(spark, f"{output}/orders", by_key("order_id"), revised(*_ORDER))
         unusable = Reduction(["source", "origin", "content"], {"reason": "min"})
         self.quarantine = StoredTable(spark, f"{output}/quarantine", reduction=unusable)
 
@@ -43,35 +58,52 @@ class OrderHistory:
         """Merge lines of the text archive (file_name, line_text)."""
         parsed = parse_archive_lines(lines)
         reason = F.when(~F.col("readable"), "unreadable_line")
-        self._load(_described(parsed, F.col("file_name"), F.col("line_text"), reason), "archive")
+        self._load(materialize(_judged(_described(parsed, F.col("file_name"), F.col("line_text"), reason))), "archive")
 
     def load_table(self, orders: DataFrame) -> None:
         """Merge typed orders."""
-        self._load(_described(orders, F.col("order_id"), F.to_json(F.struct(*ORDER.names)), F.lit(None)), "table")
+        content = F.to_json(F.struct(*ORDER.names))
+        self._load(_judged(_described(orders, F.col("order_id"), content, F.lit(None))), "table")
 
     def load_topic(self, log: DataFrame) -> None:
         """Merge the records of the orders topic. Tombstones delete nothing."""
         records = materialize(triage(log, ORDERS))
         valid = _described(typed_bodies(records, ORDERS, "body"), document_id(), F.col("body"), F.lit(None))
         broken = _described(malformed(records), document_id(), F.col("record_value"), F.col("reason"))
-        self._load(valid.unionByName(broken, allowMissingColumns=True), "topic")
-
-    def _load(self, rows: DataFrame, source: str) -> None:
-        unnamed = F.col("order_id").isNull() | F.col("customer_id").isNull()
-        flaw = F.when(unnamed, "missing_id").when(F.col("sent_at").isNull(), "unreadable_time")
-        judged = materialize(
-            rows.withColumn("sent_at", parse_time(F.col("timestamp")))
-            .withColumn("reason", F.coalesce("reason", flaw))
-            .withColumn("content", F.when(F.col("reason").isNotNull(), F.col("content")))
-        )
+        self._load(materialize(_judged(valid.unionByName(broken, allowMissingColumns=True))), "topic")
+
+    def _load(self, judged: DataFrame, source: str) -> None:
+        """Shuffle the new rows once, with the stored versions of their orders, and fill both tables from that."""
         unusable = judged.where(F.col("reason").isNotNull())
         self.quarantine.merge(unusable.select(F.lit(source).alias("source"), "origin", "content", "reason"))
 
         usable = judged.where(F.col("reason").isNull())
         line_count = F.coalesce(F.array_size("items"), F.lit(0)).alias("line_count")
         seen_in = (F.lit(name == source).alias(f"in_{name}") for name in SOURCES)
-        self.versions.merge(usable.select(*ORDER.names, "sent_at", line_count, *seen_in))
-        self.orders.append(_current(self.versions.read(keys=usable.select(*_ORDER))))
+        arrived = usable.select(*ORDER.names, "sent_at", line_count, *seen_in, F.lit(True).alias("arrived"))
+        versions = store(_with_order_totals(self._with_stored_versions(arrived)), "order-versions")
+        self.versions.append(versions.where("arrived").select(arrived.columns).drop("arrived"))
+        totals = ["updated_at", "first_sent_at", "versions", "sources"]
+        self.orders.append(versions.where("current").select(*ORDER.names, "line_count", *totals))
+
+    def _with_stored_versions(self, arrived: DataFrame) -> DataFrame:
+        """Every version, once, of the orders that arrived and of a few others."""
+        rows = arrived
+        if self.versions.exists():
+            rows = rows.unionByName(self.versions.loaded_for(arrived).withColumn("arrived", F.lit(False)))
+        once = replace(_VERSION, aggregates={**_VERSION.aggregates, "arrived": "bool_or"})
+        return once.apply(spread(rows, _ORDER, rows.count(), VERSIONS_PER_TASK))
+
+
+def _judged(rows: DataFrame) -> DataFrame:
+    """Add ``sent_at``, give a ``reason`` to rows without ids or time, and keep the ``content`` of unusable ones."""
+    unnamed = F.col("order_id").isNull() | F.col("customer_id").isNull()
+    flaw = F.when(unnamed, "missing_id").when(F.col("sent_at").isNull(), "unreadable_time")
+    return (
+        rows.withColumn("sent_at", parse_time(F.col("timestamp")))
+        .withColumn("reason", F.coalesce("reason", flaw))
+        .withColumn("content", F.when(F.col("reason").isNotNull(), F.col("content")))
+    )
 
 
 def _described(rows: DataFrame, origin: Column, content: Column, reason: Column) -> DataFrame:
@@ -82,15 +114,19 @@ def _described(rows: DataFrame, origin: Column, content: Column, reason: Column)
     )
 
 
-def _current(versions: DataFrame) -> DataFrame:
-    """Each order's latest version. Among equally late ones the first state wins, and a missing state loses."""
-    precedence = F.struct(-F.unix_micros("sent_at"), F.col("state").isNull(), "state")
-    sources = F.concat_ws(",", *(F.when(F.bool_or(f"in_{source}"), source) for source in SOURCES))
-    orders = versions.groupBy(*_ORDER).agg(
-        F.min_by(F.struct(*ORDER.names, "line_count"), precedence).alias("current"),
-        F.max("sent_at").alias("updated_at"),
-        F.min("sent_at").alias("first_sent_at"),
-        F.count("*").alias("versions"),
-        sources.alias("sources"),
-    )
-    return orders.select("current.*", "updated_at", "first_sent_at", "versions", "sources")
+def _with_order_totals(versions: DataFrame) -> DataFrame:
+    """The versions of the orders that arrived, with their order's totals and the latest marked as ``current``.
+
+    Among equally late ones the first state wins, and a missing state loses.
+    """
+    precedence = Window.partitionBy(*_ORDER).orderBy(F.desc("sent_at"), F.asc_nulls_last("state"))
+    order = precedence.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = {
+        "current": F.row_number().over(precedence) == 1,
+        "updated_at": F.max("sent_at").over(order),
+        "first_sent_at": F.min("sent_at").over(order),
+        "versions": F.count("*").over(order),
+        "sources": F.concat_ws(",", *(F.when(F.bool_or(f"in_{source}").over(order), source) for source in SOURCES)),
+        "touched": F.bool_or("arrived").over(order),
+    }
+    return versions.withColumns(totals).where("touched").drop("touched")

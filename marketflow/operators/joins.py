@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 # Up to this many values of a key column are turned into a filter; more are joined.
 KEYS_PER_FILTER = 200
+# The most 64-bit words in a Bloom filter of keys, and so the most rows that it broadcasts.
+FILTER_WORDS = 2**20
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -32,6 +34,17 @@ def with_keys_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return join_lookup(rows, distinct, keys.columns, "left_semi").select(rows.columns)
 
 
+def likely_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All rows that ``with_keys_in`` gives and a few more, found by a Bloom filter without shuffling any."""
+    code = F.xxhash64(*keys.columns)
+    word = F.pmod(code, F.lit(FILTER_WORDS))
+    places = (F.shiftright(code, shift).bitwiseAND(63).cast("int") for shift in (52, 58))
+    first, second = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = first.bitwiseOR(second)
+    words = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    return rows.join(words, (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits), "left_semi")
+
+
 def join_null_safe(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named columns, with null equal to null, keeping the keys of ``rows``."""
     renamed = {name: f"_other_{name}" for name in on}

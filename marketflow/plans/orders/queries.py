@@ -82,7 +82,7 @@ def consolidate_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
     history.load_archive(data.table("archive_lines"))
     history.load_table(data.orders())
     history.load_topic(data.table("topic_records"))
-    return history.orders.read().select(
+    return history.orders.read(without=["items", "email", "order_date", "timestamp"]).select(
         "order_id", "customer_id", "state", "line_count", "updated_at", "first_sent_at", "versions", "sources"
     )
 

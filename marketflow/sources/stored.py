@@ -144,14 +144,16 @@ class StoredTable:
         written = {f"{self.path}/{version}/{name}" for version in versions for name in self._parts_in(version).values()}
         return sorted(written - set(self.folders()))
 
-    def read(self, parts: Collection[str] | None = None, keys: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, parts: Collection[str] | None = None, keys: DataFrame | None = None, without: Collection[str] = ()
+    ) -> DataFrame:
         """The current rows. Later loads do not show.
 
         ``parts`` limits them to the named parts, and ``keys`` to those that agree with one of its
-        distinct rows. Both apply before a keyed table's rows are reduced.
+        distinct rows. ``without`` leaves out columns. All apply before a keyed table's rows are reduced.
         """
         folders = self.folders(parts)
-        rows = self._read(folders)
+        rows = self._read(folders).drop(*without)
         if keys is not None and folders:
             rows = with_keys_in(rows, keys)
         # Within one folder no two standing rows share a key.

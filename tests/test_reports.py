@@ -195,3 +195,19 @@ def test_the_order_history_keeps_the_latest_version_whatever_is_loaded_again(spa
     assert rows(history.orders.read(), *columns) == [("Completed", 0, 9, 0, 3, "archive,table,topic")]
     reasons = [("archive", "unreadable_line"), ("table", "unreadable_time"), ("topic", "too_short")]
     assert rows(history.quarantine.read(), "source", "reason") == reasons
+
+
+def test_a_load_shuffles_whole_orders_once_and_rewrites_no_others(spark, output, monkeypatch, written_plans):
+    monkeypatch.setattr("marketflow.jobs.order_history.VERSIONS_PER_TASK", 40)
+    # So small a filter lets many untouched orders through.
+    monkeypatch.setattr("marketflow.operators.joins.FILTER_WORDS", 1)
+    history = OrderHistory(spark, output)
+    history.load_table(orders_of(spark, [order(n, "c", [1, 2], time=at(9).isoformat()) for n in range(100)]))
+    written_plans.clear()
+    history.load_table(orders_of(spark, [order(n, "c", [1], "Pending", at(0).isoformat()) for n in range(50)]))
+    plans = "".join(written_plans)
+    assert sum(plans.count(f"Exchange hashpartitioning({key}") for key in ("order_id", "part")) == 1
+    assert history.orders.read_latest().count() == history.versions.read_latest().count() == 50
+    slim = history.orders.read(without=["items"])
+    assert "items" not in slim.columns
+    assert rows(slim, "state", "line_count", "versions") == [("Completed", 2, 1)] * 50 + [("Completed", 2, 2)] * 50
