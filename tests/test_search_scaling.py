@@ -4,7 +4,7 @@ import pytest
 
 from marketflow.jobs.client_requests import answer_searches, search_catalog
 from marketflow.operators import search_counts
-from marketflow.operators.search_index import NAME_ONLY, build_postings
+from marketflow.operators.search_index import NAME_ONLY, PRODUCT_FIELDS, build_postings
 from marketflow.sources.stored import StoredTable
 from marketflow.streaming.postings import StoredIndex
 from tests.builders import catalog_of, most_rows, rows, searches_of, table
@@ -46,7 +46,7 @@ def test_descriptions_with_one_word_of_a_query_are_not_listed_for_it(spark, outp
     assert_found_without_listing_all_matches(hits)
 
 
-@pytest.mark.parametrize("boosts", [NAME_ONLY])
+@pytest.mark.parametrize("boosts", [NAME_ONLY, PRODUCT_FIELDS])
 def test_a_stored_index_lists_no_more_than_a_fresh_one(spark, output, boosts):
     documents = StoredTable(spark, f"{output}/documents")
     documents.append(catalog_with(spark, "name"))
