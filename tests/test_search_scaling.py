@@ -53,3 +53,8 @@ def test_a_stored_index_lists_no_more_than_a_fresh_one(spark, output, boosts):
     index = StoredIndex(documents, output, "entry_no")
     index.catch_up()
     assert_found_without_listing_all_matches(index.search(searches_of(spark, QUERIES), boosts=boosts))
+
+
+def test_fields_of_equal_weight_list_no_more_than_boosted_ones(spark):
+    hits = search_catalog(catalog_with(spark, "name"), searches_of(spark, QUERIES), PRODUCT_FIELDS | {"name": 1})
+    assert_found_without_listing_all_matches(hits)
