@@ -1,12 +1,15 @@
 """Search work follows the catalogue plus the queries, not their product."""
 
+import math
+
 import pytest
 
 from marketflow.jobs.client_requests import answer_searches, search_catalog
-from marketflow.operators import search_counts
+from marketflow.operators import search_counts, search_pairs, search_ranking
 from marketflow.operators.search_index import NAME_ONLY, PRODUCT_FIELDS, build_postings
 from marketflow.sources.stored import StoredTable
 from marketflow.streaming.postings import StoredIndex
+from marketflow.workspace import materialize
 from tests.builders import catalog_of, most_rows, rows, searches_of, table
 
 # Each word is in a hundred texts, but only the last text holds both words of a query.
@@ -58,3 +61,32 @@ def test_a_stored_index_lists_no_more_than_a_fresh_one(spark, output, boosts):
 def test_fields_of_equal_weight_list_no_more_than_boosted_ones(spark):
     hits = search_catalog(catalog_with(spark, "name"), searches_of(spark, QUERIES), PRODUCT_FIELDS | {"name": 1})
     assert_found_without_listing_all_matches(hits)
+
+
+@pytest.mark.parametrize(
+    ("texts", "queries"),
+    [(TEXTS, QUERIES), ([f"red lamp no{n}" for n in range(1000)], [f"red lamp no{n}" for n in range(100)])],
+    ids=["one word", "two words"],
+)
+def test_no_step_lists_texts_for_every_query_that_shares_their_words(spark, monkeypatch, texts, queries):
+    listed = []
+    monkeypatch.setattr(search_ranking, "materialize", lambda step: listed.append(most_rows(step)) or materialize(step))
+    hits = search_catalog(catalog_of(spark, [{"name": text} for text in texts]), searches_of(spark, queries))
+    assert max(*listed, most_rows(hits)) <= sum(len(text.split()) for text in texts)
+    assert len(hits.collect()) == 10 * len(queries)
+
+
+def test_texts_with_three_words_overtake_the_leaders_of_each_pair_in_small_tasks_too(spark, monkeypatch):
+    monkeypatch.setattr(search_pairs, "POSTINGS_PER_TASK", 20)
+    texts = ["red oak", "oak lamp", "red lamp"] * 12 + ["red oak lamp"]
+    hits = search_catalog(catalog_of(spark, [{"name": text} for text in texts]), searches_of(spark, ["red oak lamp"]))
+    assert rows(hits, "rank", "entry_no") == list(enumerate([37, *range(1, 10)], 1))
+
+
+def test_a_text_found_by_many_of_its_words_takes_one_place(spark):
+    words = [f"w{number}" for number in range(30)]
+    texts = [" ".join(words), " ".join(words[:3]), *words]
+    hits = search_catalog(catalog_of(spark, [{"name": text} for text in texts]), searches_of(spark, texts[:1]))
+    assert rows(hits, "rank", "entry_no") == list(enumerate([1, 2, *range(6, 14)], 1))
+    each_word = math.log(1 + 29.5 / 3.5) * 2.2 / (1 + 1.2 * (0.25 + 0.75 * 3 / (63 / 32)))
+    assert rows(hits.where("rank = 2"), "score") == [(pytest.approx(3 * each_word * PRODUCT_FIELDS["name"]),)]
