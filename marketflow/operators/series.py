@@ -141,7 +141,7 @@ def counter_rates(samples: DataFrame, window: timedelta, step: timedelta) -> Dat
     """
     in_order = Window.partitionBy(*SERIES, "block").orderBy("ts")
     pane = timedelta(microseconds=math.gcd(micros(window), micros(step)))
-    linked = _in_blocks(_pane_summaries(samples, pane), window, SERIES, samples.count()).withColumns(
+    linked = _pane_summaries(samples, pane, window).withColumns(
         {"previous_at": F.lag("last_at").over(in_order), "previous": F.lag("last").over(in_order)}
     )
     dropped = (F.col("first") < F.col("previous")) & (F.col("previous_at") > F.col("tick") - micros(window))
@@ -164,20 +164,25 @@ def counter_rates(samples: DataFrame, window: timedelta, step: timedelta) -> Dat
     return ranges.select(*SERIES, F.timestamp_micros("tick").alias("ts"), rate, "resets")
 
 
-def _pane_summaries(samples: DataFrame, pane: timedelta) -> DataFrame:
-    """Sum up each counter's samples in ``(ts - pane, ts]``; ``lost`` adds the values before its drops."""
+def _pane_summaries(samples: DataFrame, pane: timedelta, reach: timedelta) -> DataFrame:
+    """Per block, sum up each counter's samples in ``(ts - pane, ts]``; ``lost`` adds the values before its drops.
+
+    Collecting samples sorts all those of a task, so many are dealt to their blocks' tasks first.
+    """
     point = F.struct(F.unix_micros("ts").alias("at"), "value")
+    placed = usable(samples).select(*SERIES, ceil_time(F.col("ts"), pane).alias("ts"), point.alias("point"))
     panes = (
-        usable(samples)
-        .groupBy(*SERIES, ceil_time(F.col("ts"), pane).alias("pane"))
-        .agg(F.sort_array(F.collect_set(point)).alias("points"))
+        _in_blocks(placed, reach, SERIES, samples.count())
+        .groupBy(*SERIES, "block", "ts")
+        .agg(F.sort_array(F.collect_set("point")).alias("points"))
     )
     points = F.col("points")
     before_drops = F.filter(points, lambda it, position: F.get(points, position + 1)["value"] < it["value"])
     first, last = F.element_at(points, 1), F.element_at(points, -1)
     return panes.select(
         *SERIES,
-        F.col("pane").alias("ts"),
+        "block",
+        "ts",
         F.size(points).alias("samples"),
         first["at"].alias("first_at"),
         first["value"].alias("first"),

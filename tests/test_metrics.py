@@ -145,3 +145,13 @@ def test_many_samples_are_downsampled_in_one_shuffle(spark, monkeypatch):
     summaries = series.downsample(samples.union(samples))
     assert final_plan(summaries).count("Exchange hashpartitioning") == 1
     assert rows(summaries) == expected
+
+
+def test_many_samples_are_dealt_to_small_tasks_before_rates_collect_them(spark, monkeypatch):
+    samples = many_series(spark, "m")
+    expected = rows(series.counter_rates(samples, 5 * MINUTE, MINUTE))
+    monkeypatch.setattr(series, "SAMPLES_PER_TASK", 200)
+    rates = series.counter_rates(samples.union(samples), 5 * MINUTE, MINUTE)
+    _, before_the_shuffle = final_plan(rates).split("Exchange hashpartitioning")
+    assert "collect_set" not in before_the_shuffle
+    assert rows(rates) == expected
