@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketflow.functions.text import normalized_query
 from marketflow.jobs.concurrency import side_by_side
 from marketflow.jobs.publishing import log_searches
+from marketflow.operators.joins import join_lookup
 from marketflow.operators.offers import offer_requests
 from marketflow.operators.search import search_requests
 from marketflow.operators.search_index import NAME_ONLY
 from marketflow.sources.stored import Load, StoredTable
 from marketflow.streaming.base import StreamJob
 from marketflow.streaming.documents import SearchableItems, SearchableOffers
+from marketflow.workspace import materialize
 
 
 class RequestAnswers(StreamJob):
@@ -33,20 +37,25 @@ class RequestAnswers(StreamJob):
     def apply(self, batch: DataFrame, load: Load) -> None:
         if self.answers.has(load):
             return
-        kinds = {
-            "search": (search_requests(batch), self._items.search),
-            "name": (search_requests(batch), partial(self._items.search, boosts=NAME_ONLY)),
-            "recommend": (offer_requests(batch), self._offers.match),
-        }
-        searches = (partial(find, asked) for asked, find in kinds.values())
-        _, *found = side_by_side(self.spark, partial(log_searches, batch, self.output, load), *searches)
-        answers = (_as_answers(asked, hits, kind) for (kind, (asked, _)), hits in zip(kinds.items(), found))
+        searches = search_requests(batch)
+        _, *answers = side_by_side(
+            self.spark,
+            partial(log_searches, batch, self.output, load),
+            partial(_answer, "search", searches, "query", self._items.search),
+            partial(_answer, "name", searches, "query", partial(self._items.search, boosts=NAME_ONLY)),
+            partial(_answer, "recommend", offer_requests(batch), "user_id", self._offers.match),
+        )
         self.answers.append(reduce(DataFrame.union, answers), load)
 
 
-def _as_answers(requests: DataFrame, hits: DataFrame, kind: str) -> DataFrame:
+def _answer(kind: str, requests: DataFrame, text: str, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Requests whose ``text`` has the same tokens share one page, which is assembled before it is copied."""
+    worded = requests.withColumn("wording", normalized_query(F.col(text)))
+    alike = worded.groupBy("wording", "command")
+    firsts = materialize(alike.agg(F.min("request_id").alias("request_id"), F.min(text).alias(text)))
     ranked = F.sort_array(F.collect_list(F.struct("rank", F.col("product_id").cast("string").alias("id"))))
-    pages = hits.groupBy("request_id").agg(ranked["id"].alias("ids"), F.max("score").alias("max_score"))
-    return requests.join(pages, "request_id", "left").select(
+    pages = find(firsts).groupBy("request_id").agg(ranked["id"].alias("ids"), F.max("score").alias("max_score"))
+    by_wording = pages.join(firsts, "request_id").select("wording", "ids", "max_score")
+    return join_lookup(worded, by_wording, "wording", "left").select(
         "request_id", F.lit(kind).alias("kind"), F.coalesce("ids", F.array()).alias("product_ids"), "max_score"
     )
