@@ -57,8 +57,9 @@ class SearchIndex:
     def search(self, requests: DataFrame, documents: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
         """Each request's best ``documents`` with ``request_id``, ``rank`` and ``score``. Ties go to the lower key."""
         asked, queries, terms = _distinct_queries(requests)
-        best = self._best(terms, size).join(queries, "query_id").join(documents, self.key)
-        return asked.join(best, "words").drop("words", "query_id")
+        # Requests and documents look small in compressed files, but a broadcast would unpack them for every task.
+        best = self._best(terms, size).join(queries.hint("merge"), "query_id").join(documents.hint("merge"), self.key)
+        return asked.join(best.hint("merge"), "words").drop("words", "query_id")
 
     def summarize(self, requests: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
         """For every request: how many documents match, how many are shown, and the best score."""

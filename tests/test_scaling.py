@@ -1,8 +1,11 @@
 """Properties of the physical plans that matter on large data."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from marketflow.jobs.client_requests import search_catalog
 from marketflow.jobs.concurrency import side_by_side
 from marketflow.operators.joins import join_lookup
 from marketflow.operators.ordering import rank_in_group
@@ -10,7 +13,7 @@ from marketflow.plans.metrics.queries import counter_rates, cpu_usage, last_seri
 from marketflow.plans.moderation.queries import blocked_item_records
 from marketflow.plans.offers.queries import recommend_top_products
 from marketflow.session import BROADCAST_SETTINGS, temporary_settings
-from tests.builders import final_plan, rows
+from tests.builders import catalog_of, final_plan, rows, searches_of
 
 
 @pytest.fixture(autouse=True)
@@ -71,3 +74,9 @@ def test_actions_side_by_side_stay_in_the_callers_job_group_and_report_failures(
         context.setLocalProperty("spark.jobGroup.id", None)
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, lambda: 1, lambda: 1 / 0)
+
+
+def test_no_task_holds_all_the_requests_or_documents_of_a_search(spark):
+    plan = final_plan(search_catalog(catalog_of(spark, [{"name": "red lamp"}]), searches_of(spark, ["lamp"])))
+    joins = re.findall(r"(\w+Join) \[(words|entry_no)#", plan)
+    assert sorted(joins) == [("SortMergeJoin", "entry_no"), ("SortMergeJoin", "words")]
