@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.functions.times import HOUR, shift, utc_date
+from marketflow.operators.joins import likely_in
 from marketflow.operators.ordering import as_of_join
 from marketflow.operators.orders import line_fields, timed_orders
 from marketflow.operators.search import SearchIndex, search_requests
@@ -72,21 +73,23 @@ def evaluate_ranking(
     purchases = lines.select(F.col("customer_id").alias("user_id"), "product_id", F.col("sent_at").alias("bought_at"))
 
     def followed_by_purchase(rows: DataFrame, same: list[str]) -> DataFrame:
-        times = purchases.select(*same, "bought_at", F.col("bought_at").alias("requested_at")).distinct()
+        relevant = likely_in(purchases, rows.select(same).to(purchases.select(same).schema.toNullable()))
+        times = relevant.select(*same, "bought_at", F.col("bought_at").alias("requested_at")).distinct()
         matched = as_of_join(rows, times, same, "requested_at", "bought_at", forward=True)
         return matched.where(F.col("bought_at") <= shift(F.col("requested_at"), within)).drop("bought_at")
 
     searches = search_requests(requests).select("request_id", "user_id", "query", "requested_at")
     judged = materialize(followed_by_purchase(searches, ["user_id"]))
-    postings = SearchIndex.of(entries, "entry_no").postings
+    index = SearchIndex.of(entries, "entry_no")
+    sizes = materialize(index.sizes)
 
     def hits_with(boost: int) -> DataFrame:
-        hits = SearchIndex(postings, "entry_no", PRODUCT_FIELDS | {"name": boost}).search(judged, entries)
+        hits = SearchIndex(index.postings, "entry_no", PRODUCT_FIELDS | {"name": boost}, sizes).search(judged, entries)
         return hits.select("request_id", F.lit(boost).alias("name_boost"), "rank", "product_id")
 
     hits = reduce(DataFrame.union, map(hits_with, name_boosts)).join(judged.drop("query"), "request_id")
     trial = ["request_id", "name_boost"]
-    bought = followed_by_purchase(hits, ["user_id", "product_id"])
+    bought = followed_by_purchase(materialize(hits), ["user_id", "product_id"])
     first_bought = bought.groupBy(*trial).agg(F.min("rank").alias("rank"))
     return (
         judged.withColumn("name_boost", F.explode(F.lit(list(name_boosts))))

@@ -211,3 +211,18 @@ def test_a_load_shuffles_whole_orders_once_and_rewrites_no_others(spark, output,
     slim = history.orders.read(without=["items"])
     assert "items" not in slim.columns
     assert rows(slim, "state", "line_count", "versions") == [("Completed", 2, 1)] * 50 + [("Completed", 2, 2)] * 50
+
+
+def test_purchases_that_no_search_can_explain_stay_off_the_timeline(spark, monkeypatch):
+    sorted_in, as_of_join = [], search_quality.as_of_join
+
+    def counting_join(searches, purchases, *args, **options):
+        sorted_in.append(purchases.count())
+        return as_of_join(searches, purchases, *args, **options)
+
+    monkeypatch.setattr(search_quality, "as_of_join", counting_join)
+    requests = table(spark, REQUEST_SCHEMA, [(0, "search", "a", "lamp", at(0))])
+    sold = orders_of(spark, [order(1, who, list(range(50)), time=at(9).isoformat()) for who in "abc"])
+    report = search_quality.evaluate_ranking(requests, catalog_of(spark, [{"product_id": "2", "name": "lamp"}]), sold)
+    assert rows(report, "name_boost", "judged", "found", "mrr") == [(1, 1, 1, 1.0), (3, 1, 1, 1.0)]
+    assert sorted_in == [1, 1]
