@@ -14,14 +14,11 @@ from marketflow.llm.decontamination import drop_contaminated
 from marketflow.llm.near_duplicates import drop_near_duplicates
 from marketflow.llm.packing import pack_pieces
 from marketflow.llm.quality import keep_good
-from marketflow.llm.queries import QUALITY_THRESHOLD, quality_model, token_pieces
+from marketflow.llm.queries import PASSAGE_WORDS, QUALITY_THRESHOLD, quality_model, token_pieces
 from marketflow.llm.repeats import remove_repeats
 from marketflow.plans.dataset import Dataset
 from marketflow.workspace import store
 
-# A repeated passage of over 50 words is cut even if it is shorter than the byte window.
-PASSAGE_WORDS = 51
-
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects. Without any labels it rejects none."""

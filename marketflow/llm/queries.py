@@ -25,6 +25,8 @@ QUALITY_THRESHOLD = 0.7
 SHARDS = 16
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+# A repeated passage of over 50 words counts even if it is shorter than the byte window.
+PASSAGE_WORDS = 51
 
 
 def is_held_out() -> Column:
@@ -73,14 +75,19 @@ def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document without any copy, the first included, of a repeated 400-byte string."""
-    marked = repeats.mark_repeats(Dataset(spark, data_dir).table("documents"), keep_first=False)
+    """What is left of each document without any copy, the first included, of a repeated 400-byte string.
+
+    Over 50 words often take fewer bytes. ``n_repeated_passage_bytes`` tells how many such repeated runs cover.
+    """
+    docs = Dataset(spark, data_dir).table("documents")
+    marked = repeats.mark_repeats(docs, keep_first=False, min_words=PASSAGE_WORDS, word_column="passages")
     return marked.select(
         "doc_id",
         F.length(bytes_of()).cast("long").alias("n_bytes"),
         repeats.removed_bytes().alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2(repeats.kept_bytes(), 256).alias("kept_sha256"),
+        repeats.removed_bytes("passages").alias("n_repeated_passage_bytes"),
     )
 
 

@@ -15,7 +15,7 @@ Three steps keep the buckets few and small, and none of them loses a match:
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +55,7 @@ def mark_repeats(
     keep_first: bool = True,
     bucket_bytes: int = BUCKET_BYTES,
     min_words: int | None = None,
+    word_column: str = "spans",
 ) -> DataFrame:
     """Add ``spans``: the maximal byte ranges ``[start, end)`` that repeated strings cover, in order.
 
@@ -62,6 +63,7 @@ def mark_repeats(
     smaller id or in its own; without ``keep_first``, if it starts anywhere else. Matches may overlap
     but never cross documents. ``bucket_bytes`` bounds a task's memory and does not change the result.
     With ``min_words``, a repeated run of that many words (see ``word_codes``) counts too, however few its bytes.
+    Name another ``word_column`` to get the spans of those runs there, and leave ``spans`` to the byte rule.
 
     Null, empty and short texts have no spans; long ones are searched whole. A null id counts as the
     last. Rows equal in id and text repeat each other but tie for first place, so ``keep_first`` treats
@@ -72,12 +74,15 @@ def mark_repeats(
     if min_words is not None and min_words < 1:
         raise ValueError("min_words must be at least 1.")
     texts = docs.select(*key_columns(), F.lit(0).cast("long").alias("origin"), bytes_of().alias("data"))
-    spans = _repeated_spans(texts, min_bytes, _anchor_choices(min_bytes), keep_first, bucket_bytes)
+    found = {"spans": _repeated_spans(texts, min_bytes, _anchor_choices(min_bytes), keep_first, bucket_bytes)}
     if min_words:
-        spans = spans.unionByName(_repeated_word_spans(texts, min_words, keep_first, bucket_bytes))
+        runs = _repeated_word_spans(texts, min_words, keep_first, bucket_bytes)
+        found[word_column] = found[word_column].unionByName(runs) if word_column in found else runs
+    lists = (_merge_spans(spans).withColumnRenamed("spans", name) for name, spans in found.items())
+    repeats = store(reduce(partial(DataFrame.join, on=KEY, how="full"), lists), "repeats")
     # Spans grow with the corpus and are never broadcast. A hash join spares sorting the texts.
-    marked = attach(docs, store(_merge_spans(spans), "repeats").hint("shuffle_hash"))
-    return marked.withColumn("spans", F.coalesce("spans", F.array().cast(_SPAN_LIST)))
+    marked = attach(docs, repeats.hint("shuffle_hash"))
+    return marked.withColumns({name: F.coalesce(name, F.array().cast(_SPAN_LIST)) for name in found})
 
 
 def remove_repeats(
@@ -95,9 +100,9 @@ def remove_repeats(
     return remaining.withColumn("text", text).drop("spans").toDF(*docs.columns)
 
 
-def removed_bytes() -> Column:
+def removed_bytes(spans: str = "spans") -> Column:
     """How many bytes a marked document's ``spans`` cover."""
-    return F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
 
 
 def kept_bytes(whole_characters: bool = False) -> Column:

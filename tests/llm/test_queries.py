@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from marketflow.llm import queries
 from marketflow.plans.dataset import Dataset
 from marketflow.plans.statements import statement_for
-from tests.builders import rows
+from tests.builders import rows, table
 from tests.comparison import assert_same_rows, rows_of_statement
 
 
@@ -49,3 +49,12 @@ def test_shards_and_sequences_are_well_filled(spark, data_dir):
     assert len(loads) == 16 and max(loads) < 1.15 * sum(loads) / 16
     fills = [fill for _, fill in rows(queries.packed_pieces(spark, data_dir).groupBy("sequence_id").sum("length"))]
     assert max(fills) <= 4096 and len(fills) <= sum(fills) / 4096 + 2
+
+
+def test_repeated_passages_of_short_words_are_reported_beside_the_removed_bytes(spark, tmp_path):
+    # Made-up texts: 51 words in 203 bytes, 50 words, and one word of 400 bytes.
+    shared = [" ".join(f"a{n:02}" for n in range(51)), " ".join(f"b{n:02}" for n in range(50)), "c" * 400]
+    docs = table(spark, "doc_id bigint, text string", list(enumerate([*shared, *shared, None])))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = rows(queries.repeated_passages(spark, str(tmp_path)), "doc_id", "n_removed", "n_repeated_passage_bytes")
+    assert [counts for _, *counts in found] == [[0, 203], [0, 0], [400, 0]] * 2 + [[0, 0]]
