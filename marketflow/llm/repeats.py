@@ -131,11 +131,11 @@ def _repeated_word_spans(texts: DataFrame, min_words: int, keep_first: bool, buc
 
     @F.arrow_udf("binary")
     def coded(data: pa.Array) -> pa.Array:
-        return pa.array([word_codes(text.as_py()) for text in data], pa.binary())
+        return pa.array(word_codes(data), pa.binary())
 
     @F.arrow_udf(_SPAN_LIST)
     def in_bytes(data: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array([byte_spans(text.as_py(), runs) for text, runs in zip(data, spans.to_pylist())], spans.type)
+        return pa.array(byte_spans(data, spans.to_pylist()), spans.type)
 
     # Coding the words in the same task that cuts them into segments would take two Python workers per core.
     codes, window = store(texts.withColumn("data", coded("data")), "word-codes"), min_words * CODE_BYTES
@@ -212,18 +212,16 @@ def _segment_rows(batches: Iterable[pa.RecordBatch], window: int, choices: int)
     for batch in batches:
         for first in range(0, batch.num_rows, _TEXTS_PER_BATCH):
             texts = batch.slice(first, _TEXTS_PER_BATCH)
-            owners, parts, digests = [], [], []
-            for row, data in enumerate(texts["data"].to_pylist()):
-                if len(data) >= window:
-                    parts.append(cut := cut_segments(data, window, choices))
-                    bounds = zip(cut.start.tolist(), (cut.start + cut.windows + (window - 1)).tolist())
-                    digests += [xxhash.xxh3_128_digest(data[start:end]) for start, end in bounds]
-                    owners += [row] * len(cut.start)
-            if parts:
-                anchor, start, windows, recurs = map(np.concatenate, zip(*parts))
-                columns = {name: texts[name].to_numpy()[owners] for name in _TEXT}
-                columns |= {"anchor": anchor, "start": columns["origin"] + start, "windows": windows}
-                yield pa.record_batch(columns | {"recurs": recurs, "digest": pa.array(digests, pa.binary())})
+            searched = {row: data for row, data in enumerate(texts["data"].to_pylist()) if len(data) >= window}
+            if searched:
+                data, offsets = b"".join(searched.values()), np.cumsum([0, *map(len, searched.values())])[:-1]
+                anchor, start, windows, recurs = cut_segments(data, window, choices, offsets.tolist())
+                bounds = zip(start.tolist(), (start + windows + (window - 1)).tolist())
+                digests = pa.array([xxhash.xxh3_128_digest(data[a:b]) for a, b in bounds], pa.binary())
+                owners = np.searchsorted(offsets, start, "right") - 1
+                columns = {name: texts[name].to_numpy()[list(searched)][owners] for name in _TEXT}
+                columns |= {"anchor": anchor, "start": columns["origin"] + start - offsets[owners], "windows": windows}
+                yield pa.record_batch(columns | {"recurs": recurs, "digest": digests})
 
 
 def _search_buckets(batches: Iterable[pa.RecordBatch], window: int, keep_first: bool) -> Iterator[pa.RecordBatch]:
@@ -239,7 +237,7 @@ def _search(segments: pa.Table, window: int, keep_first: bool) -> Iterator[pa.Re
     # In corpus order, a smaller position in the array is an earlier place in the corpus.
     segments = segments.sort_by([(name, "ascending") for name in (*KEY, "start")])
     strings = segments["data"].to_pylist()
-    suffixes = suffix_array(strings, window)
+    suffixes = suffix_array(strings, window, depth=window)
     has_earlier = longest_previous_factors(suffixes, window) >= window
     repeated = has_earlier if keep_first else has_earlier | (longest_next_factors(suffixes, window) >= window)
 

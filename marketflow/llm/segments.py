@@ -7,6 +7,8 @@ depends on the window's content alone. A segment is a run of consecutive windows
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -16,8 +18,10 @@ from marketflow.llm.batches import run_starts
 # A text is anchored this many windows at a time, which also bounds a segment of a periodic text.
 _BLOCK_BITS = 13
 BLOCK_WINDOWS = 1 << _BLOCK_BITS
+# Blocks that begin within this many bytes are hashed together, so that short texts share the array operations.
+_GROUP_BYTES = 4 * BLOCK_WINDOWS
 
-_POSITION_MASK = np.uint64((2 << _BLOCK_BITS) - 1)
+_POSITION_MASK = np.uint64((8 << _BLOCK_BITS) - 1)
 _BYTE_HASHES = np.random.default_rng(0).integers(0, 2**64, 256, np.uint64)
 _MULTIPLIERS = np.random.default_rng(1).integers(0, 2**64, 32, np.uint64) | np.uint64(1)
 
@@ -31,33 +35,50 @@ class Segments(NamedTuple):
     recurs: np.ndarray
 
 
-def cut_segments(data: bytes, window: int, choices: int) -> Segments:
-    """The segments of a text of at least ``window`` bytes. Every window belongs to exactly one."""
-    symbols = np.frombuffer(data, np.uint8)
+def cut_segments(data: bytes, window: int, choices: int, offsets: Sequence[int] = (0,)) -> Segments:
+    """The segments of the texts that begin at ``offsets``, each of at least ``window`` bytes.
+
+    Every window that lies inside one text belongs to exactly one segment.
+    """
     blocks = [
-        _cut_block(symbols[first : first + BLOCK_WINDOWS + window - 1], first, window, choices)
-        for first in range(0, len(data) - window + 1, BLOCK_WINDOWS)
+        (first, min(first + BLOCK_WINDOWS, end - window + 1))
+        for start, end in pairwise([*offsets, len(data)])
+        for first in range(start, end - window + 1, BLOCK_WINDOWS)
     ]
-    return blocks[0] if len(blocks) == 1 else Segments(*map(np.concatenate, zip(*blocks)))
+    symbols, bounds = np.frombuffer(data, np.uint8), np.array(blocks)
+    groups = np.split(bounds, run_starts(bounds[:, 0] // _GROUP_BYTES)[1:])
+    parts = [_cut_blocks(symbols, group.ravel(), window, choices) for group in groups]
+    return Segments(*map(np.concatenate, zip(*parts)))
 
 
-def _cut_block(symbols: np.ndarray, first: int, window: int, choices: int) -> Segments:
-    hashes = _BYTE_HASHES.take(symbols)
+def _cut_blocks(symbols: np.ndarray, bounds: np.ndarray, window: int, choices: int) -> Segments:
+    """``bounds`` tells by turns where the windows of a block begin and where they end."""
+    first, edges = bounds[0], bounds[:-1] - bounds[0]
+    hashes = _BYTE_HASHES.take(symbols[first : bounds[-1] + window - 1])
     for step, multiplier in zip(_doubling_steps(window - choices + 1), _MULTIPLIERS):
-        hashes = hashes[:-step] * multiplier + hashes[step:]
+        longer = hashes[:-step] * multiplier
+        hashes = np.add(longer, hashes[step:], out=longer)
 
     # The low bits carry each hash's position through the sliding minimum.
     least = (hashes & ~_POSITION_MASK) | np.arange(len(hashes), dtype=np.uint64)
     for step in _doubling_steps(choices):
         least = np.minimum(least[:-step], least[step:])
 
-    moves = run_starts(least)
+    moves = _run_starts_and(least, edges)
     anchors = hashes[least[moves] & _POSITION_MASK].view(np.int64)
-    changes = run_starts(anchors)
+    changes = _run_starts_and(anchors, np.searchsorted(moves, edges))
     starts = moves[changes]
     windows = np.concatenate([starts[1:], [len(least)]]) - starts
     places = np.concatenate([changes[1:], [len(moves)]]) - changes
-    return Segments(anchors[changes], first + starts, windows, places > 1)
+    inside = np.searchsorted(edges, starts, "right") % 2 == 1
+    return Segments(anchors[changes][inside], first + starts[inside], windows[inside], places[inside] > 1)
+
+
+def _run_starts_and(values: np.ndarray, breaks: np.ndarray) -> np.ndarray:
+    """The indexes at which a run of equal values begins, together with ``breaks``."""
+    opens = np.concatenate([[True], values[1:] != values[:-1]])
+    opens[breaks] = True
+    return np.flatnonzero(opens)
 
 
 def _doubling_steps(length: int) -> list[int]:

@@ -18,41 +18,68 @@ class SuffixArray(NamedTuple):
     common: np.ndarray
 
 
-def suffix_array(strings: Sequence[bytes], shortest: int = 1) -> SuffixArray:
+def suffix_array(strings: Sequence[bytes], shortest: int = 1, depth: int | None = None) -> SuffixArray:
     """Sort the suffixes of at least ``shortest`` bytes by prefix doubling (Manber and Myers, 1993).
 
     Every string ends in a separator of its own, so no common prefix runs from one into the next.
+    With ``depth``, only that many bytes of a suffix are compared, and a longer match counts as that long.
     """
     sizes = np.array([len(string) + 1 for string in strings])
     separators = np.cumsum(sizes) - 1
     rank = np.frombuffer(b"\0".join([*strings, b""]), np.uint8).astype(np.int32)
     rank[separators] = 256 + np.arange(len(strings))
-
-    # ranks[level] orders the positions by their first 2**level symbols.
-    ranks, all_distinct = [], False
-    while not all_distinct:
-        step = 1 << len(ranks)
-        ranks.append(rank)
-        pairs = rank.astype(np.int64) * (int(rank.max()) + 1)
-        pairs[:-step] += rank[step:]
-        order, pairs = _sorted_with_order(pairs)
-        rank = np.zeros_like(rank)
-        rank[order[1:]] = np.cumsum(pairs[1:] != pairs[:-1], dtype=np.int32)
+    wanted = np.flatnonzero(np.repeat(separators, sizes) - np.arange(len(rank)) >= shortest)
+    depth = depth or int(sizes.max())
+
+    # ranks[length] orders the positions by their first ``length`` symbols.
+    ranks, all_distinct = {1: rank}, False
+    keys, length = _longer_keys(rank, 1, depth)
+    while length < depth and not all_distinct:
+        order, keys = _sorted_with_order(keys)
+        ranks[length] = rank = np.zeros_like(rank)
+        rank[order[1:]] = np.cumsum(keys[1:] != keys[:-1], dtype=np.int32)
         all_distinct = rank[order[-1]] == len(rank) - 1
-
-    remaining = np.repeat(separators, sizes) - np.arange(len(rank))
-    positions = order[remaining[order] >= shortest]
-    common = np.zeros(len(positions), np.int64)
-    for level in reversed(range(len(ranks))):
-        same = ranks[level][positions[:-1] + common[1:]] == ranks[level][positions[1:] + common[1:]]
-        common[1:] += same * (1 << level)
+        keys, length = _longer_keys(rank, length, depth)
+
+    order, keys = _sorted_with_order(keys[wanted])
+    positions = wanted[order]
+    common = np.full(len(positions), depth)
+    common[:1] = 0
+    differing = np.flatnonzero(keys[1:] != keys[:-1])
+    common[differing + 1] = _common_prefixes(ranks, positions[differing], positions[differing + 1])
     return SuffixArray(positions, common)
 
 
+def _longer_keys(rank: np.ndarray, length: int, depth: int) -> tuple[np.ndarray, int]:
+    """Keys that order the positions by a longer prefix than ``rank`` does, and its length, at most ``depth``.
+
+    A key joins two ranks, and more while they fit in one word beside a position, which saves sorts.
+    """
+    base, room = int(rank.max()) + 1, 1 << (63 - len(rank).bit_length())
+    keys, parts, reached = rank.astype(np.int64), 1, length
+    while reached < depth and (parts == 1 or base ** (parts + 1) <= room):
+        step = min(reached, depth - length)
+        keys *= base
+        keys[:-step] += rank[step:]
+        parts, reached = parts + 1, step + length
+    return keys, reached
+
+
+def _common_prefixes(ranks: dict[int, np.ndarray], these: np.ndarray, those: np.ndarray) -> np.ndarray:
+    """How many symbols the suffixes of each pair of different positions share."""
+    common = np.zeros(len(these), np.int64)
+    for length, rank in reversed(ranks.items()):
+        same = np.flatnonzero(rank.take(these + common) == rank.take(those + common))
+        while len(same):
+            common[same] += length
+            same = same[rank.take(these[same] + common[same]) == rank.take(those[same] + common[same])]
+    return common
+
+
 def _sorted_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorting order and the sorted keys. Packing both in one word is several times faster than argsort."""
     index_bits = len(keys).bit_length()
-    if int(keys.max()).bit_length() + index_bits > 63:
+    if int(keys.max(initial=0)).bit_length() + index_bits > 63:
         order = np.argsort(keys)
         return order, keys[order]
     packed = keys << index_bits

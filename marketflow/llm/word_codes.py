@@ -1,37 +1,115 @@
 """A text as one code of fixed width per word, so that a search for repeated bytes finds repeated words.
 
-Words are separated by white space, and are compared without the punctuation at their ends.
+Words are separated by white space, and are compared without the punctuation at their ends. They are
+found in the bytes of many texts at once, so no word becomes a Python object and broken UTF-8 keeps its offsets.
 """
 
 from __future__ import annotations
 
-import re
 import string
-from functools import lru_cache
-from itertools import accumulate
+from collections.abc import Iterator
+from itertools import pairwise
 
-import xxhash
+import numpy as np
+import pyarrow as pa
+
+from marketflow.llm.batches import run_starts
 
 CODE_BYTES = 4
 
-_PUNCTUATION = string.punctuation + "«»‹›„“”‚‘’…–—¿¡"
-_WORD = re.compile(r"(\S+)")
-# Keeps the offsets of a text with broken UTF-8.
-_LOSSLESS = "surrogateescape"
+# Texts are read together up to about this many bytes, which fits the processor's cache.
+_GROUP_BYTES = 128 * 1024
+
+_LETTER, _SPACE, _PUNCTUATION, _LEAD = range(4)
+# The ideographic space is the last white space in Unicode.
+_KINDS = {space.encode(): _SPACE for space in map(chr, range(ord("\u3000") + 1)) if space.isspace()}
+_KINDS |= {mark.encode(): _PUNCTUATION for mark in string.punctuation + "«»‹›„“”‚‘’…–—¿¡"}
+# Those of several bytes are looked for only where their lead byte stands.
+_WIDE = [character for character in _KINDS if len(character) > 1]
+_FIRST_BYTES = {character[0]: _LEAD if character in _WIDE else kind for character, kind in _KINDS.items()}
+_BYTE_KINDS = bytes(_FIRST_BYTES.get(byte, _LETTER) for byte in range(256))
+
+_BYTE_MASKS = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+
+
+def word_codes(texts: pa.Array) -> Iterator[bytes]:
+    """For each UTF-8 text, the codes of its words end to end."""
+    for data, offsets in _groups(texts):
+        kinds = _kinds(data)
+        starts, ends = _runs(kinds != _SPACE)
+        codes = _hashes(data, *_without_punctuation(kinds, starts, ends))
+        for first, end in pairwise(np.searchsorted(starts, offsets).tolist()):
+            yield codes[first:end].tobytes()
+
+
+def byte_spans(texts: pa.Array, word_spans: list[list[dict]]) -> Iterator[list[dict]]:
+    """For each text, the byte range ``[start, end)`` that each range of its words takes."""
+    remaining = iter(word_spans)
+    for data, offsets in _groups(texts):
+        starts, ends = _runs(_kinds(data) != _SPACE)
+        for offset, first, spans in zip(offsets[:-1], np.searchsorted(starts, offsets), remaining):
+            bounds = ((starts[first + span["start"]], ends[first + span["end"] - 1]) for span in spans)
+            yield [{"start": int(start - offset), "end": int(end - offset)} for start, end in bounds]
+
+
+def _groups(texts: pa.Array) -> Iterator[tuple[bytes, np.ndarray]]:
+    """A few whole texts at a time with spaces around each, where each begins, and where another would."""
+    group, size = [], 0
+    for count, text in enumerate(texts, 1):
+        group.append(text.as_py())
+        size += len(group[-1])
+        if size >= _GROUP_BYTES or count == len(texts):
+            # The padding lets eight bytes be read from any place in a text.
+            yield b" ".join([b"", *group, b" " * 8]), np.cumsum([1, *(len(data) + 1 for data in group)])
+            group, size = [], 0
+
+
+def _eight_bytes(data: bytes, places: np.ndarray) -> np.ndarray:
+    return np.ndarray(len(data) - 7, "<u8", data, strides=1)[places]
+
+
+def _kinds(data: bytes) -> np.ndarray:
+    """The kind of the character that each byte belongs to."""
+    kinds = np.frombuffer(data.translate(_BYTE_KINDS), np.uint8).copy()
+    leads = np.flatnonzero(kinds == _LEAD)
+    kinds[leads], found = _LETTER, _eight_bytes(data, leads)
+    for character in _WIDE:
+        places = leads[found & _BYTE_MASKS[len(character)] == int.from_bytes(character, "little")]
+        if len(places):
+            kinds[places[:, None] + np.arange(len(character))] = _KINDS[character]
+    return kinds
+
+
+def _runs(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the runs of true values start and end, given that the first and the last value are false."""
+    edges = run_starts(inside)
+    return edges[1::2], edges[2::2]
 
 
-def word_codes(data: bytes) -> bytes:
-    """The codes of the words of a UTF-8 text, end to end."""
-    return b"".join(map(_code, data.decode(errors=_LOSSLESS).split()))
+def _without_punctuation(kinds: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bounds of each word from its first letter to its last. A word without letters stays whole."""
+    marked = np.flatnonzero((kinds.take(starts) == _PUNCTUATION) | (kinds.take(ends - 1) == _PUNCTUATION))
+    letter_starts, letter_ends = _runs(kinds == _LETTER)
+    first, end = np.searchsorted(letter_starts, starts[marked]), np.searchsorted(letter_starts, ends[marked])
+    starts, ends, lettered = starts.copy(), ends.copy(), first < end
+    starts[marked[lettered]], ends[marked[lettered]] = letter_starts[first[lettered]], letter_ends[end[lettered] - 1]
+    return starts, ends
 
 
-def byte_spans(data: bytes, word_spans: list[dict]) -> list[dict]:
-    """The byte range ``[start, end)`` that each range of a text's words takes."""
-    gaps_and_words = _WORD.split(data.decode(errors=_LOSSLESS))
-    ends = list(accumulate(len(piece.encode(errors=_LOSSLESS)) for piece in gaps_and_words))
-    return [{"start": ends[2 * span["start"]], "end": ends[2 * span["end"] - 1]} for span in word_spans]
+def _hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 32-bit hash of each byte range: the sum of its eight-byte pieces, each mixed with its distance from the end."""
+    counts = (ends - starts + 7) >> 3
+    totals = np.cumsum(counts)
+    owners = np.repeat(np.arange(len(counts)), counts)
+    places = (starts - ((totals - counts) << 3)).take(owners) + np.arange(0, 8 * len(owners), 8)
+    left = ends.take(owners) - places
+    pieces = _eight_bytes(data, places) & _BYTE_MASKS.take(left, mode="clip")
+    sums = np.cumsum(_mixed(pieces ^ _mixed(left.view(np.uint64))))
+    return np.diff(sums.take(totals - 1), prepend=np.uint64(0)).astype("<u4")
 
 
-@lru_cache(maxsize=2**16)
-def _code(word: str) -> bytes:
-    return xxhash.xxh32_digest((word.strip(_PUNCTUATION) or word).encode(errors=_LOSSLESS))
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """The finaliser of SplitMix64 (Steele, Lea and Flood, 2014)."""
+    values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ values >> 27) * np.uint64(0x94D049BB133111EB)
+    return values ^ values >> 31
