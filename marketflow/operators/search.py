evaluate_search_ranking: share one search between the name boosts

Symptom: Judging the ranking shuffled about six times the bytes of its tables.
Evidence: On 0.06 GB, 167 of 364 MB were postings, shuffled three times for each name boost, and 40 MB went to the purchase timeline, mostly for hits that their searcher never bought.
Fix: One search weighs the postings for all boosts, counts them before they are shuffled to the asked terms and ranks only names again for the higher boost; only hits that may have been bought go on to the timeline.
Effect: at 1 GB of input CPU 1312 -> 1162 s, shuffle 3.19 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 5034 -> 4117 s, shuffle 25.25 -> 17.53 GB, spill 0.00 -> 0.00 GB, read 1.70 -> 1.70 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 882 -> 772 MB; with hot keys, at 1 GB of input CPU 1266 -> 1127 s, shuffle 2.87 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -6,7 +6,7 @@ documents. Equal queries are therefore answered once, by ``search_ranking`` and
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from marketflow.functions.text import term_counts, tokens
 from marketflow.operators.search_counts import count_matches
 from marketflow.operators.search_index import PRODUCT_FIELDS, build_postings, field_sizes
-from marketflow.operators.search_ranking import best_matches, weigh_terms
+from marketflow.operators.search_ranking import best_by_name_boost, best_matches, weigh_terms
 from marketflow.workspace import materialize
 
 PAGE_SIZE = 10
@@ -54,11 +54,17 @@ class SearchIndex:
         """Index the boosted fields of documents."""
         return cls(materialize(build_postings(documents, key, boosts)), key, boosts)
 
-    def search(self, requests: DataFrame, documents: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
-        """Each request's best ``documents`` with ``request_id``, ``rank`` and ``score``. Ties go to the lower key."""
+    def search(
+        self, requests: DataFrame, documents: DataFrame, size: int = PAGE_SIZE, name_boosts: Collection[float] = ()
+    ) -> DataFrame:
+        """Each request's best ``documents`` with ``request_id``, ``rank`` and ``score``. Ties go to the lower key.
+
+        With ``name_boosts`` to try in place of the index's own, there is a page for each ``name_boost``.
+        """
         asked, queries, terms = _distinct_queries(requests)
+        pages = self._best_by_name_boost(terms, size, name_boosts) if name_boosts else self._best(terms, size)
         # Requests and documents look small in compressed files, but a broadcast would unpack them for every task.
-        best = self._best(terms, size).join(queries.hint("merge"), "query_id").join(documents.hint("merge"), self.key)
+        best = pages.join(queries.hint("merge"), "query_id").join(documents.hint("merge"), self.key)
         return asked.join(best.hint("merge"), "words").drop("words", "query_id")
 
     def summarize(self, requests: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
@@ -78,6 +84,11 @@ class SearchIndex:
         weighed = weigh_terms(self.postings, self.key, terms, self.sizes, self.boosts, size)
         return best_matches(weighed, terms, self.key, size)
 
+    def _best_by_name_boost(self, terms: DataFrame, size: int, name_boosts: Collection[float]) -> DataFrame:
+        lowest = {**self.boosts, "name": min(name_boosts)}
+        weighed = weigh_terms(self.postings, self.key, terms, self.sizes, lowest, size)
+        return best_by_name_boost(weighed, terms, self.key, size, name_boosts)
+
 
 def _distinct_queries(requests: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Each request's sorted ``words``, a ``query_id`` for each distinct such text, and each query's terms."""

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,24 +71,26 @@ def evaluate_ranking(
     lines = line_fields(timed_orders(orders), "product_id").where(F.col("product_id").isNotNull())
     purchases = lines.select(F.col("customer_id").alias("user_id"), "product_id", F.col("sent_at").alias("bought_at"))
 
-    def followed_by_purchase(rows: DataFrame, same: list[str]) -> DataFrame:
+    def purchase_times(rows: DataFrame, same: list[str]) -> DataFrame:
         relevant = likely_in(purchases, rows.select(same).to(purchases.select(same).schema.toNullable()))
-        times = relevant.select(*same, "bought_at", F.col("bought_at").alias("requested_at")).distinct()
+        return relevant.select(*same, "bought_at").distinct()
+
+    def followed_by_purchase(rows: DataFrame, times: DataFrame, same: list[str]) -> DataFrame:
+        times = times.withColumn("requested_at", F.col("bought_at"))
         matched = as_of_join(rows, times, same, "requested_at", "bought_at", forward=True)
         return matched.where(F.col("bought_at") <= shift(F.col("requested_at"), within)).drop("bought_at")
 
+    user, choice, trial = ["user_id"], ["user_id", "product_id"], ["request_id", "name_boost"]
     searches = search_requests(requests).select("request_id", "user_id", "query", "requested_at")
-    judged = materialize(followed_by_purchase(searches, ["user_id"]))
-    index = SearchIndex.of(entries, "entry_no")
-    sizes = materialize(index.sizes)
-
-    def hits_with(boost: int) -> DataFrame:
-        hits = SearchIndex(index.postings, "entry_no", PRODUCT_FIELDS | {"name": boost}, sizes).search(judged, entries)
-        return hits.select("request_id", F.lit(boost).alias("name_boost"), "rank", "product_id")
-
-    hits = reduce(DataFrame.union, map(hits_with, name_boosts)).join(judged.drop("query"), "request_id")
-    trial = ["request_id", "name_boost"]
-    bought = followed_by_purchase(materialize(hits), ["user_id", "product_id"])
+    judged = materialize(followed_by_purchase(searches, purchase_times(searches, user), user))
+    pages = SearchIndex.of(entries, "entry_no").search(judged, entries, name_boosts=name_boosts)
+    hits = materialize(pages.select(*trial, "rank", "product_id").join(judged.drop("query"), "request_id"))
+
+    # Most hits are never bought by their searcher, and need no place on the timeline.
+    times = materialize(purchase_times(hits, choice))
+    # Equal ids have equal hashes only if their types agree.
+    alike = hits.withColumns({name: F.col(name).cast(times.schema[name].dataType) for name in choice})
+    bought = followed_by_purchase(likely_in(alike, times.select(choice)), times, choice)
     first_bought = bought.groupBy(*trial).agg(F.min("rank").alias("rank"))
     return (
         judged.withColumn("name_boost", F.explode(F.lit(list(name_boosts))))
